@@ -1,0 +1,72 @@
+"""Shipment reports as RDF: the shipment vocabulary, and the graphs and documents made with it."""
+
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tailwake.functions.status import STATUSES, normalized_status
+from tailwake.functions.text import slug
+from tailwake.operators.common.latest import latest_per_key
+from tailwake.operators.common.missing import has_all
+from tailwake.operators.graph.mapping import RDF, RDFS, XSD, Attribute, Entity, Fact, GraphMapping
+from tailwake.operators.graph.triples import merged_triples
+from tailwake.operators.shipments.messages import GRAPH_MEMBERS
+
+SHIPMENT = Entity("shipment_", "shipment_id", "Shipment", "shipmentId")
+ORDER = Entity("order_", "order_id", "Order", "orderId", link="hasOrder")
+CARRIER = Entity("carrier_", "carrier", "Carrier", "carrierName", link="hasCarrier")
+ORIGIN = Entity("location_", "origin", "Location", "locationName", link="hasOrigin")
+DESTINATION = Entity("location_", "destination", "Location", "locationName", link="hasDestination")
+
+WEIGHT = Attribute("weight_kg", "weightInKg", datatype=f"{XSD}decimal")
+PROMISE = Attribute("estimated_delivery", "estimatedDelivery", datatype=f"{XSD}dateTime")
+STATUS = Attribute("status", "hasStatus", is_literal=False)
+
+CLASSES = ("Shipment", "Order", "Carrier", "Location", "Status")
+
+# Maps a complete report, with its status normalised, to 26 to 28 triples.
+SHIPMENT_GRAPH = GraphMapping(
+    root=SHIPMENT,
+    linked=(ORDER, CARRIER, ORIGIN, DESTINATION),
+    attributes=(WEIGHT, PROMISE, STATUS),
+    vocabulary=(
+        *(Fact(name, f"{RDF}type", f"{RDFS}Class") for name in CLASSES),
+        *(Fact(name, f"{RDF}type", "Status") for name in STATUSES),
+        *(Fact(name, f"{RDFS}label", name, is_literal=True) for name in STATUSES),
+    ),
+)
+
+
+def complete_reports(events: DataFrame) -> DataFrame:
+    """The reports that have everything a graph needs."""
+    return events.where(has_all(GRAPH_MEMBERS))
+
+
+def with_graph_status(reports: DataFrame) -> DataFrame:
+    """The reports with their status normalised, as `SHIPMENT_GRAPH` expects them."""
+    return reports.withColumn("status", normalized_status())
+
+
+def document_name() -> Column:
+    """The name of a report's document. Ids with the same slug share one."""
+    return F.concat(F.lit(SHIPMENT.prefix), slug("shipment_id"), F.lit(".ttl"))
+
+
+def latest_per_document(reports: DataFrame, order: tuple[str, ...]) -> DataFrame:
+    """The last complete report by ``order`` for each ``doc_name``, with its status normalised."""
+    named = reports.select(document_name().alias("doc_name"), *order, *GRAPH_MEMBERS, "status")
+    return with_graph_status(latest_per_key(named, ["doc_name"], order))
+
+
+def merged_graph(reports: DataFrame, mapping: GraphMapping = SHIPMENT_GRAPH) -> DataFrame:
+    """The distinct triples of all complete reports. Nothing is replaced.
+
+    A shipment's reports mostly differ in their status alone. They are folded into one row with a
+    column per status first, which leaves a fifth as many triples to build and to deduplicate.
+    """
+    seen = (F.expr(f"if(bool_or(status = '{name}'), '{name}', null) AS {name}") for name in STATUSES)
+    folded = with_graph_status(reports).groupBy(*GRAPH_MEMBERS).agg(*seen)
+    others = (attribute for attribute in mapping.attributes if attribute != STATUS)
+    statuses = (replace(STATUS, column=name) for name in STATUSES)
+    return merged_triples(folded, replace(mapping, attributes=(*others, *statuses)))

@@ -1,0 +1,48 @@
+"""Folders on any file system that the Spark session can reach."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A path, with the few Hadoop file system calls that DataFrames do not offer."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = str(path).rstrip("/")
+        self._spark = spark
+        self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> Folder:
+        return Folder(self._spark, f"{self.path}/{name}")
+
+    def is_file(self) -> bool:
+        return self._system.isFile(self._location)
+
+    def names(self) -> list[str]:
+        """The sorted names of the entries; none if the folder does not exist."""
+        if not self._system.exists(self._location):
+            return []
+        entries = self._system.listStatus(self._location)
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._system.getContentSummary(self._location).getLength()
+
+    def create(self) -> None:
+        self._system.mkdirs(self._location)
+
+    def create_temporary(self) -> None:
+        """Make a new folder that is removed when the application ends."""
+        if self._system.exists(self._location):
+            raise FileExistsError(self.path)
+        self.create()
+        self._system.deleteOnExit(self._location)
+
+    def rename(self, target: Folder) -> None:
+        if self._system.exists(target._location):
+            raise FileExistsError(target.path)
+        if not self._system.rename(self._location, target._location):
+            raise OSError(f"could not rename {self.path} to {target.path}")

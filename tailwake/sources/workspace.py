@@ -1,0 +1,55 @@
+"""Scratch space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
+
+import tempfile
+import uuid
+from functools import cache
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from tailwake.sources.folders import Folder
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    return _local_folder()
+
+
+@cache
+def _local_folder() -> str:
+    return f"file://{tempfile.mkdtemp(prefix='tailwake-')}"
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new folder in the shared one, which lasts until the application ends."""
+    folder = Folder(spark, f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}")
+    folder.create_temporary()
+    return folder.path
+
+
+def output_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """The folder that the caller chose for a job's output, or else a scratch folder."""
+    return output_dir or scratch_folder(spark, "output")
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into a scratch table, and return a scan of it.
+
+    The table cuts the lineage, survives the loss of any executor, and gives the optimizer a true
+    size on which to decide whether to broadcast it.
+    """
+    path = scratch_folder(rows.sparkSession, "table")
+    rows.write.mode("append").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    """`materialize`, also returning whole-table aggregates that are taken during the write."""
+    observation = Observation()
+    named = (measure.alias(name) for name, measure in measures.items())
+    return materialize(rows.observe(observation, *named)), observation.get
