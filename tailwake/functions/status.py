@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tailwake.functions.text import sql_string
+
 # The three normalised statuses, each with the lower-cased raw statuses that mean it.
 STATUSES: Mapping[str, Sequence[str]] = {
     "Booked": ("booked", "label_created", "returned"),
@@ -21,9 +23,8 @@ def status_is(*raw_statuses: str, column: str = "status") -> Column:
 
 def known_status(column: str = "status", statuses: Mapping[str, Sequence[str]] = STATUSES) -> Column:
     """The normalised status, or null where the raw one is missing or unknown."""
-    return F.coalesce(
-        *(F.when(status_is(*raw, column=column), name) for name, raw in statuses.items())
-    )
+    pairs = (f"{sql_string(raw)}, {sql_string(name)}" for name in statuses for raw in statuses[name])
+    return F.try_element_at(F.expr(f"map({', '.join(pairs)})"), F.lower(column))
 
 
 def normalized_status(column: str = "status") -> Column:

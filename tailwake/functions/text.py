@@ -5,6 +5,9 @@ import sys
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The dollar sign is escaped too, or Spark would substitute variables such as ${env:HOME}.
+_SQL_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
+
 
 def slug(text: Column | str) -> Column:
     """Text made safe for IRIs and file names: ``St. Louis, MO`` gives ``St_Louis_MO``.
@@ -48,7 +51,7 @@ def sql_string(text: str | None) -> str:
     """A Spark SQL string literal for the text."""
     if text is None:
         return "string(null)"
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return f"'{text.translate(_SQL_ESCAPES)}'"
 
 
 def sql_name(name: str) -> str:

@@ -63,7 +63,8 @@ def repeat_for_cases(rows: DataFrame, cases: DataFrame, limit: int = SMALL_ROWS)
     n_tiles = math.ceil(measured["n"] / limit)
     n_stripes = rows.sparkSession.sparkContext.defaultParallelism
     tiles = (
-        cases.groupBy(F.expr(f"pmod(hash(*), {n_tiles}) AS _tile"))
+        cases.selectExpr("*", f"pmod(hash(*), {n_tiles}) AS _tile")
+        .groupBy("_tile")
         .agg(F.collect_list(F.struct(*cases.columns)).alias("_cases"))
         .selectExpr("*", f"explode(sequence(0, {n_stripes - 1})) AS _stripe")
     )

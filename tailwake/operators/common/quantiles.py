@@ -22,7 +22,16 @@ Rank = Callable[[Column], Column]
 SORT_LIMIT = 250_000
 # A sketched quantile of n values is off by at most n / SKETCH_ACCURACY ranks.
 SKETCH_ACCURACY = 25_000
-_SLOTS = 4096
+
+# The first slots are 2% wide at any magnitude, so they suit every scale and ignore outliers.
+_SLOT_BY_MAGNITUDE = "coalesce(signum(_value) * floor((ln(abs(_value)) + 800) * 50), 0)"
+# Later slots cut a range evenly. They take finite halves, so that no difference overflows.
+_SLOT_WITHIN_RANGE = "floor(try_divide({0} - {1}, {2} - {1}) * 4096)".format(
+    *(
+        f"greatest(least({name}, {sys.float_info.max}), {-sys.float_info.max}) / 2"
+        for name in ("_value", "_low", "_high")
+    )
+)
 # What a search knows besides its range: its goal, and the values that lie below the range.
 _SEARCH_STATE = ("_target", "_rank", "n_values", "_n_below", "_sum_below")
 
@@ -85,17 +94,15 @@ def order_statistics(
     ranked separately, and all of them belong to the tail.
     """
     keys = list(by) or ["_all"]
-    values, extent = materialize_measured(
-        rows.withColumns({"_all": F.lit(True), "_value": F.col(column).cast("double")})
-        .select(*keys, "_value"),
-        _size=F.count("_value"),
-        _low=F.min("_value"),
-        _high=F.max("_value"),
+    values, measured = materialize_measured(
+        rows.withColumn("_all", F.lit(True)).select(*keys, F.col(column).cast("double").alias("_value")),
+        n_values=F.count("_value"),
     )
     values = values.where("_value IS NOT NULL")
-    searches = _first_searches(values, keys, extent, list(ranks.values()), sort_limit)
 
-    exact = extent["_size"] <= sort_limit
+    exact = measured["n_values"] <= sort_limit
+    histogram = _histogram(values, keys, "_value" if exact else _SLOT_BY_MAGNITUDE)
+    searches = _start_searches(histogram, keys, list(ranks.values()))
     while not exact:
         searches = settle(searches)
         exact = searches.where(f"_size > {sort_limit} AND _low < _high").isEmpty()
@@ -112,12 +119,9 @@ def order_statistics(
     return searches.withColumn("_found", found).groupBy(*keys, "n_values").agg(*picks).drop("_all")
 
 
-def _first_searches(
-    values: DataFrame, keys: list[str], extent: dict, ranks: list[Rank], sort_limit: int
-) -> DataFrame:
-    """One search per group and rank, narrowed by a histogram that the ranks share."""
-    whole = values.withColumns({name: F.lit(bound).cast("double") for name, bound in extent.items()})
-    histogram = _histogram(whole, keys, sort_limit).withColumns(
+def _start_searches(histogram: DataFrame, keys: list[str], ranks: list[Rank]) -> DataFrame:
+    """One search per group and rank, each confined to the slot that holds its rank."""
+    histogram = histogram.withColumns(
         {
             "n_values": F.sum("_size").over(Window.partitionBy(*keys)),
             "_n_below": F.lit(0),
@@ -131,20 +135,13 @@ def _first_searches(
 
 def _narrow(values: DataFrame, keys: list[str], searches: DataFrame, sort_limit: int) -> DataFrame:
     inside = join_null_safe(values, searches, keys).where("_value BETWEEN _low AND _high")
-    histogram = _histogram(inside, [*keys, *_SEARCH_STATE], sort_limit)
+    slot = f"coalesce(if(_size > {sort_limit}, {_SLOT_WITHIN_RANGE}, null), _value)"
+    histogram = _histogram(inside, [*keys, *_SEARCH_STATE], slot)
     return _holding_rank(_with_running_totals(histogram, [*keys, "_target"]))
 
 
-def _histogram(values: DataFrame, groups: list[str], sort_limit: int) -> DataFrame:
-    """Cut each range into equal slots, or into one per value once few enough values are left."""
-    # Finite halves, so that no difference overflows.
-    value, low, high = (
-        f"greatest(least({name}, {sys.float_info.max}), {-sys.float_info.max}) / 2"
-        for name in ("_value", "_low", "_high")
-    )
-    coarse = f"floor(try_divide({value} - {low}, {high} - {low}) * {_SLOTS})"
-    slot = F.expr(f"coalesce(if(_size > {sort_limit}, {coarse}, null), _value)")
-    return values.groupBy(*groups, slot.alias("_slot")).agg(
+def _histogram(values: DataFrame, groups: list[str], slot: str) -> DataFrame:
+    return values.groupBy(*groups, F.expr(f"{slot} AS _slot")).agg(
         F.expr("count(*) AS _size"),
         F.expr("sum(_value) AS _sum"),
         F.expr("min(_value) AS _low"),

@@ -11,15 +11,17 @@ from tailwake.operators.graph.mapping import RDF, GraphMapping
 
 def conflicts(triples: DataFrame, multi_valued: Sequence[str] = ()) -> DataFrame:
     """The subjects with several objects for one predicate, other than the ``multi_valued`` ones."""
+    # Spark sorts for this aggregate. IRIs all begin alike, so a leading hash makes that much faster.
     return (
         triples.where(~F.col("predicate").isin(*multi_valued))
-        .groupBy("subject", "predicate")
+        .groupBy(F.xxhash64("subject", "predicate").alias("_hash"), "subject", "predicate")
         .agg(
             F.count("*").alias("n_objects"),
             F.min("object").alias("min_object"),
             F.max("object").alias("max_object"),
         )
         .where("n_objects > 1")
+        .drop("_hash")
     )
 
 

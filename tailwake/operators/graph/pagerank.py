@@ -1,77 +1,85 @@
 """Weighted PageRank by power iteration, with the scores kept in Spark throughout.
 
-Random jumps pass through one extra hub node: every node sends its jumping share to the hub, and the
-hub deals it out evenly. Among the real nodes this walk has the same long-run shares as PageRank,
-and a step of it is one join and one aggregate, with no total that has to be computed in between.
+Each step needs the total share that is about to make a random jump. That total is itself linear in
+the shares of the step before, so it travels as one more row, under a null node. A step is then a
+single join and aggregate, and several steps make one Spark query.
 """
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailwake.operators.common.joins import join_null_safe
 from tailwake.sources.workspace import materialize, materialize_measured
 
-# Steps of the walk between two stored score tables.
-_STEPS_PER_CHECK = 7
+# Steps of the walk between two stored tables of shares.
+_STEPS_PER_CHECK = 9
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
     """Each ``node`` with its ``out_weight``, ``in_weight`` and ``score``. Scores sum to 1.
 
     Takes one row per ``source`` and ``target``, neither null, with a positive ``weight``. The
-    scores' summed distance from their limits is about ``tolerance`` at most.
+    ``tolerance`` is on each score's relative error, as estimated for the slowest possible walk.
     """
-    nodes, measured = materialize_measured(
-        edges.selectExpr(
-            "stack(2, source, weight, 0 * weight, target, 0 * weight, weight) AS (node, sent, received)",
-            "if(source = target, weight, 0) AS looped",
-        )
-        .groupBy("node")
-        .agg(
-            F.sum("sent").alias("out_weight"),
-            F.sum("received").alias("in_weight"),
-            # Loops only hold the walk up, so it skips them, and the scores make up for that.
-            F.expr(f"1 - {damping}D * coalesce(try_divide(max(looped), sum(sent)), 0) AS leaving"),
-        ),
-        n_nodes=F.count("*"),
-    )
-    n_nodes = max(measured["n_nodes"], 1)
-    moves = materialize(_moves(edges, nodes, n_nodes, damping))
+    if not 0 <= damping < 1:
+        raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
+    edges = materialize(edges)
+    nodes, counted = materialize_measured(_nodes(edges, damping), n_nodes=F.count("*"))
+    moves = materialize(_moves(edges, nodes, max(counted["n_nodes"], 1), damping))
 
     # Every step shrinks the error by the damping at least, which bounds it by the latest change.
     shrink = damping**_STEPS_PER_CHECK
-    visits = nodes.selectExpr("node", f"{1 / n_nodes}D AS share")
-    for _ in range(math.ceil(math.log(tolerance / 2, shrink))):
-        before = visits.withColumnRenamed("share", "before")
+    shares = moves.where("node IS NULL").selectExpr("target AS node", "chance AS share")
+    while True:
+        before = shares.withColumnRenamed("share", "before")
         for _ in range(_STEPS_PER_CHECK):
-            visits = (
-                join_null_safe(moves, visits, ["node"])
-                .groupBy(F.col("target").alias("node"))
+            shares = (
+                join_null_safe(moves, shares, ["node"])
+                .groupBy(F.expr("target AS node"))
                 .agg(F.expr("sum(share * chance) AS share"))
             )
-        visits, measured = materialize_measured(
-            join_null_safe(visits, before, ["node"], "left"),
-            change=F.expr("coalesce(sum(abs(share - coalesce(before, 0))), 0)"),
+        shares, measured = materialize_measured(
+            join_null_safe(shares, before, ["node"]),
+            change=F.expr("coalesce(max(abs(share / before - 1)), 0)"),
         )
-        visits = visits.drop("before")
+        shares = shares.drop("before")
         if measured["change"] * shrink / (1 - shrink) <= tolerance:
             break
 
-    stays = nodes.join(visits, "node").withColumn("stay", F.expr("share / leaving"))
+    stays = nodes.join(shares, "node").withColumn("stay", F.expr("share / leaving"))
     score = F.col("stay") / stays.agg(F.sum("stay")).scalar()
     return stays.select("node", "out_weight", "in_weight", score.alias("score"))
 
 
+def _nodes(edges: DataFrame, damping: float) -> DataFrame:
+    """Each node's weights, and its chance of ``leaving`` by any way but a loop.
+
+    Loops only hold the walk up, and slow its convergence. So the walk skips them, and each node's
+    share is divided by its chance of leaving at the end.
+    """
+    ends = edges.selectExpr(
+        "stack(2, source, true, target, false) AS (node, sends)", "weight", "source = target AS loops"
+    )
+    looping = "try_divide(sum(if(sends AND loops, weight, 0)), sum(if(sends, weight, 0)))"
+    return ends.groupBy("node").agg(
+        F.expr("sum(if(sends, weight, 0)) AS out_weight"),
+        F.expr("sum(if(sends, 0, weight)) AS in_weight"),
+        F.expr(f"1 - {damping}D * coalesce({looping}, 0) AS leaving"),
+    )
+
+
 def _moves(edges: DataFrame, nodes: DataFrame, n_nodes: int, damping: float) -> DataFrame:
-    """The ``chance`` of going from ``node`` to ``target``, where null stands for the hub."""
+    """What part (``chance``) of a ``node``'s share one step passes to a ``target``."""
     along_edges = (
         edges.where("source != target")
         .join(nodes, F.expr("source = node"))
         .selectExpr("node", "target", f"{damping}D * weight / out_weight / leaving AS chance")
     )
-    to_hub = nodes.selectExpr("node", "null", f"if(out_weight > 0, {1 - damping}D / leaving, 1)")
-    from_hub = nodes.selectExpr("null", "node", f"{damping / n_nodes}D")
-    at_hub = edges.sparkSession.range(1).selectExpr("null", "null", f"{1 - damping}D")
-    return along_edges.union(to_hub).union(from_hub).union(at_hub)
+    arrivals = along_edges.union(nodes.selectExpr("null", "node", f"{1 / n_nodes}D"))
+    jumping = nodes.selectExpr("node AS target", f"if(out_weight > 0, {1 - damping}D / leaving, 1) AS jumps")
+    into_total = (
+        arrivals.join(jumping, "target")
+        .groupBy("node")
+        .agg(F.lit(None), F.expr("sum(chance * jumps)"))
+    )
+    return arrivals.union(into_total)

@@ -52,8 +52,13 @@ def entity_triples(
 
 def merged_triples(rows: DataFrame, mapping: GraphMapping) -> DataFrame:
     """The union of the graphs of all rows. Triples are deduplicated in their short form."""
-    statements = vocabulary_statements(mapping) + row_statements(mapping)
-    short = _short_triples(with_terms(rows, mapping), statements, ())
+    # The vocabulary is the same for every row, so only the first row of each task states it.
+    is_first = F.expr("monotonically_increasing_id() % shiftleft(1L, 33) = 0")
+    statements = row_statements(mapping) + [
+        statement._replace(object=f"if(_is_first, {statement.object}, null)")
+        for statement in vocabulary_statements(mapping)
+    ]
+    short = _short_triples(with_terms(rows, mapping).withColumn("_is_first", is_first), statements, ())
     return short.distinct().selectExpr(*_in_full(mapping, statements))
 
 

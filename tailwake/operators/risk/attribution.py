@@ -30,18 +30,20 @@ def tail_pnl(portfolio: Portfolio, shocks: DataFrame, by: str = "asset_class") -
 
     Takes the shocks as delivered, repeats included.
     """
-    # Calm steps all fold into one blank row per scenario, so only extreme steps are shuffled.
-    extreme = F.when(is_tail_event(), F.struct("time_step", *model.STEP_COLUMNS))
-    steps = model.usable_steps(shocks).select("scenario_id", extreme.alias("_step"))
-    steps = steps.select("scenario_id", "_step.*").distinct()
+    # One calm step stands in for all of a scenario's, so little but the extreme steps is shuffled.
+    steps = (
+        model.usable_steps(shocks)
+        .withColumn("time_step", F.when(is_tail_event(), F.col("time_step")).otherwise(-1))
+        .dropDuplicates(list(model.STEP_KEYS))
+    )
     groups = fold_exposures(portfolio.positions, by, normalize=False)
     return (
         revalue_exposures(steps, groups)
         .groupBy("scenario_id", by)
         .agg(
-            F.expr("count(time_step) AS n_tail_steps"),
-            F.expr("sum(coalesce(daily_return, 0)) AS tail_pnl"),
-            F.expr("sum(if(market_shock < 0, daily_return, 0)) AS down_pnl"),
+            F.expr("count_if(time_step >= 0) AS n_tail_steps"),
+            F.expr("sum(if(time_step >= 0, daily_return, 0)) AS tail_pnl"),
+            F.expr("sum(if(time_step >= 0 AND market_shock < 0, daily_return, 0)) AS down_pnl"),
         )
     )
 

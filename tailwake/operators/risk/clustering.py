@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tailwake.functions.returns import volatility
 from tailwake.operators.common.missing import has_all
+from tailwake.sources.tables import no_rows
 from tailwake.sources.workspace import materialize_measured
 
 OUTCOME_FEATURES = ("cumulative_return", "annualized_vol", "worst_day")
@@ -41,7 +42,7 @@ def reduce_scenarios(
         scales=F.array(*map(volatility, features)),
     )
     if not measured["n_points"]:
-        return results.sparkSession.createDataFrame([], _SCHEMA)
+        return no_rows(results.sparkSession, _SCHEMA)
     points = stored.withColumns(
         {
             name: (F.col(name) - mean) / scale if scale else F.lit(0.0)
@@ -59,7 +60,7 @@ def reduce_scenarios(
     centres = _starting_centres(sample[:, :-1], sample[:, -1], min(n_clusters, len(sample)))
     centres, means = _iterate(points, features, centres)
 
-    members = points.withColumn("cluster", _nearest(features, centres)).select(
+    members = _with_nearest(points, features, centres).select(
         "scenario_id",
         "cluster",
         F.sqrt(_squared_distances(features, means)[F.col("cluster")]).alias("distance"),
@@ -76,11 +77,10 @@ def _iterate(
     """Run Lloyd's passes. Returns the centres that define the split, and its clusters' means."""
     means = centres
     for number in range(_MAX_PASSES):
-        moved = F.col("cluster") != _nearest(features, centres)
         clusters = sorted(
-            points.withColumn("cluster", _nearest(features, means))
+            _with_nearest(_with_nearest(points, features, centres, "before"), features, means)
             .groupBy("cluster")
-            .agg(F.count("*"), F.count_if(moved), *map(F.avg, features))
+            .agg(F.count("*"), F.expr("count_if(cluster != before)"), *map(F.avg, features))
             .collect()
         )
         sizes, moves = np.array(clusters)[:, 1:3].T
@@ -121,15 +121,18 @@ def _starting_centres(points: np.ndarray, weights: np.ndarray, count: int) -> np
 
 def _squared_distances(features: Sequence[str], centres: np.ndarray) -> Column:
     sums = (
-        " + ".join(f"({name} - {x}D) * ({name} - {x}D)" for name, x in zip(features, centre))
+        " + ".join(f"pow({name} - {x}D, 2)" for name, x in zip(features, centre))
         for centre in centres
     )
     return F.expr(f"array({', '.join(sums)})")
 
 
-def _nearest(features: Sequence[str], centres: np.ndarray) -> Column:
-    distances = _squared_distances(features, centres)
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+def _with_nearest(
+    points: DataFrame, features: Sequence[str], centres: np.ndarray, name: str = "cluster"
+) -> DataFrame:
+    measured = points.withColumn("_distances", _squared_distances(features, centres))
+    nearest = F.expr("int(array_position(_distances, array_min(_distances))) - 1")
+    return measured.withColumn(name, nearest).drop("_distances")
 
 
 def _per_cluster(members: DataFrame, aggregate: Column) -> Column:

@@ -2,16 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tailwake.functions.returns import compounded_with_ruin
-from tailwake.operators.common.joins import array_if_small, repeat_for_cases
+from tailwake.operators.common.joins import repeat_for_cases
 from tailwake.operators.common.quantiles import quantile_rank
-from tailwake.operators.common.sizing import SMALL_ROWS
 from tailwake.operators.risk import model
-from tailwake.operators.risk.metrics import CONFIDENCES, tail_risk
-from tailwake.operators.risk.model import COMMON_LOADINGS, MOVES
+from tailwake.operators.risk.metrics import CONFIDENCES
+from tailwake.operators.risk.model import COMMON_LOADINGS
 from tailwake.operators.risk.positions import is_scalable
 
 
@@ -45,7 +44,8 @@ def fold_exposures(positions: DataFrame, by: str, normalize: bool = True) -> Dat
 
 def revalue_exposures(rows: DataFrame, cases: DataFrame) -> DataFrame:
     """The return of each row of exposures on each step. Pass the side that grows as ``rows``."""
-    hit_beta = _hit_beta(F.col("sector_shock_idx"))
+    position = "int(array_position(sectors, sector_shock_idx)) - 1"
+    hit_beta = F.expr(f"coalesce(get(sector_betas, {position}), 0)")
     return model.with_components(repeat_for_cases(rows, cases).withColumn("hit_beta", hit_beta))
 
 
@@ -63,31 +63,17 @@ def stress_test(exposures: DataFrame, steps: DataFrame) -> DataFrame:
 
 
 def historical_var(
-    exposures: DataFrame,
-    days: DataFrame,
-    confidences: Sequence[int] = CONFIDENCES,
-    limit: int = SMALL_ROWS,
+    exposures: DataFrame, days: DataFrame, confidences: Sequence[int] = CONFIDENCES
 ) -> DataFrame:
     """Each portfolio's one-day value at risk and shortfall, from replaying the observed days.
 
-    Up to ``limit`` days are replayed and ranked within the portfolio's own row, with no shuffle.
+    A portfolio's returns, one per calendar day at most, are made and ranked where its row lies.
     """
     figures = [f"{figure}_{level}" for level in confidences for figure in ("var", "es")]
-    moves = (f"{move} AS {name}" for name, move in MOVES.items())
-    history = array_if_small(days.selectExpr("sector_shock_idx", *moves), limit)
-    if history is None:
-        returns = revalue_exposures(exposures, days)
-        risk = tail_risk(returns, ["portfolio_id"], "daily_return", confidences)
-        return risk.selectExpr("portfolio_id", "n_paths AS n_days", *figures)
-
-    def replay(day: Column) -> Column:
-        sector_hit = _hit_beta(day["sector_shock_idx"]) * day["hit_beta"]
-        return sum((F.col(name) * day[name] for name in COMMON_LOADINGS), sector_hit)
-
     ranked = (
-        exposures.withColumn("n_days", F.size(history).cast("long"))
-        .where("n_days > 0")
-        .withColumn("_sorted", F.sort_array(F.transform(history, replay)))
+        revalue_exposures(exposures, days)
+        .groupBy("portfolio_id")
+        .agg(F.expr("count(*) AS n_days"), F.expr("sort_array(collect_list(daily_return)) AS _sorted"))
     )
     for level in confidences:
         rank = quantile_rank((100 - level) / 100)(F.col("n_days")).cast("int")
@@ -129,8 +115,3 @@ def exposure_rollup(lots: DataFrame) -> DataFrame:
             *(f"{name} / {divisor} AS {name}" for name, divisor in divisors.items()),
         )
     )
-
-
-def _hit_beta(hit_sector: Column) -> Column:
-    position = F.array_position("sectors", hit_sector).cast("int")
-    return F.coalesce(F.get("sector_betas", position - 1), F.lit(0.0))

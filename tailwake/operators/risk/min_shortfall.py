@@ -15,6 +15,7 @@ from tailwake.operators.common.sizing import collect_if_small
 from tailwake.operators.risk.metrics import tail_risk
 from tailwake.operators.risk.model import COMMON_LOADINGS, MOVES
 from tailwake.operators.risk.portfolio import Portfolio
+from tailwake.sources.tables import no_rows
 from tailwake.sources.workspace import materialize_measured
 
 MAX_SECTORS = 500
@@ -48,7 +49,7 @@ def min_shortfall_weights(
         n_steps=F.count("*"),
     )
     if not sectors or not measured["n_steps"]:
-        return spark.createDataFrame([], _SCHEMA)
+        return no_rows(spark, _SCHEMA)
 
     n_tail = -(-measured["n_steps"] * (100 - confidence) // 100)
     common = np.array([[sector[f"mean_{name}"] for name in COMMON_LOADINGS] for sector in sectors])

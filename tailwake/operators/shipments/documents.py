@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailwake.functions.status import STATUSES, normalized_status
-from tailwake.functions.text import slug
 from tailwake.operators.common.latest import latest_per_key
 from tailwake.operators.common.missing import has_all
 from tailwake.operators.graph.mapping import RDF, RDFS, XSD, Attribute, Entity, Fact, GraphMapping
 from tailwake.operators.graph.triples import merged_triples
 from tailwake.operators.shipments.messages import GRAPH_MEMBERS
+from tailwake.operators.shipments.reports import with_shipment_key
 
 SHIPMENT = Entity("shipment_", "shipment_id", "Shipment", "shipmentId")
 ORDER = Entity("order_", "order_id", "Order", "orderId", link="hasOrder")
@@ -48,15 +48,16 @@ def with_graph_status(reports: DataFrame) -> DataFrame:
     return reports.withColumn("status", normalized_status())
 
 
-def document_name() -> Column:
-    """The name of a report's document. Ids with the same slug share one."""
-    return F.concat(F.lit(SHIPMENT.prefix), slug("shipment_id"), F.lit(".ttl"))
+def document_name(shipment_key: Column | str) -> Column:
+    """The name of the document for a shipment id's slug."""
+    return F.concat(F.lit(SHIPMENT.prefix), shipment_key, F.lit(".ttl"))
 
 
 def latest_per_document(reports: DataFrame, order: tuple[str, ...]) -> DataFrame:
     """The last complete report by ``order`` for each ``doc_name``, with its status normalised."""
-    named = reports.select(document_name().alias("doc_name"), *order, *GRAPH_MEMBERS, "status")
-    return with_graph_status(latest_per_key(named, ["doc_name"], order))
+    keyed = with_shipment_key(reports.select(*order, *GRAPH_MEMBERS, "status"))
+    latest = with_graph_status(latest_per_key(keyed, ["shipment_key"], order))
+    return latest.withColumn("doc_name", document_name("shipment_key"))
 
 
 def merged_graph(reports: DataFrame, mapping: GraphMapping = SHIPMENT_GRAPH) -> DataFrame:

@@ -1,12 +1,11 @@
 """Rows to JSON messages and back."""
 
-import sys
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tailwake.functions.text import sql_name
+from tailwake.functions.text import sql_name, sql_string
 from tailwake.operators.common.missing import has_all, missing_reason
 
 # The members of a shipment message, in the order in which they are written.
@@ -40,16 +39,16 @@ _READ_OPTIONS = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
-# How a member's value is taken from a variant, only if it has the matching JSON type.
+# Of all JSON values, only a string can be cast to binary.
+_IS_STRING = "try_cast({variant} AS binary) IS NOT NULL"
+# That test is slow, and only needed for text that some other kind of value could have given too.
+_MAY_BE_OTHER = sql_string(r'^(?:[\[\x7b"]|(?:true|false|-?Infinity|[-+.\dE]+)\z)')
+# A member's value, from its variant and that variant's text, if it has the matching JSON type.
 _TYPED_VALUE = {
-    # Of all JSON values, only a string can be cast to binary.
-    "string": "string(try_cast({0} AS binary))",
-    "double": (
-        "if(schema_of_variant({0}) NOT IN ('STRING', 'BOOLEAN') "
-        f"AND abs(try_cast({{0}} AS double)) <= {sys.float_info.max}, try_cast({{0}} AS double), null)"
-    ),
-    "bigint": "if(schema_of_variant({0}) = 'BIGINT', try_cast({0} AS bigint), null)",
-    "boolean": "if(schema_of_variant({0}) = 'BOOLEAN', try_cast({0} AS boolean), null)",
+    "string": f"if({{text}} NOT RLIKE {_MAY_BE_OTHER} OR {_IS_STRING}, {{text}}, null)",
+    "double": f"if({_IS_STRING} OR {{text}} LIKE '%Infinity', null, try_cast({{text}} AS double))",
+    "bigint": f"if({_IS_STRING}, null, try_cast({{text}} AS bigint))",
+    "boolean": f"if({_IS_STRING}, null, map('true', true, 'false', false)[{{text}}])",
 }
 
 
@@ -86,20 +85,20 @@ def decode_messages(
         "is_valid_utf8(string(msg_value)) AND _parsed.corrupt IS NULL AND size(_parsed.list) = 2 "
         f"AND try_cast(get(_parsed.list, 1)._end AS bigint) = {end_mark}"
     )
-    values = (
-        f"{_TYPED_VALUE[kind].format(f'_object.{sql_name(name)}')} AS {sql_name(name)}"
-        for name, kind in members.items()
+    found = {name: f"_object.{sql_name(name)}" for name in members}
+    texts = (f"string({variant}) AS _text{i}" for i, variant in enumerate(found.values()))
+    values = ", ".join(
+        _TYPED_VALUE[kind].format(variant=found[name], text=f"_text{i}") + f" AS {sql_name(name)}"
+        for i, (name, kind) in enumerate(members.items())
     )
     error = F.when(F.col("_malformed"), "malformed").when(~has_all(required), "incomplete")
     # Each generator yields one row. It keeps later filters from being pushed into the parsing,
     # which would repeat it for every column that they mention.
     return (
         messages.withColumn("_parsed", F.explode(F.array(parsed)))
-        .withColumn("_object", F.expr(f"if({well_formed}, get(_parsed.list, 0), null)"))
-        .selectExpr(
-            *messages.columns,
-            f"inline(array(struct({', '.join(values)}, _object IS NULL AS _malformed)))",
-        )
+        .selectExpr("*", f"if({well_formed}, get(_parsed.list, 0), null) AS _object")
+        .selectExpr("*", *texts)
+        .selectExpr(*messages.columns, f"inline(array(({values}, _object IS NULL AS _malformed)))")
         .withColumn("error", error)
         .drop("_malformed")
     )
@@ -111,6 +110,16 @@ def decode_shipments(messages: DataFrame, required: Sequence[str] = GRAPH_MEMBER
     return decoded.withColumnRenamed("timestamp", "timestamp_text")
 
 
+def essentials(decoded: DataFrame, required: Sequence[str] = GRAPH_MEMBERS) -> DataFrame:
+    """Just what a consumer needs of decoded messages. Only those with an error keep their bytes."""
+    return decoded.selectExpr(
+        *MESSAGE_KEYS,
+        *dict.fromkeys([*required, "status"]),
+        "error",
+        "if(error IS NULL, null, msg_value) AS msg_value",
+    )
+
+
 def accepted(decoded: DataFrame) -> DataFrame:
     """The decoded messages without an error."""
     return decoded.where("error IS NULL").drop("error", "msg_value")

@@ -9,18 +9,27 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tailwake.functions.status import status_is
 from tailwake.functions.text import sql_string
 from tailwake.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, hours_between, utc_date
 from tailwake.operators.shipments.journeys import journeys
-from tailwake.sources.workspace import materialize_measured
+from tailwake.sources.workspace import cached, materialize_measured
 
 HOLDOUT_DAYS = 21
 _MAX_TRAITS = 200
 _MIN_TRAIT_ROWS = 10
-# Heavier weights are taken for data errors.
-_MAX_WEIGHT_KG = 100
 _RIDGE = 1e-4
 
+# What the models see of a first report. Weights beyond 100 kg are taken for data errors.
+_MEASURES = """array(
+    log1p(greatest(promised_hours, 0)),
+    if(weight_kg BETWEEN 0 AND 100, weight_kg, 0))"""
+_TRAITS = """array(
+    'carrier=' || coalesce(lower(trim(carrier)), ''),
+    'status=' || coalesce(lower(trim(status)), ''),
+    'weekday=' || weekday,
+    if(promised_hours > 0, 'promise ahead', 'no promise ahead'))"""
+
 
 def predict_late_delivery(events: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
     """Each recent shipment's chance of missing its first promise, and whether it did."""
@@ -43,7 +52,10 @@ def predict_transit_time(events: DataFrame, holdout_days: int = HOLDOUT_DAYS) ->
 
 
 def _examples(events: DataFrame, holdout_days: int) -> DataFrame:
-    """The shipments to train on or to score, with their numeric ``measures`` and their ``traits``."""
+    """The shipments to train on or to score, with their ``measures`` and ``traits``.
+
+    A shipment whose first report is its delivery needs no model, and would only distort one.
+    """
     holdout = holdout_days * SECONDS_PER_DAY * MICROS_PER_SECOND
     cutoff = events.agg(F.timestamp_micros(F.unix_micros(F.max("event_ts")) - holdout)).scalar()
     return (
@@ -51,51 +63,51 @@ def _examples(events: DataFrame, holdout_days: int) -> DataFrame:
         .withColumns(
             {
                 "cutoff": cutoff,
-                "promised": hours_between("event_ts", "estimated_delivery"),
+                "promised_hours": hours_between("event_ts", "estimated_delivery"),
                 "weekday": F.dayofweek(utc_date("event_ts")),
+                "is_known": status_is("delivered").eqNullSafe(True),
             }
         )
-        .where("delivered_at < cutoff OR event_ts >= cutoff")
+        .where("event_ts >= cutoff OR (delivered_at < cutoff AND NOT is_known)")
         .selectExpr(
-            "*",
-            "event_ts < cutoff AS is_training",
-            f"""array(
-                log1p(greatest(promised, 0)),
-                if(promised IS NULL, 1, 0),
-                if(weight_kg BETWEEN 0 AND {_MAX_WEIGHT_KG}, weight_kg, 0)) AS measures""",
-            """array_compact(array(
-                'carrier=' || lower(trim(carrier)),
-                'status=' || lower(trim(status)),
-                'weekday=' || weekday)) AS traits""",
+            "*", "event_ts < cutoff AS is_training", f"{_MEASURES} measures", f"{_TRAITS} traits"
         )
     )
 
 
 def _fit_and_score(examples: DataFrame, outcome: str, label: Column, family: str) -> DataFrame:
-    """The recent shipments with their outcome, and a ``prediction`` within the training range."""
+    """The recent shipments with their outcome, and a ``prediction`` of the label."""
+    columns = ["shipment_id", outcome, "is_training", "is_known", "measures", "traits"]
     trained_on = F.when(F.col("is_training"), F.col("label"))
     examples, labels = materialize_measured(
-        examples.select("shipment_id", outcome, "is_training", "measures", "traits", label.alias("label")),
-        low=F.min(trained_on),
-        high=F.max(trained_on),
+        examples.select(*columns, label.alias("label")),
+        low=F.coalesce(F.min(trained_on), F.lit(0.0)),
+        high=F.coalesce(F.max(trained_on), F.lit(0.0)),
+        n_training=F.count(trained_on),
     )
     training, recent = examples.where("is_training"), examples.where("NOT is_training")
+
     if labels["low"] == labels["high"]:
-        return recent.select("shipment_id", outcome, F.lit(labels["low"] or 0.0).alias("prediction"))
+        scored = recent.withColumn("prediction", F.lit(labels["low"]))
+    else:
+        features = _features(training, labels["n_training"])
+        estimator = GeneralizedLinearRegression(family=family, regParam=_RIDGE, tol=0.01)
+        with cached(training.select(features, "label")) as vectors:
+            scored = estimator.fit(vectors).transform(recent.select("*", features))
 
+    in_range = f"least(greatest(prediction, {labels['low']}D), {labels['high']}D)"
+    return scored.selectExpr("shipment_id", outcome, f"if(is_known, label, {in_range}) prediction")
+
+
+def _features(training: DataFrame, n_training: int) -> Column:
+    """A vector of the measures, and of a flag for each trait that is common but not universal."""
     vocabulary = (
         training.select(F.explode("traits").alias("trait"))
         .groupBy("trait")
         .count()
-        .where(F.col("count") >= _MIN_TRAIT_ROWS)
+        .where(F.col("count").between(_MIN_TRAIT_ROWS, n_training - 1))
         .orderBy(F.desc("count"), "trait")
         .take(_MAX_TRAITS)
     )
-    flags = ", ".join(f"if(array_contains(traits, {sql_string(row.trait)}), 1D, 0D)" for row in vocabulary)
-    features = array_to_vector(F.expr(f"concat(measures, array({flags}))")).alias("features")
-    model = GeneralizedLinearRegression(family=family, regParam=_RIDGE, tol=1e-3).fit(
-        training.select(features, "label")
-    )
-    bounded = F.least(F.greatest("prediction", F.lit(labels["low"])), F.lit(labels["high"]))
-    scored = model.transform(recent.select("shipment_id", outcome, features))
-    return scored.select("shipment_id", outcome, bounded.alias("prediction"))
+    flags = (f"double(array_contains(traits, {sql_string(row.trait)}))" for row in vocabulary)
+    return array_to_vector(F.expr(f"measures || array({', '.join(flags)})")).alias("features")

@@ -11,6 +11,7 @@ from tailwake.operators.risk import metrics, model, shocks
 from tailwake.operators.risk.portfolio import POSITION_INPUTS, Portfolio
 from tailwake.plans.inputs import house_portfolio, scenario_grid
 from tailwake.sources import schemas
+from tailwake.sources.actions import run_together
 from tailwake.sources.stores import KeyedTable
 from tailwake.sources.tables import read_results, read_table, write_results, write_table
 from tailwake.sources.workspace import materialize, output_folder
@@ -91,10 +92,16 @@ def scenario_results_upsert(
 def _value_delivered(spark: SparkSession, data_dir: str, output_dir: str) -> Portfolio:
     instruments = read_table(spark, data_dir, "instruments")
     delivered = read_table(spark, data_dir, "shocks")
-    write_table(incomplete_rows(instruments, POSITION_INPUTS), f"{output_dir}/rejected/instruments")
-    write_table(incomplete_rows(delivered, model.STEP_INPUTS), f"{output_dir}/rejected/shocks")
 
-    portfolio = Portfolio.from_instruments(instruments)
-    results = portfolio.scenario_results(shocks.delivered_steps(delivered))
-    write_results(results, f"{output_dir}/results")
-    return portfolio
+    def set_aside() -> None:
+        rejected = f"{output_dir}/rejected"
+        write_table(incomplete_rows(delivered, model.STEP_INPUTS), f"{rejected}/shocks")
+        write_table(incomplete_rows(instruments, POSITION_INPUTS), f"{rejected}/instruments")
+
+    def value() -> Portfolio:
+        portfolio = Portfolio.from_instruments(instruments)
+        results = portfolio.scenario_results(shocks.delivered_steps(delivered))
+        write_results(results, f"{output_dir}/results")
+        return portfolio
+
+    return run_together(spark, value, set_aside)[0]

@@ -10,7 +10,7 @@ from tailwake.operators.shipments.messages import ARRIVAL_ORDER, MESSAGE_KEYS
 from tailwake.plans.inputs import decoded_messages, valid_messages
 from tailwake.sources.stores import KeyedTable
 from tailwake.sources.tables import read_table, write_table
-from tailwake.sources.workspace import output_folder
+from tailwake.sources.workspace import cached, output_folder
 
 _STATE_COLUMNS = ("shipment_id", "order_id", "carrier", "status", "origin", "destination", "weight_kg")
 
@@ -60,15 +60,13 @@ def shipment_state_merge(
         start = reports.current_reports(_events(spark, data_dir), _STATE_COLUMNS)
         store.upsert(start.withColumns({"status": normalized_status(), "action": F.lit("kept")}))
 
-    decoded = decoded_messages(spark, data_dir)
-    write_table(messages.rejected(decoded), f"{output_dir}/rejected/messages")
-    keyed = reports.with_shipment_key(messages.accepted(decoded))
-    newest = latest_per_key(
-        keyed.select("shipment_key", *ARRIVAL_ORDER, *_STATE_COLUMNS), ["shipment_key"], ARRIVAL_ORDER
-    )
-    known = store.read().selectExpr("shipment_key", "'updated' AS action")
-    changes = newest.join(known, "shipment_key", "left").fillna({"action": "inserted"})
-    store.upsert(changes.withColumn("status", normalized_status()))
+    with cached(messages.essentials(decoded_messages(spark, data_dir))) as decoded:
+        write_table(messages.rejected(decoded), f"{output_dir}/rejected/messages")
+        valid = messages.accepted(decoded).select(*ARRIVAL_ORDER, *_STATE_COLUMNS)
+        newest = latest_per_key(reports.with_shipment_key(valid), ["shipment_key"], ARRIVAL_ORDER)
+        known = store.read().selectExpr("shipment_key", "'updated' AS action")
+        changes = newest.join(known, "shipment_key", "left").fillna({"action": "inserted"})
+        store.upsert(changes.withColumn("status", normalized_status()))
     return store.read()
 
 

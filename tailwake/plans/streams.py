@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tailwake.operators.shipments import messages
 from tailwake.plans.inputs import house_portfolio
+from tailwake.sources.actions import run_together
 from tailwake.sources.tables import stream_table, table_path
 from tailwake.sources.topics import FolderTopic
 from tailwake.sources.workspace import output_folder
@@ -45,11 +46,10 @@ def shipment_end_to_end(spark: SparkSession, data_dir: str, output_dir: str | No
     topic = _publish(spark, data_dir, output_dir)
     audit = consumers.AuditLog(spark, f"{output_dir}/audit")
     writer = consumers.DocumentWriter(spark, f"{output_dir}/writer")
-    audit.follow(topic.stream())
-    writer.follow(topic.stream())
+    run_together(spark, lambda: audit.follow(topic.stream()), lambda: writer.follow(topic.stream()))
 
     def carriers(envelopes: DataFrame) -> DataFrame:
-        return messages.decode_messages(envelopes, {"carrier": "string"})
+        return envelopes.selectExpr("json_tuple(string(msg_value), 'carrier') AS carrier")
 
     written = {
         "n_published": carriers(topic.read()),

@@ -1,0 +1,9 @@
+"""A Spark session for the command line. Library code always takes its caller's session."""
+
+from pyspark.sql import SparkSession
+
+
+def build_session(name: str = "tailwake", settings: dict[str, str] | None = None) -> SparkSession:
+    """A session in UTC without the web UI. Master and resources come from ``spark-submit``."""
+    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+    return SparkSession.builder.appName(name).config(map=defaults | (settings or {})).getOrCreate()

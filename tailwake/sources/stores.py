@@ -15,6 +15,7 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from tailwake.operators.common.latest import latest_per_key
 from tailwake.sources.folders import Folder
+from tailwake.sources.tables import no_rows
 
 _BATCH_NAME = re.compile(r"\d{10}-.+")
 _SNAPSHOT = "snapshot"
@@ -23,10 +24,11 @@ _SNAPSHOT = "snapshot"
 class AppendTable:
     """A table to which rows are only ever added."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, **options: str):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._write_options = options
 
     def batches(self) -> list[str]:
         """The names of the stored batches, oldest first."""
@@ -44,13 +46,15 @@ class AppendTable:
         pending = self.folder / f"_pending-{attempt}"
         written = Observation()
         rows = rows.select(self.schema.names).observe(written, F.count("*").alias("n_rows"))
-        rows.write.parquet(pending.path)
+        rows.write.options(**self._write_options).parquet(pending.path)
         pending.rename(self.folder / f"{self.next_number():010d}-{token or attempt}")
         return written.get["n_rows"]
 
     def read(self, batches: Sequence[str] | None = None) -> DataFrame:
         """The rows of the named batches, by default of all."""
         names = self.batches() if batches is None else batches
+        if not names:
+            return no_rows(self.spark, self.schema)
         paths = [f"{self.folder.path}/{name}" for name in names]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
@@ -104,8 +108,6 @@ class KeyedTable:
         """The current rows: all of them, or those whose key is in ``keys``."""
         batches = self._live_batches()
         rows = self._changes.read(batches)
-        if not batches:
-            return rows.select(self.columns).limit(0)
         if keys is not None:
             rows = rows.join(keys.select(self.keys), self.keys, "left_semi")
         if len(batches) > 1:

@@ -13,18 +13,22 @@ from tailwake.sources.tables import stream_files
 
 DEFAULT_TOPIC = "shipments"
 _KAFKA_SCHEME = "kafka://"
-# The low 33 bits of monotonically_increasing_id are a row's position in its partition.
-_POSITION_MASK = (1 << 33) - 1
+# Decoding costs far more than reading, so small row groups let consumers split a file finely.
+_ROW_GROUPS = {"parquet.block.size": str(2 * 1024 * 1024)}
 
 
 class FolderTopic:
-    """A topic kept as Parquet files of envelopes. Each publishing task fills one partition."""
+    """A topic kept as Parquet files of envelopes.
+
+    Each publishing task fills one partition. Offsets have gaps, and rise with the order of the
+    published rows even across partitions.
+    """
 
     def __init__(self, spark: SparkSession, path: str, name: str = DEFAULT_TOPIC):
         self.spark = spark
         self.path = path
         self.name = name
-        self._table = AppendTable(spark, path, schemas.ENVELOPE)
+        self._table = AppendTable(spark, path, schemas.ENVELOPE, **_ROW_GROUPS)
 
     def create(self) -> None:
         """Make the topic if it is new, so that it can be read before its first message."""
@@ -43,10 +47,9 @@ class FolderTopic:
 
     def publish(self, messages: DataFrame, token: str | None = None) -> int:
         """Append the messages, exactly once per token, and return how many were sent."""
-        position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
         envelopes = messages.withColumns(
             {
-                "msg_offset": position + self._next_offset(),
+                "msg_offset": F.monotonically_increasing_id() + self._next_offset(),
                 "partition_id": F.spark_partition_id().cast("long"),
                 "topic": F.lit(self.name),
                 "broker_ts": F.current_timestamp(),

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tailwake.functions.text import slug
 from tailwake.operators.common.sizing import fill_cores
 from tailwake.operators.graph.mapping import GraphMapping
 from tailwake.operators.graph.serialize import with_turtle
@@ -15,6 +16,7 @@ from tailwake.operators.shipments import messages
 from tailwake.operators.shipments.documents import SHIPMENT_GRAPH, document_name, latest_per_document
 from tailwake.operators.shipments.messages import ARRIVAL_ORDER, MESSAGE_KEYS
 from tailwake.sources import schemas
+from tailwake.sources.actions import run_together
 from tailwake.sources.files import write_named_files
 from tailwake.sources.stores import AppendTable, KeyedTable
 from tailwake.streaming.repeats import distinct_payloads
@@ -43,15 +45,13 @@ class ShipmentConsumer(StreamJob, ABC):
 
     def _consume(self, batch: DataFrame, token: str) -> int:
         payloads = fill_cores(batch.select(*MESSAGE_KEYS, "msg_value"), *MESSAGE_KEYS)
-        decoded = messages.decode_shipments(payloads, self.required).selectExpr(
-            *MESSAGE_KEYS,
-            *dict.fromkeys([*self.required, "status"]),
-            "error",
-            "if(error IS NULL, null, msg_value) AS msg_value",
-        )
-        with computed(decoded) as (decoded, size):
-            self.rejected.append(messages.rejected(decoded, self.required), token)
-            self._store(messages.accepted(decoded), token)
+        decoded = messages.decode_shipments(payloads, self.required)
+        with computed(messages.essentials(decoded, self.required)) as (decoded, size):
+            run_together(
+                self.spark,
+                lambda: self._store(messages.accepted(decoded), token),
+                lambda: self.rejected.append(messages.rejected(decoded, self.required), token),
+            )
         return size
 
     @abstractmethod
@@ -101,7 +101,7 @@ class DocumentWriter(ShipmentConsumer):
         return AppendTable(self.spark, f"{self.output_dir}/unwritten", "doc_name string")
 
     def _store(self, accepted: DataFrame, token: str) -> None:
-        self.receipts.append(accepted.withColumn("doc_name", document_name()), token)
+        self.receipts.append(accepted.withColumn("doc_name", document_name(slug("shipment_id"))), token)
         latest = latest_per_document(accepted, ARRIVAL_ORDER)
         self.documents.upsert(with_turtle(latest, self.mapping), token)
         if self.files_dir:

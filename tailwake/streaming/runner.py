@@ -5,6 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tailwake.sources.workspace import cached
+
 # Stores one micro-batch and returns its number of rows. The token is the same when the batch is
 # replayed after a stop, and differs from that of any other batch of any stream.
 BatchWriter = Callable[[DataFrame, str], int]
@@ -75,11 +77,8 @@ def computed(batch: DataFrame) -> Iterator[tuple[DataFrame, int]]:
     A stateful batch must always go through this: Spark saves the state only when the batch is
     computed in full, even on a replay that has nothing left to write.
     """
-    batch.persist()
-    try:
+    with cached(batch):
         yield batch, batch.count()
-    finally:
-        batch.unpersist()
 
 
 @contextmanager
