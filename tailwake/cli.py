@@ -33,6 +33,7 @@ _OPTIONS = {
     "--files": {"help": "also write each document as a file in this shared folder"},
     "--seed": {"type": int, "default": DEFAULT_SEED, "help": "seed of all draws"},
     "--steps": {"type": int, "default": TRADING_DAYS, "help": "trading days per scenario"},
+    "--pooled": {"action": "store_true", "help": "draw noise per portfolio, not per instrument"},
 }
 
 
@@ -81,10 +82,10 @@ def _risk(data: str, output: str) -> None:
     print(format_report(risk_runs.portfolio_risk_report(build_session(), data, output).collect()))
 
 
-def _simulate(data: str, output: str, seed: int, steps: int) -> None:
+def _simulate(data: str, output: str, seed: int, steps: int, pooled: bool) -> None:
     """Value the portfolio under drawn shocks, store the results and print the report."""
     spark = build_session()
-    risk_runs.drawn_risk_run(spark, data, output, seed, steps)
+    risk_runs.drawn_risk_run(spark, data, output, seed, steps, pooled)
     print(format_report(spark.read.parquet(f"{output}/report").collect()))
 
 
@@ -113,7 +114,7 @@ def _follow(consumer: consumers.ShipmentConsumer, topic: str) -> None:
 
 _COMMANDS = {
     "risk": (_risk, ["--data", "--output"]),
-    "simulate": (_simulate, ["--data", "--output", "--seed", "--steps"]),
+    "simulate": (_simulate, ["--data", "--output", "--seed", "--steps", "--pooled"]),
     "publish": (_publish, ["--data", "--topic", "--position", "--every"]),
     "log": (_log, ["--topic", "--output", "--position", "--every"]),
     "documents": (_documents, ["--topic", "--output", "--position", "--every", "--files"]),

@@ -1,35 +1,38 @@
 """Joins that need care to stay balanced."""
 
 import math
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tailwake.operators.common.sizing import SMALL_ROWS, collect_if_small
+from tailwake.functions.text import sql_name
+from tailwake.operators.common.sizing import SMALL_ROWS, broadcast_if_local, collect_if_small
 from tailwake.sources.workspace import materialize_measured
 
-_MICROSECOND_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"}
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"}
 
 
-def join_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give each row the aggregates of its group, without gathering a large group in one task.
+def join_per_group(
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to an aggregate with one row per key, without gathering a large group in one task.
 
     Spark splits a skewed partition only if both sides of the join come straight from a shuffle.
-    A fresh aggregate does not, so it is rebalanced first. Small totals are broadcast as usual.
+    A fresh aggregate does not, so it is rebalanced first. A small one is broadcast as usual.
     """
-    return rows.join(totals.hint("rebalance"), list(keys))
+    return rows.join(groups.hint("rebalance"), list(keys), how)
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how="inner") -> DataFrame:
+def join_null_safe(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """An inner or left equi-join in which null keys match, as they do in ``groupBy``."""
     renamed = {key: f"_right_{key}" for key in keys}
-    matches = (F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
-    joined = left.join(right.withColumnsRenamed(renamed), reduce(operator.and_, matches), how)
-    return joined.drop(*renamed.values())
+    right = broadcast_if_local(right).withColumnsRenamed(renamed)
+    matches = " AND ".join(f"{sql_name(a)} <=> {sql_name(b)}" for a, b in renamed.items())
+    return left.join(right, F.expr(matches), how).drop(*renamed.values())
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -40,24 +43,17 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> Da
     return rows.withColumn("_summary", only_row).select(*rows.columns, "_summary.*")
 
 
-def array_if_small(rows: DataFrame, limit: int = SMALL_ROWS) -> Column | None:
-    """The rows as one constant array of structs if there are at most ``limit``, else None."""
-    texts = collect_if_small(rows.select(F.to_json(F.struct("*"), _MICROSECOND_TIMES)), limit)
-    if texts is None:
-        return None
-    document = "[" + ",".join(text for (text,) in texts) + "]"
-    return F.from_json(F.lit(document), ArrayType(rows.schema), _MICROSECOND_TIMES)
-
-
 def repeat_for_cases(rows: DataFrame, cases: DataFrame, limit: int = SMALL_ROWS) -> DataFrame:
     """Repeat each row once per case (a stress day, say), with that case's columns added.
 
     Up to ``limit`` cases are expanded in place, with no shuffle. More are packed into tiles of
     about that size, and each tile meets each stripe of the rows in an equi-join.
     """
-    few = array_if_small(cases, limit)
+    few = collect_if_small(cases.select(F.to_json(F.struct("*"), _EXACT_TIMES)), limit)
     if few is not None:
-        return rows.select("*", F.inline(few))
+        # One JSON literal, which the optimizer folds into a constant array.
+        listed = F.lit(f"[{','.join(text for (text,) in few)}]")
+        return rows.select("*", F.inline(F.from_json(listed, ArrayType(cases.schema), _EXACT_TIMES)))
 
     cases, measured = materialize_measured(cases, n=F.count("*"))
     n_tiles = math.ceil(measured["n"] / limit)
@@ -73,4 +69,5 @@ def repeat_for_cases(rows: DataFrame, cases: DataFrame, limit: int = SMALL_ROWS)
         f"pmod(hash(*), {n_stripes}) AS _stripe",
         f"explode(sequence(0, {n_tiles - 1})) AS _tile",
     )
-    return stripes.join(tiles, ["_tile", "_stripe"]).select(*rows.columns, F.inline("_cases"))
+    met = stripes.join(tiles.hint("shuffle_hash"), ["_tile", "_stripe"])
+    return met.select(*rows.columns, F.inline("_cases"))

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tailwake.operators.common.sizing import SMALL_ROWS, settle
-from tailwake.sources.workspace import materialize
+from tailwake.sources.workspace import materialize_measured
 
-SLICE_ROWS = 100_000
+SLICE_ROWS = 10_000
 _SEARCH_STEPS = 13
 _MAX_FENCES = 2**_SEARCH_STEPS - 1
 # A group that is sampled less often than this is small enough to be sorted whole.
@@ -31,14 +31,14 @@ def with_previous(
     """Add ``previous``: a struct of the preceding row of the same key, null for the first row.
 
     Keys and order must not be null. Rows that are equal in both must be copies, and count once.
-    The input is read up to three times, so pass a scan or a materialized table.
+    The input is read several times, so pass a scan or a materialized table.
     """
     others = [name for name in rows.columns if name not in (*keys, *order)]
     packed = rows.select(*keys, F.struct(*order, *others).alias("_row"))
     positioned = packed.withColumn("_position", F.struct(*(f"_row.{name}" for name in order)))
 
-    fences = _fences(positioned, keys, slice_rows)
-    if fences is None:
+    fences = _fences(_sample(positioned, keys, positioned.count(), slice_rows), keys)
+    if fences.isEmpty():
         linked = _link_neighbours(packed, keys, order)
     else:
         fences = F.broadcast(fences)
@@ -48,19 +48,16 @@ def with_previous(
     return linked.select(*keys, "_row.*", "previous")
 
 
-def number_rows(
-    rows: DataFrame, order: str, name: str, slice_rows: int = SLICE_ROWS
-) -> DataFrame:
+def number_rows(rows: DataFrame, order: str, name: str, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Add each row's zero-based position by ``order``, whose values must be unique and not null."""
-    positioned = materialize(rows).withColumn("_position", F.col(order))
-    fences = _fences(positioned, [], slice_rows)
-    if fences is None:
-        posts = F.slice(F.array("_position"), 1, 0)
-        sliced, starts = _sliced(positioned.withColumn("_fences", posts)), [0]
-    else:
-        sliced = _sliced(positioned.withColumn("_fences", fences.scalar()))
-        sizes = dict(sliced.groupBy("_slice").count().collect())
-        starts = [0, *accumulate(sizes.get(number, 0) for number in range(max(sizes)))]
+    stored, counted = materialize_measured(rows, n_rows=F.count("*"))
+    positioned = stored.withColumn("_position", F.col(order))
+    posts = _sample(positioned, [], counted["n_rows"], slice_rows)
+    fences = settle(posts.agg(F.sort_array(F.collect_list("_position"))))
+    sliced = _sliced(positioned.withColumn("_fences", fences.scalar()))
+
+    sizes = dict(sliced.groupBy("_slice").count().collect())
+    starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0)
     start = F.expr(f"bigint(array({', '.join(map(str, starts))})[_slice])")
     within = F.row_number().over(Window.partitionBy("_slice").orderBy(order))
     return sliced.select(*rows.columns, (start + within - 1).alias(name))
@@ -75,19 +72,16 @@ def number_labels(labels: DataFrame, order: str, name: str, limit: int = SMALL_R
     return labels.sparkSession.createDataFrame(head.sort_by(order).append_column(name, positions))
 
 
-def _fences(rows: DataFrame, keys: Sequence[str], slice_rows: int) -> DataFrame | None:
-    """Sorted sample positions of each large group, at most `_MAX_FENCES` in all; None if none."""
-    sample = rows.select(*keys, "_position").sample(1 / slice_rows, seed=0)
-    posts = sample.orderBy(F.rand(seed=1)).limit(_MAX_FENCES).toArrow()
-    if posts.num_rows < _MIN_FENCES:
-        return None
-    fences = settle(
-        rows.sparkSession.createDataFrame(posts, sample.schema)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("_position")).alias("_fences"))
-        .where(F.size("_fences") >= _MIN_FENCES)
-    )
-    return None if fences.isEmpty() else fences
+def _sample(rows: DataFrame, keys: Sequence[str], n_rows: int, slice_rows: int) -> DataFrame:
+    """About one position per slice, and never more than `_MAX_FENCES`."""
+    rows_per_post = max(slice_rows, 1.1 * n_rows / _MAX_FENCES)
+    return rows.select(*keys, "_position").sample(1 / rows_per_post, seed=0).limit(_MAX_FENCES)
+
+
+def _fences(posts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The sorted sample positions of each large group."""
+    fences = posts.groupBy(*keys).agg(F.sort_array(F.collect_list("_position")).alias("_fences"))
+    return settle(fences.where(F.size("_fences") >= _MIN_FENCES))
 
 
 def _sliced(rows: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 import math
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from tailwake.sources.workspace import materialize
 
@@ -24,6 +25,11 @@ def settle(rows: DataFrame, limit: int = SMALL_ROWS) -> DataFrame:
     return rows.sparkSession.createDataFrame(head, rows.schema)
 
 
+def broadcast_if_local(table: DataFrame) -> DataFrame:
+    """Broadcast a table that a size check has made local, and leave any other to the optimizer."""
+    return F.broadcast(table) if table.isLocal() else table
+
+
 def fill_cores(scan: DataFrame, *keys: str) -> DataFrame:
     """Spread a scan that is too small to occupy the cluster, ahead of costly work on each row.
 
@@ -36,4 +42,10 @@ def fill_cores(scan: DataFrame, *keys: str) -> DataFrame:
 def spread(rows: DataFrame, rows_per_task: int, *keys: str) -> DataFrame:
     """Repartition by row count, for rows that each expand into far more than their size."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(max(cores, math.ceil(rows.count() / rows_per_task)), *keys)
+    waves = max(1, math.ceil(rows.count() / (rows_per_task * cores)))
+    return rows.repartition(waves * cores, *keys)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

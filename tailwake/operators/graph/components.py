@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tailwake.operators.common.joins import join_totals
+from tailwake.operators.common.joins import join_per_group
 from tailwake.sources.workspace import materialize
 
 # A task flattens this many Arrow batches at a time, which bounds its memory.
@@ -38,13 +38,14 @@ def _smallest_neighbours(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand every node's larger neighbours over to its smallest neighbour."""
-    smallest = _smallest_neighbours(links).withColumnRenamed("node", "root").hint("rebalance")
-    return links.join(smallest, "root", "left").selectExpr("node", "coalesce(smallest, root) AS root")
+    smallest = _smallest_neighbours(links).withColumnRenamed("node", "root")
+    handed = join_per_group(links, smallest, ["root"], "left")
+    return handed.selectExpr("node", "coalesce(smallest, root) AS root")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach every node, and its smaller neighbours, to the smallest of them."""
-    return join_totals(links, _smallest_neighbours(links), ["node"]).selectExpr(
+    return join_per_group(links, _smallest_neighbours(links), ["node"]).selectExpr(
         "if(root = smallest, node, root) AS node", "smallest AS root"
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailwake.functions.text import slug, sql_name, sql_string
-from tailwake.operators.common.joins import join_totals
+from tailwake.operators.common.joins import join_per_group
 from tailwake.operators.graph.mapping import NAMESPACE
 from tailwake.sources.workspace import materialize
 
@@ -31,6 +31,6 @@ def mint_iris(rows: DataFrame, kinds: Mapping[str, str], namespace: str = NAMESP
     """One row per kind and distinct name: its slug, its IRI, and how many spellings share that."""
     names = materialize(count_names(rows, kinds).select("kind", "raw_text", slug("raw_text").alias("slug")))
     spellings = names.groupBy("kind", "slug").agg(F.count("*").alias("n_spellings"))
-    return join_totals(names, spellings, ["kind", "slug"]).select(
+    return join_per_group(names, spellings, ["kind", "slug"]).select(
         "kind", "raw_text", "slug", entity_iri(F.col("slug"), namespace).alias("iri"), "n_spellings"
     )

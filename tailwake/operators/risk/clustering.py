@@ -35,8 +35,10 @@ def reduce_scenarios(
 
     There are fewer clusters only if there are fewer distinct points. None is empty.
     """
+    # A very long path can compound to infinity, which must not make the variance undefined.
+    finite = (f"greatest(least({name}, 1e100), -1e100) AS {name}" for name in features)
     stored, measured = materialize_measured(
-        results.select("scenario_id", *features).where(has_all(features)),
+        results.where(has_all(features)).selectExpr("scenario_id", *finite),
         n_points=F.count("*"),
         means=F.array(*map(F.avg, features)),
         scales=F.array(*map(volatility, features)),

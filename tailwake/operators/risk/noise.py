@@ -1,38 +1,67 @@
 """Each instrument's own daily noise, drawn and summed inside the task that holds the step."""
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailwake.operators.risk.model import COMMON_LOADINGS
 
-_LINEAR = ["weighted", "mean", *(f"times_{name}" for name in COMMON_LOADINGS)]
-_MOMENTS = [*_LINEAR, "times_hit_beta", "variance"]
+_MOMENTS = (
+    "weighted",
+    "mean",
+    *(f"times_{name}" for name in COMMON_LOADINGS),
+    "times_hit_beta",
+    "variance",
+)
 # Draws are made in tiles that fit the processor's cache.
-_TILE_DRAWS = 16_000
+_TILE_DRAWS = 32_000
 
 # The constants of the SplitMix64 generator (Steele, Lea and Flood, 2014).
 _GAMMA = np.uint64(0x9E3779B97F4A7C15)
-_MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
+_MIXERS = ((30, np.uint64(0xBF58476D1CE4E5B9)), (27, np.uint64(0x94D049BB133111EB)))
+_LAST_SHIFT = 31
 
 
-def standard_normals(keys: np.ndarray, count: int) -> np.ndarray:
-    """``count`` normal draws for each 64-bit key. A key's draws depend on nothing else."""
-    pairs = (count + 1) // 2
-    bits = keys.astype(np.uint64)[:, None] + np.arange(1, pairs + 1, dtype=np.uint64) * _GAMMA
-    for shift, multiplier in zip((30, 27), _MULTIPLIERS):
-        bits ^= bits >> shift
-        bits *= multiplier
-    bits ^= bits >> 31
+class NormalDraws:
+    """Makes ``count`` standard normal draws from each 64-bit key, and from nothing else.
 
-    # Box-Muller on the two halves of each word. Single precision is ample for one draw, and NumPy
-    # vectorises its logarithm and sine.
-    radius = (bits >> 32).astype(np.uint32).astype(np.float32)
-    radius = np.sqrt(np.log((radius + 0.5) * 2.0**-32) * -2.0)
-    angle = bits.astype(np.int32).astype(np.float32) * (np.pi * 2.0**-31)
-    draws = np.concatenate([radius * np.cos(angle), radius * np.sin(angle)], 1, dtype=np.float64)
-    return draws[:, :count]
+    All work is done in buffers that are allocated once, as fresh memory would double the time.
+    """
+
+    def __init__(self, count: int, max_keys: int):
+        pairs = (count + 1) // 2
+        self._count = count
+        self._increments = np.arange(1, pairs + 1, dtype=np.uint64) * _GAMMA
+        self._words = np.empty((2, max_keys, pairs), np.uint64)
+        self._reals = np.empty((3, max_keys, pairs), np.float32)
+        self._draws = np.empty((max_keys, 2, pairs))
+
+    def __call__(self, keys: np.ndarray) -> np.ndarray:
+        """One row of draws per key. The next call overwrites them."""
+        bits, shifted = self._words[:, : len(keys)]
+        radius, angle, wave = self._reals[:, : len(keys)]
+        draws = self._draws[: len(keys)]
+
+        np.add(keys.astype(np.uint64)[:, None], self._increments, out=bits)
+        for shift, multiplier in _MIXERS:
+            bits ^= np.right_shift(bits, shift, out=shifted)
+            bits *= multiplier
+        bits ^= np.right_shift(bits, _LAST_SHIFT, out=shifted)
+
+        # Box-Muller on the two halves of each word. Single precision is ample for one draw, and
+        # NumPy vectorises its logarithm and sine.
+        radius[:] = bits.view(np.uint32)[:, 1::2]
+        radius += 0.5
+        radius *= 2.0**-32
+        np.log(radius, out=radius)
+        radius *= -2.0
+        np.sqrt(radius, out=radius)
+        angle[:] = bits.view(np.int32)[:, ::2]
+        angle *= np.pi * 2.0**-31
+        for half, function in enumerate((np.cos, np.sin)):
+            draws[:, half] = np.multiply(function(angle, out=wave), radius, out=wave)
+        return draws.reshape(len(keys), -1)[:, : self._count]
 
 
 def noise_moments(positions: DataFrame, step_key: Column, hit_sector: str) -> Column:
@@ -47,7 +76,7 @@ def noise_moments(positions: DataFrame, step_key: Column, hit_sector: str) -> Co
     count = table.num_rows
     sectors = table["sector_idx"].fill_null(-1).to_numpy()
     vol = table["noise_vol"].to_numpy()
-    linear = np.column_stack(
+    linear = np.array(
         [
             vol * table["weight"].to_numpy(),
             vol / count,
@@ -58,18 +87,18 @@ def noise_moments(positions: DataFrame, step_key: Column, hit_sector: str) -> Co
     squared = vol**2 / count
     tile = max(1, _TILE_DRAWS // count)
 
-    @F.pandas_udf(", ".join(f"{name} double" for name in _MOMENTS))
-    def moments(step_keys: pd.Series, hit_sectors: pd.Series) -> pd.DataFrame:
+    @F.arrow_udf(", ".join(f"{name} double" for name in _MOMENTS))
+    def moments(step_keys: pa.Array, hit_sectors: pa.Array) -> pa.Array:
         keys, hits = step_keys.to_numpy(), hit_sectors.to_numpy()
-        sums = np.empty((len(keys), len(_MOMENTS)))
-        for start in range(0, len(keys), tile):
-            steps = slice(start, start + tile)
-            draws = standard_normals(keys[steps], count)
-            sums[steps, :-2] = draws @ linear
-            sums[steps, -2] = (draws * (hits[steps, None] == sectors)) @ if_hit
-            sums[steps, -1] = np.square(draws, out=draws) @ squared
-        result = pd.DataFrame(sums, columns=_MOMENTS)
-        result["variance"] -= result["mean"] ** 2
-        return result
+        draw, sums = NormalDraws(count, tile), np.empty((len(keys), len(_MOMENTS)))
+        for hit in np.unique(hits):
+            factors = np.vstack([linear, if_hit * (sectors == hit)])
+            alike = np.flatnonzero(hits == hit)
+            for steps in np.split(alike, range(tile, len(alike), tile)):
+                draws = draw(keys[steps])
+                sums[steps, :-1] = np.vecdot(draws[:, None], factors)
+                sums[steps, -1] = np.vecdot(np.square(draws, out=draws), squared)
+        sums[:, -1] -= sums[:, _MOMENTS.index("mean")] ** 2
+        return pa.StructArray.from_arrays(sums.T, _MOMENTS)
 
     return moments(step_key, F.coalesce(hit_sector, F.lit(-1)))

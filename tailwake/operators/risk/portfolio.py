@@ -11,10 +11,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tailwake.functions.draws import draw_key
+from tailwake.functions.draws import draw_key, normal
 from tailwake.functions.returns import TRADING_DAYS
 from tailwake.operators.common.missing import has_all
 from tailwake.operators.common.ordering import number_labels
@@ -50,6 +50,24 @@ _NOISE_COVARIANCE = " + ".join(
 )
 
 
+@dataclass(frozen=True)
+class Noise:
+    """How the instruments' own noise is drawn. By default, each gets its own draw on every step.
+
+    Attributes:
+        seed: With a step's keys, it decides the draws.
+        pooled: Draw only the portfolio's total noise, once per step. Its return has exactly the
+            same distribution, at a cost that does not grow with the instruments. The instruments'
+            mean return and variance then take their expected values.
+        vector_limit: Up to this many instruments are sent to the tasks and drawn as vectors. More
+            are valued cell by cell.
+    """
+
+    seed: int
+    pooled: bool = False
+    vector_limit: int = SMALL_ROWS
+
+
 @dataclass(frozen=True)
 class Portfolio:
     """A portfolio with its loadings summarised per sector and in total.
@@ -109,28 +127,19 @@ class Portfolio:
         return valued.select(*steps.columns, *model.COMPONENTS, "daily_return")
 
     def daily(
-        self,
-        steps: DataFrame,
-        noise_seed: int | None = None,
-        keys: Sequence[str] = STEP_KEYS,
-        noise_limit: int = SMALL_ROWS,
+        self, steps: DataFrame, noise: Noise | None = None, keys: Sequence[str] = STEP_KEYS
     ) -> DataFrame:
-        """Per step: the portfolio's return, and the plain mean and spread of instrument returns.
-
-        With a seed, every instrument gets its own normal draw on every step. Up to ``noise_limit``
-        instruments are sent to the tasks and drawn as vectors; more are valued cell by cell.
-        """
-        if noise_seed is not None and self.n_instruments > noise_limit:
+        """Per step: the portfolio's return, and the plain mean and spread of instrument returns."""
+        if noise and not noise.pooled and self.n_instruments > noise.vector_limit:
             cells = model.revalue(steps, self.positions)
-            valued = model.factor_returns(cells, noise_seed, [*keys, "instrument_id"])
+            valued = model.factor_returns(cells, noise.seed, [*keys, "instrument_id"])
             return model.roll_up_cells(valued, keys)
 
         valued = model.with_components(self._with_moments(steps)).selectExpr(
             "*", f"{_MEAN_RETURN} AS mean_return", f"{_RETURN_VARIANCE} AS variance"
         )
-        if noise_seed is not None and self.n_instruments:
-            noise = noise_moments(self.positions, draw_key(noise_seed, keys), "sector_shock_idx")
-            valued = valued.withColumn("noise", noise).selectExpr(
+        if noise and self.n_instruments:
+            valued = valued.withColumn("noise", self._noise_moments(noise, keys)).selectExpr(
                 *keys,
                 "market_shock",
                 "daily_return + noise.weighted AS daily_return",
@@ -147,16 +156,30 @@ class Portfolio:
             F.expr(f"{n}L AS n_instruments"),
         )
 
-    def scenario_results(self, steps: DataFrame, noise_seed: int | None = None) -> DataFrame:
+    def scenario_results(self, steps: DataFrame, noise: Noise | None = None) -> DataFrame:
         """One row of return and risk figures per scenario."""
         return path_stats(
-            self.daily(steps, noise_seed),
+            self.daily(steps, noise),
             ["scenario_id"],
             "portfolio_daily_return",
             total_tail_pnl=F.sum("tail_event_pnl"),
             avg_cross_section_vol=F.avg("cross_section_vol"),
         )
 
+    def _noise_moments(self, noise: Noise, keys: Sequence[str]) -> Column:
+        key = draw_key(noise.seed, keys)
+        if not noise.pooled:
+            return noise_moments(self.positions, key, "sector_shock_idx")
+        portfolio_vol, added_variance = self.positions.selectExpr(
+            "sqrt(sum(pow(weight * noise_vol, 2)))", "avg(pow(noise_vol, 2)) * (1 - 1 / count(*))"
+        ).first()
+        return F.struct(
+            (normal(key, "pooled_noise") * portfolio_vol).alias("weighted"),
+            F.lit(added_variance).alias("variance"),
+            F.lit(0.0).alias("mean"),
+            *(F.lit(0.0).alias(f"times_{name}") for name in MOVES),
+        )
+
     def _with_moments(self, steps: DataFrame) -> DataFrame:
         """Give each step the weighted sum, mean and covariances of every loading in `MOVES`.
 
@@ -183,6 +206,8 @@ class Portfolio:
         by_sector = self.with_totals(self.sectors).selectExpr(
             "int(sector_idx) AS sector_shock_idx", *(f"{sql} AS {name}" for name, sql in hit.items())
         )
+        if self.n_instruments <= SMALL_ROWS:
+            by_sector = F.broadcast(by_sector)
         valuable = steps.where(F.lit(self.n_instruments > 0))
         return self.with_totals(valuable.join(by_sector, "sector_shock_idx", "left")).selectExpr(
             *steps.columns, *common, *(f"coalesce({name}, 0) AS {name}" for name in hit)

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tailwake.operators.common.joins import join_summary, join_totals
+from tailwake.operators.common.joins import join_per_group, join_summary
 from tailwake.operators.common.missing import has_all
 from tailwake.operators.common.ordering import number_labels
+from tailwake.operators.common.sizing import broadcast_if_local
 
 # Weights whose sum is this close to zero cannot be scaled to sum to 1.
 ZERO_TOTAL = 1e-12
@@ -58,7 +59,7 @@ def is_scalable(total: Column | str) -> Column:
 def normalize_weights(rows: DataFrame, column: str = "weight", by: Sequence[str] = ()) -> DataFrame:
     """Set ``weight`` to the column's share of its group's total; null if that total is zero."""
     totals = rows.groupBy(*by).agg(F.sum(column).alias("_total"))
-    joined = join_totals(rows, totals, by) if by else join_summary(rows, totals, by)
+    joined = join_per_group(rows, totals, by) if by else join_summary(rows, totals, by)
     share = F.when(is_scalable("_total"), F.try_divide(column, "_total"))
     return joined.withColumn("weight", share).drop("_total")
 
@@ -70,5 +71,5 @@ def index_categories(rows: DataFrame, column: str = "sector") -> DataFrame:
     """
     index = f"{column}_idx"
     labels = rows.select(column).where(has_all([column])).distinct()
-    numbered = rows.join(number_labels(labels, column, index), column, "left")
+    numbered = rows.join(broadcast_if_local(number_labels(labels, column, index)), column, "left")
     return numbered.select(*rows.columns, F.col(index).cast("int"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tailwake.functions.draws import draw_key, normal, uniform
 from tailwake.functions.returns import TAIL_THRESHOLD, TRADING_DAYS, is_tail_event
+from tailwake.operators.common.joins import join_per_group
 from tailwake.operators.common.latest import latest_per_key
 from tailwake.operators.common.missing import has_all
 from tailwake.operators.risk.model import STEP_KEYS, usable_steps
@@ -122,7 +123,8 @@ def delivered_steps(shocks: DataFrame) -> DataFrame:
 
 def revised_shocks(shocks: DataFrame, revisions: DataFrame) -> DataFrame:
     """The corrected paths of the scenarios that have revisions. A step's newest revision counts."""
-    touched = shocks.join(revisions.select("scenario_id").distinct(), "scenario_id", "left_semi")
+    revised = revisions.select("scenario_id").distinct()
+    touched = join_per_group(shocks, revised, ["scenario_id"], "left_semi")
     # Delivered rows have a null revision_id, which sorts before every revision.
     versions = touched.unionByName(revisions, allowMissingColumns=True)
     standing = latest_per_key(versions, STEP_KEYS, ["revision_id"])

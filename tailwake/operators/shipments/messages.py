@@ -39,17 +39,6 @@ _READ_OPTIONS = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
-# Of all JSON values, only a string can be cast to binary.
-_IS_STRING = "try_cast({variant} AS binary) IS NOT NULL"
-# That test is slow, and only needed for text that some other kind of value could have given too.
-_MAY_BE_OTHER = sql_string(r'^(?:[\[\x7b"]|(?:true|false|-?Infinity|[-+.\dE]+)\z)')
-# A member's value, from its variant and that variant's text, if it has the matching JSON type.
-_TYPED_VALUE = {
-    "string": f"if({{text}} NOT RLIKE {_MAY_BE_OTHER} OR {_IS_STRING}, {{text}}, null)",
-    "double": f"if({_IS_STRING} OR {{text}} LIKE '%Infinity', null, try_cast({{text}} AS double))",
-    "bigint": f"if({_IS_STRING}, null, try_cast({{text}} AS bigint))",
-    "boolean": f"if({_IS_STRING}, null, map('true', true, 'false', false)[{{text}}])",
-}
 
 
 def encode_messages(
@@ -76,34 +65,39 @@ def decode_messages(
     member is null, and otherwise null. No payload can fail the job.
     """
     # Spark's parser ignores whatever follows the first value. So the payload is put in a list ahead
-    # of an end mark made from its own hash, and counts only if the list reads back as just those two.
-    end_mark = "xxhash64(msg_value)"
-    wrapped = F.expr(f"""concat('{{"list":[', string(msg_value), ',{{"_end":', {end_mark}, '}}]}}')""")
-    variants = ", ".join(f"{sql_name(name)}: variant" for name in (*members, "_end"))
-    parsed = F.from_json(wrapped, f"list array<struct<{variants}>>, corrupt string", _READ_OPTIONS)
+    # of an end mark made from its own hash, and counts only if just those two are read back.
+    end_mark = "string(xxhash64(msg_value))"
+    wrapped = f"""concat('{{"list":[', string(msg_value), ',{{"_end":"', {end_mark}, '"}}]}}')"""
+    variants = ", ".join(f"{sql_name(name)} variant" for name in members)
+    schema = f"list array<struct<{variants}, _end string>>, corrupt string"
     well_formed = (
-        "is_valid_utf8(string(msg_value)) AND _parsed.corrupt IS NULL AND size(_parsed.list) = 2 "
-        f"AND try_cast(get(_parsed.list, 1)._end AS bigint) = {end_mark}"
-    )
-    found = {name: f"_object.{sql_name(name)}" for name in members}
-    texts = (f"string({variant}) AS _text{i}" for i, variant in enumerate(found.values()))
-    values = ", ".join(
-        _TYPED_VALUE[kind].format(variant=found[name], text=f"_text{i}") + f" AS {sql_name(name)}"
-        for i, (name, kind) in enumerate(members.items())
+        "is_valid_utf8(string(msg_value)) AND _parsed.corrupt IS NULL "
+        f"AND size(_parsed.list) = 2 AND get(_parsed.list, 1)._end = {end_mark}"
     )
+    values = ", ".join(_typed_value(sql_name(name), kind) for name, kind in members.items())
     error = F.when(F.col("_malformed"), "malformed").when(~has_all(required), "incomplete")
     # Each generator yields one row. It keeps later filters from being pushed into the parsing,
     # which would repeat it for every column that they mention.
+    parsed = F.explode(F.array(F.from_json(F.expr(wrapped), schema, _READ_OPTIONS)))
     return (
-        messages.withColumn("_parsed", F.explode(F.array(parsed)))
+        messages.withColumn("_parsed", parsed)
         .selectExpr("*", f"if({well_formed}, get(_parsed.list, 0), null) AS _object")
-        .selectExpr("*", *texts)
         .selectExpr(*messages.columns, f"inline(array(({values}, _object IS NULL AS _malformed)))")
         .withColumn("error", error)
         .drop("_malformed")
     )
 
 
+def _typed_value(name: str, kind: str) -> str:
+    """SQL for a member of ``_object``, if its JSON type is the one that the kind stands for."""
+    if kind == "string":
+        # Of all JSON values, only a string can be cast to binary.
+        return f"string(try_cast(_object.{name} AS binary)) AS {name}"
+    if kind == "boolean":
+        return f"map('true', true, 'false', false)[to_json(_object.{name})] AS {name}"
+    return f"try_cast(to_json(_object.{name}) AS {kind}) AS {name}"
+
+
 def decode_shipments(messages: DataFrame, required: Sequence[str] = GRAPH_MEMBERS) -> DataFrame:
     """`decode_messages` for shipment messages. The scan time comes as ``timestamp_text``."""
     decoded = decode_messages(messages, SHIPMENT_MEMBERS, required)

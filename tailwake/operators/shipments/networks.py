@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailwake.functions.text import slug
-from tailwake.operators.common.joins import join_totals
+from tailwake.operators.common.joins import join_per_group
 from tailwake.operators.graph.components import connected_components
 from tailwake.operators.graph.pagerank import pagerank
 from tailwake.operators.shipments.reports import current_lanes
@@ -27,7 +27,7 @@ def order_components(events: DataFrame) -> DataFrame:
     links = materialize(links)
     anchors = links.groupBy("shipment_key").agg(F.min("order_key").alias("anchor"))
     pinned = materialize(
-        join_totals(links, anchors, ["shipment_key"])
+        join_per_group(links, anchors, ["shipment_key"])
         .groupBy("order_key", "anchor")
         .agg(F.expr("count_if(order_key = anchor) AS n_pinned"))
     )
@@ -41,7 +41,7 @@ def order_components(events: DataFrame) -> DataFrame:
     sizes = orders.groupBy("component_key").agg(
         F.count("*").alias("n_orders"), F.sum("n_pinned").alias("n_shipments")
     )
-    return join_totals(orders, sizes, ["component_key"]).select(
+    return join_per_group(orders, sizes, ["component_key"]).select(
         "order_key", "component_key", "n_orders", "n_shipments"
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailwake.functions.text import slug
-from tailwake.operators.common.joins import join_totals
+from tailwake.operators.common.joins import join_per_group
 from tailwake.operators.graph.iris import count_names, entity_iri
 from tailwake.operators.graph.mapping import NAMESPACE
 from tailwake.sources.workspace import materialize
@@ -48,7 +48,7 @@ def resolve_entities(
     )
     # No slug has two underscores in a row, so a suffixed IRI cannot meet a plain one.
     suffix = F.expr("if(match_key = owner AND slug != '', '', '__' || left(sha2(match_key, 256), 16))")
-    placed = join_totals(entities, owners, ["kind", "slug"]).select(
+    placed = join_per_group(entities, owners, ["kind", "slug"]).select(
         "kind",
         "match_key",
         "entity_name",
@@ -56,7 +56,7 @@ def resolve_entities(
         suffix.alias("suffix"),
     )
     return (
-        join_totals(names, placed, ["kind", "match_key"])
+        join_per_group(names, placed, ["kind", "match_key"])
         .withColumn("iri", entity_iri(slug("raw_text"), namespace))
         .selectExpr(
             "kind",

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailwake.functions.text import slug
+from tailwake.operators.common.joins import join_per_group
+from tailwake.operators.common.sizing import shuffle_partitions
 from tailwake.operators.graph.mapping import NAMESPACE
 from tailwake.operators.shipments.documents import CARRIER, ORIGIN
 from tailwake.sources.workspace import materialize
@@ -33,19 +35,19 @@ def two_way_lanes(
         .selectExpr("shipment_id", f"int(ceil(count / {tile_routes})) AS n_tiles")
     )
     steady = _directed(routes.join(rerouted, "shipment_id", "left_anti"))
-    versions = routes.join(rerouted, "shipment_id")
+    versions = materialize(routes.join(rerouted, "shipment_id"))
     legs = _directed(_every_leg(versions))
 
     # Legs that nobody runs the other way are dropped before they are multiplied by carriers.
-    run_both_ways = (
+    two_way = (
         steady.drop("carrier")
         .unionByName(legs)
         .groupBy(*_PLACES)
         .agg(F.expr("bool_or(is_forward) AND NOT bool_and(is_forward) AS both_ways"))
         .where("both_ways")
     )
-    carriers = versions.select("shipment_id", "carrier").distinct().hint("rebalance")
-    runs = legs.join(run_both_ways, _PLACES, "left_semi").join(carriers, "shipment_id")
+    carriers = versions.select("shipment_id", "carrier").distinct()
+    runs = join_per_group(legs, two_way, _PLACES, "left_semi").join(carriers, "shipment_id")
 
     prefixes = {"carrier": CARRIER.prefix, **dict.fromkeys(_PLACES, ORIGIN.prefix)}
     return (
@@ -66,7 +68,10 @@ def _every_leg(versions: DataFrame) -> DataFrame:
         .distinct()
         .selectExpr("shipment_id", "explode(sequence(0, n_tiles - 1)) AS tile", "destination")
     )
-    return origins.distinct().join(destinations, ["shipment_id", "tile"]).drop("tile")
+    # A fixed number of partitions: sized by its small input, the join would end up in one task.
+    keys = ["shipment_id", "tile"]
+    tiles = origins.distinct().repartition(shuffle_partitions(versions.sparkSession), *keys)
+    return tiles.join(destinations.hint("merge"), keys).drop("tile")
 
 
 def _directed(legs: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tailwake.operators.risk import attribution, clustering, metrics, min_shortfall, reverse_stress
+from tailwake.operators.risk.portfolio import Noise
 from tailwake.plans.inputs import delivered_steps, house_portfolio
 from tailwake.sources.tables import read_table
 from tailwake.sources.workspace import materialize
@@ -17,7 +18,7 @@ def portfolio_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def portfolio_daily_noisy(spark: SparkSession, data_dir: str, seed: int = NOISE_SEED) -> DataFrame:
     """Daily portfolio returns under the full model, with each instrument's own seeded noise."""
-    return house_portfolio(spark, data_dir).daily(delivered_steps(spark, data_dir), seed)
+    return house_portfolio(spark, data_dir).daily(delivered_steps(spark, data_dir), Noise(seed))
 
 
 def tail_pnl(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tailwake.functions.returns import TRADING_DAYS
 from tailwake.operators.common.missing import incomplete_rows
 from tailwake.operators.risk import metrics, model, shocks
-from tailwake.operators.risk.portfolio import POSITION_INPUTS, Portfolio
+from tailwake.operators.risk.portfolio import POSITION_INPUTS, Noise, Portfolio
 from tailwake.plans.inputs import house_portfolio, scenario_grid
 from tailwake.sources import schemas
 from tailwake.sources.actions import run_together
@@ -47,15 +47,17 @@ def drawn_risk_run(
     output_dir: str | None = None,
     seed: int = shocks.DEFAULT_SEED,
     n_steps: int = TRADING_DAYS,
+    pooled: bool = False,
 ) -> DataFrame:
     """The Monte Carlo run: draw every scenario's factor moves and instrument noise, and value them.
 
-    Writes ``results`` and the ``report`` on them, and returns the stored results.
+    Writes ``results`` and the ``report`` on them, and returns the stored results. With ``pooled``,
+    the noise is drawn once per step for the whole portfolio (see `Noise`).
     """
     output_dir = output_folder(spark, output_dir)
     portfolio = house_portfolio(spark, data_dir)
     steps = shocks.add_shocks(scenario_grid(spark, data_dir, n_steps), seed=seed)
-    write_results(portfolio.scenario_results(steps, noise_seed=seed), f"{output_dir}/results")
+    write_results(portfolio.scenario_results(steps, Noise(seed, pooled)), f"{output_dir}/results")
 
     results = read_results(spark, f"{output_dir}/results")
     sizes = {"instruments": portfolio.n_instruments, "time_steps": n_steps}

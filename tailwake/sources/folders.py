@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -20,12 +22,11 @@ class Folder:
     def is_file(self) -> bool:
         return self._system.isFile(self._location)
 
-    def names(self) -> list[str]:
-        """The sorted names of the entries; none if the folder does not exist."""
-        if not self._system.exists(self._location):
-            return []
-        entries = self._system.listStatus(self._location)
-        return sorted(entry.getPath().getName() for entry in entries)
+    def names(self, pattern: str = "*") -> Iterator[str]:
+        """The names of the matching entries, greatest first. Each is fetched when it is needed."""
+        entries = self._system.globStatus((self / pattern)._location) or []
+        for position in reversed(range(len(entries))):
+            yield entries[position].getPath().getName()
 
     def size(self) -> int:
         """The bytes of all files below the folder."""

@@ -5,9 +5,9 @@ of it or none. A batch whose token is already there is skipped, which makes a re
 harmless. Like Spark's own streaming checkpoints, a table needs atomic renames and a single writer.
 """
 
-import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from tailwake.operators.common.latest import latest_per_key
 from tailwake.sources.folders import Folder
 from tailwake.sources.tables import no_rows
 
-_BATCH_NAME = re.compile(r"\d{10}-.+")
+_NUMBER_DIGITS = 10
 _SNAPSHOT = "snapshot"
 
 
@@ -30,29 +30,29 @@ class AppendTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._write_options = options
 
-    def batches(self) -> list[str]:
-        """The names of the stored batches, oldest first."""
-        return [name for name in self.folder.names() if _BATCH_NAME.fullmatch(name)]
+    def batches(self, token: str = "*") -> Iterator[str]:
+        """The names of the stored batches whose token matches the pattern, newest first."""
+        return self.folder.names(f"{'[0-9]' * _NUMBER_DIGITS}-{token}")
 
-    def next_number(self) -> int:
-        """The number that the next batch will get."""
-        return max((int(name.partition("-")[0]) + 1 for name in self.batches()), default=0)
+    def next_number(self, token: str = "*") -> int:
+        """The number after that of the newest matching batch; 0 if there is none."""
+        return next((int(name[:_NUMBER_DIGITS]) + 1 for name in self.batches(token)), 0)
 
     def append(self, rows: DataFrame, token: str | None = None) -> int:
         """Add the rows, unless a batch with this token is stored. Returns how many were added."""
-        if any(name.partition("-")[2] == token for name in self.batches()):
+        if token and any(self.batches(token)):
             return 0
         attempt = uuid.uuid4().hex
         pending = self.folder / f"_pending-{attempt}"
         written = Observation()
         rows = rows.select(self.schema.names).observe(written, F.count("*").alias("n_rows"))
         rows.write.options(**self._write_options).parquet(pending.path)
-        pending.rename(self.folder / f"{self.next_number():010d}-{token or attempt}")
+        pending.rename(self.folder / f"{self.next_number():0{_NUMBER_DIGITS}}-{token or attempt}")
         return written.get["n_rows"]
 
     def read(self, batches: Sequence[str] | None = None) -> DataFrame:
         """The rows of the named batches, by default of all."""
-        names = self.batches() if batches is None else batches
+        names = list(self.batches()) if batches is None else batches
         if not names:
             return no_rows(self.spark, self.schema)
         paths = [f"{self.folder.path}/{name}" for name in names]
@@ -60,7 +60,7 @@ class AppendTable:
 
     def read_newest(self) -> DataFrame:
         """The rows of the last batch, for small tables that are written whole each time."""
-        return self.read(self.batches()[-1:])
+        return self.read(list(islice(self.batches(), 1)))
 
 
 class KeyedTable:
@@ -89,7 +89,7 @@ class KeyedTable:
         self._changes = AppendTable(spark, path, StructType(fields + marks))
 
     def exists(self) -> bool:
-        return bool(self._changes.batches())
+        return any(self._changes.batches())
 
     def upsert(
         self, rows: DataFrame, token: str | None = None, delete: DataFrame | None = None
@@ -109,7 +109,7 @@ class KeyedTable:
         batches = self._live_batches()
         rows = self._changes.read(batches)
         if keys is not None:
-            rows = rows.join(keys.select(self.keys), self.keys, "left_semi")
+            rows = rows.join(keys.select(self.keys).distinct(), self.keys, "left_semi")
         if len(batches) > 1:
             rows = latest_per_key(rows, self.keys, self._order)
         return rows.where(~F.col("_deleted")).select(self.columns)
@@ -119,13 +119,17 @@ class KeyedTable:
         self._changes.append(changes.withColumn("_batch", number), token)
 
     def _live_batches(self) -> list[str]:
-        batches = self._changes.batches()
-        snapshots = [i for i, name in enumerate(batches) if name.endswith(f".{_SNAPSHOT}")]
-        return batches[max(snapshots, default=0) :]
+        """The batches from the newest back to the last snapshot."""
+        live = []
+        for name in self._changes.batches():
+            live.append(name)
+            if name.endswith(f".{_SNAPSHOT}"):
+                break
+        return live
 
     def _snapshot_is_due(self) -> bool:
-        base, *changes = self._live_batches()
-        if not changes or len(changes) % self._snapshot_interval:
+        n_changes = self._changes.next_number() - (self._changes.next_number(f"*.{_SNAPSHOT}") or 1)
+        if not n_changes or n_changes % self._snapshot_interval:
             return False
-        folder = self._changes.folder
-        return sum((folder / name).size() for name in changes) >= (folder / base).size()
+        *changes, base = ((self._changes.folder / name).size() for name in self._live_batches())
+        return sum(changes) >= base

@@ -58,7 +58,7 @@ class FolderTopic:
         return self._table.append(envelopes, token)
 
     def _next_offset(self) -> int:
-        if not self._table.folder.names():
+        if not any(self._table.folder.names()):
             return 0
         # The newest batch holds the greatest offset, unless it is empty or others wrote the files.
         for read in (self._table.read_newest, self.read):

@@ -61,7 +61,9 @@ def run_stream(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
-    with _default_settings(spark, _STATE_SETTINGS):
+    # Nothing coalesces the partitions of a stream's state, so they follow the cluster's size.
+    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with _default_settings(spark, _STATE_SETTINGS | partitions):
         query = writer.start(checkpointLocation=position_dir)
     try:
         query.awaitTermination()

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tailwake.operators.common.joins import join_null_safe, join_totals, repeat_for_cases
+from tailwake.operators.common.joins import join_null_safe, join_per_group, repeat_for_cases
 from tailwake.operators.common.latest import latest_per_key
 from tailwake.operators.common.missing import incomplete_rows
 from tailwake.operators.common.ordering import number_labels, number_rows, with_previous
@@ -94,7 +94,7 @@ def test_repeat_for_cases_gives_every_pair_once(spark, limit):
     )
 
 
-def test_join_totals_splits_a_hot_group(spark):
+def test_join_per_group_splits_a_hot_group(spark):
     rows = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 10 > 0, -1, id) AS key", "hash(id) AS x")
     totals = rows.groupBy("key").agg(F.count("*").alias("n"))
     tiny_limits = {
@@ -103,7 +103,7 @@ def test_join_totals_splits_a_hot_group(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
     }
     with settings(spark, tiny_limits):
-        assert "skew=true" in executed_plan(join_totals(rows, totals, ["key"]))
+        assert "skew=true" in executed_plan(join_per_group(rows, totals, ["key"]))
 
 
 def test_null_keys_match_in_a_null_safe_join(spark):

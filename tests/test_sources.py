@@ -40,7 +40,7 @@ def test_a_failed_batch_leaves_nothing_to_read(spark, tmp_path):
     failing = spark.range(8).selectExpr("if(id = 7, raise_error('lost'), id) AS id")
     with pytest.raises(Exception, match="lost"):
         table.append(failing, "first")
-    assert table.batches() == []
+    assert list(table.batches()) == []
     assert table.append(spark.range(8), "first") == 8
 
 

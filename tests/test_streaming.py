@@ -74,7 +74,7 @@ def test_documents_do_not_depend_on_how_the_stream_is_cut(spark, awkward_dir, tm
         data_dir = write_inputs(tmp_path, shipment_messages=rows[part::3])
     writer = consumers.DocumentWriter(spark, f"{tmp_path}/out")
     writer.follow(stream_table(spark, data_dir, "shipment_messages", maxFilesPerTrigger="1"))
-    assert len(writer.receipts.batches()) == 3
+    assert len(list(writer.receipts.batches())) == 3
 
     stored = writer.documents.read()
     assert_same(stored, streams.shipment_turtle_stream(spark, awkward_dir))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from tailwake.operators.risk import metrics, model, paths, positions, shocks
-from tailwake.operators.risk.noise import standard_normals
-from tailwake.operators.risk.portfolio import Portfolio
+from tailwake.operators.risk.noise import NormalDraws
+from tailwake.operators.risk.portfolio import Noise, Portfolio
 from tailwake.plans import house, risk_runs, scenarios
 from tailwake.plans.common_sql import HOUSE_VALUATION
 from tailwake.plans.inputs import delivered_steps, house_portfolio
@@ -24,6 +24,10 @@ TWO_INSTRUMENTS = [
 TWO_STEPS = [(0, 0, -0.05, 0.0, 0.02, 0, 0.025, 0.01), (0, 1, 0.01, 0.0, 0.01, 1, -0.005, 0.0)]
 
 
+def standard_normals(keys: np.ndarray, count: int) -> np.ndarray:
+    return NormalDraws(count, len(keys))(keys)
+
+
 def test_two_instruments_on_two_steps_by_hand(spark):
     portfolio = Portfolio.from_instruments(frame(spark, "instruments", TWO_INSTRUMENTS))
     steps = frame(spark, "shocks", TWO_STEPS)
@@ -117,7 +121,7 @@ def test_noise_is_added_to_every_instrument(spark, awkward_dir):
     noise = standard_normals(cells.key.to_numpy()[::count], count).ravel() * cells.noise_vol
     returns = (cells.daily_return + noise).to_numpy().reshape(-1, count)
 
-    daily = to_pandas(portfolio.daily(steps, noise_seed=9), *model.STEP_KEYS)
+    daily = to_pandas(portfolio.daily(steps, Noise(9)), *model.STEP_KEYS)
     assert daily.portfolio_daily_return.to_numpy() == approx(returns @ cells.weight[:count].to_numpy())
     assert daily.avg_instrument_return.to_numpy() == approx(returns.mean(axis=1))
     assert daily.cross_section_vol.to_numpy() == approx(returns.std(axis=1, ddof=1))
@@ -125,11 +129,11 @@ def test_noise_is_added_to_every_instrument(spark, awkward_dir):
     assert (daily.tail_event_pnl == daily.portfolio_daily_return * is_tail).all()
 
 
-@pytest.mark.parametrize("noise_limit", [10, 10_000], ids=["cells", "vectors"])
-def test_noise_has_the_variance_of_the_model(spark, small_dir, noise_limit):
+@pytest.mark.parametrize("noise", [Noise(1), Noise(1, vector_limit=10), Noise(1, pooled=True)])
+def test_noise_has_the_variance_of_the_model(spark, small_dir, noise):
     portfolio, steps = house_portfolio(spark, small_dir), delivered_steps(spark, small_dir)
     quiet = to_pandas(portfolio.daily(steps), *model.STEP_KEYS)
-    noisy = to_pandas(portfolio.daily(steps, 141, noise_limit=noise_limit), *model.STEP_KEYS)
+    noisy = to_pandas(portfolio.daily(steps, noise), *model.STEP_KEYS)
     held = to_pandas(portfolio.positions)
     variances = held.annual_volatility**2 / 252
 
@@ -143,7 +147,7 @@ def test_noise_has_the_variance_of_the_model(spark, small_dir, noise_limit):
 def test_noise_ignores_order_and_splitting(spark, awkward_dir):
     instruments = read_table(spark, awkward_dir, "instruments").orderBy(F.desc("beta")).repartition(3)
     steps = delivered_steps(spark, awkward_dir).repartition(7)
-    rearranged = Portfolio.from_instruments(instruments).daily(steps, house.NOISE_SEED)
+    rearranged = Portfolio.from_instruments(instruments).daily(steps, Noise(house.NOISE_SEED))
     assert_same(rearranged, house.portfolio_daily_noisy(spark, awkward_dir))
 
 
