@@ -39,7 +39,9 @@ _OPTIONS = {
 
 def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(message)s")
-    parser = argparse.ArgumentParser(prog="tailwake", description="Risk and shipment jobs on Spark.")
+    parser = argparse.ArgumentParser(
+        prog="tailwake", description="Risk and shipment jobs on Spark."
+    )
     commands = parser.add_subparsers(required=True)
     for name, (command, options) in _COMMANDS.items():
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
@@ -102,9 +104,13 @@ def _log(topic: str, output: str, position: str, every: str | None) -> None:
     _follow(consumers.AuditLog(build_session(), output, position, every), topic)
 
 
-def _documents(topic: str, output: str, position: str, every: str | None, files: str | None) -> None:
+def _documents(
+    topic: str, output: str, position: str, every: str | None, files: str | None
+) -> None:
     """Bring each shipment's Turtle document up to date with the new messages."""
-    _follow(consumers.DocumentWriter(build_session(), output, position, every, files_dir=files), topic)
+    _follow(
+        consumers.DocumentWriter(build_session(), output, position, every, files_dir=files), topic
+    )
 
 
 def _follow(consumer: consumers.ShipmentConsumer, topic: str) -> None:

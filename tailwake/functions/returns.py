@@ -7,7 +7,9 @@ TRADING_DAYS = 252
 TAIL_THRESHOLD = 0.04
 
 
-def is_tail_event(shock: Column | str = "market_shock", threshold: float = TAIL_THRESHOLD) -> Column:
+def is_tail_event(
+    shock: Column | str = "market_shock", threshold: float = TAIL_THRESHOLD
+) -> Column:
     """Whether a move, up or down, is strictly beyond the threshold; false for null."""
     return F.coalesce(F.abs(shock) > threshold, F.lit(False))
 

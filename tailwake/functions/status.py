@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tailwake.functions.text import sql_string
+from tailwake.functions.sql import sql_string
 
 # The three normalised statuses, each with the lower-cased raw statuses that mean it.
 STATUSES: Mapping[str, Sequence[str]] = {
@@ -21,9 +21,13 @@ def status_is(*raw_statuses: str, column: str = "status") -> Column:
     return F.lower(column).isin(*raw_statuses)
 
 
-def known_status(column: str = "status", statuses: Mapping[str, Sequence[str]] = STATUSES) -> Column:
+def known_status(
+    column: str = "status", statuses: Mapping[str, Sequence[str]] = STATUSES
+) -> Column:
     """The normalised status, or null where the raw one is missing or unknown."""
-    pairs = (f"{sql_string(raw)}, {sql_string(name)}" for name in statuses for raw in statuses[name])
+    pairs = (
+        f"{sql_string(raw)}, {sql_string(name)}" for name in statuses for raw in statuses[name]
+    )
     return F.try_element_at(F.expr(f"map({', '.join(pairs)})"), F.lower(column))
 
 

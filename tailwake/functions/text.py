@@ -1,13 +1,10 @@
-"""Text expressions: slugs, decimal numbers and quoting."""
+"""Text expressions: slugs and decimal numbers."""
 
 import sys
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The dollar sign is escaped too, or Spark would substitute variables such as ${env:HOME}.
-_SQL_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
-
 
 def slug(text: Column | str) -> Column:
     """Text made safe for IRIs and file names: ``St. Louis, MO`` gives ``St_Louis_MO``.
@@ -45,15 +42,3 @@ def _without_exponent(scientific: Column) -> Column:
     padded = F.concat(F.repeat(zero, -exponent), digits, F.repeat(zero, exponent + 1))
     pointed = F.overlay(padded, F.lit("."), F.greatest(exponent, F.lit(0)) + 2, 0)
     return F.regexp_replace(pointed, r"(?<!\.)0+$", "")
-
-
-def sql_string(text: str | None) -> str:
-    """A Spark SQL string literal for the text."""
-    if text is None:
-        return "string(null)"
-    return f"'{text.translate(_SQL_ESCAPES)}'"
-
-
-def sql_name(name: str) -> str:
-    """A Spark SQL identifier for the column name."""
-    return "`" + name.replace("`", "``") + "`"

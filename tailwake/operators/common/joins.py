@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tailwake.functions.text import sql_name
+from tailwake.functions.sql import sql_name
 from tailwake.operators.common.sizing import SMALL_ROWS, broadcast_if_local, collect_if_small
 from tailwake.sources.workspace import materialize_measured
 
@@ -53,7 +53,9 @@ def repeat_for_cases(rows: DataFrame, cases: DataFrame, limit: int = SMALL_ROWS)
     if few is not None:
         # One JSON literal, which the optimizer folds into a constant array.
         listed = F.lit(f"[{','.join(text for (text,) in few)}]")
-        return rows.select("*", F.inline(F.from_json(listed, ArrayType(cases.schema), _EXACT_TIMES)))
+        return rows.select(
+            "*", F.inline(F.from_json(listed, ArrayType(cases.schema), _EXACT_TIMES))
+        )
 
     cases, measured = materialize_measured(cases, n=F.count("*"))
     n_tiles = math.ceil(measured["n"] / limit)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tailwake.functions.text import sql_name, sql_string
+from tailwake.functions.sql import sql_name, sql_string
 
 
 def has_all(columns: Sequence[str]) -> Column:

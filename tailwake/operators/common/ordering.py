@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tailwake.functions.sql import sql_array
 from tailwake.operators.common.sizing import SMALL_ROWS, settle
 from tailwake.sources.workspace import materialize_measured
 
@@ -58,7 +59,7 @@ def number_rows(rows: DataFrame, order: str, name: str, slice_rows: int = SLICE_
 
     sizes = dict(sliced.groupBy("_slice").count().collect())
     starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0)
-    start = F.expr(f"bigint(array({', '.join(map(str, starts))})[_slice])")
+    start = F.expr(f"bigint({sql_array(starts)}[_slice])")
     within = F.row_number().over(Window.partitionBy("_slice").orderBy(order))
     return sliced.select(*rows.columns, (start + within - 1).alias(name))
 
@@ -109,4 +110,6 @@ def _link_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
         .withColumns({"_slice": following, "_lent": F.lit(True)})
     )
     both = rows.withColumn("_lent", F.lit(False)).unionByName(lent)
-    return _link_neighbours(both, [*keys, "_slice"], order).where("NOT _lent").drop("_slice", "_lent")
+    return _link_neighbours(both, [*keys, "_slice"], order).where("NOT _lent").drop(
+        "_slice", "_lent"
+    )

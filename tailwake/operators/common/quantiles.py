@@ -19,7 +19,7 @@ from tailwake.sources.workspace import materialize, materialize_measured
 # The one-based rank that is wanted, as a function of the number of values in the group.
 Rank = Callable[[Column], Column]
 
-SORT_LIMIT = 250_000
+SORT_LIMIT = 50_000
 # A sketched quantile of n values is off by at most n / SKETCH_ACCURACY ranks.
 SKETCH_ACCURACY = 25_000
 
@@ -37,7 +37,7 @@ _SEARCH_STATE = ("_target", "_rank", "n_values", "_n_below", "_sum_below")
 
 
 def quantile_rank(probability: float) -> Rank:
-    """The rank ``ceil(p * n)``, in integers, so that 7% of 100 values is the 7th and not the 8th."""
+    """The rank ``ceil(p * n)``, in integers, so that 7% of 100 values is the 7th, not the 8th."""
     numerator, denominator = Fraction(probability).limit_denominator(10**6).as_integer_ratio()
 
     def rank(n: Column) -> Column:
@@ -76,7 +76,9 @@ def quantiles(
         )
 
     tails = (tail(F.col("_cuts")[i]).alias(name) for i, name in enumerate(probabilities))
-    summary = join_summary(values, cuts, by).groupBy(*by).agg(F.count("*").alias("n_values"), *tails)
+    summary = join_summary(values, cuts, by).groupBy(*by).agg(
+        F.count("*").alias("n_values"), *tails
+    )
     return summary.where("n_values > 0")
 
 
@@ -95,7 +97,9 @@ def order_statistics(
     """
     keys = list(by) or ["_all"]
     values, measured = materialize_measured(
-        rows.withColumn("_all", F.lit(True)).select(*keys, F.col(column).cast("double").alias("_value")),
+        rows.withColumn("_all", F.lit(True)).select(
+            *keys, F.col(column).cast("double").alias("_value")
+        ),
         n_values=F.count("_value"),
     )
     values = values.where("_value IS NOT NULL")

@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailwake.operators.common.ordering import number_rows
-from tailwake.operators.graph.mapping import RDF, GraphMapping
+from tailwake.operators.graph.mapping import RDF_TYPE, GraphMapping
 
 
-def conflicts(triples: DataFrame, multi_valued: Sequence[str] = ()) -> DataFrame:
-    """The subjects with several objects for one predicate, other than the ``multi_valued`` ones."""
-    # Spark sorts for this aggregate. IRIs all begin alike, so a leading hash makes that much faster.
+def conflicts(triples: DataFrame, ignored: Sequence[str] = ()) -> DataFrame:
+    """The subjects with several objects for one predicate, other than the ``ignored`` ones."""
+    # Spark sorts for this aggregate. IRIs all begin alike, so a leading hash speeds that up.
     return (
-        triples.where(~F.col("predicate").isin(*multi_valued))
+        triples.where(~F.col("predicate").isin(*ignored))
         .groupBy(F.xxhash64("subject", "predicate").alias("_hash"), "subject", "predicate")
         .agg(
             F.count("*").alias("n_objects"),
@@ -32,7 +32,7 @@ def subject_class(mapping: GraphMapping) -> Column:
     cases = [(subject.startswith(mapping.iri(e.prefix)), e.rdf_class) for e in entities] + [
         (subject == mapping.iri(fact.subject), fact.object)
         for fact in mapping.vocabulary
-        if fact.predicate == f"{RDF}type"
+        if fact.predicate == RDF_TYPE
     ]
     return F.coalesce(*(F.when(matches, mapping.iri(name)) for matches, name in cases))
 
@@ -61,6 +61,8 @@ def term_dictionary(triples: DataFrame) -> DataFrame:
     uses = triples.selectExpr(
         "posexplode(array(subject, predicate, if(is_literal, null, object))) AS (position, iri)"
     )
-    counts = (F.expr(f"count_if(position = {i}) AS n_as_{name}") for i, name in enumerate(positions))
+    counts = (
+        F.expr(f"count_if(position = {i}) AS n_as_{name}") for i, name in enumerate(positions)
+    )
     terms = uses.where("iri IS NOT NULL").groupBy("iri").agg(*counts)
     return number_rows(terms, "iri", "term_id").select("iri", "term_id", *terms.columns[1:])

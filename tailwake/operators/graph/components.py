@@ -23,7 +23,9 @@ _BATCHES_AT_ONCE = 100
 
 def connected_components(edges: DataFrame, first: str, second: str) -> DataFrame:
     """Each ``node`` with its ``root``, the smallest node of its component. Roots get no row."""
-    links = edges.select(F.greatest(first, second).alias("node"), F.least(first, second).alias("root"))
+    links = edges.select(
+        F.greatest(first, second).alias("node"), F.least(first, second).alias("root")
+    )
     while True:
         links = links.where("node != root").distinct()
         links = materialize(links.mapInArrow(_flatten, links.schema))

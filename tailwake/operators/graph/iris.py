@@ -5,7 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tailwake.functions.text import slug, sql_name, sql_string
+from tailwake.functions.sql import sql_name, sql_string
+from tailwake.functions.text import slug
 from tailwake.operators.common.joins import join_per_group
 from tailwake.operators.graph.mapping import NAMESPACE
 from tailwake.sources.workspace import materialize
@@ -13,7 +14,9 @@ from tailwake.sources.workspace import materialize
 
 def count_names(rows: DataFrame, kinds: Mapping[str, str]) -> DataFrame:
     """How often each ``raw_text`` of each ``kind`` occurs. ``kinds`` maps columns to kinds."""
-    cells = ", ".join(f"{sql_string(kind)}, string({sql_name(name)})" for name, kind in kinds.items())
+    cells = ", ".join(
+        f"{sql_string(kind)}, string({sql_name(name)})" for name, kind in kinds.items()
+    )
     return (
         rows.selectExpr(f"stack({len(kinds)}, {cells}) AS (kind, raw_text)")
         .where("raw_text IS NOT NULL")
@@ -29,7 +32,9 @@ def entity_iri(name_slug: Column, namespace: str = NAMESPACE) -> Column:
 
 def mint_iris(rows: DataFrame, kinds: Mapping[str, str], namespace: str = NAMESPACE) -> DataFrame:
     """One row per kind and distinct name: its slug, its IRI, and how many spellings share that."""
-    names = materialize(count_names(rows, kinds).select("kind", "raw_text", slug("raw_text").alias("slug")))
+    names = materialize(
+        count_names(rows, kinds).select("kind", "raw_text", slug("raw_text").alias("slug"))
+    )
     spellings = names.groupBy("kind", "slug").agg(F.count("*").alias("n_spellings"))
     return join_per_group(names, spellings, ["kind", "slug"]).select(
         "kind", "raw_text", "slug", entity_iri(F.col("slug"), namespace).alias("iri"), "n_spellings"

@@ -5,7 +5,7 @@ Classes and properties are given as names within the mapping's namespace, or as
 
 from dataclasses import dataclass
 
-RDF = "http://www.w3.org/1999/02/22-rdf-syntax-ns#"
+RDF_TYPE = "http://www.w3.org/1999/02/22-rdf-syntax-ns#type"
 RDFS = "http://www.w3.org/2000/01/rdf-schema#"
 XSD = "http://www.w3.org/2001/XMLSchema#"
 NAMESPACE = "http://example.org/shipment#"

@@ -58,7 +58,9 @@ def _nodes(edges: DataFrame, damping: float) -> DataFrame:
     share is divided by its chance of leaving at the end.
     """
     ends = edges.selectExpr(
-        "stack(2, source, true, target, false) AS (node, sends)", "weight", "source = target AS loops"
+        "stack(2, source, true, target, false) AS (node, sends)",
+        "weight",
+        "source = target AS loops",
     )
     looping = "try_divide(sum(if(sends AND loops, weight, 0)), sum(if(sends, weight, 0)))"
     return ends.groupBy("node").agg(
@@ -76,7 +78,9 @@ def _moves(edges: DataFrame, nodes: DataFrame, n_nodes: int, damping: float) ->
         .selectExpr("node", "target", f"{damping}D * weight / out_weight / leaving AS chance")
     )
     arrivals = along_edges.union(nodes.selectExpr("null", "node", f"{1 / n_nodes}D"))
-    jumping = nodes.selectExpr("node AS target", f"if(out_weight > 0, {1 - damping}D / leaving, 1) AS jumps")
+    jumping = nodes.selectExpr(
+        "node AS target", f"if(out_weight > 0, {1 - damping}D / leaving, 1) AS jumps"
+    )
     into_total = (
         arrivals.join(jumping, "target")
         .groupBy("node")

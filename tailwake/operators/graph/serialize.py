@@ -4,8 +4,8 @@ import re
 
 from pyspark.sql import DataFrame
 
-from tailwake.functions.text import sql_string
-from tailwake.operators.graph.mapping import RDF, RDFS, XSD, GraphMapping
+from tailwake.functions.sql import sql_string
+from tailwake.operators.graph.mapping import RDF_TYPE, RDFS, XSD, GraphMapping
 from tailwake.operators.graph.statements import Statement, is_about_root, row_statements, with_terms
 
 # The characters that cannot stand in a quoted literal. The backslash must be replaced first.
@@ -73,7 +73,7 @@ class _TurtleWriter:
         return f"concat({sql_string(self._verb(shape.predicate) + ' ')}, {term})"
 
     def _verb(self, predicate: str) -> str:
-        return "a" if predicate == f"{RDF}type" else self._term(predicate)
+        return "a" if predicate == RDF_TYPE else self._term(predicate)
 
     def _term(self, name: str) -> str:
         iri = self._mapping.iri(name)

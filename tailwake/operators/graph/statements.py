@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, TimestampType
 
-from tailwake.functions.text import decimal_text, slug, sql_name, sql_string
+from tailwake.functions.sql import sql_name, sql_string
+from tailwake.functions.text import decimal_text, slug
 from tailwake.functions.times import iso_utc
-from tailwake.operators.graph.mapping import RDF, Entity, GraphMapping, is_absolute
+from tailwake.operators.graph.mapping import RDF_TYPE, Entity, GraphMapping, is_absolute
 
 
 class Shape(NamedTuple):
@@ -75,7 +76,7 @@ def entity_statements(mapping: GraphMapping, entities: Sequence[Entity]) -> list
     statements = []
     for entity in entities:
         i = mapping.entities.index(entity)
-        typed = _shape(mapping, f"{RDF}type", absolute=is_absolute(entity.rdf_class))
+        typed = _shape(mapping, RDF_TYPE, absolute=is_absolute(entity.rdf_class))
         stated = [
             Statement(f"_node{i}", sql_string(entity.rdf_class), typed),
             Statement(f"_node{i}", f"_name{i}", _shape(mapping, entity.name_property, True)),

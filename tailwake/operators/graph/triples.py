@@ -4,12 +4,12 @@ A triple has ``subject``, ``predicate``, ``object``, ``is_literal`` and ``dataty
 written in full, and a literal's object is its unquoted text.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tailwake.functions.text import sql_string
+from tailwake.functions.sql import sql_array, sql_string
 from tailwake.operators.common.ordering import with_previous
 from tailwake.operators.graph.mapping import Entity, GraphMapping
 from tailwake.operators.graph.statements import (
@@ -24,7 +24,9 @@ from tailwake.operators.graph.statements import (
 )
 from tailwake.sources.workspace import materialize
 
-TRIPLE_SCHEMA = "subject string, predicate string, object string, is_literal boolean, datatype string"
+TRIPLE_SCHEMA = (
+    "subject string, predicate string, object string, is_literal boolean, datatype string"
+)
 
 
 def build_graph(rows: DataFrame, mapping: GraphMapping, keep: Sequence[str] = ()) -> DataFrame:
@@ -32,7 +34,9 @@ def build_graph(rows: DataFrame, mapping: GraphMapping, keep: Sequence[str] = ()
     return _triples(rows, mapping, vocabulary_statements(mapping) + row_statements(mapping), keep)
 
 
-def vocabulary_triples(rows: DataFrame, mapping: GraphMapping, keep: Sequence[str] = ()) -> DataFrame:
+def vocabulary_triples(
+    rows: DataFrame, mapping: GraphMapping, keep: Sequence[str] = ()
+) -> DataFrame:
     """The part of `build_graph` that is the same for every row."""
     return _triples(rows, mapping, vocabulary_statements(mapping), keep)
 
@@ -58,7 +62,9 @@ def merged_triples(rows: DataFrame, mapping: GraphMapping) -> DataFrame:
         statement._replace(object=f"if(_is_first, {statement.object}, null)")
         for statement in vocabulary_statements(mapping)
     ]
-    short = _short_triples(with_terms(rows, mapping).withColumn("_is_first", is_first), statements, ())
+    short = _short_triples(
+        with_terms(rows, mapping).withColumn("_is_first", is_first), statements, ()
+    )
     return short.distinct().selectExpr(*_in_full(mapping, statements))
 
 
@@ -104,12 +110,14 @@ def _triples(
 def _short_triples(terms: DataFrame, statements: list[Statement], keep: Sequence[str]) -> DataFrame:
     """Triples as ``_subject``, ``_object`` and ``_shape``, the first statement of that shape."""
     shapes = [statement.shape for statement in statements]
-    first_of_shape = _array(str(shapes.index(shape)) for shape in shapes)
+    first_of_shape = sql_array(map(shapes.index, shapes))
     return (
         terms.selectExpr("*", f"{_subjects(statements)} AS _subjects")
         .selectExpr(*keep, "_subjects", f"posexplode({_objects(statements)}) AS (_i, _object)")
         .where("_object IS NOT NULL")
-        .selectExpr(*keep, "_subjects[_i] AS _subject", f"{first_of_shape}[_i] AS _shape", "_object")
+        .selectExpr(
+            *keep, "_subjects[_i] AS _subject", f"{first_of_shape}[_i] AS _shape", "_object"
+        )
     )
 
 
@@ -118,20 +126,16 @@ def _in_full(mapping: GraphMapping, statements: list[Statement], subject="_subje
     shapes = Shape(*zip(*(statement.shape for statement in statements)))
     return [
         f"concat({sql_string(mapping.namespace)}, {subject}) AS subject",
-        f"{_array(map(sql_string, shapes.predicate))}[_shape] AS predicate",
-        f"concat({_array(map(sql_string, shapes.base))}[_shape], _object) AS object",
-        f"{_array(map(str, shapes.is_literal))}[_shape] AS is_literal",
-        f"{_array(map(sql_string, shapes.datatype))}[_shape] AS datatype",
+        f"{sql_array(map(sql_string, shapes.predicate))}[_shape] AS predicate",
+        f"concat({sql_array(map(sql_string, shapes.base))}[_shape], _object) AS object",
+        f"{sql_array(shapes.is_literal)}[_shape] AS is_literal",
+        f"{sql_array(map(sql_string, shapes.datatype))}[_shape] AS datatype",
     ]
 
 
 def _subjects(statements: list[Statement]) -> str:
-    return _array(statement.subject for statement in statements)
+    return sql_array(statement.subject for statement in statements)
 
 
 def _objects(statements: list[Statement]) -> str:
-    return _array(statement.object for statement in statements)
-
-
-def _array(items: Iterable[str]) -> str:
-    return f"array({', '.join(items)})"
+    return sql_array(statement.object for statement in statements)

@@ -1,4 +1,4 @@
-"""Where one portfolio's return and risk come from: by factor, asset class, instrument and sector."""
+"""Where a portfolio's return and risk come from: factor, asset class, instrument and sector."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,7 +48,9 @@ def tail_pnl(portfolio: Portfolio, shocks: DataFrame, by: str = "asset_class") -
     )
 
 
-def shortfall_contributions(portfolio: Portfolio, steps: DataFrame, confidence: int = 99) -> DataFrame:
+def shortfall_contributions(
+    portfolio: Portfolio, steps: DataFrame, confidence: int = 99
+) -> DataFrame:
     """Each instrument's part of the one-day expected shortfall, over all steps together.
 
     An instrument's mean return over the tail is its return under the tail's mean moves, so the
@@ -109,5 +111,10 @@ def sector_what_if(portfolio: Portfolio, steps: DataFrame, confidence: int = 95)
     risk = settle(tail_risk(returns, ["sector_idx"], confidences=[confidence]))
     full = risk.where("sector_idx = -1").selectExpr(f"{var} AS _var", f"{es} AS _es")
     return join_summary(sectors.join(risk, "sector_idx", "left"), full, []).selectExpr(
-        "sector", "n_instruments", var, es, f"{var} - _var AS var_change", f"{es} - _es AS es_change"
+        "sector",
+        "n_instruments",
+        var,
+        es,
+        f"{var} - _var AS var_change",
+        f"{es} - _es AS es_change",
     )

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailwake.functions.returns import volatility
+from tailwake.functions.sql import sql_array
 from tailwake.operators.common.missing import has_all
 from tailwake.sources.tables import no_rows
 from tailwake.sources.workspace import materialize_measured
@@ -95,7 +96,7 @@ def _iterate(
 
 
 def _starting_centres(points: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
-    """The best of several k-means++ runs on weighted points; each centre is nearest to some point."""
+    """The sorted centres of the best of several k-means++ runs. Each is nearest to some point."""
 
     def distances(centres: np.ndarray) -> np.ndarray:
         return ((points[:, None] - centres) ** 2).sum(axis=2)
@@ -118,7 +119,8 @@ def _starting_centres(points: np.ndarray, weights: np.ndarray, count: int) -> np
         return centres
 
     runs = (run(np.random.default_rng(seed)) for seed in range(_RESTARTS))
-    return min(runs, key=lambda centres: np.float32(weights @ distances(centres).min(axis=1)))
+    best = min(runs, key=lambda centres: weights @ distances(centres).min(axis=1))
+    return np.array(sorted(best.tolist()))
 
 
 def _squared_distances(features: Sequence[str], centres: np.ndarray) -> Column:
@@ -126,7 +128,7 @@ def _squared_distances(features: Sequence[str], centres: np.ndarray) -> Column:
         " + ".join(f"pow({name} - {x}D, 2)" for name, x in zip(features, centre))
         for centre in centres
     )
-    return F.expr(f"array({', '.join(sums)})")
+    return F.expr(f"{sql_array(sums)}")
 
 
 def _with_nearest(

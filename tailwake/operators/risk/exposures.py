@@ -32,7 +32,9 @@ def fold_exposures(positions: DataFrame, by: str, normalize: bool = True) -> Dat
     groups = sectors.groupBy(by).agg(
         (F.sum("weight") if normalize else F.lit(1.0)).alias("_total"),
         *(F.sum(name).alias(name) for name in COMMON_LOADINGS),
-        F.expr("collect_list((sector_idx, sector_beta)) FILTER (WHERE sector_idx >= 0) AS _entries"),
+        F.expr(
+            "collect_list((sector_idx, sector_beta)) FILTER (WHERE sector_idx >= 0) AS _entries"
+        ),
     )
     return groups.where(is_scalable("_total")).selectExpr(
         by,
@@ -73,14 +75,19 @@ def historical_var(
     ranked = (
         revalue_exposures(exposures, days)
         .groupBy("portfolio_id")
-        .agg(F.expr("count(*) AS n_days"), F.expr("sort_array(collect_list(daily_return)) AS _sorted"))
+        .agg(
+            F.expr("count(*) AS n_days"),
+            F.expr("sort_array(collect_list(daily_return)) AS _sorted"),
+        )
     )
     for level in confidences:
         rank = quantile_rank((100 - level) / 100)(F.col("n_days")).cast("int")
         ranked = (
             ranked.withColumn(f"var_{level}", F.element_at("_sorted", rank))
             .withColumn("_tail", F.expr(f"filter(_sorted, r -> r <= var_{level})"))
-            .withColumn(f"es_{level}", F.expr("aggregate(_tail, 0D, (a, r) -> a + r) / size(_tail)"))
+            .withColumn(
+                f"es_{level}", F.expr("aggregate(_tail, 0D, (a, r) -> a + r) / size(_tail)")
+            )
         )
     return ranked.select("portfolio_id", "n_days", *figures)
 

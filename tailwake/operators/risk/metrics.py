@@ -5,20 +5,16 @@ shortfall is the mean of the returns at or below it, ties included.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tailwake.operators.common.joins import join_null_safe, join_summary
-from tailwake.operators.common.quantiles import (
-    SKETCH_ACCURACY,
-    order_statistics,
-    quantile_rank,
-    quantiles,
-)
-from tailwake.operators.common.sizing import settle
+from tailwake.functions.sql import sql_array
+from tailwake.operators.common.joins import join_null_safe
+from tailwake.operators.common.quantiles import order_statistics, quantile_rank, quantiles
 from tailwake.sources.workspace import materialize
 
 RETURN = "cumulative_return"
@@ -36,8 +32,8 @@ OUTCOMES: Mapping[str, str] = {
     "loss_10": "< -0.10",
     "loss_25": "< -0.25",
 }
-_ANNUAL_FIGURES = ("annualized_return", "annualized_vol", "sharpe_ratio")
-_EXTREME_DAYS = ("worst_day", "best_day")
+ANNUAL_FIGURES = ("annualized_return", "annualized_vol", "sharpe_ratio")
+EXTREME_DAYS = ("worst_day", "best_day")
 
 
 def with_overall(rows: DataFrame, key: str) -> DataFrame:
@@ -60,7 +56,7 @@ def describe_returns(results: DataFrame, by: Sequence[str] = (), column: str = R
 def performance_summary(
     results: DataFrame,
     by: Sequence[str] = (),
-    figures: Sequence[str] = (*_ANNUAL_FIGURES, *_EXTREME_DAYS),
+    figures: Sequence[str] = (*ANNUAL_FIGURES, *EXTREME_DAYS),
 ) -> DataFrame:
     """The mean of each figure over the paths."""
     means = (F.avg(figure).alias(f"mean_{figure}") for figure in figures)
@@ -78,7 +74,7 @@ def outcome_probabilities(
     Returns are rounded to 12 decimals, so that a path that ends exactly on a threshold is not
     pushed over it by floating-point error.
     """
-    shares = (F.expr(_share(column, test)).alias(f"p_{name}") for name, test in outcomes.items())
+    shares = (F.expr(share(column, test)).alias(f"p_{name}") for name, test in outcomes.items())
     rounded = results.withColumn(column, F.round(column, 12))
     return rounded.groupBy(*by).agg(F.count("*").alias("n_paths"), *shares)
 
@@ -99,7 +95,7 @@ def quantile_profile(
         for measure, wanted in percentiles.items()
         for level in wanted
     )
-    profile = found.groupBy(*by).agg(F.expr(f"array({', '.join(cells)}) AS _profile"))
+    profile = found.groupBy(*by).agg(F.expr(f"{sql_array(cells)} AS _profile"))
     return profile.select(*by, F.inline("_profile"))
 
 
@@ -110,9 +106,9 @@ def tail_risk(
     confidences: Sequence[int] = CONFIDENCES,
     exact: bool = True,
 ) -> DataFrame:
-    """``n_paths`` and, per confidence level, ``var_<level>``, ``n_tail_<level>``, ``es_<level>``."""
+    """One row per group: ``n_paths``, and ``var_<level>`` and ``es_<level>`` for each level."""
     tails = {f"tail_{level}": (100 - level) / 100 for level in confidences}
-    fields = {"value": "var", "n_tail": "n_tail", "tail_mean": "es"}
+    fields = {"value": "var", "tail_mean": "es"}
     return quantiles(results, column, tails, by, exact).selectExpr(
         *by,
         "n_values AS n_paths",
@@ -144,26 +140,20 @@ def expected_shortfall(
     exact: bool = True,
 ) -> DataFrame:
     """One row per group and confidence level, with its value at risk and the tail beyond it."""
-    levels = ", ".join(f"{level}, var_{level}, n_tail_{level}, es_{level}" for level in confidences)
-    names = "confidence, value_at_risk, n_tail, expected_shortfall"
-    risk = tail_risk(results, by, column, confidences, exact)
-    return risk.selectExpr(*by, "n_paths", f"stack({len(confidences)}, {levels}) AS ({names})").select(
-        *by, "confidence", "n_paths", "value_at_risk", "n_tail", "expected_shortfall"
-    )
+    tails = {level: (100 - level) / 100 for level in confidences}
+    return _one_row_per_tail(results, by, column, "confidence", tails, exact)
 
 
 def far_tail_estimates(
-    results: DataFrame, by: Sequence[str] = (), per_mille: Sequence[int] = (1, 10, 25, 50)
+    results: DataFrame,
+    by: Sequence[str] = (),
+    column: str = RETURN,
+    per_mille: Sequence[int] = (1, 10, 25, 50),
 ) -> DataFrame:
     """Sketched value at risk, and the exact shortfall beyond it, for tails given in thousandths."""
-    tails = {f"tail_{size}": size / 1000 for size in per_mille}
-    levels = ", ".join(f"{size}, tail_{size}.value, tail_{size}.tail_mean" for size in per_mille)
-    names = "tail_per_mille, value_at_risk, expected_shortfall"
-    return (
-        quantiles(results, RETURN, tails, by, exact=False)
-        .selectExpr(*by, "n_values AS n_paths", f"stack({len(tails)}, {levels}) AS ({names})")
-        .select(*by, "tail_per_mille", "n_paths", "value_at_risk", "expected_shortfall")
-    )
+    tails = {size: size / 1000 for size in per_mille}
+    estimates = _one_row_per_tail(results, by, column, "tail_per_mille", tails, exact=False)
+    return estimates.drop("n_tail")
 
 
 def bootstrap_var_interval(
@@ -184,13 +174,13 @@ def bootstrap_var_interval(
 
     @F.pandas_udf("low bigint, high bigint")
     def interval_ranks(sizes: pd.Series, ranks: pd.Series) -> pd.DataFrame:
+        @cache
         def ends(n: int, k: int) -> tuple[int, int]:
             draws = np.random.default_rng([seed, n]).beta(k, n - k + 1, resamples)
             drawn = np.sort(np.ceil(n * draws)).clip(1, n)
             return min(int(drawn[outer - 1]), k), max(int(drawn[-outer - 1]), k)
 
-        known = {sample: ends(*sample) for sample in set(zip(sizes, ranks))}
-        return pd.DataFrame([known[sample] for sample in zip(sizes, ranks)], columns=["low", "high"])
+        return pd.DataFrame(map(ends, sizes, ranks), columns=["low", "high"])
 
     ranks = {
         f"var_{confidence}": var_rank,
@@ -210,63 +200,32 @@ def compare_groups(results: DataFrame, group: str) -> DataFrame:
         F.avg(RETURN).alias("mean_return"),
         F.avg("sharpe_ratio").alias("mean_sharpe_ratio"),
         F.avg("total_tail_pnl").alias("mean_tail_pnl"),
-        F.expr(_share(RETURN, OUTCOMES["loss"])).alias("p_loss"),
+        F.expr(share(RETURN, OUTCOMES["loss"])).alias("p_loss"),
     )
     both = join_null_safe(means, tail_risk(results, [group], confidences=[95]), [group], "left")
     return both.select(*means.drop("p_loss").columns, "var_95", "es_95", "p_loss")
 
 
-def risk_report(
-    results: DataFrame, by: Sequence[str] = (), sizes: Mapping[str, int] | None = None
-) -> DataFrame:
-    """The risk report on stored scenario results, as ``section``, ``metric`` and ``value``.
+def share(column: str, test: str) -> str:
+    """A SQL aggregate: the share of all rows, null ones included, whose column passes the test."""
+    return f"try_divide(count_if({column} {test}), count(*))"
 
-    It takes two passes: one for all sums and percentile sketches, and one for the shortfalls beyond
-    the percentiles that were reported. ``sizes`` adds counts that the results do not show.
-    """
-    sketches = {
-        measure: f"percentile_approx({measure}, array{tuple(p / 100 for p in wanted)}, {SKETCH_ACCURACY})"
-        for measure, wanted in PERCENTILES.items()
-    }
-    percentiles = {
-        measure: {f"p{level:02d}": f"{sketches[measure]}[{i}]" for i, level in enumerate(wanted)}
-        for measure, wanted in PERCENTILES.items()
-    }
-    sections = {
-        "size": {"scenarios": "count(*)", **(sizes or {})},
-        "distribution": {
-            "mean": f"avg({RETURN})",
-            "stddev": f"stddev_samp({RETURN})",
-            "min": f"min({RETURN})",
-            **percentiles[RETURN],
-            "max": f"max({RETURN})",
-        },
-        "risk": {f"var_{level}": percentiles[RETURN][f"p{100 - level:02d}"] for level in CONFIDENCES},
-        "performance": {figure: f"avg({figure})" for figure in _ANNUAL_FIGURES},
-        "extremes": {figure: f"avg({figure})" for figure in (*_EXTREME_DAYS, "total_tail_pnl")},
-        "sharpe": percentiles["sharpe_ratio"],
-        "outcomes": {name: _share(RETURN, test) for name, test in OUTCOMES.items()},
-    }
-    figures = (
-        F.expr(f"double({formula}) AS `{section}/{metric}`")
-        for section, metrics in sections.items()
-        for metric, formula in metrics.items()
-    )
-    summary = settle(results.groupBy(*by).agg(*figures))
 
-    cuts = summary.select(*by, *(f"risk/var_{level}" for level in CONFIDENCES))
-    beyond = (
-        F.expr(f"avg({RETURN}) FILTER (WHERE {RETURN} <= `risk/var_{level}`) AS `risk/cvar_{level}`")
-        for level in CONFIDENCES
-    )
-    shortfalls = join_summary(results.select(*by, RETURN), cuts, by).groupBy(*by).agg(*beyond)
-    report = join_summary(shortfalls, summary, by)
-    names = [*summary.drop(*by).columns, *shortfalls.drop(*by).columns]
-    names.sort(key=lambda name: list(sections).index(name.partition("/")[0]))
-    return report.unpivot(list(by), names, "_name", "value").selectExpr(
-        *by, "split_part(_name, '/', 1) AS section", "split_part(_name, '/', 2) AS metric", "value"
+def _one_row_per_tail(
+    results: DataFrame,
+    by: Sequence[str],
+    column: str,
+    label: str,
+    tails: Mapping[int, float],
+    exact: bool,
+) -> DataFrame:
+    probabilities = {str(name): probability for name, probability in tails.items()}
+    found = quantiles(results, column, probabilities, by, exact)
+    return found.unpivot([*by, "n_values"], list(probabilities), label, "tail").selectExpr(
+        *by,
+        f"int({label})",
+        "n_values AS n_paths",
+        "tail.value AS value_at_risk",
+        "tail.n_tail",
+        "tail.tail_mean AS expected_shortfall",
     )
-
-
-def _share(column: str, test: str) -> str:
-    return f"try_divide(count_if({column} {test}), count(*))"

@@ -31,7 +31,7 @@ def min_shortfall_weights(
     max_overweight: float = 2.0,
     tolerance: float = 5e-4,
 ) -> DataFrame:
-    """One row per sector, with its weight in a mix whose shortfall is within ``tolerance`` of the best.
+    """Each sector's weight in a mix whose shortfall is within ``tolerance`` of the best.
 
     A sector earns the plain mean of its instruments' returns, and may have from none to
     ``max_overweight`` times an equal share.

@@ -7,26 +7,33 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tailwake.functions.returns import TRADING_DAYS, compounded, compounded_with_ruin, volatility
+from tailwake.functions.sql import sql_array
 
 _BLOCK_STEPS = 16
 
 
-def distinct_returns(rows: DataFrame, keys: Sequence[str], column: str = "daily_return") -> DataFrame:
+def distinct_returns(
+    rows: DataFrame, keys: Sequence[str], column: str = "daily_return"
+) -> DataFrame:
     """One row per path and ``time_step``, from rows whose repeats are copies.
 
     Neighbouring steps cross the shuffle side by side in one row, where a repeat lands on its
     original. That is far cheaper than shuffling each step, and a long path is still spread over
     many tasks. Missing steps near those given come out as null returns, which all figures skip.
     """
-    cells = (f"max(if(time_step % {_BLOCK_STEPS} = {i}, {column}, null))" for i in range(_BLOCK_STEPS))
-    blocks = rows.groupBy(*keys, F.expr(f"time_step div {_BLOCK_STEPS} AS _block")).agg(
-        F.expr(f"array({', '.join(cells)}) AS _returns")
+    cells = (f"max(if(_offset = {i}, {column}, null))" for i in range(_BLOCK_STEPS))
+    blocks = (
+        rows.withColumn("_offset", F.pmod("time_step", _BLOCK_STEPS))
+        .groupBy(*keys, F.expr("time_step - _offset AS _start"))
+        .agg(F.expr(f"{sql_array(cells)} AS _returns"))
     )
-    steps = blocks.selectExpr(*keys, "_block", f"posexplode_outer(_returns) AS (_offset, {column})")
-    return steps.selectExpr(*keys, f"_block * {_BLOCK_STEPS} + _offset AS time_step", column)
+    steps = blocks.selectExpr(*keys, "_start", f"posexplode_outer(_returns) AS (_offset, {column})")
+    return steps.selectExpr(*keys, "_start + _offset AS time_step", column)
 
 
-def compound_returns(steps: DataFrame, keys: Sequence[str], column: str = "daily_return") -> DataFrame:
+def compound_returns(
+    steps: DataFrame, keys: Sequence[str], column: str = "daily_return"
+) -> DataFrame:
     """Each path's compound return, both skipping and honouring days of total loss."""
     return steps.groupBy(*keys).agg(
         F.count(column).alias("n_steps"),
@@ -43,7 +50,7 @@ def path_stats(
     periods_per_year: int = TRADING_DAYS,
     **aggregates: Column,
 ) -> DataFrame:
-    """Each path's mean, volatility, extremes, compound and annual figures, and any ``aggregates``."""
+    """Each path's mean, volatility, extremes, compound and annual figures, and ``aggregates``."""
     stats = steps.groupBy(*keys).agg(
         F.count(column).alias("n_steps"),
         F.avg(column).alias("avg_daily_return"),
@@ -79,7 +86,7 @@ def horizon_returns(
     return (
         steps.withColumn("_log", F.log1p(column))
         .groupBy(*keys)
-        .agg(F.expr(f"array({', '.join(growth)}) AS _growth"))
+        .agg(F.expr(f"{sql_array(growth)} AS _growth"))
         .selectExpr(*keys, "posexplode_outer(_growth) AS (_index, _log)")
         .selectExpr(*keys, "_index + 1 AS horizon", "expm1(_log) AS cumulative_return")
     )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tailwake.functions.draws import draw_key, normal
 from tailwake.functions.returns import TRADING_DAYS
+from tailwake.functions.sql import aliased
 from tailwake.operators.common.missing import has_all
 from tailwake.operators.common.ordering import number_labels
 from tailwake.operators.common.sizing import SMALL_ROWS, settle
@@ -28,6 +29,7 @@ from tailwake.operators.risk.positions import ZERO_TOTAL
 POSITION_INPUTS = ("weight", *model.INSTRUMENT_INPUTS)
 
 _LOADINGS = (*COMMON_LOADINGS, "sector_beta")
+# What is aggregated per sector and in total.
 _SUMMARY = {
     "n_instruments": "count(weight)",
     "net_weight": "sum(weight)",
@@ -40,6 +42,34 @@ _SUMMARY = {
     },
 }
 
+# The moments of the loadings that apply on every step, read from the totals.
+_COMMON_MOMENTS = {
+    **{name: f"try_divide(total.weighted_{name}, total.net_weight)" for name in COMMON_LOADINGS},
+    **{f"mean_{name}": f"total.mean_{name}" for name in COMMON_LOADINGS},
+    **{
+        f"cov_{a}_{b}": f"total.cov_{a}_{b}"
+        for a, b in combinations_with_replacement(COMMON_LOADINGS, 2)
+    },
+}
+# ``hit_beta`` is ``sector_beta`` inside the sector that is hit and 0 outside it. So its moments
+# follow from that sector's own, and from the sector's share of the instruments.
+_HIT_MOMENTS = {
+    "hit_beta": "weighted_sector_beta / total.net_weight",
+    "mean_hit_beta": "share * mean_sector_beta",
+    "cov_hit_beta_hit_beta": (
+        "share * (cov_sector_beta_sector_beta + (1 - share) * pow(mean_sector_beta, 2))"
+    ),
+    **{
+        f"cov_{name}_hit_beta": (
+            f"share * (cov_{name}_sector_beta"
+            f" + mean_sector_beta * (mean_{name} - total.mean_{name}))"
+        )
+        for name in COMMON_LOADINGS
+    },
+}
+
+# Across the instruments on one step: the mean and variance of their returns without noise, and the
+# covariance of those returns with the noise.
 _MEAN_RETURN = " + ".join(f"{move} * mean_{name}" for name, move in MOVES.items())
 _RETURN_VARIANCE = " + ".join(
     f"{1 if a == b else 2} * {MOVES[a]} * {MOVES[b]} * cov_{a}_{b}"
@@ -181,34 +211,17 @@ class Portfolio:
         )
 
     def _with_moments(self, steps: DataFrame) -> DataFrame:
-        """Give each step the weighted sum, mean and covariances of every loading in `MOVES`.
-
-        ``hit_beta`` is ``sector_beta`` inside the sector that is hit and 0 outside it, so its
-        moments follow from that sector's own and from its share of the instruments.
-        """
-        share = "n_instruments / total.n_instruments"
-        hit = {
-            "hit_beta": "weighted_sector_beta / total.net_weight",
-            "mean_hit_beta": f"{share} * mean_sector_beta",
-            "cov_hit_beta_hit_beta": (
-                f"{share} * (cov_sector_beta_sector_beta + (1 - {share}) * pow(mean_sector_beta, 2))"
-            ),
-        }
-        common = []
-        for i, name in enumerate(COMMON_LOADINGS):
-            offset = f"mean_sector_beta * (mean_{name} - total.mean_{name})"
-            hit[f"cov_{name}_hit_beta"] = f"{share} * (cov_{name}_sector_beta + {offset})"
-            common += [
-                f"try_divide(total.weighted_{name}, total.net_weight) AS {name}",
-                f"total.mean_{name}",
-                *(f"total.cov_{name}_{other}" for other in COMMON_LOADINGS[i:]),
-            ]
-        by_sector = self.with_totals(self.sectors).selectExpr(
-            "int(sector_idx) AS sector_shock_idx", *(f"{sql} AS {name}" for name, sql in hit.items())
+        """Give each step the weighted sum, mean and covariances of every loading in `MOVES`."""
+        by_sector = (
+            self.with_totals(self.sectors)
+            .selectExpr("*", "n_instruments / total.n_instruments AS share")
+            .selectExpr("int(sector_idx) AS sector_shock_idx", *aliased(_HIT_MOMENTS))
         )
         if self.n_instruments <= SMALL_ROWS:
             by_sector = F.broadcast(by_sector)
-        valuable = steps.where(F.lit(self.n_instruments > 0))
-        return self.with_totals(valuable.join(by_sector, "sector_shock_idx", "left")).selectExpr(
-            *steps.columns, *common, *(f"coalesce({name}, 0) AS {name}" for name in hit)
+        hit = steps.where(F.lit(self.n_instruments > 0)).join(by_sector, "sector_shock_idx", "left")
+        return self.with_totals(hit).selectExpr(
+            *steps.columns,
+            *aliased(_COMMON_MOMENTS),
+            *(f"coalesce({name}, 0) AS {name}" for name in _HIT_MOMENTS),
         )

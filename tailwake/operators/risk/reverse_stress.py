@@ -33,7 +33,9 @@ def reverse_stress_test(
     """
     floor = math.log1p(-loss)
     steps, measured = materialize_measured(
-        valued_steps.selectExpr("scenario_id", "time_step", "drift", "daily_return - drift AS move"),
+        valued_steps.selectExpr(
+            "scenario_id", "time_step", "drift", "daily_return - drift AS move"
+        ),
         n_late=F.count_if(F.col("time_step") >= short_path_steps),
     )
     if not measured["n_late"]:
@@ -41,7 +43,9 @@ def reverse_stress_test(
 
     late = steps.where(F.col("time_step") >= short_path_steps)
     long_paths = settle(late.select("scenario_id").distinct())
-    short = _solve_in_rows(steps.join(long_paths, "scenario_id", "left_anti"), floor, max_multiplier)
+    short = _solve_in_rows(
+        steps.join(long_paths, "scenario_id", "left_anti"), floor, max_multiplier
+    )
     return short.unionByName(_solve_in_passes(steps, long_paths, floor, max_multiplier))
 
 
@@ -76,7 +80,7 @@ def _solve_in_rows(steps: DataFrame, floor: float, max_multiplier: float) -> Dat
 def _solve_in_passes(
     steps: DataFrame, scenarios: DataFrame, floor: float, max_multiplier: float
 ) -> DataFrame:
-    """Probe each scenario's interval at many points per pass, with sums that any task can add to."""
+    """Probe each scenario's interval at many points per pass, with distributed sums."""
 
     def loses(probe: int) -> str:
         day = f"drift + (_low + _width * {probe} / {_PROBES}) * move"

@@ -73,7 +73,9 @@ def equal_risk_weights(common: np.ndarray, own: np.ndarray) -> tuple[np.ndarray,
         diagonal = own + x**-2
         gradient = (times_covariance(x) - 1 / x) / diagonal
         scaled = common / diagonal[:, None]
-        step = gradient - scaled @ np.linalg.solve(identity + common.T @ scaled, common.T @ gradient)
+        step = gradient - scaled @ np.linalg.solve(
+            identity + common.T @ scaled, common.T @ gradient
+        )
         change = np.abs(step / x).max()
         x -= step / (1 + change)
         if change < 1e-8:
@@ -82,7 +84,9 @@ def equal_risk_weights(common: np.ndarray, own: np.ndarray) -> tuple[np.ndarray,
     raise ArithmeticError("the risk parity weights did not converge")
 
 
-def _factor_covariance(days: DataFrame, instruments: DataFrame) -> tuple[np.ndarray, np.ndarray | None]:
+def _factor_covariance(
+    days: DataFrame, instruments: DataFrame
+) -> tuple[np.ndarray, np.ndarray | None]:
     """The sectors ever hit, and the covariance of the market, credit and those sectors' moves.
 
     The covariance is None with fewer than two days.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tailwake.functions.draws import draw_key, normal, uniform
 from tailwake.functions.returns import TAIL_THRESHOLD, TRADING_DAYS, is_tail_event
+from tailwake.functions.sql import sql_array
 from tailwake.operators.common.joins import join_per_group
 from tailwake.operators.common.latest import latest_per_key
 from tailwake.operators.common.missing import has_all
@@ -131,7 +132,9 @@ def revised_shocks(shocks: DataFrame, revisions: DataFrame) -> DataFrame:
     return standing.where("withdrawn IS NOT true").select(shocks.columns)
 
 
-def shock_coverage(scenarios: DataFrame, shocks: DataFrame, n_steps: int = TRADING_DAYS) -> DataFrame:
+def shock_coverage(
+    scenarios: DataFrame, shocks: DataFrame, n_steps: int = TRADING_DAYS
+) -> DataFrame:
     """The grid of scenarios and steps, with ``has_shock`` where a shock was delivered.
 
     A scenario's delivered steps are folded into a few words of bits before the join, so the grid
@@ -141,7 +144,7 @@ def shock_coverage(scenarios: DataFrame, shocks: DataFrame, n_steps: int = TRADI
         f"bit_or(if(time_step div 64 = {word}, shiftleft(1L, int(time_step % 64)), 0))"
         for word in range((n_steps + 63) // 64)
     )
-    delivered = shocks.groupBy("scenario_id").agg(F.expr(f"array({', '.join(words)}) AS _words"))
+    delivered = shocks.groupBy("scenario_id").agg(F.expr(f"{sql_array(words)} AS _words"))
     bit = "getbit(_words[int(time_step div 64)], int(time_step % 64))"
     return expand_steps(scenarios.join(delivered, "scenario_id", "left"), n_steps).selectExpr(
         *STEP_KEYS,

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tailwake.functions.text import sql_name, sql_string
+from tailwake.functions.sql import sql_name
 from tailwake.operators.common.missing import has_all, missing_reason
 
 # The members of a shipment message, in the order in which they are written.

@@ -9,8 +9,8 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tailwake.functions.sql import sql_array, sql_string
 from tailwake.functions.status import status_is
-from tailwake.functions.text import sql_string
 from tailwake.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, hours_between, utc_date
 from tailwake.operators.shipments.journeys import journeys
 from tailwake.sources.workspace import cached, materialize_measured
@@ -110,4 +110,4 @@ def _features(training: DataFrame, n_training: int) -> Column:
         .take(_MAX_TRAITS)
     )
     flags = (f"double(array_contains(traits, {sql_string(row.trait)}))" for row in vocabulary)
-    return array_to_vector(F.expr(f"measures || array({', '.join(flags)})")).alias("features")
+    return array_to_vector(F.expr(f"measures || {sql_array(flags)}")).alias("features")

@@ -1,5 +1,6 @@
 """Shipment reports as RDF: the shipment vocabulary, and the graphs and documents made with it."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +9,15 @@ from pyspark.sql import functions as F
 from tailwake.functions.status import STATUSES, normalized_status
 from tailwake.operators.common.latest import latest_per_key
 from tailwake.operators.common.missing import has_all
-from tailwake.operators.graph.mapping import RDF, RDFS, XSD, Attribute, Entity, Fact, GraphMapping
+from tailwake.operators.graph.mapping import (
+    RDF_TYPE,
+    RDFS,
+    XSD,
+    Attribute,
+    Entity,
+    Fact,
+    GraphMapping,
+)
 from tailwake.operators.graph.triples import merged_triples
 from tailwake.operators.shipments.messages import GRAPH_MEMBERS
 from tailwake.operators.shipments.reports import with_shipment_key
@@ -31,8 +40,8 @@ SHIPMENT_GRAPH = GraphMapping(
     linked=(ORDER, CARRIER, ORIGIN, DESTINATION),
     attributes=(WEIGHT, PROMISE, STATUS),
     vocabulary=(
-        *(Fact(name, f"{RDF}type", f"{RDFS}Class") for name in CLASSES),
-        *(Fact(name, f"{RDF}type", "Status") for name in STATUSES),
+        *(Fact(name, RDF_TYPE, f"{RDFS}Class") for name in CLASSES),
+        *(Fact(name, RDF_TYPE, "Status") for name in STATUSES),
         *(Fact(name, f"{RDFS}label", name, is_literal=True) for name in STATUSES),
     ),
 )
@@ -53,7 +62,7 @@ def document_name(shipment_key: Column | str) -> Column:
     return F.concat(F.lit(SHIPMENT.prefix), shipment_key, F.lit(".ttl"))
 
 
-def latest_per_document(reports: DataFrame, order: tuple[str, ...]) -> DataFrame:
+def latest_per_document(reports: DataFrame, order: Sequence[str]) -> DataFrame:
     """The last complete report by ``order`` for each ``doc_name``, with its status normalised."""
     keyed = with_shipment_key(reports.select(*order, *GRAPH_MEMBERS, "status"))
     latest = with_graph_status(latest_per_key(keyed, ["shipment_key"], order))
@@ -66,7 +75,9 @@ def merged_graph(reports: DataFrame, mapping: GraphMapping = SHIPMENT_GRAPH) ->
     A shipment's reports mostly differ in their status alone. They are folded into one row with a
     column per status first, which leaves a fifth as many triples to build and to deduplicate.
     """
-    seen = (F.expr(f"if(bool_or(status = '{name}'), '{name}', null) AS {name}") for name in STATUSES)
+    seen = (
+        F.expr(f"if(bool_or(status = '{name}'), '{name}', null) AS {name}") for name in STATUSES
+    )
     folded = with_graph_status(reports).groupBy(*GRAPH_MEMBERS).agg(*seen)
     others = (attribute for attribute in mapping.attributes if attribute != STATUS)
     statuses = (replace(STATUS, column=name) for name in STATUSES)

@@ -25,7 +25,7 @@ from tailwake.operators.common.missing import has_all
 def normalize_status(
     rows: DataFrame, statuses: Mapping[str, Sequence[str]] = STATUSES, default: str = DEFAULT_STATUS
 ) -> DataFrame:
-    """Replace ``status`` with its normalised form, keeping ``raw_status`` and adding ``is_mapped``."""
+    """Normalise ``status``, keeping it as ``raw_status`` too, and add ``is_mapped``."""
     known = known_status("raw_status", statuses)
     return rows.withColumnRenamed("status", "raw_status").withColumns(
         {"status": F.coalesce(known, F.lit(default)), "is_mapped": known.isNotNull()}
@@ -80,7 +80,11 @@ def overdue_shipments(events: DataFrame) -> DataFrame:
         current_reports(events, columns, closed=closed)
         .withColumn("now", events.agg(F.max("event_ts")).scalar())
         .where("NOT closed AND estimated_delivery < now")
-        .select("shipment_key", *columns, hours_between("estimated_delivery", "now").alias("overdue_hours"))
+        .select(
+            "shipment_key",
+            *columns,
+            hours_between("estimated_delivery", "now").alias("overdue_hours"),
+        )
         .withColumnRenamed("status", "raw_status")
     )
 
@@ -112,7 +116,8 @@ def lane_volumes(events: DataFrame) -> DataFrame:
 def order_fulfilment(events: DataFrame) -> DataFrame:
     """Each order's shipments by current status, and the status of the order as a whole."""
     counts = (F.count_if(F.col("status") == name).alias(f"n_{name.lower()}") for name in STATUSES)
-    whole = "CASE n_shipments WHEN n_delivered THEN 'Delivered' WHEN n_booked THEN 'Booked' ELSE 'Shipped' END"
+    whole = """CASE n_shipments
+        WHEN n_delivered THEN 'Delivered' WHEN n_booked THEN 'Booked' ELSE 'Shipped' END"""
     return (
         current_reports(events, ["order_id", "status"])
         .where("order_id IS NOT NULL")

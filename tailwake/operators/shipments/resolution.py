@@ -17,7 +17,9 @@ from tailwake.operators.graph.iris import count_names, entity_iri
 from tailwake.operators.graph.mapping import NAMESPACE
 from tailwake.sources.workspace import materialize
 
-NAMED_KINDS: Mapping[str, str] = {"carrier": "carrier", "origin": "location", "destination": "location"}
+NAMED_KINDS: Mapping[str, str] = {
+    "carrier": "carrier", "origin": "location", "destination": "location"
+}
 
 # A remark follows a name after white space, and opens with a bracket or a double quote.
 _REMARK = r'(?s)(?<=\S)\s+[(\["].*'
@@ -27,14 +29,16 @@ _NOT_A_WORD = r"[^\p{L}\p{M}\p{N}]+"
 def resolve_entities(
     rows: DataFrame, kinds: Mapping[str, str] = NAMED_KINDS, namespace: str = NAMESPACE
 ) -> DataFrame:
-    """One row per kind and spelling, with its present ``iri`` and the ``entity_iri`` it should have.
+    """Each spelling of each kind, with its present ``iri`` and the ``entity_iri`` it should have.
 
     An entity takes the name, and with it the IRI, of its most used spelling. Where entities would
     share an IRI, the most used one keeps it, and the others get a suffix hashed from their key.
     ``action`` is ``kept`` if the IRI stays, ``split`` if the spelling leaves an IRI that stood for
     other entities too or for no name at all, and ``linked`` if it joins another spelling's IRI.
     """
-    names = materialize(count_names(rows, kinds).withColumn("match_key", _match_key(F.col("raw_text"))))
+    names = materialize(
+        count_names(rows, kinds).withColumn("match_key", _match_key(F.col("raw_text")))
+    )
     entities = materialize(
         names.groupBy("kind", "match_key")
         .agg(
@@ -47,7 +51,9 @@ def resolve_entities(
         F.expr("min_by(match_key, (-entity_reports, match_key)) AS owner")
     )
     # No slug has two underscores in a row, so a suffixed IRI cannot meet a plain one.
-    suffix = F.expr("if(match_key = owner AND slug != '', '', '__' || left(sha2(match_key, 256), 16))")
+    suffix = F.expr(
+        "if(match_key = owner AND slug != '', '', '__' || left(sha2(match_key, 256), 16))"
+    )
     placed = join_per_group(entities, owners, ["kind", "slug"]).select(
         "kind",
         "match_key",
@@ -65,7 +71,7 @@ def resolve_entities(
             "iri",
             "entity_name",
             "plain_iri || suffix AS entity_iri",
-            "CASE WHEN iri != plain_iri THEN 'linked' WHEN suffix != '' THEN 'split' ELSE 'kept' END AS action",
+            "if(iri != plain_iri, 'linked', if(suffix != '', 'split', 'kept')) AS action",
         )
     )
 

@@ -12,7 +12,7 @@ from tailwake.functions.text import slug
 from tailwake.operators.common.joins import join_per_group
 from tailwake.operators.common.sizing import shuffle_partitions
 from tailwake.operators.graph.mapping import NAMESPACE
-from tailwake.operators.shipments.documents import CARRIER, ORIGIN
+from tailwake.operators.shipments.rdf import CARRIER, ORIGIN
 from tailwake.sources.workspace import materialize
 
 # A shipment with many versions of its route is cut into tiles with about this many origins each.
@@ -53,9 +53,14 @@ def two_way_lanes(
     return (
         steady.unionByName(runs)
         .groupBy("carrier", *_PLACES)
-        .agg(F.expr("count_if(is_forward) AS n_forward"), F.expr("count_if(NOT is_forward) AS n_back"))
+        .agg(
+            F.expr("count_if(is_forward) AS n_forward"),
+            F.expr("count_if(NOT is_forward) AS n_back"),
+        )
         .where("n_forward > 0 AND n_back > 0")
-        .withColumns({name: F.concat(F.lit(namespace + prefix), name) for name, prefix in prefixes.items()})
+        .withColumns(
+            {name: F.concat(F.lit(namespace + prefix), name) for name, prefix in prefixes.items()}
+        )
         .withColumn("n_matches", F.expr("n_forward * n_back"))
     )
 

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tailwake.functions.text import slug, sql_name, sql_string
+from tailwake.functions.sql import sql_array, sql_name, sql_string
+from tailwake.functions.text import slug
 from tailwake.functions.times import parse_instant, seconds_between, utc_date
 
 ENTITY_COLUMNS = ("shipment_id", "order_id", "origin", "destination")
@@ -34,7 +35,9 @@ def approx_entity_counts(events: DataFrame) -> DataFrame:
         "n_orders": "order_id",
         "n_locations": F.hll_union("origin", "destination"),
     }
-    estimates = (F.hll_sketch_estimate(F.hll_union_agg(s)).alias(name) for name, s in sketches.items())
+    estimates = (
+        F.hll_sketch_estimate(F.hll_union_agg(s)).alias(name) for name, s in sketches.items()
+    )
     return (
         days.withColumn("event_date", F.expr("explode(array(event_date, null))"))
         .groupBy("event_date")
@@ -56,7 +59,7 @@ def approx_frequent_values(
         for name in columns
     )
     return (
-        rows.agg(F.expr(f"array({', '.join(fields)}) AS fields"))
+        rows.agg(F.expr(f"{sql_array(fields)} AS fields"))
         .select(F.inline_outer("fields"))
         .select("field", "n_values", F.inline("top"))
         .where(f"item IS NOT NULL AND count >= {cut}D * n_values")
@@ -68,7 +71,9 @@ def approx_message_lag(messages: DataFrame, percentiles: Sequence[int] = (50, 95
     """Per day of arrival, the seconds that decoded messages took from their scan to the topic."""
     sketch = F.percentile_approx("lag", [level / 100 for level in percentiles], _LAG_ACCURACY)
     return (
-        messages.withColumn("lag", seconds_between(parse_instant(F.col("timestamp_text")), "broker_ts"))
+        messages.withColumn(
+            "lag", seconds_between(parse_instant(F.col("timestamp_text")), "broker_ts")
+        )
         .groupBy(utc_date("broker_ts").alias("arrival_date"))
         .agg(
             F.count("lag").alias("n_messages"),

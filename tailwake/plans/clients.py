@@ -21,7 +21,9 @@ _LOT = ("holding_id", "portfolio_id")
 _STRESS_STEP = ("stress_name", "time_step")
 
 
-def prepare_positions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def prepare_positions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Conform raw lots and instrument data to the positions schema.
 
     Lots with a null or unknown instrument are written to ``rejected/holdings``.
@@ -57,7 +59,9 @@ def factor_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revalue(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every portfolio, as held today, would have earned on each observed market day."""
-    returns = exposures.revalue_exposures(_exposures(spark, data_dir), _market_days(spark, data_dir))
+    returns = exposures.revalue_exposures(
+        _exposures(spark, data_dir), _market_days(spark, data_dir)
+    )
     return returns.select("portfolio_id", "trade_date", "daily_return")
 
 

@@ -101,12 +101,14 @@ IS_COMPLETE = """shipment_id IS NOT NULL AND order_id IS NOT NULL AND carrier IS
 
 
 def _text_member(name: str) -> str:
-    return f"if(json_type(body, '$.{name}') = 'VARCHAR', json_extract_string(body, '$.{name}'), NULL)"
+    member = f"body, '$.{name}'"
+    return f"if(json_type({member}) = 'VARCHAR', json_extract_string({member}), NULL)"
 
 
 DECODED_MESSAGES = f"""bodies AS (
-    SELECT *, if(json_valid(payload) AND regexp_matches(payload, '^[[:space:]]*[{{]'), payload, NULL)
-        AS body
+    SELECT *,
+        if(json_valid(payload) AND regexp_matches(payload, '^[[:space:]]*[{{]'), payload, NULL)
+            AS body
     FROM (SELECT *, try(decode(msg_value)) AS payload FROM shipment_messages)
 ), members AS (
     SELECT partition_id, msg_offset, broker_ts, body,
@@ -123,7 +125,8 @@ DECODED_MESSAGES = f"""bodies AS (
     FROM bodies
 ), decoded AS (
     SELECT * EXCLUDE (body),
-        CASE WHEN body IS NULL THEN 'malformed' WHEN NOT ({IS_COMPLETE}) THEN 'incomplete' END AS error
+        CASE WHEN body IS NULL THEN 'malformed'
+            WHEN NOT ({IS_COMPLETE}) THEN 'incomplete' END AS error
     FROM members
 ), valid_messages AS (
     SELECT *, {slug("shipment_id")} AS shipment_key FROM decoded WHERE error IS NULL

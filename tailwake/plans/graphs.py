@@ -1,23 +1,20 @@
 """Jobs that build, export and query the RDF graph of shipments."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tailwake.operators.common.missing import incomplete_rows
+from tailwake.operators.common.sizing import fill_cores
 from tailwake.operators.graph import analysis, iris, serialize, triples
-from tailwake.operators.graph.mapping import Entity, GraphMapping
-from tailwake.operators.shipments import documents, resolution, routes
-from tailwake.operators.shipments.documents import SHIPMENT_GRAPH
+from tailwake.operators.graph.mapping import RDF_TYPE, Entity, GraphMapping
+from tailwake.operators.shipments import rdf, resolution, routes
 from tailwake.operators.shipments.messages import ARRIVAL_ORDER, GRAPH_MEMBERS, MESSAGE_KEYS
+from tailwake.operators.shipments.rdf import SHIPMENT_GRAPH
 from tailwake.plans.inputs import valid_messages
 from tailwake.sources import files
-from tailwake.sources.stores import AppendTable, KeyedTable
+from tailwake.sources.documents import DocumentStore
 from tailwake.sources.tables import read_table, write_table
 from tailwake.sources.workspace import output_folder
 
-_log = logging.getLogger(__name__)
-
 ORDERS_GRAPH = GraphMapping(
     root=Entity("order_", "o_orderkey", "Order", "orderId"),
     linked=(
@@ -55,15 +52,19 @@ def shipment_triples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def location_triples(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every valid message says of its route: both places, their names and their roles."""
-    places = [documents.ORIGIN, documents.DESTINATION]
+    places = [rdf.ORIGIN, rdf.DESTINATION]
     return triples.entity_triples(_messages(spark, data_dir), SHIPMENT_GRAPH, places, MESSAGE_KEYS)
 
 
 def entity_triples(
     spark: SparkSession, data_dir: str, table: str = "orders", mapping: GraphMapping = ORDERS_GRAPH
 ) -> DataFrame:
-    """Turn any input table into RDF with a mapping from its columns to entities."""
-    graph = triples.merged_triples(read_table(spark, data_dir, table), mapping)
+    """Turn any input table into RDF with a mapping from its columns to entities.
+
+    The ``datatype`` column is left out if the mapping has no typed attribute.
+    """
+    rows = fill_cores(read_table(spark, data_dir, table), mapping.root.column)
+    graph = triples.merged_triples(rows, mapping)
     return graph if any(a.datatype for a in mapping.attributes) else graph.drop("datatype")
 
 
@@ -86,19 +87,14 @@ def export_turtle(
     """
     output_dir = output_folder(spark, output_dir)
     _set_aside_incomplete(spark, data_dir, output_dir)
-    schema = "doc_name string, event_id bigint, n_triples bigint, turtle string"
-    store = KeyedTable(spark, f"{output_dir}/documents", schema, ["doc_name"])
-    latest = documents.latest_per_document(_complete(spark, data_dir), ("event_id",))
+    store = DocumentStore(spark, output_dir, "event_id bigint", files_dir=files_dir)
+    latest = rdf.latest_per_document(_complete(spark, data_dir), ["event_id"])
     store.upsert(serialize.with_turtle(latest, SHIPMENT_GRAPH))
-    if files_dir:
-        refused = files.write_named_files(store.read(), "doc_name", "turtle", files_dir)
-        if n_refused := AppendTable(spark, f"{output_dir}/unwritten", refused.schema).append(refused):
-            _log.warning("%d document names are too long for a file", n_refused)
     return store.read()
 
 
 def graph_bulk_dump(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Dump the current graph of all shipments as N-Triples files in ``dump``, for a triple store."""
+    """Dump the current graph of all shipments as N-Triples files, for a triple store."""
     path = f"{output_folder(spark, output_dir)}/dump"
     graph = triples.merged_triples(_last_messages(spark, data_dir), SHIPMENT_GRAPH)
     files.write_lines(serialize.ntriples_lines(graph), path)
@@ -113,8 +109,9 @@ def graph_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def graph_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The properties in the merged graph that should have one value but have several."""
-    changing = [SHIPMENT_GRAPH.iri(documents.STATUS.predicate)]
-    return analysis.conflicts(_merged(spark, data_dir), multi_valued=changing)
+    # A shipment rightly has several statuses, and the mapping gives each node just one type.
+    ignored = [SHIPMENT_GRAPH.iri(rdf.STATUS.predicate), RDF_TYPE]
+    return analysis.conflicts(_merged(spark, data_dir), ignored)
 
 
 def graph_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,19 +134,19 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _complete(spark: SparkSession, data_dir: str) -> DataFrame:
-    return documents.complete_reports(_events(spark, data_dir))
+    return rdf.complete_reports(_events(spark, data_dir))
 
 
 def _merged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return documents.merged_graph(_complete(spark, data_dir))
+    return rdf.merged_graph(_complete(spark, data_dir))
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return documents.with_graph_status(valid_messages(spark, data_dir))
+    return rdf.with_graph_status(valid_messages(spark, data_dir))
 
 
 def _last_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return documents.latest_per_document(valid_messages(spark, data_dir), ARRIVAL_ORDER)
+    return rdf.latest_per_document(valid_messages(spark, data_dir), ARRIVAL_ORDER)
 
 
 def _set_aside_incomplete(spark: SparkSession, data_dir: str, output_dir: str) -> None:

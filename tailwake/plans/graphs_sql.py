@@ -1,6 +1,12 @@
 """The expected results of the jobs in `graphs`, in DuckDB SQL."""
 
-from tailwake.plans.common_sql import DECODED_MESSAGES, IS_COMPLETE, iso_utc, normalized_status, slug
+from tailwake.plans.common_sql import (
+    DECODED_MESSAGES,
+    IS_COMPLETE,
+    iso_utc,
+    normalized_status,
+    slug,
+)
 
 _SHIP = "http://example.org/shipment#"
 _TYPE = "http://www.w3.org/1999/02/22-rdf-syntax-ns#type"
@@ -41,7 +47,9 @@ _VOCABULARY = [
 _SHIPMENT = [
     *_described("Shipment", "shipment_id", "shipmentId"),
     _triple(_SHIPMENT_NODE, f"{_SHIP}weightInKg", _WEIGHT, True, f"'{_XSD}decimal'"),
-    _triple(_SHIPMENT_NODE, f"{_SHIP}estimatedDelivery", "estimated_delivery", True, f"'{_XSD}dateTime'"),
+    _triple(
+        _SHIPMENT_NODE, f"{_SHIP}estimatedDelivery", "estimated_delivery", True, f"'{_XSD}dateTime'"
+    ),
     _triple(_SHIPMENT_NODE, f"{_SHIP}hasStatus", f"'{_SHIP}' || {normalized_status()}"),
 ]
 _PARTIES = [
@@ -104,17 +112,22 @@ _ORDER_GRAPH = [
     *_described("Customer", "o_custkey", "customerId"),
     *_described("Priority", "o_orderpriority", "priorityName"),
     _triple(_node("Order", "o_orderkey"), f"{_SHIP}hasCustomer", _node("Customer", "o_custkey")),
-    _triple(_node("Order", "o_orderkey"), f"{_SHIP}hasPriority", _node("Priority", "o_orderpriority")),
+    _triple(
+        _node("Order", "o_orderkey"), f"{_SHIP}hasPriority", _node("Priority", "o_orderpriority")
+    ),
 ]
 
-ORDER_TRIPLES_SQL = f"SELECT * EXCLUDE (datatype) FROM ({triples_of('orders', triples=_ORDER_GRAPH)})"
+ORDER_TRIPLES_SQL = f"""
+SELECT * EXCLUDE (datatype) FROM ({triples_of("orders", triples=_ORDER_GRAPH)})
+"""
 
 MERGED_GRAPH_SQL = f"WITH {_MERGED} SELECT * FROM merged"
 
 NTRIPLES_DUMP_SQL = rf"""
 WITH {DECODED_MESSAGES}
 SELECT '<' || subject || '> <' || predicate || '> ' || if(is_literal,
-    '"' || object.replace('\', '\\').replace('"', '\"').replace(chr(10), '\n').replace(chr(13), '\r')
+    '"' || object.replace('\', '\\').replace('"', '\"')
+        .replace(chr(10), '\n').replace(chr(13), '\r')
         || '"' || coalesce('^^<' || datatype || '>', ''),
     '<' || object || '>') || ' .' AS line
 FROM ({triples_of("last_messages")})

@@ -2,7 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tailwake.operators.risk import attribution, clustering, metrics, min_shortfall, reverse_stress
+from tailwake.operators.risk import (
+    attribution,
+    clustering,
+    metrics,
+    min_shortfall,
+    report,
+    reverse_stress,
+)
 from tailwake.operators.risk.portfolio import Noise
 from tailwake.plans.inputs import delivered_steps, house_portfolio
 from tailwake.sources.tables import read_table
@@ -64,7 +71,7 @@ def risk_by_scenario_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full risk report, once for each family of scenarios."""
-    return metrics.risk_report(materialize(_results_by_set(spark, data_dir)), ["scenario_set"])
+    return report.risk_report(materialize(_results_by_set(spark, data_dir)), ["scenario_set"])
 
 
 def scenario_reduction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tailwake.functions.returns import TRADING_DAYS
 from tailwake.operators.common.missing import incomplete_rows
-from tailwake.operators.risk import metrics, model, shocks
+from tailwake.operators.risk import model, report, shocks
 from tailwake.operators.risk.portfolio import POSITION_INPUTS, Noise, Portfolio
 from tailwake.plans.inputs import house_portfolio, scenario_grid
 from tailwake.sources import schemas
@@ -19,7 +19,9 @@ from tailwake.sources.workspace import materialize, output_folder
 _log = logging.getLogger(__name__)
 
 
-def scenario_results(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def scenario_results(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Value the portfolio under every delivered scenario, and store its figures per scenario.
 
     Writes ``results``, and the rows that could not be valued under ``rejected``.
@@ -38,7 +40,7 @@ def portfolio_risk_report(
     steps = model.usable_steps(read_table(spark, data_dir, "shocks"))
     n_steps = steps.select("time_step").distinct().count() if portfolio.n_instruments else 0
     sizes = {"instruments": portfolio.n_instruments, "time_steps": n_steps}
-    return metrics.risk_report(read_results(spark, f"{output_dir}/results"), sizes=sizes)
+    return report.risk_report(read_results(spark, f"{output_dir}/results"), sizes=sizes)
 
 
 def drawn_risk_run(
@@ -61,7 +63,7 @@ def drawn_risk_run(
 
     results = read_results(spark, f"{output_dir}/results")
     sizes = {"instruments": portfolio.n_instruments, "time_steps": n_steps}
-    write_table(metrics.risk_report(results, sizes=sizes), f"{output_dir}/report")
+    write_table(report.risk_report(results, sizes=sizes), f"{output_dir}/report")
     _log.info("stored the results and the report in %s", output_dir)
     return results
 

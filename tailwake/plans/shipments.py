@@ -12,7 +12,9 @@ from tailwake.sources.stores import KeyedTable
 from tailwake.sources.tables import read_table, write_table
 from tailwake.sources.workspace import cached, output_folder
 
-_STATE_COLUMNS = ("shipment_id", "order_id", "carrier", "status", "origin", "destination", "weight_kg")
+_STATE_COLUMNS = (
+    "shipment_id", "order_id", "carrier", "status", "origin", "destination", "weight_kg"
+)
 
 
 def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +38,9 @@ def shipment_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map each report's raw status to Booked, Shipped or Delivered."""
-    return reports.normalize_status(_events(spark, data_dir).select("event_id", "shipment_id", "status"))
+    return reports.normalize_status(
+        _events(spark, data_dir).select("event_id", "shipment_id", "status")
+    )
 
 
 def latest_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,8 @@ FROM shipment_events e
 LATEST_REPORTS_SQL = f"""
 WITH {CURRENT_REPORTS}
 SELECT * FROM current_reports
-JOIN (SELECT shipment_key, count(*) AS n_reports FROM keyed_reports GROUP BY ALL) USING (shipment_key)
+JOIN (SELECT shipment_key, count(*) AS n_reports FROM keyed_reports GROUP BY ALL)
+    USING (shipment_key)
 """
 
 MERGED_STATE_SQL = f"""
@@ -93,7 +94,8 @@ WITH {SCANS}, moves AS (
     FROM scans WINDOW in_order AS (PARTITION BY shipment_id ORDER BY event_ts, event_id)
 )
 SELECT from_status, to_status, count(*) AS n_transitions,
-    count(DISTINCT shipment_id) AS n_shipments, avg(elapsed) AS mean_hours, max(elapsed) AS max_hours
+    count(DISTINCT shipment_id) AS n_shipments, avg(elapsed) AS mean_hours,
+    max(elapsed) AS max_hours
 FROM moves WHERE from_status IS NOT NULL GROUP BY ALL
 """
 

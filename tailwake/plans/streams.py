@@ -17,14 +17,18 @@ from tailwake.sources.workspace import output_folder
 from tailwake.streaming import consumers, monitors, publisher
 
 
-def publish_shipments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def publish_shipments(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Publish each report as a JSON message, and read the topic back with the members decoded."""
     published = _publish(spark, data_dir, output_folder(spark, output_dir)).read()
     texts = published.selectExpr("topic", "string(msg_value) AS payload", "msg_value")
     return messages.decode_shipments(texts).drop("msg_value", "error")
 
 
-def shipment_log_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def shipment_log_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Follow the topic and keep an audit log with one readable line per message."""
     audit = consumers.AuditLog(spark, output_folder(spark, output_dir))
     audit.follow(_messages(spark, data_dir))
@@ -40,7 +44,9 @@ def shipment_turtle_stream(
     return writer.documents.read()
 
 
-def shipment_end_to_end(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def shipment_end_to_end(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Run publisher, audit log and document writer on one topic, and reconcile them per carrier."""
     output_dir = output_folder(spark, output_dir)
     topic = _publish(spark, data_dir, output_dir)
@@ -90,14 +96,18 @@ def message_counts(spark: SparkSession, data_dir: str, output_dir: str | None =
     return monitor.counts.read()
 
 
-def status_board_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def status_board_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep a live count of each carrier's shipments by current status."""
     monitor = monitors.StatusBoard(spark, output_folder(spark, output_dir))
     monitor.follow(_events(spark, data_dir))
     return monitor.boards.read_newest()
 
 
-def hourly_status_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def hourly_status_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Count reports per hour and status, correcting past hours when reports come late."""
     monitor = monitors.HourlyStatus(spark, output_folder(spark, output_dir))
     monitor.follow(_events(spark, data_dir))
@@ -122,7 +132,9 @@ def tracking_sessions_stream(
     return monitor.sessions()
 
 
-def running_risk_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def running_risk_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Value shocks as they are delivered, and keep each scenario's running return."""
     monitor = monitors.RunningRisk(spark, output_folder(spark, output_dir))
     monitor.follow(stream_table(spark, data_dir, "shocks"), house_portfolio(spark, data_dir))

@@ -84,7 +84,7 @@ class KeyedTable:
         marks = [StructField("_deleted", BooleanType()), StructField("_batch", LongType())]
         self.columns = [field.name for field in fields]
         self.keys = list(keys)
-        self._order = [*order, "_batch"]
+        self._order = order
         self._snapshot_interval = snapshot_interval
         self._changes = AppendTable(spark, path, StructType(fields + marks))
 
@@ -94,25 +94,30 @@ class KeyedTable:
     def upsert(
         self, rows: DataFrame, token: str | None = None, delete: DataFrame | None = None
     ) -> None:
-        """Insert or replace rows and remove the keys in ``delete``. No key may come twice."""
+        """Insert or replace rows, and remove those in ``delete``. No key may come twice.
+
+        Of the rows to delete, only the key and order columns are needed.
+        """
         changes = rows.select(self.columns).withColumn("_deleted", F.lit(False))
         if delete is not None:
-            removals = delete.select(self.keys).withColumn("_deleted", F.lit(True))
+            removals = delete.select(*self.keys, *self._order).withColumn("_deleted", F.lit(True))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         self._write(changes, token)
         if self._snapshot_is_due():
-            snapshot = self.read().withColumn("_deleted", F.lit(False))
-            self._write(snapshot, f"{uuid.uuid4().hex}.{_SNAPSHOT}")
+            self._write(self._winners(), f"{uuid.uuid4().hex}.{_SNAPSHOT}")
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows: all of them, or those whose key is in ``keys``."""
+        return self._winners(keys).where("NOT _deleted").select(self.columns)
+
+    def _winners(self, keys: DataFrame | None = None) -> DataFrame:
         batches = self._live_batches()
         rows = self._changes.read(batches)
         if keys is not None:
             rows = rows.join(keys.select(self.keys).distinct(), self.keys, "left_semi")
-        if len(batches) > 1:
-            rows = latest_per_key(rows, self.keys, self._order)
-        return rows.where(~F.col("_deleted")).select(self.columns)
+        if len(batches) < 2:
+            return rows
+        return latest_per_key(rows, self.keys, [*self._order, "_batch"])
 
     def _write(self, changes: DataFrame, token: str | None) -> None:
         number = F.lit(self._changes.next_number()).cast("long")

@@ -2,7 +2,7 @@
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,12 +12,11 @@ from tailwake.operators.common.sizing import fill_cores
 from tailwake.operators.graph.mapping import GraphMapping
 from tailwake.operators.graph.serialize import with_turtle
 from tailwake.operators.graph.triples import TRIPLE_SCHEMA, with_triples
-from tailwake.operators.shipments import messages
-from tailwake.operators.shipments.documents import SHIPMENT_GRAPH, document_name, latest_per_document
+from tailwake.operators.shipments import messages, rdf
 from tailwake.operators.shipments.messages import ARRIVAL_ORDER, MESSAGE_KEYS
 from tailwake.sources import schemas
 from tailwake.sources.actions import run_together
-from tailwake.sources.files import write_named_files
+from tailwake.sources.documents import DocumentStore
 from tailwake.sources.stores import AppendTable, KeyedTable
 from tailwake.streaming.repeats import distinct_payloads
 from tailwake.streaming.runner import StreamJob, computed
@@ -30,12 +29,11 @@ _POSITION = "partition_id bigint, msg_offset bigint"
 class ShipmentConsumer(StreamJob, ABC):
     """Decodes shipment messages, sets the unusable ones aside in ``rejected``, and goes on."""
 
-    required: Sequence[str] = messages.GRAPH_MEMBERS
+    required = messages.GRAPH_MEMBERS
 
     @property
     def rejected(self) -> AppendTable:
-        schema = f"{_POSITION}, msg_value binary, reason string"
-        return AppendTable(self.spark, f"{self.output_dir}/rejected", schema)
+        return self._append_table("rejected", f"{_POSITION}, msg_value binary, reason string")
 
     def follow(self, envelopes: DataFrame) -> int:
         """Consume a stream of messages, and return how many were processed."""
@@ -55,7 +53,8 @@ class ShipmentConsumer(StreamJob, ABC):
         return size
 
     @abstractmethod
-    def _store(self, accepted: DataFrame, token: str) -> None: ...
+    def _store(self, accepted: DataFrame, token: str) -> None:
+        """Store one micro-batch of usable messages."""
 
 
 class AuditLog(ShipmentConsumer):
@@ -65,72 +64,58 @@ class AuditLog(ShipmentConsumer):
 
     @property
     def log(self) -> AppendTable:
-        texts = ", ".join(f"{name} string" for name in (*messages.LOG_MEMBERS, "line"))
-        return AppendTable(self.spark, f"{self.output_dir}/log", f"{_POSITION}, {texts}")
+        members = ", ".join(f"{name} string" for name in self.required)
+        return self._append_table("log", f"{_POSITION}, {members}, line string")
 
     def _store(self, accepted: DataFrame, token: str) -> None:
         self.log.append(messages.shipment_log(accepted), token)
 
 
+@dataclass(kw_only=True)
 class DocumentWriter(ShipmentConsumer):
-    """Keeps one Turtle document per shipment in ``documents``, from its last message.
-
-    ``receipts`` records which document each message went to. With ``files_dir``, every document is
-    also kept there as a file of its name, and ``unwritten`` lists the names that no file can have.
-    """
+    """Keeps one Turtle document per shipment, from its last message; as files too, on request."""
 
-    def __init__(
-        self, *args, files_dir: str | None = None, mapping: GraphMapping = SHIPMENT_GRAPH, **kwargs
-    ):
-        super().__init__(*args, **kwargs)
-        self.files_dir = files_dir
-        self.mapping = mapping
+    files_dir: str | None = None
+    mapping: GraphMapping = rdf.SHIPMENT_GRAPH
 
     @property
-    def documents(self) -> KeyedTable:
-        schema = f"doc_name string, {_POSITION}, shipment_id string, status string, n_triples bigint, turtle string"
-        return KeyedTable(self.spark, f"{self.output_dir}/documents", schema, ["doc_name"], ARRIVAL_ORDER)
+    def documents(self) -> DocumentStore:
+        details = f"{_POSITION}, shipment_id string, status string"
+        return DocumentStore(self.spark, self.output_dir, details, ARRIVAL_ORDER, self.files_dir)
 
     @property
     def receipts(self) -> AppendTable:
-        schema = f"{_POSITION}, carrier string, doc_name string"
-        return AppendTable(self.spark, f"{self.output_dir}/receipts", schema)
-
-    @property
-    def unwritten(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.output_dir}/unwritten", "doc_name string")
+        """Which document each accepted message went to."""
+        return self._append_table("receipts", f"{_POSITION}, carrier string, doc_name string")
 
     def _store(self, accepted: DataFrame, token: str) -> None:
-        self.receipts.append(accepted.withColumn("doc_name", document_name(slug("shipment_id"))), token)
-        latest = latest_per_document(accepted, ARRIVAL_ORDER)
-        self.documents.upsert(with_turtle(latest, self.mapping), token)
-        if self.files_dir:
-            # Taken from the table, since a message that is read late may have lost to a stored one.
-            standing = self.documents.read(keys=latest)
-            refused = write_named_files(standing, "doc_name", "turtle", self.files_dir)
-            if n_refused := self.unwritten.append(refused, token):
-                _log.warning("%d document names are too long for a file", n_refused)
+        named = accepted.withColumn("doc_name", rdf.document_name(slug("shipment_id")))
+        latest = rdf.latest_per_document(accepted, ARRIVAL_ORDER)
+        run_together(
+            self.spark,
+            lambda: self.documents.upsert(with_turtle(latest, self.mapping), token),
+            lambda: self.receipts.append(named, token),
+        )
 
 
+@dataclass(kw_only=True)
 class GraphWriter(ShipmentConsumer):
     """Keeps the triples of every shipment's last message."""
 
-    def __init__(self, *args, mapping: GraphMapping = SHIPMENT_GRAPH, **kwargs):
-        super().__init__(*args, **kwargs)
-        self.mapping = mapping
+    mapping: GraphMapping = rdf.SHIPMENT_GRAPH
 
     @property
     def graphs(self) -> KeyedTable:
         """One row per document, so that a later message replaces all of its triples at once."""
         schema = f"doc_name string, {_POSITION}, triples array<struct<{TRIPLE_SCHEMA}>>"
-        return KeyedTable(self.spark, f"{self.output_dir}/graphs", schema, ["doc_name"], ARRIVAL_ORDER)
+        return self._keyed_table("graphs", schema, ["doc_name"], ARRIVAL_ORDER)
 
     def triples(self) -> DataFrame:
         """The current triples, each with its ``doc_name``."""
         return self.graphs.read().select("doc_name", F.inline("triples"))
 
     def _store(self, accepted: DataFrame, token: str) -> None:
-        latest = latest_per_document(accepted, ARRIVAL_ORDER)
+        latest = rdf.latest_per_document(accepted, ARRIVAL_ORDER)
         self.graphs.upsert(with_triples(latest, self.mapping), token)
 
 
@@ -139,7 +124,7 @@ class Deduplicator(StreamJob):
 
     @property
     def passed(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.output_dir}/passed", schemas.ENVELOPE)
+        return self._append_table("passed", schemas.ENVELOPE)
 
     def follow(self, envelopes: DataFrame) -> int:
         """Consume a stream of messages, and return how many were passed on."""

@@ -31,19 +31,19 @@ class MessageCounts(StreamJob):
             "topic string, partition_id bigint, n_messages bigint, first_offset bigint, "
             "last_offset bigint, n_skipped bigint, n_bytes bigint"
         )
-        return KeyedTable(self.spark, f"{self.output_dir}/counts", schema, ["topic", "partition_id"])
+        return self._keyed_table("counts", schema, ["topic", "partition_id"])
 
     def follow(self, envelopes: DataFrame) -> None:
         self._run(messages.message_counts(envelopes), _upsert_into(self.counts))
 
 
 class HourlyStatus(StreamJob):
-    """Reports and their weight per hour of scan time and status. Late reports correct past hours."""
+    """Reports and weight per hour of scan time and status. Late reports correct past hours."""
 
     @property
     def hours(self) -> KeyedTable:
         schema = "hour_start timestamp, status string, n_reports bigint, total_weight_kg double"
-        return KeyedTable(self.spark, f"{self.output_dir}/hours", schema, ["hour_start", "status"])
+        return self._keyed_table("hours", schema, ["hour_start", "status"])
 
     def follow(self, events: DataFrame) -> None:
         reports = events.where("event_ts IS NOT NULL").select(
@@ -69,7 +69,7 @@ class RunningRisk(StreamJob):
             "scenario_id bigint, n_steps bigint, last_step bigint, cumulative_return double, "
             "worst_day double, total_tail_pnl double, log_growth double"
         )
-        return KeyedTable(self.spark, f"{self.output_dir}/scenarios", schema, ["scenario_id"])
+        return self._keyed_table("scenarios", schema, ["scenario_id"])
 
     def follow(self, shocks: DataFrame, portfolio: Portfolio) -> None:
         valued = portfolio.daily(model.usable_steps(shocks)).select(
@@ -106,8 +106,11 @@ class PickupDelivery(StreamJob):
 
     @property
     def matches(self) -> KeyedTable:
-        schema = "shipment_id string, picked_up_at timestamp, confirmed_at timestamp, elapsed_hours double"
-        return KeyedTable(self.spark, f"{self.output_dir}/matches", schema, ["shipment_id"])
+        schema = (
+            "shipment_id string, picked_up_at timestamp, confirmed_at timestamp, "
+            "elapsed_hours double"
+        )
+        return self._keyed_table("matches", schema, ["shipment_id"])
 
     def follow(self, events: DataFrame, envelopes: DataFrame) -> None:
         pickups = scans(events).where(status_is("picked_up")).select("shipment_id", "event_ts")
@@ -128,10 +131,10 @@ class TrackingSessions(StreamJob):
 
     @property
     def shipments(self) -> KeyedTable:
-        """One row per shipment. Its sessions are more than a day apart, which bounds their number."""
+        """One row per shipment. Its sessions are over a day apart, which bounds their number."""
         session = "struct<first_ts timestamp, last_ts timestamp, n_reports bigint>"
         schema = f"shipment_id string, sessions array<{session}>"
-        return KeyedTable(self.spark, f"{self.output_dir}/shipments", schema, ["shipment_id"])
+        return self._keyed_table("shipments", schema, ["shipment_id"])
 
     def sessions(self, keys: DataFrame | None = None) -> DataFrame:
         """One row per session: of all shipments, or of those in ``keys``."""
@@ -159,12 +162,12 @@ class StatusBoard(StreamJob):
     def boards(self) -> AppendTable:
         """The whole board after each micro-batch."""
         schema = "carrier_key string, status string, n_shipments bigint"
-        return AppendTable(self.spark, f"{self.output_dir}/boards", schema)
+        return self._append_table("boards", schema)
 
     @property
     def shipments(self) -> KeyedTable:
         schema = "shipment_key string, event_id bigint, carrier_key string, status string"
-        return KeyedTable(self.spark, f"{self.output_dir}/shipments", schema, ["shipment_key"], ["event_id"])
+        return self._keyed_table("shipments", schema, ["shipment_key"], ["event_id"])
 
     def follow(self, events: DataFrame) -> None:
         self._run(events.select("event_id", "shipment_id", "carrier", "status"), self._store)

@@ -9,29 +9,31 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_IDS = 4_096
+_BLOCK_IDS = 4_096
 _SALTS = 64
 
+# In a stream, current_timestamp() is the time of the micro-batch, and is kept for its replay.
+_THIS_BATCH = "current_timestamp()"
+# Arrivals are sorted, so those of the same id are neighbours.
+_IS_NEW = f"""(arrival, i) -> arrival.batch = {_THIS_BATCH}
+    AND arrival.id IS DISTINCT FROM get(_arrivals, i - 1).id
+    AND (arrival.id IS DISTINCT FROM get(_arrivals, i + 1).id
+        OR arrival.batch = get(_arrivals, i + 1).batch)"""
 
-def first_arrivals(
-    stream: DataFrame, number: str, within: Sequence[str] = (), block_ids: int = BLOCK_IDS
-) -> DataFrame:
+
+def first_arrivals(stream: DataFrame, id_column: str, within: Sequence[str] = ()) -> DataFrame:
     """Each row once, in the micro-batch in which it first arrives. Meant for narrow rows.
 
-    Rows that are equal in the integer column ``number`` and in ``within`` must be copies. They are
-    remembered in blocks of neighbouring numbers, each row with the batches that brought it. So
-    copies fold before the shuffle, and the state store is touched once per block and not per row.
+    Rows are copies if they are equal in the integer ``id_column`` and in ``within``. They are
+    remembered in blocks of neighbouring ids, each row with the batches that brought it. So copies
+    fold before the shuffle, and the state store is touched once per block and not once per row.
     """
-    # In a stream, current_timestamp() is the time of the micro-batch, and is kept for its replay.
-    arrival = F.struct(F.col(number).alias("id"), F.current_timestamp().alias("batch"), F.struct("*").alias("row"))
-    only_now = """(arrival, i) -> arrival.batch = current_timestamp()
-        AND arrival.id IS DISTINCT FROM get(_arrivals, i - 1).id
-        AND arrival.id IS DISTINCT FROM get(_arrivals, i + 1).id"""
+    arrival = f"({id_column} AS id, {_THIS_BATCH} AS batch, struct(*) AS row)"
     return (
-        stream.withColumn("_arrival", arrival)
-        .groupBy(*within, F.expr(f"{number} div {block_ids} AS _block"))
+        stream.selectExpr("*", f"{arrival} AS _arrival")
+        .groupBy(*within, F.expr(f"{id_column} div {_BLOCK_IDS} AS _block"))
         .agg(F.sort_array(F.collect_set("_arrival")).alias("_arrivals"))
-        .selectExpr(f"inline(filter(_arrivals, {only_now}).row)")
+        .selectExpr(f"inline(filter(_arrivals, {_IS_NEW}).row)")
     )
 
 
@@ -39,7 +41,8 @@ def distinct_payloads(messages: DataFrame) -> DataFrame:
     """One message for each distinct non-null payload. Only digests are remembered."""
     return (
         messages.where("msg_value IS NOT NULL")
-        .selectExpr("*", "unhex(sha2(msg_value, 256)) AS _digest", f"pmod(hash(msg_offset), {_SALTS}) AS _salt")
+        .withColumn("_digest", F.unhex(F.sha2("msg_value", 256)))
+        .withColumn("_salt", F.pmod(F.hash("msg_offset"), _SALTS))
         .dropDuplicates(["_digest", "_salt"])
         .dropDuplicates(["_digest"])
         .select(messages.columns)

@@ -1,10 +1,13 @@
 """Running a stream into a function that stores each micro-batch."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tailwake.sources.stores import AppendTable, KeyedTable
 from tailwake.sources.workspace import cached
 
 # Stores one micro-batch and returns its number of rows. The token is the same when the batch is
@@ -19,32 +22,37 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A stream copies the session's settings when it starts, so streams start one at a time.
+_starting = Lock()
 
 
+@dataclass
 class StreamJob:
     """A job with stored output, and its own position in the stream it follows.
 
-    Args:
+    Attributes:
         output_dir: The folder for the job's tables.
         position_dir: The folder for its position and state; by default inside ``output_dir``.
         interval: How often to look for new input, such as ``"10 seconds"``, until interrupted.
             Without one, the job takes what has arrived and ends.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        output_dir: str,
-        position_dir: str | None = None,
-        interval: str | None = None,
-    ):
-        self.spark = spark
-        self.output_dir = output_dir
-        self.position_dir = position_dir or f"{output_dir}/position"
-        self.interval = interval
+    spark: SparkSession
+    output_dir: str
+    position_dir: str | None = None
+    interval: str | None = None
 
     def _run(self, stream: DataFrame, write: BatchWriter) -> int:
-        return run_stream(stream, write, self.position_dir, self.interval)
+        position_dir = self.position_dir or f"{self.output_dir}/position"
+        return run_stream(stream, write, position_dir, self.interval)
+
+    def _append_table(self, name: str, schema: str) -> AppendTable:
+        return AppendTable(self.spark, f"{self.output_dir}/{name}", schema)
+
+    def _keyed_table(
+        self, name: str, schema: str, keys: Sequence[str], order: Sequence[str] = ()
+    ) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.output_dir}/{name}", schema, keys, order)
 
 
 def run_stream(
@@ -63,7 +71,7 @@ def run_stream(
     writer = stream.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
     # Nothing coalesces the partitions of a stream's state, so they follow the cluster's size.
     partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with _default_settings(spark, _STATE_SETTINGS | partitions):
+    with _starting, _default_settings(spark, _STATE_SETTINGS | partitions):
         query = writer.start(checkpointLocation=position_dir)
     try:
         query.awaitTermination()

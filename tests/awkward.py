@@ -13,14 +13,18 @@ from tests.support import write_inputs
 START = datetime(2025, 3, 7, tzinfo=UTC)
 
 _SECTORS = ["Banking", "Mining", "mining", "Éducation", "Retail", "𝔘tilities", "ﬁsheries", None]
-_SHIPMENTS = ["a-1", "a_1", "A-1", "", "---", "x" * 300, "b\n2", None, *(f"s{n}" for n in range(25))]
+_SHIPMENTS = [
+    "a-1", "a_1", "A-1", "", "---", "x" * 300, "b\n2", None, *(f"s{n}" for n in range(25))
+]
 _ORDERS = ["ORD-1", "ORD 1", "", "s3", None, *(f"ORD-{n}" for n in range(2, 200))]
 _CARRIERS = ["Acme", "ACME", 'Acme "night"\\bay\r\n\t2', "Тарвекс", "霧燕便", "Bø 🚚", None]
 _PLACES = ["A-B", "A B", "St. Vélm, QB", "Oak, XA", "oak, xa", "燕", "Elm'; --", None]
 _STATUSES = ["label_created", "picked_up", "PICKED_UP", "in_transit", "Delivered", "delivered"]
 _ODD_STATUSES = [" delivered", "returned", "Shipped", "lost", "", None]
 _WEIGHTS = [3.0, 7.47, 0.00005, 1e7, -1.0, 0.0, 0.1 + 0.2, 120.0, None]
-_BROKEN_PAYLOADS = [None, b"", b"{oops", b"[1]", b"null", b"\xff", b'{"carrier": "cut', b"{}", b"{} {}"]
+_BROKEN_PAYLOADS = [
+    None, b"", b"{oops", b"[1]", b"null", b"\xff", b'{"carrier": "cut', b"{}", b"{} {}"
+]
 
 
 def report(event_id: int, shipment_id: str | None = "a-1", hours: float = 0, **changes) -> tuple:
@@ -100,7 +104,9 @@ def _risk_tables(chance: random.Random) -> dict[str, list[tuple]]:
     lengths = {1: 1, 2: 2, 3: 300, 4: 60, **dict.fromkeys(range(5, 30), 6)}
     shocks = [(s, t, *factors()) for s, n in lengths.items() for t in range(n) if (s, t) != (4, 7)]
     shocks += [(40, 0, *[None] * 6), (41, 2**40, -3.0, 0.0, 0.0, 0, 0.0, 0.0)]
-    revisions = [(n, chance.choice([2, 3, 50]), chance.randrange(4), *factors(), False) for n in range(12)]
+    revisions = [
+        (n, chance.choice([2, 3, 50]), chance.randrange(4), *factors(), False) for n in range(12)
+    ]
     revisions += [(20 + s, s, 0, *[None] * 6, True) for s in (1, 3, 51)]
     paths = [
         (book, path, step, move(0.04, -1.0, -1.5))
@@ -109,7 +115,9 @@ def _risk_tables(chance: random.Random) -> dict[str, list[tuple]]:
         for step in chance.sample(range(20), chance.randint(1, 12))
     ]
     paths += [("flat", path, step, 0.25) for path in range(30) for step in range(path % 3 + 1)]
-    paths += [("void", 0, 0, None), ("void", 1, 0, -1.0), ("edge", 0, 0, 0.1), ("edge", 1, 99, -0.1)]
+    paths += [
+        ("void", 0, 0, None), ("void", 1, 0, -1.0), ("edge", 0, 0, 0.1), ("edge", 1, 99, -0.1)
+    ]
     lots = [
         (n, chance.choice([1, 1, 2, 3, 4]), mostly(chance.randrange(30) ** 5, 7), move(1, 0.0))
         for n in range(120)
@@ -128,7 +136,9 @@ def _risk_tables(chance: random.Random) -> dict[str, list[tuple]]:
             ("ruin", 1, 0.1, 0.0, 0.1, 1, 0.0, 0.0),
             ("unusable", 0, *[None] * 6),
         ],
-        "scenarios": [(s, chance.choice(["calm", "Calm", None])) for s in range(3, 35)] + [(41, "ruin")],
+        "scenarios": [(s, chance.choice(["calm", "Calm", None])) for s in range(3, 35)] + [
+            (41, "ruin")
+        ],
         "shocks": _repeated_and_shuffled(chance, shocks),
         "shock_revisions": _repeated_and_shuffled(chance, revisions),
         "holdings": lots,
@@ -156,7 +166,9 @@ def _shipment_tables(chance: random.Random) -> dict[str, list[tuple]]:
     def value() -> bytes | None:
         if chance.random() < 0.1:
             return chance.choice(_BROKEN_PAYLOADS)
-        mistyped = [{"order_id": 12}, {"weight_kg": "3"}, {"status": ["delivered"]}, {"x": {"a": 1}}]
+        mistyped = [
+            {"order_id": 12}, {"weight_kg": "3"}, {"status": ["delivered"]}, {"x": {"a": 1}}
+        ]
         return payload(**members() | chance.choice(mistyped + [{}] * 20))
 
     reports = [

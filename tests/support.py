@@ -61,8 +61,9 @@ def rows_of(result: DataFrame) -> list[tuple]:
 
 
 def to_pandas(result: DataFrame, *order: str) -> pd.DataFrame:
-    table = result.toArrow()
-    return table.sort_by([(name, "ascending") for name in order] or table.column_names[0]).to_pandas()
+    """The rows sorted by the named columns, or else by the first."""
+    keys = [(name, "ascending") for name in order or result.columns[:1]]
+    return result.toArrow().sort_by(keys).to_pandas()
 
 
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
@@ -97,7 +98,9 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
-_TOKEN = re.compile(r'\s*(@prefix|<[^<>"\s]*>|"(?:[^"\\\n\r]|\\[\\"nr])*"|\^\^|\w+:\w*|[a;.])', re.ASCII)
+_TOKEN = re.compile(
+    r'\s*(@prefix|<[^<>"\s]*>|"(?:[^"\\\n\r]|\\[\\"nr])*"|\^\^|\w+:\w*|[a;.])', re.ASCII
+)
 
 
 def parse_turtle(document: str) -> list[tuple]:

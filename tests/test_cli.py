@@ -24,14 +24,18 @@ def test_jobs_are_listed_with_their_purpose(run):
 
 def test_a_job_stores_its_result_and_its_side_output(run, spark, awkward_dir, tmp_path):
     run("run", "prepare_positions", data=awkward_dir, output=tmp_path)
-    stored = (spark.read.parquet(f"{tmp_path}/{name}").count() for name in ("result", "rejected/holdings"))
+    stored = (
+        spark.read.parquet(f"{tmp_path}/{name}").count() for name in ("result", "rejected/holdings")
+    )
     assert sum(stored) == spark.read.parquet(f"{awkward_dir}/holdings.parquet").count()
 
 
 def test_the_simulation_prints_its_report_by_section(run, small_dir, tmp_path):
     lines = run("simulate", data=small_dir, output=tmp_path, seed=1, steps=5).splitlines()
     sections = [line for line in lines if not line.startswith(" ")]
-    assert sections == ["size", "distribution", "risk", "performance", "extremes", "sharpe", "outcomes"]
+    assert sections == [
+        "size", "distribution", "risk", "performance", "extremes", "sharpe", "outcomes"
+    ]
     assert lines[3].split() == ["time_steps", "5"]
     assert lines[-1].endswith("%")
 
@@ -40,6 +44,14 @@ def test_reports_travel_from_the_publisher_to_both_consumers(run, tmp_path):
     data = write_inputs(tmp_path, shipment_events=[report(1), report(2, status="delivered")])
     topic = tmp_path / "topic"
     assert run("publish", data=data, topic=topic, position=tmp_path / "p1") == "Sent 2 messages\n"
-    assert "2 messages" in run("log", topic=topic, output=tmp_path / "log", position=tmp_path / "p2")
-    run("documents", topic=topic, output=tmp_path / "docs", position=tmp_path / "p3", files=tmp_path / "ttl")
+    assert "2 messages" in run(
+        "log", topic=topic, output=tmp_path / "log", position=tmp_path / "p2"
+    )
+    run(
+        "documents",
+        topic=topic,
+        output=tmp_path / "docs",
+        position=tmp_path / "p3",
+        files=tmp_path / "ttl",
+    )
     assert "ship:hasStatus ship:Delivered" in (tmp_path / "ttl" / "shipment_a_1.ttl").read_text()

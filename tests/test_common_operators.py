@@ -54,7 +54,10 @@ def test_the_fifth_percentile_of_1_to_100_is_5(spark, exact):
 @pytest.mark.parametrize("slice_rows", [20, 100_000])
 def test_with_previous_links_neighbours_across_slices(spark, slice_rows):
     chance = random.Random(2)
-    distinct = [(chance.choice(["hot", "warm", f"k{n % 90}"]), n // 50, n, n % 3 or None) for n in range(900)]
+    distinct = [
+        (chance.choice(["hot", "warm", f"k{n % 90}"]), n // 50, n, n % 3 or None)
+        for n in range(900)
+    ]
     rows = distinct + distinct[:1] * 400 + chance.sample(distinct, 100)
     chance.shuffle(rows)
     table = frame(spark, "key string, time int, id int, value int", rows)
@@ -85,7 +88,8 @@ def test_numbering_follows_code_points(spark, number):
 
 @pytest.mark.parametrize("limit", [2, 100])
 def test_repeat_for_cases_gives_every_pair_once(spark, limit):
-    cases = [(0.1 + 0.2 * n, 'a"\\', START.replace(microsecond=n)) for n in range(6)] + [(None,) * 3] * 2
+    cases = [(0.1 + 0.2 * n, 'a"\\', START.replace(microsecond=n)) for n in range(6)]
+    cases += [(None, None, None)] * 2
     table = frame(spark, "x double, text string, at timestamp", cases)
     pairs = repeat_for_cases(spark.range(30), table, limit).toArrow().to_pylist()
     expected = [(n, *case) for n in range(30) for case in cases]
@@ -95,7 +99,9 @@ def test_repeat_for_cases_gives_every_pair_once(spark, limit):
 
 
 def test_join_per_group_splits_a_hot_group(spark):
-    rows = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 10 > 0, -1, id) AS key", "hash(id) AS x")
+    rows = spark.range(0, 60_000, 1, 8).selectExpr(
+        "if(id % 10 > 0, -1, id) AS key", "hash(id) AS x"
+    )
     totals = rows.groupBy("key").agg(F.count("*").alias("n"))
     tiny_limits = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -123,7 +129,9 @@ def test_size_checks_keep_large_results_in_the_cluster(spark):
 
 
 def test_the_latest_row_keeps_its_own_nulls(spark):
-    rows = frame(spark, "key string, version int, x int", [("a", 1, 5), ("a", 2, None), ("b", 1, 7)])
+    rows = frame(
+        spark, "key string, version int, x int", [("a", 1, 5), ("a", 2, None), ("b", 1, 7)]
+    )
     latest = latest_per_key(rows, ["key"], ["version"], n=F.count("*"))
     assert rows_of(latest) == [("a", 2, None, 2), ("b", 1, 7, 1)]
 

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tailwake.functions.returns import is_tail_event
+from tailwake.functions.sql import sql_name, sql_string
 from tailwake.functions.status import normalized_status
-from tailwake.functions.text import decimal_text, slug, sql_name, sql_string
+from tailwake.functions.text import decimal_text, slug
 from tailwake.functions.times import iso_utc, parse_instant, utc_date, utc_hour, utc_week
 from tests.support import frame
 
@@ -35,7 +36,9 @@ def test_slug_treats_every_character_like_the_explicit_ranges(evaluate):
 
 def test_decimal_text_is_the_shortest_positional_form(evaluate):
     random = np.random.default_rng(0)
-    numbers = [3.0, 0.0, -1.0, 1e7, 5e-5, 0.1 + 0.2, 2e23, 1e23, 2.82879384806159e17, 5e-324, 1.5e308]
+    numbers = [
+        3.0, 0.0, -1.0, 1e7, 5e-5, 0.1 + 0.2, 2e23, 1e23, 2.82879384806159e17, 5e-324, 1.5e308
+    ]
     numbers += list(random.normal(size=2000) * 10.0 ** random.integers(-12, 12, 2000))
     numbers += list(random.uniform(0, 30, 500).round(2))
     expected = [np.format_float_positional(number, trim="0") for number in numbers]
@@ -76,7 +79,9 @@ def test_times_are_utc_across_clock_changes_and_before_1970(evaluate):
 
 
 def test_only_real_times_with_an_offset_are_parsed(evaluate):
-    good = ["2025-03-04T05:06:07Z", "2025-03-04T05:06:07.5-03:30", "2025-03-04T05:06:07.123456+02:00"]
+    good = [
+        "2025-03-04T05:06:07Z", "2025-03-04T05:06:07.5-03:30", "2025-03-04T05:06:07.123456+02:00"
+    ]
     bad = ["2025-04-31T10:00:00Z", "2025-03-04T05:06:07", "2025-03-04T05:06:07.1234567Z", "", "now"]
     bad += ["2025-03-04T05:06:07Z\n", "2025-03-04T24:00:00Z", "2025-03-04 05:06:07Z"]
     parsed = evaluate(parse_instant(F.col("x")), "string", good + bad)

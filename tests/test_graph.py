@@ -7,12 +7,19 @@ import pytest
 from pytest import approx
 
 from tailwake.operators.graph.components import connected_components
-from tailwake.operators.graph.mapping import NAMESPACE, RDF, XSD, Attribute, Entity, GraphMapping
+from tailwake.operators.graph.mapping import (
+    NAMESPACE,
+    RDF_TYPE,
+    XSD,
+    Attribute,
+    Entity,
+    GraphMapping,
+)
 from tailwake.operators.graph.pagerank import pagerank
 from tailwake.operators.graph.serialize import with_turtle
 from tailwake.operators.graph.triples import build_graph
-from tailwake.operators.shipments import documents, routes
-from tailwake.operators.shipments.documents import SHIPMENT_GRAPH
+from tailwake.operators.shipments import rdf, routes
+from tailwake.operators.shipments.rdf import SHIPMENT_GRAPH
 from tailwake.operators.shipments.resolution import resolve_entities
 from tailwake.plans import graphs, graphs_sql, shipments, shipments_sql
 from tailwake.plans.common_sql import IS_COMPLETE, iso_utc, slug
@@ -22,44 +29,58 @@ from tests.support import assert_same, frame, parse_turtle, query, rows_of, sett
 
 
 def reports(spark, *rows):
-    return documents.with_graph_status(frame(spark, "shipment_events", list(rows)))
+    return rdf.with_graph_status(frame(spark, "shipment_events", list(rows)))
 
 
 @pytest.mark.parametrize(("destination", "n_triples"), [("Elm", 28), ("A B", 27), ("A-B", 26)])
 def test_places_that_coincide_share_their_triples(spark, destination, n_triples):
     row = reports(spark, report(1, origin="A-B", destination=destination))
-    triples, document = rows_of(build_graph(row, SHIPMENT_GRAPH)), with_turtle(row, SHIPMENT_GRAPH).first()
+    triples = rows_of(build_graph(row, SHIPMENT_GRAPH))
+    document = with_turtle(row, SHIPMENT_GRAPH).first()
     assert len(triples) == len(set(triples)) == document.n_triples == n_triples
     assert sorted(parse_turtle(document.turtle)) == triples
 
 
 def test_the_same_triples_give_the_same_document(spark):
-    rows = reports(spark, report(1, origin="A-B", destination="A B"), report(2, origin="A B", destination="A-B"))
+    rows = reports(
+        spark,
+        report(1, origin="A-B", destination="A B"),
+        report(2, origin="A B", destination="A-B"),
+    )
     assert with_turtle(rows, SHIPMENT_GRAPH).select("turtle").distinct().count() == 1
 
 
 def test_a_mapping_with_its_own_namespace_and_outside_terms(spark):
-    base, person, name = "http://example.org/staff/", "http://example.org/Person", "http://example.org/name"
+    base = "http://example.org/staff/"
+    person, name = "http://example.org/Person", "http://example.org/name"
     mapping = GraphMapping(
         root=Entity("person_", "who", person, name),
         attributes=(Attribute("age", "age", f"{XSD}integer"),),
         namespace=base,
         prefix="staff",
     )
-    rows = frame(spark, "who string, age int, boss string", [("A. Nonymous", 30, None), (None, 40, "B")])
+    rows = frame(
+        spark, "who string, age int, boss string", [("A. Nonymous", 30, None), (None, 40, "B")]
+    )
     expected = [
         (f"{base}person_A_Nonymous", name, "A. Nonymous", True, None),
         (f"{base}person_A_Nonymous", f"{base}age", "30", True, f"{XSD}integer"),
-        (f"{base}person_A_Nonymous", f"{RDF}type", person, False, None),
+        (f"{base}person_A_Nonymous", RDF_TYPE, person, False, None),
     ]
     assert rows_of(build_graph(rows, mapping)) == expected
-    parsed = [triple for row in with_turtle(rows, mapping).collect() for triple in parse_turtle(row.turtle)]
+    parsed = [
+        triple
+        for row in with_turtle(rows, mapping).collect()
+        for triple in parse_turtle(row.turtle)
+    ]
     assert sorted(parsed) == expected
 
-    with_boss = replace(mapping, linked=(Entity("person_", "boss", person, name, link="reportsTo"),))
+    with_boss = replace(
+        mapping, linked=(Entity("person_", "boss", person, name, link="reportsTo"),)
+    )
     assert [triple[:2] for triple in rows_of(build_graph(rows, with_boss))[3:]] == [
         (f"{base}person_B", name),
-        (f"{base}person_B", f"{RDF}type"),
+        (f"{base}person_B", RDF_TYPE),
     ]
 
 
@@ -70,11 +91,13 @@ def test_exported_documents_parse_to_the_last_complete_report(spark, awkward_dir
         FROM shipment_events WHERE {IS_COMPLETE}
         QUALIFY event_id = max(event_id) OVER (PARTITION BY shipment_key))"""
     expected = defaultdict(list)
-    for row in query(awkward_dir, graphs_sql.triples_of(last_reports, graphs_sql.DOC_NAME, "event_id")).to_pylist():
+    triples = graphs_sql.triples_of(last_reports, graphs_sql.DOC_NAME, "event_id")
+    for row in query(awkward_dir, triples).to_pylist():
         name, event_id, *triple = row.values()
         expected[name, event_id].append(tuple(triple))
 
-    stored = graphs.export_turtle(spark, awkward_dir, f"{tmp_path}/out", f"{tmp_path}/files").collect()
+    exported = graphs.export_turtle(spark, awkward_dir, f"{tmp_path}/out", f"{tmp_path}/files")
+    stored = exported.collect()
     assert len(stored) == len(expected)
     for row in stored:
         assert sorted(parse_turtle(row.turtle)) == sorted(expected[row.doc_name, row.event_id])
@@ -89,25 +112,42 @@ def test_exported_documents_parse_to_the_last_complete_report(spark, awkward_dir
 
 
 def test_a_second_export_replaces_only_documents_of_the_same_name(spark, tmp_path):
-    deliveries = {"first": [report(1, "a"), report(2, "b")], "second": [report(3, "b"), report(4, "c")]}
+    deliveries = {
+        "first": [report(1, "a"), report(2, "b")], "second": [report(3, "b"), report(4, "c")]
+    }
     for name, rows in deliveries.items():
-        stored = graphs.export_turtle(spark, write_inputs(tmp_path / name, shipment_events=rows), f"{tmp_path}/out")
-    assert [row[:2] for row in rows_of(stored)] == [(f"shipment_{k}.ttl", n) for k, n in zip("abc", (1, 3, 4))]
+        stored = graphs.export_turtle(
+            spark, write_inputs(tmp_path / name, shipment_events=rows), f"{tmp_path}/out"
+        )
+    assert [row[:2] for row in rows_of(stored)] == [
+        (f"shipment_{k}.ttl", n) for k, n in zip("abc", (1, 3, 4))
+    ]
 
 
 def test_two_way_lanes_are_the_same_in_tiles(spark, awkward_dir):
-    complete = documents.complete_reports(read_table(spark, awkward_dir, "shipment_events"))
-    assert_same(routes.two_way_lanes(complete, tile_routes=2), query(awkward_dir, graphs_sql.TWO_WAY_LANES_SQL))
+    complete = rdf.complete_reports(read_table(spark, awkward_dir, "shipment_events"))
+    assert_same(
+        routes.two_way_lanes(complete, tile_routes=2),
+        query(awkward_dir, graphs_sql.TWO_WAY_LANES_SQL),
+    )
 
 
 def test_components_of_long_chains_and_hubs_across_many_tasks(spark):
     chance = random.Random(9)
     chain, spokes = chance.sample(range(400), 400), range(1000, 1200)
-    edges = [*zip(chain, chain[1:]), *((1100, spoke) for spoke in spokes), (2000, 2001), (2001, 2000), (3000, 3000)]
+    edges = [
+        *zip(chain, chain[1:]),
+        *((1100, spoke) for spoke in spokes),
+        (2000, 2001),
+        (2001, 2000),
+        (3000, 3000),
+    ]
     # Single-row batches keep each task from flattening more than a small part of the graph.
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
         roots = rows_of(connected_components(frame(spark, "a int, b int", edges), "a", "b"))
-    assert roots == [*((n, 0) for n in range(1, 400)), *((n, 1000) for n in spokes[1:]), (2001, 2000)]
+    assert roots == [
+        *((n, 0) for n in range(1, 400)), *((n, 1000) for n in spokes[1:]), (2001, 2000)
+    ]
 
 
 def exact_pagerank(edges: list[tuple]) -> list[tuple]:
@@ -122,7 +162,9 @@ def exact_pagerank(edges: list[tuple]) -> list[tuple]:
 
 
 def test_pagerank_with_loops_dead_ends_and_a_closed_cycle(spark):
-    edges = [("a", "b", 3), ("a", "", 1), ("a", "a", 2), ("b", "c", 1), ("c", "b", 1), ("d", "d", 5)]
+    edges = [
+        ("a", "b", 3), ("a", "", 1), ("a", "a", 2), ("b", "c", 1), ("c", "b", 1), ("d", "d", 5)
+    ]
     ranked = pagerank(frame(spark, "source string, target string, weight bigint", edges))
     assert rows_of(ranked) == exact_pagerank(edges)
 
@@ -150,7 +192,9 @@ def test_spellings_are_linked_and_colliding_slugs_are_split(spark):
         "???": ("???", "split"),
     }
     names = [*outcomes, "Acme Post", "Vélm", "Тарвекс", None]
-    resolved = resolve_entities(frame(spark, "carrier string", [(n,) for n in names]), {"carrier": "carrier"})
+    resolved = resolve_entities(
+        frame(spark, "carrier string", [(n,) for n in names]), {"carrier": "carrier"}
+    )
     rows = resolved.collect()
 
     assert {row.raw_text: (row.entity_name, row.action) for row in rows} == outcomes

@@ -33,8 +33,14 @@ TRICKY_PAYLOADS = [
     payload().replace(b"}", b',"extra":{"a":1,"a":2,"carrier":"Nested"}}'),
     payload().replace(b"}", b',"corrupt":"x","list":1,"_end":"x"}'),
     payload().replace(b"}", b",}"),
-    *(payload().replace(b"3.0", n) for n in (b"3", b"1e2", b"-5E-5", b"03", b"NaN", b"1e999", b"9" * 50)),
-    *(payload(order_id=value) for value in ("12", 12, 1.5e300, "true", True, "{", {}, [], "", "null", '"')),
+    *(
+        payload().replace(b"3.0", n)
+        for n in (b"3", b"1e2", b"-5E-5", b"03", b"NaN", b"1e999", b"9" * 50)
+    ),
+    *(
+        payload(order_id=value)
+        for value in ("12", 12, 1.5e300, "true", True, "{", {}, [], "", "null", '"')
+    ),
     payload(weight_kg=True),
     payload(status=None, timestamp=7),
     payload(carrier='a"\\\n🚚\x00'),
@@ -65,7 +71,9 @@ def mutated_payloads(count: int) -> list[bytes]:
         value = bytearray(payload(extra=[1, {"a": None}]))
         for _ in range(chance.randint(1, 2)):
             at = chance.randrange(len(value))
-            value[at : at + chance.randint(0, 2)] = chance.choices(b'{}[]",:\\ 1e.-\n\xff', k=chance.randint(0, 2))
+            value[at : at + chance.randint(0, 2)] = chance.choices(
+                b'{}[]",:\\ 1e.-\n\xff', k=chance.randint(0, 2)
+            )
         mutants.append(bytes(value))
     return mutants
 
@@ -84,7 +92,9 @@ def test_any_flat_schema_can_be_encoded_and_decoded(spark):
     decoded = messages.decode_messages(messages.encode_messages(table), members, required=["id"])
     assert rows_of(decoded.drop("msg_value")) == [(*rows[0], "incomplete"), (*rows[1], None)]
 
-    mistyped = frame(spark, "msg_value binary", [(b'{"id": 1.5, "ok": "true", "share": "1", "note": 1}',)])
+    mistyped = frame(
+        spark, "msg_value binary", [(b'{"id": 1.5, "ok": "true", "share": "1", "note": 1}',)]
+    )
     assert messages.decode_messages(mistyped, members).first()[1:] == (None,) * 5
 
 
@@ -96,7 +106,9 @@ def published_members() -> Counter:
 
 
 def test_every_report_is_encoded_with_all_members_in_order(spark, awkward_dir):
-    objects = [json.loads(row.payload) for row in shipments.encode_messages(spark, awkward_dir).collect()]
+    objects = [
+        json.loads(row.payload) for row in shipments.encode_messages(spark, awkward_dir).collect()
+    ]
     assert {tuple(members) for members in objects} == {tuple(SHIPMENT_MEMBERS)}
     assert Counter(tuple(members.values()) for members in objects) == published_members()
 

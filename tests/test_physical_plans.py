@@ -6,7 +6,7 @@ import pytest
 
 from tailwake.operators.graph.serialize import with_turtle
 from tailwake.operators.graph.triples import build_graph
-from tailwake.operators.shipments import documents, messages
+from tailwake.operators.shipments import messages, rdf
 from tailwake.plans import books, clients, graphs, house, scenarios, shipments
 from tailwake.sources.tables import read_table
 from tests.support import executed_plan, settings
@@ -42,11 +42,15 @@ def test_valuation_prunes_filters_and_shuffles_once(spark, small_dir):
 
 @pytest.mark.parametrize("render", [build_graph, with_turtle])
 def test_messages_become_rdf_with_one_parse_and_no_shuffle(spark, small_dir, render):
-    valid = messages.accepted(messages.decode_shipments(read_table(spark, small_dir, "shipment_messages")))
-    plan = executed_plan(render(documents.with_graph_status(valid), documents.SHIPMENT_GRAPH))
+    valid = messages.accepted(
+        messages.decode_shipments(read_table(spark, small_dir, "shipment_messages"))
+    )
+    plan = executed_plan(render(rdf.with_graph_status(valid), rdf.SHIPMENT_GRAPH))
     assert plan.count("from_json(") == 1
     assert "Exchange" not in plan
 
 
 def test_worst_paths_are_cut_down_before_the_shuffle(spark, small_dir):
-    assert re.search("WindowGroupLimit.*Partial", executed_plan(books.worst_paths(spark, small_dir)))
+    assert re.search(
+        "WindowGroupLimit.*Partial", executed_plan(books.worst_paths(spark, small_dir))
+    )

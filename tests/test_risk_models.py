@@ -39,13 +39,18 @@ def test_far_tail_estimates_keep_their_rank_bounds(spark, request, tables):
     for row in rows:
         ordered = returns[row.book]
         assert row.n_paths == len(ordered)
-        assert rank_distance(ordered, row.value_at_risk, -(-row.n_paths * row.tail_per_mille // 1000)) <= 1
-        assert row.expected_shortfall == approx(ordered[ordered <= row.value_at_risk + 1e-12].mean())
+        rank = -(-row.n_paths * row.tail_per_mille // 1000)
+        assert rank_distance(ordered, row.value_at_risk, rank) <= 1
+        assert row.expected_shortfall == approx(
+            ordered[ordered <= row.value_at_risk + 1e-12].mean()
+        )
 
 
 def test_the_bootstrap_interval_matches_real_resampling(spark, tmp_path):
     random = np.random.default_rng(3)
-    paths = [("wide", n, 0, r) for n, r in enumerate(random.normal(0, 0.05, 4000))] + [("lone", 0, 0, 0.1)]
+    paths = [("wide", n, 0, r) for n, r in enumerate(random.normal(0, 0.05, 4000))] + [
+        ("lone", 0, 0, 0.1)
+    ]
     data_dir = write_inputs(tmp_path, return_paths=paths)
     lone, wide = rows_of(books.bootstrap_var_interval(spark, data_dir))
     assert lone == ("lone", 1, approx(0.1), approx(0.1), approx(0.1))
@@ -59,9 +64,10 @@ def test_the_bootstrap_interval_matches_real_resampling(spark, tmp_path):
 
 def test_principal_components_diagonalise_the_covariance(spark, awkward_dir):
     names = list(factors.CONTINUOUS_FACTORS)
-    covariance = query(awkward_dir, "SELECT DISTINCT * FROM shocks").to_pandas()[names].dropna().cov()
+    steps = query(awkward_dir, "SELECT DISTINCT * FROM shocks").to_pandas()
+    covariance = steps[names].dropna().cov()
     result = to_pandas(scenarios.factor_principal_components(spark, awkward_dir))
-    vectors = result.pivot(index="factor", columns="component", values="loading").loc[names].to_numpy()
+    vectors = result.pivot_table("loading", "factor", "component").loc[names].to_numpy()
     variances = result.groupby("component").variance.first().to_numpy()
 
     assert vectors.T @ covariance.to_numpy() @ vectors == approx(np.diag(variances))
@@ -73,16 +79,21 @@ def test_principal_components_diagonalise_the_covariance(spark, awkward_dir):
 
 def test_factor_loadings_match_least_squares(spark, awkward_dir):
     names = list(factors.FITTED_LOADINGS)
-    days = query(awkward_dir, f"FROM {BOOKED_DAYS} JOIN market_history USING (trade_date)").to_pandas()
+    sql = f"FROM {BOOKED_DAYS} JOIN market_history USING (trade_date)"
+    days = query(awkward_dir, sql).to_pandas()
     expected = []
     for portfolio, group in days.dropna(subset=names).groupby("portfolio_id"):
         if len(group) >= 60:
             design, returns = np.c_[np.ones(len(group)), group[names]], group.daily_return
             fit, (residual,), *_ = np.linalg.lstsq(design, returns)
             explained = 1 - residual / (returns.var(ddof=0) * len(group))
-            expected.append((portfolio, len(group), *fit, math.sqrt(residual / (len(group) - 5)), explained))
+            expected.append(
+                (portfolio, len(group), *fit, math.sqrt(residual / (len(group) - 5)), explained)
+            )
     assert len(expected) == 2
-    assert rows_of(clients.factor_loadings_fit(spark, awkward_dir)) == [approx(r, rel=1e-9) for r in expected]
+    assert rows_of(clients.factor_loadings_fit(spark, awkward_dir)) == [
+        approx(r, rel=1e-9) for r in expected
+    ]
 
 
 def test_degenerate_regressions(spark):
@@ -93,7 +104,9 @@ def test_degenerate_regressions(spark):
         3: np.c_[moves[:, :4], np.full(70, 0.1)],
     }
     schema = ", ".join(f"{name} double" for name in [*factors.FITTED_LOADINGS, "daily_return"])
-    days = frame(spark, f"portfolio_id int, {schema}", [(k, *day) for k in variants for day in variants[k]])
+    days = frame(
+        spark, f"portfolio_id int, {schema}", [(k, *day) for k in variants for day in variants[k]]
+    )
     collinear, constant_factor, constant_return = rows_of(factors.fit_factor_loadings(days))
     assert collinear[2:] == constant_factor[2:] == (None,) * 7
     assert constant_return[2:] == (approx(0.1), 0, 0, 0, 0, 0, None)
@@ -112,15 +125,21 @@ def garch(returns: np.ndarray, a: float, b: float) -> tuple[float, float]:
 @pytest.mark.parametrize("tables", ["awkward_dir", "small_dir"])
 def test_the_volatility_model_beats_the_whole_grid(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    days = query(data_dir, f"FROM {BOOKED_DAYS} ORDER BY trade_date").to_pandas().groupby("portfolio_id")
+    days = query(data_dir, f"FROM {BOOKED_DAYS} ORDER BY trade_date").to_pandas().groupby(
+        "portfolio_id"
+    )
     fits = clients.volatility_model_fit(spark, data_dir).collect()
-    assert {fit.portfolio_id: fit.n_days for fit in fits} == {k: n for k, n in days.size().items() if n >= 252}
+    assert {fit.portfolio_id: fit.n_days for fit in fits} == {
+        k: n for k, n in days.size().items() if n >= 252
+    }
     assert fits
     for fit in fits:
         returns = days.get_group(fit.portfolio_id).daily_return.to_numpy()
         assert min(fit.reaction, fit.persistence) >= 0 and fit.reaction + fit.persistence < 1
         assert fit.long_run_variance == approx(returns.var())
-        assert (fit.log_likelihood, fit.next_vol) == approx(garch(returns, fit.reaction, fit.persistence))
+        assert (fit.log_likelihood, fit.next_vol) == approx(
+            garch(returns, fit.reaction, fit.persistence)
+        )
         best = max(garch(returns, a / 20, b / 20)[0] for a in range(20) for b in range(20 - a))
         assert fit.log_likelihood >= best - 1e-6
 
@@ -132,14 +151,16 @@ def test_risk_parity_equalises_risk_under_the_full_covariance(spark, awkward_dir
         WHERE {HAS_FACTORS} AND annual_volatility <> 0""",
     ).to_pandas()
     own = cells.groupby("instrument_id").annual_volatility.first() ** 2 / 252
-    covariance = cells.pivot(index="trade_date", columns="instrument_id", values="r").cov() + np.diag(own)
-    lots = query(awkward_dir, "SELECT DISTINCT portfolio_id, instrument_id FROM holdings").to_pandas()
+    covariance = cells.pivot_table("r", "trade_date", "instrument_id").cov() + np.diag(own)
+    lots = query(awkward_dir, "SELECT DISTINCT portfolio_id, instrument_id FROM holdings")
 
     result = to_pandas(clients.risk_parity_weights(spark, awkward_dir))
-    assert len(result) == lots.instrument_id.isin(own.index).sum()
+    assert len(result) == lots.to_pandas().instrument_id.isin(own.index).sum()
     for _, held in result.groupby("portfolio_id"):
         weights = held.weight.to_numpy()
-        risks = weights * (covariance.loc[held.instrument_id, held.instrument_id].to_numpy() @ weights)
+        risks = weights * (
+            covariance.loc[held.instrument_id, held.instrument_id].to_numpy() @ weights
+        )
         assert weights.min() > 0 and weights.sum() == approx(1)
         assert risks / risks.mean() == approx(1, rel=1e-9)
         assert held.daily_vol.to_numpy() == approx(math.sqrt(risks.sum()))
@@ -171,9 +192,13 @@ def test_the_linear_program_beats_every_mix_on_a_grid():
 def test_the_mildest_mix_of_sectors_that_hedge_each_other(spark, tmp_path):
     random = np.random.default_rng(7)
     loadings = {"A": (1.5, 1), "B": (-1.0, 9), "C": (0.4, 5), "D": (-0.2, 2), None: (9.0, 1)}
-    instruments = [(n, s, "Share", 1.0, 0.1 * n, 0.3, 0.0, *loadings[s]) for n, s in enumerate(loadings)]
+    instruments = [
+        (n, s, "Share", 1.0, 0.1 * n, 0.3, 0.0, *loadings[s]) for n, s in enumerate(loadings)
+    ]
     moves = random.normal(0, 0.02, (45, 4))
-    steps = [(s, t, m, 0.0, v, t % 5, c, o) for s in range(3) for t, (m, v, c, o) in enumerate(moves)]
+    steps = [
+        (s, t, m, 0.0, v, t % 5, c, o) for s in range(3) for t, (m, v, c, o) in enumerate(moves)
+    ]
     data_dir = write_inputs(tmp_path, instruments=instruments, shocks=steps)
     cells = query(data_dir, f"WITH {HOUSE_VALUATION} FROM cells").to_pandas()
     returns = cells.pivot_table("r", ["scenario_id", "time_step"], "sector").to_numpy()
@@ -199,7 +224,9 @@ def test_reverse_stress_finds_the_first_losing_multiplier(spark, short_path_step
         4: (-0.2, [0.1, 0.1]),
         5: (0.0, [-5.0, 0.0]),
     }
-    rows = [(k, t, drift, drift + m) for k, (drift, moves) in paths.items() for t, m in enumerate(moves)]
+    rows = [
+        (k, t, drift, drift + m) for k, (drift, moves) in paths.items() for t, m in enumerate(moves)
+    ]
     steps = frame(spark, "scenario_id int, time_step int, drift double, daily_return double", rows)
     found = reverse_stress.reverse_stress_test(steps, short_path_steps=short_path_steps)
     expected = [(1, 1, 2.5), (2, 2, 2.5), (3, 2, None), (4, 2, 0.0), (5, 2, 0.05)]
@@ -222,7 +249,9 @@ def test_clusters_are_settled_and_represented(spark, medium_dir, seed_points):
     assert (members.distance**2).sum() <= 0.4 * (points**2).sum()
     nearest = members.distance.round(9).groupby(members.cluster).idxmin()
     assert set(members.index[members.is_representative]) == set(nearest)
-    assert_same(clustering.reduce_scenarios(results.repartition(5), seed_points=seed_points), reduced)
+    assert_same(
+        clustering.reduce_scenarios(results.repartition(5), seed_points=seed_points), reduced
+    )
 
 
 def test_few_distinct_outcomes_give_few_clusters(spark):

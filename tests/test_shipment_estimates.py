@@ -18,7 +18,8 @@ from tests.support import query, rows_of, to_pandas, write_inputs
 JOURNEYS = f"""WITH {SCANS}
     SELECT shipment_id, event_ts, estimated_delivery,
         (SELECT max(event_ts) - INTERVAL 21 DAY FROM shipment_events) AS cutoff,
-        min(event_ts) FILTER (lower(status) = 'delivered') OVER (PARTITION BY shipment_id) AS delivered_at,
+        min(event_ts) FILTER (lower(status) = 'delivered')
+            OVER (PARTITION BY shipment_id) AS delivered_at,
         {hours_between("event_ts", "delivered_at")} AS actual_hours
     FROM scans QUALIFY row_number() OVER (PARTITION BY shipment_id ORDER BY event_ts, event_id) = 1
     ORDER BY shipment_id"""
@@ -29,7 +30,8 @@ def test_entity_counts_are_close(spark, request, tables, error):
     data_dir = request.getfixturevalue(tables)
     exact = query(
         data_dir,
-        f"""SELECT event_ts::DATE AS event_date, count(*) // 2, count(DISTINCT {slug("shipment_id")}),
+        f"""SELECT event_ts::DATE AS event_date, count(*) // 2,
+            count(DISTINCT {slug("shipment_id")}),
             count(DISTINCT {slug("order_id")}), count(DISTINCT {slug("place")})
         FROM (SELECT *, unnest([origin, destination]) AS place FROM shipment_events)
         WHERE event_ts IS NOT NULL GROUP BY ROLLUP (event_date) ORDER BY event_date NULLS FIRST""",
@@ -43,7 +45,9 @@ def test_frequent_values_stand_out_from_many_rare_ones(spark):
     value = """CASE WHEN id % 2 = 0 THEN null WHEN id % 200 = 1 THEN '' WHEN id % 10 = 3 THEN 'hot'
         WHEN id % 410 = 5 THEN 'just under half a percent' ELSE string(id) END"""
     found = sketches.approx_frequent_values(spark.range(400_000).selectExpr(f"{value} AS x"), ["x"])
-    assert rows_of(found) == [("x", "", approx(2_000, abs=200)), ("x", "hot", approx(40_000, abs=200))]
+    assert rows_of(found) == [
+        ("x", "", approx(2_000, abs=200)), ("x", "hot", approx(40_000, abs=200))
+    ]
 
 
 def test_message_lag_uses_valid_messages_with_real_times(spark, tmp_path):
@@ -82,7 +86,9 @@ def test_transit_times_beat_the_median_on_held_out_shipments(spark, medium_dir):
     assert error <= 0.55 * (median - scored.actual_hours).abs().mean()
 
 
-@pytest.mark.parametrize("predict", [prediction.predict_late_delivery, prediction.predict_transit_time])
+@pytest.mark.parametrize(
+    "predict", [prediction.predict_late_delivery, prediction.predict_transit_time]
+)
 def test_predictions_do_not_see_deliveries_after_the_cutoff(spark, small_dir, predict):
     events = read_table(spark, small_dir, "shipment_events")
     firsts = spark.createDataFrame(query(small_dir, JOURNEYS)).selectExpr(
@@ -97,9 +103,17 @@ def test_predictions_do_not_see_deliveries_after_the_cutoff(spark, small_dir, pr
 
 @pytest.mark.parametrize("n_trained", [0, 1, 2, 30])
 def test_predictions_exist_with_little_training_and_unseen_values(spark, tmp_path, n_trained):
-    rows = [report(1000, "new", 900, carrier="Unseen", weight_kg=1e300), report(1001, "bare", 900, carrier=None, status=None)]
+    rows = [
+        report(1000, "new", 900, carrier="Unseen", weight_kg=1e300),
+        report(1001, "bare", 900, carrier=None, status=None),
+    ]
     for n in range(n_trained):
-        rows += [report(2 * n, f"old{n}"), report(2 * n + 1, f"old{n}", 40 + 10 * (n % 2), status="delivered")]
+        rows += [
+            report(2 * n, f"old{n}"),
+            report(2 * n + 1, f"old{n}", 40 + 10 * (n % 2), status="delivered"),
+        ]
     data_dir = write_inputs(tmp_path, shipment_events=rows)
-    assert to_pandas(shipments.late_delivery_classifier(spark, data_dir)).late_probability.between(0, 1).sum() == 2
-    assert to_pandas(shipments.transit_time_regression(spark, data_dir)).predicted_hours.between(0, 51).sum() == 2
+    late = to_pandas(shipments.late_delivery_classifier(spark, data_dir))
+    transit = to_pandas(shipments.transit_time_regression(spark, data_dir))
+    assert late.late_probability.between(0, 1).sum() == 2
+    assert transit.predicted_hours.between(0, 51).sum() == 2

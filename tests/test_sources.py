@@ -29,7 +29,9 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_a_replayed_batch_is_appended_once(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), "id bigint")
     assert table.read().count() == 0
-    added = [table.append(spark.range(n), token) for n, token in [(2, "a-1"), (3, "a-2"), (3, "a-2")]]
+    added = [
+        table.append(spark.range(n), token) for n, token in [(2, "a-1"), (3, "a-2"), (3, "a-2")]
+    ]
     assert added == [2, 3, 0]
     assert table.read().count() == 5
     assert table.read_newest().count() == 3
@@ -48,7 +50,9 @@ def test_upserts_update_insert_and_delete(spark, tmp_path):
     schema = "key string, x int"
     table = KeyedTable(spark, str(tmp_path), schema, ["key"])
     table.upsert(frame(spark, schema, [("a", 1), ("b", 1), ("c", 1)]))
-    table.upsert(frame(spark, schema, [("a", None), ("d", 2)]), delete=frame(spark, schema, [("b", 0)]))
+    table.upsert(
+        frame(spark, schema, [("a", None), ("d", 2)]), delete=frame(spark, schema, [("b", 0)])
+    )
     assert rows_of(table.read()) == [("a", None), ("c", 1), ("d", 2)]
     assert rows_of(table.read(keys=frame(spark, "key string", [("a",), ("b",)]))) == [("a", None)]
 
@@ -70,7 +74,8 @@ def test_publishing_keeps_earlier_messages_and_raises_offsets(spark, tmp_path):
     write_inputs(tmp_path, shipment_messages=[message(40, b"earlier")])
     topic = FolderTopic(spark, f"{tmp_path}/shipment_messages.parquet")
     for values in ([b"a", b"b", b"c"], [], [b"d", b"e"]):
-        assert topic.publish(frame(spark, "msg_value binary", [(v,) for v in values])) == len(values)
+        messages = frame(spark, "msg_value binary", [(value,) for value in values])
+        assert topic.publish(messages) == len(values)
 
     stored = rows_of(topic.read().select("msg_offset", "msg_value"))
     assert [value for _, value in stored] == [b"earlier", b"a", b"b", b"c", b"d", b"e"]
@@ -84,8 +89,8 @@ def test_topic_addresses(spark, tmp_path):
 
 
 def test_kafka_records_become_envelopes(spark):
-    schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
-    envelopes = kafka_envelopes(frame(spark, schema, [(None, b"{}", "shipments", 2, 7, START)]))
+    schema = "value binary, topic string, partition int, offset bigint, timestamp timestamp"
+    envelopes = kafka_envelopes(frame(spark, schema, [(b"{}", "shipments", 2, 7, START)]))
     assert envelopes.dtypes == no_rows(spark, schemas.ENVELOPE).dtypes
     assert envelopes.first()[:4] == (7, 2, "shipments", b"{}")
 

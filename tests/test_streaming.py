@@ -24,7 +24,9 @@ def test_the_publisher_resumes_and_counts_what_it_sent(spark, tmp_path):
 
     sent = []
     for rows in ([report(2), report(2)], [], [report(3)]):
-        events = stream_table(spark, write_inputs(tmp_path, shipment_events=rows), "shipment_events")
+        events = stream_table(
+            spark, write_inputs(tmp_path, shipment_events=rows), "shipment_events"
+        )
         sent.append(publish_shipments(events, topic, f"{tmp_path}/position"))
     assert sent == [2, 0, 1]
     assert topic.read().count() == 4
@@ -49,7 +51,9 @@ def test_consumers_keep_their_own_positions_and_set_bad_messages_aside(spark, tm
     ]
     malformed = (0, 0, b"\xff", "malformed")
     assert rows_of(audit.rejected.read()) == [malformed, (0, 1, no_status, "missing status")]
-    assert rows_of(writer.rejected.read()) == [malformed, (0, 1234567, no_order, "missing order_id")]
+    assert rows_of(writer.rejected.read()) == [
+        malformed, (0, 1234567, no_order, "missing order_id")
+    ]
 
 
 def test_an_older_message_that_is_read_later_replaces_no_document_or_file(spark, tmp_path):
@@ -60,12 +64,17 @@ def test_an_older_message_that_is_read_later_replaces_no_document_or_file(spark,
     ]
     for rows in deliveries:
         data_dir = write_inputs(tmp_path, shipment_messages=rows)
-        stored = streams.shipment_turtle_stream(spark, data_dir, f"{tmp_path}/out", f"{tmp_path}/files")
+        stored = streams.shipment_turtle_stream(
+            spark, data_dir, f"{tmp_path}/out", f"{tmp_path}/files"
+        )
 
     kept, too_long = rows_of(stored)
     assert kept[:6] == ("shipment_a_1.ttl", 0, 5, "a_1", "Delivered", 28)
-    assert {file.name: file.read_text() for file in (tmp_path / "files").iterdir()} == {kept[0]: kept[6]}
-    assert rows_of(consumers.DocumentWriter(spark, f"{tmp_path}/out").unwritten.read()) == [too_long[:1]]
+    assert {file.name: file.read_text() for file in (tmp_path / "files").iterdir()} == {
+        kept[0]: kept[6]
+    }
+    documents = consumers.DocumentWriter(spark, f"{tmp_path}/out").documents
+    assert rows_of(documents.unwritten.read()) == [too_long[:1]]
 
 
 def test_documents_do_not_depend_on_how_the_stream_is_cut(spark, awkward_dir, tmp_path):
@@ -78,7 +87,9 @@ def test_documents_do_not_depend_on_how_the_stream_is_cut(spark, awkward_dir, tm
 
     stored = writer.documents.read()
     assert_same(stored, streams.shipment_turtle_stream(spark, awkward_dir))
-    parsed = [(row.doc_name, *triple) for row in stored.collect() for triple in parse_turtle(row.turtle)]
+    parsed = [
+        (row.doc_name, *triple) for row in stored.collect() for triple in parse_turtle(row.turtle)
+    ]
     expected = query(awkward_dir, streams_sql.CURRENT_TRIPLES_SQL).to_pylist()
     assert sorted(parsed) == sorted(tuple(row.values()) for row in expected)
 
@@ -86,7 +97,9 @@ def test_documents_do_not_depend_on_how_the_stream_is_cut(spark, awkward_dir, tm
 def test_each_payload_is_passed_on_once_across_restarts(spark, tmp_path):
     rows = awkward.tables()["shipment_messages"]
     for part in (rows[::2], rows[1::2]):
-        passed = streams.dedupe_messages_stream(spark, write_inputs(tmp_path, shipment_messages=part), f"{tmp_path}/out")
+        passed = streams.dedupe_messages_stream(
+            spark, write_inputs(tmp_path, shipment_messages=part), f"{tmp_path}/out"
+        )
 
     values = {(partition, offset): value for offset, partition, _, value, _ in rows}
     kept = [(values[row.partition_id, row.msg_offset], row) for row in passed.collect()]
@@ -98,7 +111,10 @@ def test_each_payload_is_passed_on_once_across_restarts(spark, tmp_path):
 def test_a_late_report_joins_two_sessions(spark, tmp_path):
     def sessions_after(*rows):
         data_dir = write_inputs(tmp_path, shipment_events=list(rows))
-        return [row[3] for row in rows_of(streams.tracking_sessions_stream(spark, data_dir, f"{tmp_path}/out"))]
+        return [
+            row[3]
+            for row in rows_of(streams.tracking_sessions_stream(spark, data_dir, f"{tmp_path}/out"))
+        ]
 
     just_over_a_day = report(3, event_ts=START + timedelta(hours=48, microseconds=1))
     assert sessions_after(report(1, hours=0), report(2, hours=24), just_over_a_day) == [2, 1]
@@ -114,10 +130,16 @@ def test_the_board_survives_a_crash_between_its_two_writes(spark, tmp_path, monk
         raise OSError("lost the store")
 
     assert board_after(report(1, "a"), report(5, "b")) == [("Acme", "Shipped", 2)]
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost the store"):
+    with monkeypatch.context() as patch, pytest.raises(
+        StreamingQueryException, match="lost the store"
+    ):
         patch.setattr(KeyedTable, "upsert", crash)
-        board_after(report(6, "a", carrier=None, status="delivered"), report(2, "b", carrier="Late"))
-    assert board_after(report(7, "b", status=None)) == [(None, "Delivered", 1), ("Acme", "Booked", 1)]
+        board_after(
+            report(6, "a", carrier=None, status="delivered"), report(2, "b", carrier="Late")
+        )
+    assert board_after(report(7, "b", status=None)) == [
+        (None, "Delivered", 1), ("Acme", "Booked", 1)
+    ]
 
 
 def test_a_stream_leaves_the_session_settings_alone(spark, small_dir, tmp_path):

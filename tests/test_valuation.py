@@ -4,16 +4,15 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 from pytest import approx
 
+from tailwake.functions.draws import draw_key
 from tailwake.operators.risk import metrics, model, paths, positions, shocks
 from tailwake.operators.risk.noise import NormalDraws
 from tailwake.operators.risk.portfolio import Noise, Portfolio
 from tailwake.plans import house, risk_runs, scenarios
 from tailwake.plans.common_sql import HOUSE_VALUATION
 from tailwake.plans.inputs import delivered_steps, house_portfolio
-from tailwake.functions.draws import draw_key
 from tailwake.sources.tables import read_results, read_table
 from tests.support import assert_same, frame, query, rows_of, to_pandas, write_inputs
 
@@ -52,10 +51,17 @@ def test_identical_instruments_have_no_spread(spark, copies, spread):
 
 
 @pytest.mark.parametrize(
-    "job", [risk_runs.scenario_results, house.tail_pnl, house.sector_what_if, house.portfolio_daily_noisy]
+    "job", [
+        risk_runs.scenario_results,
+        house.tail_pnl,
+        house.sector_what_if,
+        house.portfolio_daily_noisy,
+    ]
 )
 def test_weights_that_sum_to_zero_value_nothing(spark, tmp_path, job):
-    instruments = [(n, "Energy", "Share", w, 0.1, 0.2, 0.0, 1.0, 2) for n, w in enumerate([0.1, 0.2, -0.3])]
+    instruments = [
+        (n, "Energy", "Share", w, 0.1, 0.2, 0.0, 1.0, 2) for n, w in enumerate([0.1, 0.2, -0.3])
+    ]
     assert job(spark, write_inputs(tmp_path, instruments=instruments, shocks=TWO_STEPS)).isEmpty()
 
 
@@ -66,7 +72,9 @@ def test_weights_are_normalised_without_groups_too(spark):
 
 def test_annual_figures_at_the_edges(spark):
     returns = {"swing": [0.1, -0.1], "constant": [0.1] * 3, "single": [0.05], "ruin": [0.1, -1.0]}
-    steps = frame(spark, "path string, daily_return double", [(k, r) for k in returns for r in returns[k]])
+    steps = frame(
+        spark, "path string, daily_return double", [(k, r) for k in returns for r in returns[k]]
+    )
     stats = paths.path_stats(steps, ["path"], periods_per_year=4)
     assert rows_of(stats.select("path", "cumulative_return", "annualized_vol", "sharpe_ratio")) == [
         ("constant", approx(0.331), 0.0, 0.0),
@@ -116,13 +124,17 @@ def test_vector_draws_are_independent_standard_normals():
 def test_noise_is_added_to_every_instrument(spark, awkward_dir):
     portfolio, steps = house_portfolio(spark, awkward_dir), delivered_steps(spark, awkward_dir)
     quiet = model.factor_returns(model.revalue(steps, portfolio.positions))
-    cells = to_pandas(quiet.withColumn("key", draw_key(9, model.STEP_KEYS)), *model.STEP_KEYS, "instrument_id")
+    cells = to_pandas(
+        quiet.withColumn("key", draw_key(9, model.STEP_KEYS)), *model.STEP_KEYS, "instrument_id"
+    )
     count = portfolio.n_instruments
     noise = standard_normals(cells.key.to_numpy()[::count], count).ravel() * cells.noise_vol
     returns = (cells.daily_return + noise).to_numpy().reshape(-1, count)
 
     daily = to_pandas(portfolio.daily(steps, Noise(9)), *model.STEP_KEYS)
-    assert daily.portfolio_daily_return.to_numpy() == approx(returns @ cells.weight[:count].to_numpy())
+    assert daily.portfolio_daily_return.to_numpy() == approx(
+        returns @ cells.weight[:count].to_numpy()
+    )
     assert daily.avg_instrument_return.to_numpy() == approx(returns.mean(axis=1))
     assert daily.cross_section_vol.to_numpy() == approx(returns.std(axis=1, ddof=1))
     is_tail = cells.market_shock.abs().to_numpy()[::count] > 0.04
@@ -137,7 +149,9 @@ def test_noise_has_the_variance_of_the_model(spark, small_dir, noise):
     held = to_pandas(portfolio.positions)
     variances = held.annual_volatility**2 / 252
 
-    z = (noisy.portfolio_daily_return - quiet.portfolio_daily_return) / np.sqrt(held.weight**2 @ variances)
+    z = (noisy.portfolio_daily_return - quiet.portfolio_daily_return) / np.sqrt(
+        held.weight**2 @ variances
+    )
     assert z.mean() == approx(0, abs=5 / math.sqrt(len(z)))
     assert z.var() == approx(1, abs=5 * math.sqrt(2 / len(z)))
     added = (noisy.cross_section_vol**2 - quiet.cross_section_vol**2).mean()
@@ -145,7 +159,7 @@ def test_noise_has_the_variance_of_the_model(spark, small_dir, noise):
 
 
 def test_noise_ignores_order_and_splitting(spark, awkward_dir):
-    instruments = read_table(spark, awkward_dir, "instruments").orderBy(F.desc("beta")).repartition(3)
+    instruments = read_table(spark, awkward_dir, "instruments").repartition(3, "beta")
     steps = delivered_steps(spark, awkward_dir).repartition(7)
     rearranged = Portfolio.from_instruments(instruments).daily(steps, Noise(house.NOISE_SEED))
     assert_same(rearranged, house.portfolio_daily_noisy(spark, awkward_dir))
@@ -189,13 +203,17 @@ def expected_report(results) -> dict:
         | {f"cvar_{c}": returns[returns <= cut].mean() for c, cut in var.items()},
         "performance": results[["annualized_return", "annualized_vol", "sharpe_ratio"]].mean(),
         "extremes": results[["worst_day", "best_day", "total_tail_pnl"]].mean(),
-        "sharpe": {f"p{level:02d}": percentile(results.sharpe_ratio, level) for level in (5, 50, 95)},
+        "sharpe": {
+            f"p{level:02d}": percentile(results.sharpe_ratio, level) for level in (5, 50, 95)
+        },
         "outcomes": {name: met.sum() / len(results) for name, met in outcomes.items()},
     }
     return {(name, metric): value for name in sections for metric, value in sections[name].items()}
 
 
-def test_the_risk_run_stores_results_sets_rows_aside_and_reports(spark, awkward_dir, small_dir, tmp_path):
+def test_the_risk_run_stores_results_sets_rows_aside_and_reports(
+    spark, awkward_dir, small_dir, tmp_path
+):
     risk_runs.scenario_results(spark, small_dir, str(tmp_path))
     report = risk_runs.portfolio_risk_report(spark, awkward_dir, str(tmp_path)).collect()
 
@@ -222,12 +240,18 @@ def test_the_report_by_group_covers_every_scenario_set(spark, awkward_dir):
     sql = f"WITH {HOUSE_VALUATION} FROM results LEFT JOIN scenarios USING (scenario_id)"
     results = query(awkward_dir, sql).to_pandas()
     for name in ("calm", "Calm", None):
-        figures = {(row.section, row.metric): row.value for row in report if row.scenario_set == name}
+        figures = {
+            (row.section, row.metric): row.value for row in report if row.scenario_set == name
+        }
         assert figures == approx(expected_report(results[results.scenario_set.isin([name])]))
     ruined = {row.metric: row.value for row in report if row.scenario_set == "ruin"}
-    assert (ruined["scenarios"], ruined["var_95"], ruined["cvar_95"], ruined["loss"]) == (1, None, None, 0)
+    assert (ruined["scenarios"], ruined["var_95"], ruined["cvar_95"], ruined["loss"]) == (
+        1, None, None, 0
+    )
 
 
 def test_outcomes_compare_strictly(spark):
-    returns = frame(spark, "cumulative_return double", [(r,) for r in (-0.25, -0.1, 0.0, 0.1, 0.25)])
+    returns = frame(
+        spark, "cumulative_return double", [(r,) for r in (-0.25, -0.1, 0.0, 0.1, 0.25)]
+    )
     assert tuple(metrics.outcome_probabilities(returns).first()) == (5, 0.4, 0.2, 0.0, 0.2, 0.0)
