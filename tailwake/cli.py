@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Row
 from tailwake.functions.returns import TRADING_DAYS
 from tailwake.operators.risk.shocks import DEFAULT_SEED
 from tailwake.plans import books, clients, graphs, house, risk_runs, scenarios, shipments, streams
-from tailwake.session import build_session
+from tailwake.runtime.session import build_session
 from tailwake.sources.tables import stream_table, write_table
 from tailwake.sources.topics import open_topic
 from tailwake.streaming import consumers, publisher

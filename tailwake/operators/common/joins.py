@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType
 
 from tailwake.functions.sql import sql_name
 from tailwake.operators.common.sizing import SMALL_ROWS, broadcast_if_local, collect_if_small
-from tailwake.sources.workspace import materialize_measured
+from tailwake.runtime.workspace import materialize_measured
 
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"}
 

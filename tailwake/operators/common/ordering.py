@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tailwake.functions.sql import sql_array
 from tailwake.operators.common.sizing import SMALL_ROWS, settle
-from tailwake.sources.workspace import materialize_measured
+from tailwake.runtime.workspace import materialize_measured
 
 SLICE_ROWS = 10_000
 _SEARCH_STEPS = 13

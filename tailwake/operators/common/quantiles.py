@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tailwake.operators.common.joins import join_null_safe, join_summary
 from tailwake.operators.common.sizing import settle
-from tailwake.sources.workspace import materialize, materialize_measured
+from tailwake.runtime.workspace import materialize, materialize_measured
 
 # The one-based rank that is wanted, as a function of the number of values in the group.
 Rank = Callable[[Column], Column]

@@ -4,8 +4,9 @@ import math
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tailwake.sources.workspace import materialize
+from tailwake.runtime.workspace import materialize
 
 # The most rows that are ever taken out of the cluster or sent to every task.
 SMALL_ROWS = 10_000
@@ -25,6 +26,11 @@ def settle(rows: DataFrame, limit: int = SMALL_ROWS) -> DataFrame:
     return rows.sparkSession.createDataFrame(head, rows.schema)
 
 
+def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
+    """A table that the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def broadcast_if_local(table: DataFrame) -> DataFrame:
     """Broadcast a table that a size check has made local, and leave any other to the optimizer."""
     return F.broadcast(table) if table.isLocal() else table

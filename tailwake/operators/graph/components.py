@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailwake.operators.common.joins import join_per_group
-from tailwake.sources.workspace import materialize
+from tailwake.runtime.workspace import materialize
 
 # A task flattens this many Arrow batches at a time, which bounds its memory.
 _BATCHES_AT_ONCE = 100

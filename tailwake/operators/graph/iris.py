@@ -9,7 +9,7 @@ from tailwake.functions.sql import sql_name, sql_string
 from tailwake.functions.text import slug
 from tailwake.operators.common.joins import join_per_group
 from tailwake.operators.graph.mapping import NAMESPACE
-from tailwake.sources.workspace import materialize
+from tailwake.runtime.workspace import materialize
 
 
 def count_names(rows: DataFrame, kinds: Mapping[str, str]) -> DataFrame:

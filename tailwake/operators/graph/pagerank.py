@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailwake.operators.common.joins import join_null_safe
-from tailwake.sources.workspace import materialize, materialize_measured
+from tailwake.runtime.workspace import materialize, materialize_measured
 
 # Steps of the walk between two stored tables of shares.
 _STEPS_PER_CHECK = 9

@@ -22,7 +22,7 @@ from tailwake.operators.graph.statements import (
     vocabulary_statements,
     with_terms,
 )
-from tailwake.sources.workspace import materialize
+from tailwake.runtime.workspace import materialize
 
 TRIPLE_SCHEMA = (
     "subject string, predicate string, object string, is_literal boolean, datatype string"

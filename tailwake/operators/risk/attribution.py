@@ -12,7 +12,7 @@ from tailwake.operators.risk.metrics import tail_risk
 from tailwake.operators.risk.model import COMMON_LOADINGS, COMPONENTS, MOVES
 from tailwake.operators.risk.portfolio import Portfolio
 from tailwake.operators.risk.positions import ZERO_TOTAL
-from tailwake.sources.workspace import materialize
+from tailwake.runtime.workspace import materialize
 
 
 def return_attribution(portfolio: Portfolio, steps: DataFrame) -> DataFrame:

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tailwake.functions.returns import volatility
 from tailwake.functions.sql import sql_array
 from tailwake.operators.common.missing import has_all
-from tailwake.sources.tables import no_rows
-from tailwake.sources.workspace import materialize_measured
+from tailwake.operators.common.sizing import no_rows
+from tailwake.runtime.workspace import materialize_measured
 
 OUTCOME_FEATURES = ("cumulative_return", "annualized_vol", "worst_day")
 SEED_POINTS = 2_000

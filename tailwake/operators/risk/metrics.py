@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tailwake.functions.sql import sql_array
 from tailwake.operators.common.joins import join_null_safe
 from tailwake.operators.common.quantiles import order_statistics, quantile_rank, quantiles
-from tailwake.sources.workspace import materialize
+from tailwake.runtime.workspace import materialize
 
 RETURN = "cumulative_return"
 CONFIDENCES = (95, 99)

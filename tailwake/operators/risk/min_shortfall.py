@@ -11,12 +11,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tailwake.operators.common.sizing import collect_if_small
+from tailwake.operators.common.sizing import collect_if_small, no_rows
 from tailwake.operators.risk.metrics import tail_risk
 from tailwake.operators.risk.model import COMMON_LOADINGS, MOVES
 from tailwake.operators.risk.portfolio import Portfolio
-from tailwake.sources.tables import no_rows
-from tailwake.sources.workspace import materialize_measured
+from tailwake.runtime.workspace import materialize_measured
 
 MAX_SECTORS = 500
 _MAX_PASSES = 1_000

@@ -12,28 +12,20 @@ from tailwake.operators.common.sizing import broadcast_if_local
 
 # Weights whose sum is this close to zero cannot be scaled to sum to 1.
 ZERO_TOTAL = 1e-12
+_ROUNDED_WEIGHT = "bround(weight, 6) AS weight"
 
 
-def match_instruments(holdings: DataFrame, instruments: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Lots with their instrument's attributes, and the lots that have none, with a ``reason``."""
-    matched = holdings.join(instruments.drop("weight"), "instrument_id")
-    reason = F.expr("if(instrument_id IS NULL, 'missing instrument', 'unknown instrument')")
-    unmatched = holdings.join(instruments, "instrument_id", "left_anti")
-    return matched, unmatched.select(*holdings.columns, reason.alias("reason"))
-
-
-def prepare_positions(positions: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Conform raw positions to the positions schema, after the columns in ``keep``.
+def prepare_positions(instruments: DataFrame) -> DataFrame:
+    """Conform raw instrument rows to the positions schema.
 
     Adds the ticker, makes volatility absolute, floors the yield at 0, and rounds halves to even.
     """
-    return positions.selectExpr(
-        *keep,
+    return instruments.selectExpr(
         "instrument_id",
         "format_string('INST-%06d', instrument_id) AS ticker",
         "sector",
         "asset_class",
-        "bround(weight, 6) AS weight",
+        _ROUNDED_WEIGHT,
         "bround(annual_return, 6) AS annual_return",
         "bround(abs(annual_volatility), 6) AS annual_volatility",
         "bround(if(dividend_yield < 0, 0, dividend_yield), 6) AS dividend_yield",
@@ -42,6 +34,21 @@ def prepare_positions(positions: DataFrame, keep: Sequence[str] = ()) -> DataFra
     )
 
 
+def lot_positions(holdings: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Each lot of a known instrument as a conformed position, with the lot's own weight."""
+    positions = prepare_positions(instruments)
+    lot = holdings.drop("instrument_id", "weight").columns
+    lots = holdings.selectExpr(*lot, "instrument_id", _ROUNDED_WEIGHT)
+    return lots.join(positions.drop("weight"), "instrument_id").select(*lot, *positions.columns)
+
+
+def unmatched_lots(holdings: DataFrame, instruments: DataFrame) -> DataFrame:
+    """The lots without a known instrument, with the ``reason``."""
+    reason = "if(instrument_id IS NULL, 'missing instrument', 'unknown instrument') AS reason"
+    unmatched = holdings.join(instruments, "instrument_id", "left_anti")
+    return unmatched.selectExpr(*holdings.columns, reason)
+
+
 def net_lots(holdings: DataFrame) -> DataFrame:
     """The number of lots and their summed ``raw_weight`` per portfolio and instrument."""
     return (

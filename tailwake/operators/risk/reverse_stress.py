@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailwake.operators.common.sizing import settle
-from tailwake.sources.workspace import materialize_measured
+from tailwake.runtime.workspace import materialize_measured
 
 # Scenarios with no step beyond this are solved within one row.
 SHORT_PATH_STEPS = 2_048

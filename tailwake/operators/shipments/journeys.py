@@ -14,7 +14,7 @@ from tailwake.functions.times import SECONDS_PER_DAY, hours_between, seconds_bet
 from tailwake.operators.common.missing import has_all
 from tailwake.operators.common.ordering import with_previous
 from tailwake.operators.common.quantiles import quantiles
-from tailwake.sources.workspace import materialize
+from tailwake.runtime.workspace import materialize
 
 SCAN_ORDER = ("event_ts", "event_id")
 

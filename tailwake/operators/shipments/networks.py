@@ -8,7 +8,7 @@ from tailwake.operators.common.joins import join_per_group
 from tailwake.operators.graph.components import connected_components
 from tailwake.operators.graph.pagerank import pagerank
 from tailwake.operators.shipments.reports import current_lanes
-from tailwake.sources.workspace import materialize
+from tailwake.runtime.workspace import materialize
 
 _HAS_SLUG = r"\p{Alnum}"
 

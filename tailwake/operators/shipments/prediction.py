@@ -13,7 +13,7 @@ from tailwake.functions.sql import sql_array, sql_string
 from tailwake.functions.status import status_is
 from tailwake.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, hours_between, utc_date
 from tailwake.operators.shipments.journeys import journeys
-from tailwake.sources.workspace import cached, materialize_measured
+from tailwake.runtime.workspace import cached, materialize_measured
 
 HOLDOUT_DAYS = 21
 _MAX_TRAITS = 200

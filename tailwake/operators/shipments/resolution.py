@@ -15,7 +15,7 @@ from tailwake.functions.text import slug
 from tailwake.operators.common.joins import join_per_group
 from tailwake.operators.graph.iris import count_names, entity_iri
 from tailwake.operators.graph.mapping import NAMESPACE
-from tailwake.sources.workspace import materialize
+from tailwake.runtime.workspace import materialize
 
 NAMED_KINDS: Mapping[str, str] = {
     "carrier": "carrier", "origin": "location", "destination": "location"

@@ -13,7 +13,7 @@ from tailwake.operators.common.joins import join_per_group
 from tailwake.operators.common.sizing import shuffle_partitions
 from tailwake.operators.graph.mapping import NAMESPACE
 from tailwake.operators.shipments.rdf import CARRIER, ORIGIN
-from tailwake.sources.workspace import materialize
+from tailwake.runtime.workspace import materialize
 
 # A shipment with many versions of its route is cut into tiles with about this many origins each.
 TILE_ROUTES = 64

@@ -14,8 +14,8 @@ from tailwake.operators.risk import (
     risk_parity,
     volatility,
 )
+from tailwake.runtime.workspace import output_folder
 from tailwake.sources.tables import read_table, write_table
-from tailwake.sources.workspace import output_folder
 
 _LOT = ("holding_id", "portfolio_id")
 _STRESS_STEP = ("stress_name", "time_step")
@@ -28,11 +28,11 @@ def prepare_positions(
 
     Lots with a null or unknown instrument are written to ``rejected/holdings``.
     """
-    matched, unmatched = positions.match_instruments(
-        read_table(spark, data_dir, "holdings"), read_table(spark, data_dir, "instruments")
-    )
+    holdings = read_table(spark, data_dir, "holdings")
+    instruments = read_table(spark, data_dir, "instruments")
+    unmatched = positions.unmatched_lots(holdings, instruments)
     write_table(unmatched, f"{output_folder(spark, output_dir)}/rejected/holdings")
-    return positions.prepare_positions(matched, keep=_LOT)
+    return positions.lot_positions(holdings, instruments)
 
 
 def normalize_weights(spark: SparkSession, data_dir: str) -> DataFrame:

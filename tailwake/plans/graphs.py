@@ -10,10 +10,10 @@ from tailwake.operators.shipments import rdf, resolution, routes
 from tailwake.operators.shipments.messages import ARRIVAL_ORDER, GRAPH_MEMBERS, MESSAGE_KEYS
 from tailwake.operators.shipments.rdf import SHIPMENT_GRAPH
 from tailwake.plans.inputs import valid_messages
+from tailwake.runtime.workspace import output_folder
 from tailwake.sources import files
 from tailwake.sources.documents import DocumentStore
 from tailwake.sources.tables import read_table, write_table
-from tailwake.sources.workspace import output_folder
 
 ORDERS_GRAPH = GraphMapping(
     root=Entity("order_", "o_orderkey", "Order", "orderId"),

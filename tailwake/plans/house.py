@@ -12,8 +12,8 @@ from tailwake.operators.risk import (
 )
 from tailwake.operators.risk.portfolio import Noise
 from tailwake.plans.inputs import delivered_steps, house_portfolio
+from tailwake.runtime.workspace import materialize
 from tailwake.sources.tables import read_table
-from tailwake.sources.workspace import materialize
 
 NOISE_SEED = 141
 

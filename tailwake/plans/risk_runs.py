@@ -10,11 +10,11 @@ from tailwake.operators.common.missing import incomplete_rows
 from tailwake.operators.risk import model, report, shocks
 from tailwake.operators.risk.portfolio import POSITION_INPUTS, Noise, Portfolio
 from tailwake.plans.inputs import house_portfolio, scenario_grid
+from tailwake.runtime.actions import run_together
+from tailwake.runtime.workspace import materialize, output_folder
 from tailwake.sources import schemas
-from tailwake.sources.actions import run_together
 from tailwake.sources.stores import KeyedTable
 from tailwake.sources.tables import read_results, read_table, write_results, write_table
-from tailwake.sources.workspace import materialize, output_folder
 
 _log = logging.getLogger(__name__)
 

@@ -8,9 +8,9 @@ from tailwake.operators.common.latest import latest_per_key
 from tailwake.operators.shipments import journeys, messages, networks, prediction, reports, sketches
 from tailwake.operators.shipments.messages import ARRIVAL_ORDER, MESSAGE_KEYS
 from tailwake.plans.inputs import decoded_messages, valid_messages
+from tailwake.runtime.workspace import cached, output_folder
 from tailwake.sources.stores import KeyedTable
 from tailwake.sources.tables import read_table, write_table
-from tailwake.sources.workspace import cached, output_folder
 
 _STATE_COLUMNS = (
     "shipment_id", "order_id", "carrier", "status", "origin", "destination", "weight_kg"

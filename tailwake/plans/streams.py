@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from tailwake.operators.shipments import messages
 from tailwake.plans.inputs import house_portfolio
-from tailwake.sources.actions import run_together
+from tailwake.runtime.actions import run_together
+from tailwake.runtime.workspace import output_folder
 from tailwake.sources.tables import stream_table, table_path
 from tailwake.sources.topics import FolderTopic
-from tailwake.sources.workspace import output_folder
 from tailwake.streaming import consumers, monitors, publisher
 
 

@@ -8,7 +8,7 @@ from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from tailwake.sources.folders import Folder
+from tailwake.runtime.folders import Folder
 
 
 def shared_folder(spark: SparkSession) -> str:

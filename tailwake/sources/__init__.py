@@ -1 +1 @@
-"""Reading and writing: input tables, topics, stored tables and scratch space."""
+"""Reading and writing: input tables, topics, stored tables and text files."""

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from tailwake.operators.common.latest import latest_per_key
-from tailwake.sources.folders import Folder
-from tailwake.sources.tables import no_rows
+from tailwake.operators.common.sizing import no_rows
+from tailwake.runtime.folders import Folder
 
 _NUMBER_DIGITS = 10
 _SNAPSHOT = "snapshot"

@@ -1,10 +1,9 @@
 """Parquet tables, read with declared schemas and written by the executors."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
+from tailwake.runtime.folders import Folder
 from tailwake.sources import schemas
-from tailwake.sources.folders import Folder
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -31,11 +30,6 @@ def stream_files(spark: SparkSession, path: str, schema: str, **options: str) ->
     return spark.readStream.schema(schema).options(**options).parquet(path)
 
 
-def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
-    """A table that the optimizer knows to be empty."""
-    return spark.createDataFrame([], schema).limit(0)
-
-
 def write_table(rows: DataFrame, path: str) -> None:
     """Store rows as Parquet, replacing earlier output."""
     rows.write.mode("overwrite").parquet(path)

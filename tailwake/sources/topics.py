@@ -4,9 +4,10 @@ Both kinds give their consumers the same envelope (`schemas.ENVELOPE`), starting
 message, and both publish a DataFrame with one binary column, ``msg_value``.
 """
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tailwake.runtime.workspace import cached
 from tailwake.sources import schemas
 from tailwake.sources.stores import AppendTable
 from tailwake.sources.tables import stream_files
@@ -90,11 +91,10 @@ class KafkaTopic:
 
         Spark writes to Kafka at least once, so the token cannot keep a retry from repeating some.
         """
-        sent = Observation()
-        records = messages.selectExpr("msg_value AS value").observe(sent, F.count("*").alias("n"))
         options = {"kafka.bootstrap.servers": self.brokers, "topic": self.name}
-        records.write.save(format="kafka", mode="append", **options)
-        return sent.get["n"]
+        with cached(messages.selectExpr("msg_value AS value")) as records:
+            records.write.save(format="kafka", mode="append", **options)
+            return records.count()
 
     def _subscription(self) -> dict[str, str]:
         return {

@@ -14,8 +14,8 @@ from tailwake.operators.graph.serialize import with_turtle
 from tailwake.operators.graph.triples import TRIPLE_SCHEMA, with_triples
 from tailwake.operators.shipments import messages, rdf
 from tailwake.operators.shipments.messages import ARRIVAL_ORDER, MESSAGE_KEYS
+from tailwake.runtime.actions import run_together
 from tailwake.sources import schemas
-from tailwake.sources.actions import run_together
 from tailwake.sources.documents import DocumentStore
 from tailwake.sources.stores import AppendTable, KeyedTable
 from tailwake.streaming.repeats import distinct_payloads

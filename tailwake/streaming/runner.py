@@ -1,5 +1,6 @@
 """Running a stream into a function that stores each micro-batch."""
 
+import time
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -7,8 +8,8 @@ from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tailwake.runtime.workspace import cached
 from tailwake.sources.stores import AppendTable, KeyedTable
-from tailwake.sources.workspace import cached
 
 # Stores one micro-batch and returns its number of rows. The token is the same when the batch is
 # replayed after a stop, and differs from that of any other batch of any stream.
@@ -24,6 +25,7 @@ _STATE_SETTINGS = {
 }
 # A stream copies the session's settings when it starts, so streams start one at a time.
 _starting = Lock()
+_POLL_SECONDS = 1
 
 
 @dataclass
@@ -58,7 +60,10 @@ class StreamJob:
 def run_stream(
     stream: DataFrame, write: BatchWriter, position_dir: str, interval: str | None = None
 ) -> int:
-    """Feed a stream's new and changed rows to ``write``, and return the sum of its counts."""
+    """Feed a stream's new and changed rows to ``write``, and return the sum of its counts.
+
+    With an ``interval`` it runs until it is interrupted, which is then its normal end.
+    """
     spark = stream.sparkSession
     total = 0
 
@@ -74,7 +79,13 @@ def run_stream(
     with _starting, _default_settings(spark, _STATE_SETTINGS | partitions):
         query = writer.start(checkpointLocation=position_dir)
     try:
+        # An interrupt is only handled cleanly in Python, not while waiting inside the JVM.
+        while interval and query.isActive:
+            time.sleep(_POLL_SECONDS)
         query.awaitTermination()
+    except KeyboardInterrupt:
+        if not interval:
+            raise
     finally:
         query.stop()
     return total

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from tailwake.session import build_session
+from tailwake.runtime.session import build_session
 from tests import awkward
 
 
@@ -12,10 +12,9 @@ def spark(tmp_path_factory):
         "tailwake-tests",
         {
             "spark.master": "local[4]",
-            "spark.driver.memory": "4g",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # A zone with a half-hour offset and daylight saving, on which no result may depend.
             "spark.sql.session.timeZone": "America/St_Johns",

@@ -1,15 +1,16 @@
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
+from tailwake.operators.common.sizing import no_rows
+from tailwake.runtime.actions import run_together
+from tailwake.runtime.workspace import materialize, shared_folder
 from tailwake.sources import schemas
-from tailwake.sources.actions import run_together
 from tailwake.sources.files import read_lines, write_lines, write_named_files
 from tailwake.sources.stores import AppendTable, KeyedTable
-from tailwake.sources.tables import no_rows
-from tailwake.sources.topics import FolderTopic, KafkaTopic, kafka_envelopes, open_topic
-from tailwake.sources.workspace import materialize, shared_folder
+from tailwake.sources.topics import FolderTopic, KafkaTopic, open_topic
 from tests.awkward import START, message
 from tests.support import frame, rows_of, write_inputs
 
@@ -17,13 +18,19 @@ from tests.support import frame, rows_of, write_inputs
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files
-    assert all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
+    assert all(urlparse(shared_folder(spark)).path in file for file in files)
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_only_a_local_session_may_leave_the_shared_folder_unset():
+    def session(master: str, conf: dict) -> SimpleNamespace:
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=conf, sparkContext=context)
+
+    assert shared_folder(session("yarn", {"spark.checkpoint.dir": "/shared"})) == "/shared"
+    assert shared_folder(session("local[2]", {"spark.checkpoint.dir": "/shared"})) == "/shared"
+    assert shared_folder(session("local[2]", {})).startswith("file://")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+        shared_folder(session("yarn", {}))
 
 
 def test_a_replayed_batch_is_appended_once(spark, tmp_path):
@@ -88,11 +95,29 @@ def test_topic_addresses(spark, tmp_path):
     assert isinstance(open_topic(spark, str(tmp_path)), FolderTopic)
 
 
-def test_kafka_records_become_envelopes(spark):
+def test_a_kafka_topic_uses_the_columns_and_options_of_the_connector(spark, monkeypatch):
     schema = "value binary, topic string, partition int, offset bigint, timestamp timestamp"
-    envelopes = kafka_envelopes(frame(spark, schema, [(b"{}", "shipments", 2, 7, START)]))
+    records, calls = frame(spark, schema, [(b"{}", "parcels", 2, 7, START)]), []
+
+    def load(_, **options):
+        calls.append(options)
+        return records
+
+    def save(writer, **options):
+        calls.append((options, [row.asDict() for row in writer._df.collect()]))
+
+    monkeypatch.setattr(type(spark.readStream), "load", load)
+    monkeypatch.setattr(type(records.write), "save", save)
+    topic = KafkaTopic(spark, "one:9092", "parcels")
+    envelopes = topic.stream(maxOffsetsPerTrigger="9")
     assert envelopes.dtypes == no_rows(spark, schemas.ENVELOPE).dtypes
-    assert envelopes.first()[:4] == (7, 2, "shipments", b"{}")
+    assert envelopes.first()[:4] == (7, 2, "parcels", b"{}")
+    assert topic.publish(envelopes) == 1
+
+    common = {"format": "kafka", "kafka.bootstrap.servers": "one:9092"}
+    reading = {"subscribe": "parcels", "startingOffsets": "earliest", "maxOffsetsPerTrigger": "9"}
+    writing = {"topic": "parcels", "mode": "append"}
+    assert calls == [common | reading, (common | writing, [{"value": b"{}"}])]
 
 
 def test_named_files_report_names_that_no_file_can_have(spark, tmp_path):
