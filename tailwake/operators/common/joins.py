@@ -17,48 +17,38 @@ _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"}
 def join_per_group(
     rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows to an aggregate with one row per key, without gathering a large group in one task.
+    """Join rows to an aggregate that has one row per key or, without keys, one row in all.
 
-    Spark splits a skewed partition only if both sides of the join come straight from a shuffle.
-    A fresh aggregate does not, so it is rebalanced first. A small one is broadcast as usual.
+    Null keys match, as they do in ``groupBy``. Comparing them that way also makes Spark shuffle the
+    aggregate afresh, and only then does it split a hot group's partition over several tasks.
     """
-    return rows.join(groups.hint("rebalance"), list(keys), how)
+    if not keys:
+        only_row = groups.select(F.struct("*")).scalar()
+        return rows.withColumn("_group", only_row).select(*rows.columns, "_group.*")
 
-
-def join_null_safe(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """An inner or left equi-join in which null keys match, as they do in ``groupBy``."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    right = broadcast_if_local(right).withColumnsRenamed(renamed)
+    renamed = {key: f"_group_{key}" for key in keys}
+    groups = broadcast_if_local(groups).withColumnsRenamed(renamed)
     matches = " AND ".join(f"{sql_name(a)} <=> {sql_name(b)}" for a, b in renamed.items())
-    return left.join(right, F.expr(matches), how).drop(*renamed.values())
-
-
-def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Attach a summary that has one row per group or, without keys, one row in all."""
-    if keys:
-        return join_null_safe(rows, summary, keys)
-    only_row = summary.select(F.struct("*")).scalar()
-    return rows.withColumn("_summary", only_row).select(*rows.columns, "_summary.*")
+    return rows.join(groups, F.expr(matches), how).drop(*renamed.values())
 
 
 def repeat_for_cases(rows: DataFrame, cases: DataFrame, limit: int = SMALL_ROWS) -> DataFrame:
     """Repeat each row once per case (a stress day, say), with that case's columns added.
 
-    Up to ``limit`` cases are expanded in place, with no shuffle. More are packed into tiles of
-    about that size, and each tile meets each stripe of the rows in an equi-join.
+    Up to ``limit`` cases are expanded in place, with no shuffle. More are joined tile by tile.
     """
     few = collect_if_small(cases.select(F.to_json(F.struct("*"), _EXACT_TIMES)), limit)
-    if few is not None:
-        # One JSON literal, which the optimizer folds into a constant array.
-        listed = F.lit(f"[{','.join(text for (text,) in few)}]")
-        return rows.select(
-            "*", F.inline(F.from_json(listed, ArrayType(cases.schema), _EXACT_TIMES))
-        )
+    if few is None:
+        return _repeat_in_tiles(rows, cases, limit)
+    # One JSON literal, which the optimizer folds into a constant array.
+    listed = F.lit(f"[{','.join(text for (text,) in few)}]")
+    return rows.select("*", F.inline(F.from_json(listed, ArrayType(cases.schema), _EXACT_TIMES)))
+
 
-    cases, measured = materialize_measured(cases, n=F.count("*"))
-    n_tiles = math.ceil(measured["n"] / limit)
+def _repeat_in_tiles(rows: DataFrame, cases: DataFrame, tile_size: int) -> DataFrame:
+    """Pack the cases into tiles, and let each tile meet each stripe of the rows in an equi-join."""
+    cases, counted = materialize_measured(cases, n_cases=F.count("*"))
+    n_tiles = math.ceil(counted["n_cases"] / tile_size)
     n_stripes = rows.sparkSession.sparkContext.defaultParallelism
     tiles = (
         cases.selectExpr("*", f"pmod(hash(*), {n_tiles}) AS _tile")
@@ -66,10 +56,11 @@ def repeat_for_cases(rows: DataFrame, cases: DataFrame, limit: int = SMALL_ROWS)
         .agg(F.collect_list(F.struct(*cases.columns)).alias("_cases"))
         .selectExpr("*", f"explode(sequence(0, {n_stripes - 1})) AS _stripe")
     )
-    stripes = rows.selectExpr(
-        "*",
-        f"pmod(hash(*), {n_stripes}) AS _stripe",
-        f"explode(sequence(0, {n_tiles - 1})) AS _tile",
+    # A retried task may round its sums differently, which must not move a row to another stripe.
+    exact = [name for name, kind in rows.dtypes if "double" not in kind]
+    stripes = rows.withColumn("_stripe", F.pmod(F.hash(F.struct(*exact)), n_stripes))
+    return (
+        stripes.selectExpr("*", f"explode(sequence(0, {n_tiles - 1})) AS _tile")
+        .join(tiles.hint("shuffle_hash"), ["_tile", "_stripe"])
+        .select(*rows.columns, F.inline("_cases"))
     )
-    met = stripes.join(tiles.hint("shuffle_hash"), ["_tile", "_stripe"])
-    return met.select(*rows.columns, F.inline("_cases"))

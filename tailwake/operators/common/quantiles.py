@@ -12,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tailwake.operators.common.joins import join_null_safe, join_summary
+from tailwake.operators.common.joins import join_per_group
 from tailwake.operators.common.sizing import settle
 from tailwake.runtime.workspace import materialize, materialize_measured
 
@@ -59,27 +59,10 @@ def quantiles(
     With ``exact=False`` each value comes from a sketch: it is an observed value whose rank may be
     slightly off, and its tail is exact for that value.
     """
-    if exact:
-        ranks = {name: quantile_rank(p) for name, p in probabilities.items()}
-        return order_statistics(rows, column, ranks, by)
-
-    value = F.col("_value")
-    values = materialize(rows.select(*by, F.col(column).alias("_value"))).where(value.isNotNull())
-    sketch = F.percentile_approx(value, list(probabilities.values()), SKETCH_ACCURACY)
-    cuts = settle(values.groupBy(*by).agg(sketch.alias("_cuts")))
-
-    def tail(cut: Column) -> Column:
-        return F.struct(
-            F.max(cut).alias("value"),
-            F.count_if(value <= cut).alias("n_tail"),
-            F.least(F.avg(F.when(value <= cut, value)), F.max(cut)).alias("tail_mean"),
-        )
-
-    tails = (tail(F.col("_cuts")[i]).alias(name) for i, name in enumerate(probabilities))
-    summary = join_summary(values, cuts, by).groupBy(*by).agg(
-        F.count("*").alias("n_values"), *tails
-    )
-    return summary.where("n_values > 0")
+    if not exact:
+        return _sketched_quantiles(rows, column, probabilities, by)
+    ranks = {name: quantile_rank(probability) for name, probability in probabilities.items()}
+    return order_statistics(rows, column, ranks, by)
 
 
 def order_statistics(
@@ -96,12 +79,8 @@ def order_statistics(
     ranked separately, and all of them belong to the tail.
     """
     keys = list(by) or ["_all"]
-    values, measured = materialize_measured(
-        rows.withColumn("_all", F.lit(True)).select(
-            *keys, F.col(column).cast("double").alias("_value")
-        ),
-        n_values=F.count("_value"),
-    )
+    values = rows.withColumns({"_all": F.lit(True), "_value": F.col(column).cast("double")})
+    values, measured = materialize_measured(values[[*keys, "_value"]], n_values=F.count("_value"))
     values = values.where("_value IS NOT NULL")
 
     exact = measured["n_values"] <= sort_limit
@@ -123,6 +102,30 @@ def order_statistics(
     return searches.withColumn("_found", found).groupBy(*keys, "n_values").agg(*picks).drop("_all")
 
 
+def _sketched_quantiles(
+    rows: DataFrame, column: str, probabilities: Mapping[str, float], by: Sequence[str]
+) -> DataFrame:
+    value = F.col(column)
+    values = materialize(rows.select(*by, column)).where(value.isNotNull())
+    sketch = F.percentile_approx(value, list(probabilities.values()), SKETCH_ACCURACY)
+    cuts = settle(values.groupBy(*by).agg(sketch.alias("_cuts")))
+
+    def tail(cut: Column) -> Column:
+        return F.struct(
+            F.max(cut).alias("value"),
+            F.count_if(value <= cut).alias("n_tail"),
+            F.least(F.avg(F.when(value <= cut, value)), F.max(cut)).alias("tail_mean"),
+        )
+
+    tails = (tail(F.col("_cuts")[i]).alias(name) for i, name in enumerate(probabilities))
+    return (
+        join_per_group(values, cuts, by)
+        .groupBy(*by)
+        .agg(F.count("*").alias("n_values"), *tails)
+        .where("n_values > 0")
+    )
+
+
 def _start_searches(histogram: DataFrame, keys: list[str], ranks: list[Rank]) -> DataFrame:
     """One search per group and rank, each confined to the slot that holds its rank."""
     histogram = histogram.withColumns(
@@ -138,7 +141,7 @@ def _start_searches(histogram: DataFrame, keys: list[str], ranks: list[Rank]) ->
 
 
 def _narrow(values: DataFrame, keys: list[str], searches: DataFrame, sort_limit: int) -> DataFrame:
-    inside = join_null_safe(values, searches, keys).where("_value BETWEEN _low AND _high")
+    inside = join_per_group(values, searches, keys).where("_value BETWEEN _low AND _high")
     slot = f"coalesce(if(_size > {sort_limit}, {_SLOT_WITHIN_RANGE}, null), _value)"
     histogram = _histogram(inside, [*keys, *_SEARCH_STATE], slot)
     return _holding_rank(_with_running_totals(histogram, [*keys, "_target"]))

@@ -8,7 +8,7 @@ single join and aggregate, and several steps make one Spark query.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tailwake.operators.common.joins import join_null_safe
+from tailwake.operators.common.joins import join_per_group
 from tailwake.runtime.workspace import materialize, materialize_measured
 
 # Steps of the walk between two stored tables of shares.
@@ -34,12 +34,12 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -
         before = shares.withColumnRenamed("share", "before")
         for _ in range(_STEPS_PER_CHECK):
             shares = (
-                join_null_safe(moves, shares, ["node"])
+                join_per_group(moves, shares, ["node"])
                 .groupBy(F.expr("target AS node"))
                 .agg(F.expr("sum(share * chance) AS share"))
             )
         shares, measured = materialize_measured(
-            join_null_safe(shares, before, ["node"]),
+            join_per_group(shares, before, ["node"]),
             change=F.expr("coalesce(max(abs(share / before - 1)), 0)"),
         )
         shares = shares.drop("before")

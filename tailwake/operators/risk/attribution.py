@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailwake.functions.returns import compounded, is_tail_event
-from tailwake.operators.common.joins import join_summary
+from tailwake.operators.common.joins import join_per_group
 from tailwake.operators.common.sizing import settle
 from tailwake.operators.risk import model
 from tailwake.operators.risk.exposures import fold_exposures, revalue_exposures
@@ -70,7 +70,7 @@ def shortfall_contributions(
     # The drift's move is 1 on every step, so its sum counts the steps of the tail.
     contribution = f"weight * ({earned} + sector_beta * coalesce(hit_beta_move, 0)) / drift_move"
     return (
-        join_summary(portfolio.positions, overall, [])
+        join_per_group(portfolio.positions, overall, [])
         .where("drift_move > 0")
         .join(by_sector.select("sector_idx", "hit_beta_move"), "sector_idx", "left")
         .selectExpr("instrument_id", "weight", f"{contribution} AS contribution")
@@ -110,7 +110,7 @@ def sector_what_if(portfolio: Portfolio, steps: DataFrame, confidence: int = 95)
     var, es = f"var_{confidence}", f"es_{confidence}"
     risk = settle(tail_risk(returns, ["sector_idx"], confidences=[confidence]))
     full = risk.where("sector_idx = -1").selectExpr(f"{var} AS _var", f"{es} AS _es")
-    return join_summary(sectors.join(risk, "sector_idx", "left"), full, []).selectExpr(
+    return join_per_group(sectors.join(risk, "sector_idx", "left"), full, []).selectExpr(
         "sector",
         "n_instruments",
         var,

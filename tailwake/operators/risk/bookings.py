@@ -16,6 +16,7 @@ from tailwake.functions.returns import TRADING_DAYS
 
 # Drawdowns that differ by less than this are the same.
 _SAME_DRAWDOWN = 1e-12
+_DAYS_AT_ONCE = 1_000
 
 
 def standing_returns(bookings: DataFrame) -> DataFrame:
@@ -64,8 +65,11 @@ def var_backtest(days: DataFrame, window: int = TRADING_DAYS, confidence: int =
     rank = math.ceil(window * (100 - confidence) / 100)
 
     def backtest(returns: np.ndarray) -> tuple[int, int, float, int]:
-        history = sliding_window_view(returns[:-1], window)
-        limits = np.partition(history, rank - 1, axis=1)[:, rank - 1]
+        histories = sliding_window_view(returns[:-1], window)
+        limits = np.empty(len(histories))
+        for start in range(0, len(histories), _DAYS_AT_ONCE):
+            tested = slice(start, start + _DAYS_AT_ONCE)
+            limits[tested] = np.partition(histories[tested], rank - 1)[:, rank - 1]
         breaches = np.flatnonzero(returns[window:] < limits) + window
         return len(limits), len(breaches), limits.mean(), breaches.max(initial=-1)
 

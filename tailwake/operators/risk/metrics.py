@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailwake.functions.sql import sql_array
-from tailwake.operators.common.joins import join_null_safe
+from tailwake.operators.common.joins import join_per_group
 from tailwake.operators.common.quantiles import order_statistics, quantile_rank, quantiles
 from tailwake.runtime.workspace import materialize
 
@@ -202,7 +202,7 @@ def compare_groups(results: DataFrame, group: str) -> DataFrame:
         F.avg("total_tail_pnl").alias("mean_tail_pnl"),
         F.expr(share(RETURN, OUTCOMES["loss"])).alias("p_loss"),
     )
-    both = join_null_safe(means, tail_risk(results, [group], confidences=[95]), [group], "left")
+    both = join_per_group(means, tail_risk(results, [group], confidences=[95]), [group], "left")
     return both.select(*means.drop("p_loss").columns, "var_95", "es_95", "p_loss")
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tailwake.operators.common.joins import join_per_group, join_summary
+from tailwake.operators.common.joins import join_per_group
 from tailwake.operators.common.missing import has_all
 from tailwake.operators.common.ordering import number_labels
 from tailwake.operators.common.sizing import broadcast_if_local
@@ -66,9 +66,8 @@ def is_scalable(total: Column | str) -> Column:
 def normalize_weights(rows: DataFrame, column: str = "weight", by: Sequence[str] = ()) -> DataFrame:
     """Set ``weight`` to the column's share of its group's total; null if that total is zero."""
     totals = rows.groupBy(*by).agg(F.sum(column).alias("_total"))
-    joined = join_per_group(rows, totals, by) if by else join_summary(rows, totals, by)
     share = F.when(is_scalable("_total"), F.try_divide(column, "_total"))
-    return joined.withColumn("weight", share).drop("_total")
+    return join_per_group(rows, totals, by).withColumn("weight", share).drop("_total")
 
 
 def index_categories(rows: DataFrame, column: str = "sector") -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tailwake.operators.common.joins import join_summary
+from tailwake.operators.common.joins import join_per_group
 from tailwake.operators.common.quantiles import SKETCH_ACCURACY
 from tailwake.operators.common.sizing import settle
 from tailwake.operators.risk import metrics
@@ -32,7 +32,7 @@ def risk_report(
     names = [*summary.drop(*by).columns, *shortfalls.drop(*by).columns]
     in_order = [name for section in sections for name in names if name.startswith(f"{section}/")]
     return (
-        join_summary(shortfalls, summary, by)
+        join_per_group(shortfalls, summary, by)
         .unpivot(list(by), in_order, "name", "value")
         .withColumn("name", F.split("name", "/"))
         .selectExpr(*by, "name[0] AS section", "name[1] AS metric", "value")
@@ -73,5 +73,5 @@ def _shortfalls(results: DataFrame, summary: DataFrame, by: Sequence[str]) -> Da
         F.avg(F.when(F.col(RETURN) <= cut, F.col(RETURN))).alias(f"risk/cvar_{level}")
         for level, cut in cuts.items()
     )
-    marked = join_summary(results.select(*by, RETURN), summary, by)
+    marked = join_per_group(results.select(*by, RETURN), summary, by)
     return marked.groupBy(*by).agg(*means)

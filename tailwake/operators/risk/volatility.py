@@ -13,6 +13,7 @@ _FIGURES = ["long_run_variance", "reaction", "persistence", "log_likelihood", "n
 # the likelihood can have several peaks. Each later one covers the neighbourhood of the best pair.
 _UNIT = 1000
 _GRID_STEPS = (50, 12, 3)
+_DAYS_AT_ONCE = 1_000
 
 
 def fit_volatility_model(days: DataFrame, min_days: int = TRADING_DAYS) -> DataFrame:
@@ -42,26 +43,28 @@ def _fit(returns: np.ndarray) -> tuple[float, ...]:
         a, b = np.meshgrid(best[0] + offsets, best[1] + offsets)
         allowed = (a >= 0) & (b >= 0) & (a + b < _UNIT)
         a, b = a[allowed], b[allowed]
-        relative = _relative_variances(squares, a / _UNIT, b / _UNIT)
-        deviance = (np.log(relative[:, :-1]) + squares / relative[:, :-1]).sum(axis=1)
-        winner = deviance.argmin()
+        deviances, forecasts = _evaluate(squares, a / _UNIT, b / _UNIT)
+        winner = deviances.argmin()
         best, reach = (a[winner], b[winner]), step * 3 // 4
 
-    log_likelihood = -(len(returns) * np.log(2 * np.pi * variance) + deviance[winner]) / 2
-    next_vol = np.sqrt(variance * relative[winner, -1])
+    log_likelihood = -(len(returns) * np.log(2 * np.pi * variance) + deviances[winner]) / 2
+    next_vol = np.sqrt(variance * forecasts[winner])
     return variance, best[0] / _UNIT, best[1] / _UNIT, log_likelihood, next_vol
 
 
-def _relative_variances(squares: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """``h / V`` for each pair and each day, the day after the last included.
+def _evaluate(squares: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair's sum of ``log(h) + e^2 / h``, and its next h, with all variances in units of V.
 
-    It is 1 plus a times the past surprises, each discounted by b per day. The discounted sums are
-    built by doubling their span, which takes log2(days) vector steps.
+    A day's h is 1 plus a times the past surprises, each discounted by b per day. The discounted
+    sums are built by doubling their span, which takes log2(days) vector steps.
     """
     decays, row_of_pair = np.unique(b, return_inverse=True)
-    surprises = np.tile(np.append(0.0, squares - 1), (len(decays), 1))
-    span = 1
-    while span < surprises.shape[1]:
-        surprises[:, span:] += decays[:, None] ** span * surprises[:, :-span]
-        span *= 2
-    return 1 + a[:, None] * surprises[row_of_pair]
+    deviances, carried = np.zeros(len(a)), np.zeros(len(decays))
+    for days in np.split(squares, range(_DAYS_AT_ONCE, len(squares), _DAYS_AT_ONCE)):
+        surprises = np.column_stack([carried, np.tile(days - 1, (len(decays), 1))])
+        for span in (2**power for power in range(len(days).bit_length())):
+            surprises[:, span:] += decays[:, None] ** span * surprises[:, :-span]
+        h = 1 + a[:, None] * surprises[row_of_pair, :-1]
+        deviances += (np.log(h) + days / h).sum(axis=1)
+        carried = surprises[:, -1]
+    return deviances, 1 + a * carried[row_of_pair]

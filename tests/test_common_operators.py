@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tailwake.operators.common.joins import join_null_safe, join_per_group, repeat_for_cases
+from tailwake.operators.common.joins import join_per_group, repeat_for_cases
 from tailwake.operators.common.latest import latest_per_key
 from tailwake.operators.common.missing import incomplete_rows
 from tailwake.operators.common.ordering import number_labels, number_rows, with_previous
@@ -112,10 +112,10 @@ def test_join_per_group_splits_a_hot_group(spark):
         assert "skew=true" in executed_plan(join_per_group(rows, totals, ["key"]))
 
 
-def test_null_keys_match_in_a_null_safe_join(spark):
+def test_a_null_key_finds_its_group(spark):
     left = frame(spark, "key string, a int", [(None, 1), ("x", 2), ("y", 3)])
     right = frame(spark, "key string, b int", [(None, 10), ("x", 20)])
-    joined = join_null_safe(left, right, ["key"], "left")
+    joined = join_per_group(left, right, ["key"], "left")
     assert rows_of(joined) == [(None, 1, 10), ("x", 2, 20), ("y", 3, None)]
 
 

@@ -28,7 +28,7 @@ from tests.support import executed_plan, settings
 )
 def test_no_cross_join_window_or_python(spark, small_dir, job):
     plan = executed_plan(job(spark, small_dir))
-    assert not re.search("Cartesian|NestedLoop|Window|Python|MapInArrow", plan)
+    assert not re.search("Cartesian|NestedLoop|RoundRobin|Window|Python|MapInArrow", plan)
 
 
 def test_valuation_prunes_filters_and_shuffles_once(spark, small_dir):

@@ -11,7 +11,7 @@ from pytest import approx
 from tailwake.operators.risk import clustering, factors, reverse_stress
 from tailwake.operators.risk.min_shortfall import best_mix_under
 from tailwake.operators.risk.risk_parity import equal_risk_weights
-from tailwake.plans import books, books_sql, clients, house, scenarios
+from tailwake.plans import books, books_sql, clients, clients_sql, house, scenarios
 from tailwake.plans.common_sql import COMPONENTS, HAS_FACTORS, HOUSE_VALUATION, USABLE_INSTRUMENTS
 from tests.support import assert_same, frame, query, rows_of, to_pandas, write_inputs
 
@@ -122,7 +122,20 @@ def garch(returns: np.ndarray, a: float, b: float) -> tuple[float, float]:
     return log_likelihood, math.sqrt(h)
 
 
-@pytest.mark.parametrize("tables", ["awkward_dir", "small_dir"])
+@pytest.fixture(scope="module")
+def long_history_dir(tmp_path_factory) -> str:
+    spells = np.repeat([0.01, 0.03, 0.005, 0.02], 640)
+    returns = np.random.default_rng(11).normal(0, spells)
+    rows = [(n, 1, date(2010, 1, 1) + timedelta(days=n), r) for n, r in enumerate(returns)]
+    return write_inputs(tmp_path_factory.mktemp("long"), booked_returns=rows)
+
+
+def test_the_backtest_covers_a_long_history(spark, long_history_dir):
+    expected = query(long_history_dir, clients_sql.VAR_BACKTEST_SQL)
+    assert_same(clients.var_backtest(spark, long_history_dir), expected)
+
+
+@pytest.mark.parametrize("tables", ["awkward_dir", "small_dir", "long_history_dir"])
 def test_the_volatility_model_beats_the_whole_grid(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     days = query(data_dir, f"FROM {BOOKED_DAYS} ORDER BY trade_date").to_pandas().groupby(
