@@ -60,9 +60,10 @@ def decode_messages(
 ) -> DataFrame:
     """Add one typed column per member of the JSON object in ``msg_value``, and ``error``.
 
-    A member that is absent, null or of another JSON type is null. ``error`` is ``malformed`` unless
-    the payload is UTF-8 holding exactly one standard JSON object, ``incomplete`` if a required
-    member is null, and otherwise null. No payload can fail the job.
+    ``members`` maps names to SQL types: text, dates, times, numbers or booleans. A member that is
+    absent, null or of another JSON type is null. ``error`` is ``malformed`` unless the payload is
+    UTF-8 holding exactly one standard JSON object, ``incomplete`` if a required member is null, and
+    otherwise null. No payload can fail the job.
     """
     # Spark's parser ignores whatever follows the first value. So the payload is put in a list ahead
     # of an end mark made from its own hash, and counts only if just those two are read back.
@@ -90,28 +91,25 @@ def decode_messages(
 
 def _typed_value(name: str, kind: str) -> str:
     """SQL for a member of ``_object``, if its JSON type is the one that the kind stands for."""
-    if kind == "string":
+    if kind in ("string", "date", "timestamp"):
         # Of all JSON values, only a string can be cast to binary.
-        return f"string(try_cast(_object.{name} AS binary)) AS {name}"
+        return f"try_cast(string(try_cast(_object.{name} AS binary)) AS {kind}) AS {name}"
     if kind == "boolean":
         return f"map('true', true, 'false', false)[to_json(_object.{name})] AS {name}"
     return f"try_cast(to_json(_object.{name}) AS {kind}) AS {name}"
 
 
-def decode_shipments(messages: DataFrame, required: Sequence[str] = GRAPH_MEMBERS) -> DataFrame:
+def decode_shipments(messages: DataFrame) -> DataFrame:
     """`decode_messages` for shipment messages. The scan time comes as ``timestamp_text``."""
-    decoded = decode_messages(messages, SHIPMENT_MEMBERS, required)
+    decoded = decode_messages(messages, SHIPMENT_MEMBERS, GRAPH_MEMBERS)
     return decoded.withColumnRenamed("timestamp", "timestamp_text")
 
 
-def essentials(decoded: DataFrame, required: Sequence[str] = GRAPH_MEMBERS) -> DataFrame:
-    """Just what a consumer needs of decoded messages. Only those with an error keep their bytes."""
-    return decoded.selectExpr(
-        *MESSAGE_KEYS,
-        *dict.fromkeys([*required, "status"]),
-        "error",
-        "if(error IS NULL, null, msg_value) AS msg_value",
-    )
+def decode_essentials(messages: DataFrame, required: Sequence[str] = GRAPH_MEMBERS) -> DataFrame:
+    """Decode just the required members and the status. Only messages with an error keep bytes."""
+    members = {name: SHIPMENT_MEMBERS[name] for name in (*required, "status")}
+    decoded = decode_messages(messages.select(*MESSAGE_KEYS, "msg_value"), members, required)
+    return decoded.withColumn("msg_value", F.expr("if(error IS NULL, null, msg_value)"))
 
 
 def accepted(decoded: DataFrame) -> DataFrame:

@@ -29,12 +29,11 @@ def scenario_grid(spark: SparkSession, data_dir: str, n_steps: int = TRADING_DAY
     return shocks.expand_steps(spread(scenarios, per_task, "scenario_id"), n_steps)
 
 
-def decoded_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All messages of the shipment topic, decoded."""
-    topic = read_table(spark, data_dir, "shipment_messages")
-    return messages.decode_shipments(fill_cores(topic, *messages.MESSAGE_KEYS))
+def stored_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All messages of the shipment topic, spread widely enough to be decoded."""
+    return fill_cores(read_table(spark, data_dir, "shipment_messages"), *messages.MESSAGE_KEYS)
 
 
 def valid_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages of the shipment topic that are well-formed and complete."""
-    return messages.accepted(decoded_messages(spark, data_dir))
+    return messages.accepted(messages.decode_shipments(stored_messages(spark, data_dir)))

@@ -7,7 +7,7 @@ from tailwake.functions.status import normalized_status
 from tailwake.operators.common.latest import latest_per_key
 from tailwake.operators.shipments import journeys, messages, networks, prediction, reports, sketches
 from tailwake.operators.shipments.messages import ARRIVAL_ORDER, MESSAGE_KEYS
-from tailwake.plans.inputs import decoded_messages, valid_messages
+from tailwake.plans.inputs import stored_messages, valid_messages
 from tailwake.runtime.workspace import cached, output_folder
 from tailwake.sources.stores import KeyedTable
 from tailwake.sources.tables import read_table, write_table
@@ -25,14 +25,13 @@ def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn raw topic messages into typed rows, and mark those that are malformed or incomplete."""
-    decoded = decoded_messages(spark, data_dir)
+    decoded = messages.decode_shipments(stored_messages(spark, data_dir))
     return decoded.select(*MESSAGE_KEYS, *decoded.drop(*MESSAGE_KEYS, "topic", "msg_value").columns)
 
 
 def shipment_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit log of a stored topic, made in one batch."""
-    topic = read_table(spark, data_dir, "shipment_messages")
-    decoded = messages.decode_shipments(topic, required=messages.LOG_MEMBERS)
+    decoded = messages.decode_essentials(stored_messages(spark, data_dir), messages.LOG_MEMBERS)
     return messages.shipment_log(messages.accepted(decoded))
 
 
@@ -64,7 +63,7 @@ def shipment_state_merge(
         start = reports.current_reports(_events(spark, data_dir), _STATE_COLUMNS)
         store.upsert(start.withColumns({"status": normalized_status(), "action": F.lit("kept")}))
 
-    with cached(messages.essentials(decoded_messages(spark, data_dir))) as decoded:
+    with cached(messages.decode_essentials(stored_messages(spark, data_dir))) as decoded:
         write_table(messages.rejected(decoded), f"{output_dir}/rejected/messages")
         valid = messages.accepted(decoded).select(*ARRIVAL_ORDER, *_STATE_COLUMNS)
         newest = latest_per_key(reports.with_shipment_key(valid), ["shipment_key"], ARRIVAL_ORDER)

@@ -1,6 +1,6 @@
 """Streaming jobs, run over whatever has arrived in the input tables.
 
-Each returns its stored output. Given the same ``output_dir`` again, it resumes where it ended.
+Each returns its stored output. Given the same ``output_dir`` again, a stream resumes.
 """
 
 from functools import reduce
@@ -12,11 +12,28 @@ from tailwake.operators.shipments import messages
 from tailwake.plans.inputs import house_portfolio
 from tailwake.runtime.actions import run_together
 from tailwake.runtime.workspace import output_folder
-from tailwake.sources.tables import stream_table, table_path
+from tailwake.sources.tables import read_table, stream_table, table_path
 from tailwake.sources.topics import FolderTopic
 from tailwake.streaming import consumers, monitors, publisher
 
 
+def publish_messages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str = "holdings"
+) -> DataFrame:
+    """Publish all of any input table as JSON messages, and read the topic back as rows."""
+    rows = read_table(spark, data_dir, table)
+    topic = FolderTopic(spark, f"{output_folder(spark, output_dir)}/topic", name=table)
+    publisher.publish_messages(messages.encode_messages(rows), topic)
+    return messages.decode_messages(topic.read(), dict(rows.dtypes)).select("topic", *rows.columns)
+
+
+def read_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Follow the topic from its earliest message, and archive every message unchanged."""
+    archiver = consumers.Archiver(spark, output_folder(spark, output_dir))
+    archiver.follow(_messages(spark, data_dir))
+    return archiver.archive.read()
+
+
 def publish_shipments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -13,6 +13,10 @@ from tailwake.plans.common_sql import (
 )
 from tailwake.plans.graphs_sql import DOC_NAME, triples_of
 
+PUBLISHED_HOLDINGS_SQL = "SELECT 'holdings' AS topic, * FROM holdings"
+
+ARCHIVED_MESSAGES_SQL = "SELECT * FROM shipment_messages"
+
 RECONCILIATION_SQL = f"""
 SELECT carrier, count(*) AS n_published,
     count(shipment_id || status || carrier || origin || destination) AS n_logged,

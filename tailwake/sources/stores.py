@@ -113,8 +113,11 @@ class KeyedTable:
     def _winners(self, keys: DataFrame | None = None) -> DataFrame:
         batches = self._live_batches()
         rows = self._changes.read(batches)
-        if keys is not None:
-            rows = rows.join(keys.select(self.keys).distinct(), self.keys, "left_semi")
+        if batches and keys is not None:
+            # Parquet skips whatever lies outside the range, which for recent hours or ids is most.
+            bounds = (keys.agg(bound(self.keys[0])).scalar() for bound in (F.min, F.max))
+            in_range = rows.where(F.col(self.keys[0]).between(*bounds))
+            rows = in_range.join(keys.select(self.keys).distinct(), self.keys, "left_semi")
         if len(batches) < 2:
             return rows
         return latest_per_key(rows, self.keys, [*self._order, "_batch"])

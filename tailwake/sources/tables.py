@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tailwake.runtime.folders import Folder
 from tailwake.sources import schemas
 
+_BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies: one Parquet file, or a folder of them."""
@@ -22,12 +24,19 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str)
 
 
 def stream_files(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
-    """Follow a Parquet file or folder. Options such as ``maxBytesPerTrigger`` go to Spark."""
+    """Follow a Parquet file or folder. The options go to Spark's file source.
+
+    By default a backlog is taken in batches that suit the cluster, and no file is too old.
+    """
+    defaults = {"maxFileAge": "36500d"}
+    if "maxFilesPerTrigger" not in options:
+        cores = spark.sparkContext.defaultParallelism
+        defaults["maxBytesPerTrigger"] = str(cores * _BATCH_BYTES_PER_CORE)
     if Folder(spark, path).is_file():
         # File streams take a folder or a pattern, so a lone file is named by a pattern.
         parent, separator, name = path.rpartition("/")
         path = f"{parent}{separator}{{{name}}}"
-    return spark.readStream.schema(schema).options(**options).parquet(path)
+    return spark.readStream.schema(schema).options(**defaults | options).parquet(path)
 
 
 def write_table(rows: DataFrame, path: str) -> None:

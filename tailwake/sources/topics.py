@@ -14,6 +14,7 @@ from tailwake.sources.tables import stream_files
 
 DEFAULT_TOPIC = "shipments"
 _KAFKA_SCHEME = "kafka://"
+_BATCH_MESSAGES_PER_CORE = 1_000_000
 # Decoding costs far more than reading, so small row groups let consumers split a file finely.
 _ROW_GROUPS = {"parquet.block.size": str(2 * 1024 * 1024)}
 
@@ -82,8 +83,9 @@ class KafkaTopic:
         return kafka_envelopes(self.spark.read.load(format="kafka", **self._subscription()))
 
     def stream(self, **options: str) -> DataFrame:
-        """All messages, as a stream. Options such as ``maxOffsetsPerTrigger`` go to Spark."""
-        options = self._subscription() | options
+        """All messages, as a stream. The options go to Spark's Kafka source."""
+        batch = self.spark.sparkContext.defaultParallelism * _BATCH_MESSAGES_PER_CORE
+        options = self._subscription() | {"maxOffsetsPerTrigger": str(batch)} | options
         return kafka_envelopes(self.spark.readStream.load(format="kafka", **options))
 
     def publish(self, messages: DataFrame, token: str | None = None) -> int:

@@ -42,9 +42,8 @@ class ShipmentConsumer(StreamJob, ABC):
         return processed
 
     def _consume(self, batch: DataFrame, token: str) -> int:
-        payloads = fill_cores(batch.select(*MESSAGE_KEYS, "msg_value"), *MESSAGE_KEYS)
-        decoded = messages.decode_shipments(payloads, self.required)
-        with computed(messages.essentials(decoded, self.required)) as (decoded, size):
+        batch = fill_cores(batch, *MESSAGE_KEYS)
+        with computed(messages.decode_essentials(batch, self.required)) as (decoded, size):
             run_together(
                 self.spark,
                 lambda: self._store(messages.accepted(decoded), token),
@@ -119,6 +118,18 @@ class GraphWriter(ShipmentConsumer):
         self.graphs.upsert(with_triples(latest, self.mapping), token)
 
 
+class Archiver(StreamJob):
+    """Keeps every message as it came, with its offset, for longer than the topic retains it."""
+
+    @property
+    def archive(self) -> AppendTable:
+        return self._append_table("archive", schemas.ENVELOPE)
+
+    def follow(self, envelopes: DataFrame) -> int:
+        """Consume a stream of messages, and return how many were archived."""
+        return self._run(envelopes, self.archive.append)
+
+
 class Deduplicator(StreamJob):
     """Passes each payload on once. The ``passed`` folder can be followed as a topic in its turn."""
 

@@ -83,8 +83,10 @@ BATCH_JOBS = {
     graphs.graph_statistics: graphs_sql.GRAPH_STATISTICS_SQL,
     graphs.graph_term_dictionary: graphs_sql.TERM_DICTIONARY_SQL,
     graphs.graph_pattern_match: graphs_sql.TWO_WAY_LANES_SQL,
+    streams.publish_messages: streams_sql.PUBLISHED_HOLDINGS_SQL,
 }
 STREAM_JOBS = {
+    streams.read_messages: streams_sql.ARCHIVED_MESSAGES_SQL,
     streams.shipment_log_stream: shipments_sql.SHIPMENT_LOG_SQL,
     streams.shipment_end_to_end: streams_sql.RECONCILIATION_SQL,
     streams.stream_graph: streams_sql.CURRENT_TRIPLES_SQL,

@@ -5,12 +5,14 @@ import math
 import random
 from collections import Counter
 
+import pytest
+
 from tailwake.operators.shipments import messages
 from tailwake.operators.shipments.messages import GRAPH_MEMBERS, SHIPMENT_MEMBERS
 from tailwake.plans import shipments, streams
 from tests import awkward
 from tests.awkward import message, payload
-from tests.support import frame, rows_of
+from tests.support import assert_same, frame, query, rows_of
 
 TRICKY_PAYLOADS = [
     payload() + b" junk",
@@ -118,3 +120,9 @@ def test_published_reports_come_back_from_the_topic(spark, awkward_dir):
     assert Counter(row[2:] for row in rows) == published_members()
     assert all(row[2:] == tuple(json.loads(row.payload).values()) for row in rows)
     assert {row.topic for row in rows} == {"shipments"}
+
+
+@pytest.mark.parametrize("table", ["booked_returns", "shipment_events"])
+def test_dates_and_times_survive_the_topic(spark, awkward_dir, table):
+    published = streams.publish_messages(spark, awkward_dir, table=table)
+    assert_same(published, query(awkward_dir, f"SELECT '{table}' AS topic, * FROM {table}"))

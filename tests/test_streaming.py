@@ -108,6 +108,14 @@ def test_each_payload_is_passed_on_once_across_restarts(spark, tmp_path):
     assert FolderTopic(spark, f"{tmp_path}/out/passed").read().count() == len(kept)
 
 
+def test_a_file_that_is_delivered_with_an_old_date_is_still_read(spark, tmp_path):
+    data_dir = write_inputs(tmp_path, shipment_messages=[message(0, b"first")])
+    streams.read_messages(spark, data_dir, f"{tmp_path}/out")
+    write_inputs(tmp_path, shipment_messages=[message(1, b"restored")])
+    os.utime(tmp_path / "shipment_messages.parquet" / "1.parquet", (1e9, 1e9))
+    assert streams.read_messages(spark, data_dir, f"{tmp_path}/out").count() == 2
+
+
 def test_a_late_report_joins_two_sessions(spark, tmp_path):
     def sessions_after(*rows):
         data_dir = write_inputs(tmp_path, shipment_events=list(rows))
