@@ -10,8 +10,6 @@ from tailwake.operators.graph.pagerank import pagerank
 from tailwake.operators.shipments.reports import current_lanes
 from tailwake.runtime.workspace import materialize
 
-_HAS_SLUG = r"\p{Alnum}"
-
 
 def order_components(events: DataFrame) -> DataFrame:
     """Each order's group of orders that hang together through shared shipments, and its size.
@@ -19,23 +17,22 @@ def order_components(events: DataFrame) -> DataFrame:
     Every shipment is pinned to its smallest order. Only the few that had other orders too leave an
     edge, so the search for components runs on a small fraction of the data.
     """
-    links = (
-        events.where(F.col("shipment_id").rlike(_HAS_SLUG) & F.col("order_id").rlike(_HAS_SLUG))
-        .select(slug("shipment_id").alias("shipment_key"), slug("order_id").alias("order_key"))
-        .distinct()
-    )
-    links = materialize(links)
-    anchors = links.groupBy("shipment_key").agg(F.min("order_key").alias("anchor"))
-    pinned = materialize(
-        join_per_group(links, anchors, ["shipment_key"])
-        .groupBy("order_key", "anchor")
-        .agg(F.expr("count_if(order_key = anchor) AS n_pinned"))
+    spelled = events.select("shipment_id", "order_id").distinct()
+    slugs = spelled.select(*map(slug, spelled.columns)).toDF("shipment_key", "order_key")
+    links = materialize(slugs).where("shipment_key != '' AND order_key != ''")
+    shipments = materialize(
+        links.groupBy("shipment_key").agg(
+            F.min("order_key").alias("anchor"), F.expr("count(*) > 1 AS rebooked")
+        )
     )
-    roots = connected_components(pinned, "order_key", "anchor").toDF("order_key", "root")
+    edges = links.join(shipments.where("rebooked"), "shipment_key")
+    roots = connected_components(edges, "order_key", "anchor").toDF("order_key", "root")
+
+    # Every order is an anchor, or has a smaller order as its root, or both.
     orders = materialize(
-        pinned.groupBy("order_key")
-        .agg(F.sum("n_pinned").alias("n_pinned"))
-        .join(roots, "order_key", "left")
+        shipments.groupBy(F.col("anchor").alias("order_key"))
+        .agg(F.count("*").alias("n_pinned"))
+        .join(roots, "order_key", "full")
         .selectExpr("order_key", "coalesce(root, order_key) AS component_key", "n_pinned")
     )
     sizes = orders.groupBy("component_key").agg(

@@ -4,6 +4,7 @@ The models learn from shipments that were delivered before a cutoff, and score t
 from the cutoff on. Nothing that happened after the cutoff reaches a model or its vocabulary.
 """
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
@@ -21,14 +22,16 @@ _MIN_TRAIT_ROWS = 10
 _RIDGE = 1e-4
 
 # What the models see of a first report. Weights beyond 100 kg are taken for data errors.
-_MEASURES = """array(
-    log1p(greatest(promised_hours, 0)),
-    if(weight_kg BETWEEN 0 AND 100, weight_kg, 0))"""
-_TRAITS = """array(
-    'carrier=' || coalesce(lower(trim(carrier)), ''),
-    'status=' || coalesce(lower(trim(status)), ''),
-    'weekday=' || weekday,
-    if(promised_hours > 0, 'promise ahead', 'no promise ahead'))"""
+_MEASURES = (
+    "rint(log1p(greatest(promised_hours, 0)) * 20) / 20",
+    "if(weight_kg BETWEEN 0 AND 100, rint(weight_kg / 3), 0)",
+)
+_TRAITS = (
+    "'carrier=' || coalesce(lower(trim(carrier)), '')",
+    "'status=' || coalesce(lower(trim(status)), '')",
+    "'weekday=' || weekday",
+    "if(promised_hours > 0, 'promise ahead', 'no promise ahead')",
+)
 
 
 def predict_late_delivery(events: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
@@ -70,7 +73,10 @@ def _examples(events: DataFrame, holdout_days: int) -> DataFrame:
         )
         .where("event_ts >= cutoff OR (delivered_at < cutoff AND NOT is_known)")
         .selectExpr(
-            "*", "event_ts < cutoff AS is_training", f"{_MEASURES} measures", f"{_TRAITS} traits"
+            "*",
+            "event_ts < cutoff AS is_training",
+            f"{sql_array(_MEASURES)} AS measures",
+            f"{sql_array(_TRAITS)} AS traits",
         )
     )
 
@@ -83,31 +89,45 @@ def _fit_and_score(examples: DataFrame, outcome: str, label: Column, family: str
         examples.select(*columns, label.alias("label")),
         low=F.coalesce(F.min(trained_on), F.lit(0.0)),
         high=F.coalesce(F.max(trained_on), F.lit(0.0)),
-        n_training=F.count(trained_on),
     )
     training, recent = examples.where("is_training"), examples.where("NOT is_training")
 
-    if labels["low"] == labels["high"]:
-        scored = recent.withColumn("prediction", F.lit(labels["low"]))
-    else:
-        features = _features(training, labels["n_training"])
-        estimator = GeneralizedLinearRegression(family=family, regParam=_RIDGE, tol=0.01)
-        with cached(training.select(features, "label")) as vectors:
-            scored = estimator.fit(vectors).transform(recent.select("*", features))
+    low, high = F.lit(labels["low"]), F.lit(labels["high"])
+    varies = labels["low"] < labels["high"]
+    modelled = F.least(F.greatest(_fit(training, family), low), high) if varies else low
+    prediction = F.when(F.col("is_known"), F.col("label")).otherwise(modelled)
+    return recent.select("shipment_id", outcome, prediction.alias("prediction"))
 
-    in_range = f"least(greatest(prediction, {labels['low']}D), {labels['high']}D)"
-    return scored.selectExpr("shipment_id", outcome, f"if(is_known, label, {in_range}) prediction")
 
+def _fit(training: DataFrame, family: str) -> Column:
+    """Fit a generalised linear model, and return its prediction as a plain expression.
 
-def _features(training: DataFrame, n_training: int) -> Column:
-    """A vector of the measures, and of a flag for each trait that is common but not universal."""
-    vocabulary = (
-        training.select(F.explode("traits").alias("trait"))
+    Shipments that look alike are folded into one weighted row, so the passes of the fit do not
+    grow with the data. Each trait that is common, but not universal, gets a coefficient.
+    """
+    cells, counted = materialize_measured(
+        training.groupBy("measures", "traits").agg(
+            F.expr("avg(label) label"), F.expr("count(*) n")
+        ),
+        n_shipments=F.sum("n"),
+    )
+    frequent = (
+        cells.select(F.explode("traits").alias("trait"), "n")
         .groupBy("trait")
-        .count()
-        .where(F.col("count").between(_MIN_TRAIT_ROWS, n_training - 1))
-        .orderBy(F.desc("count"), "trait")
-        .take(_MAX_TRAITS)
+        .agg(F.sum("n").alias("n"))
+        .where(F.col("n").between(_MIN_TRAIT_ROWS, counted["n_shipments"] - 1))
+        .orderBy(F.desc("n"), "trait")
     )
-    flags = (f"double(array_contains(traits, {sql_string(row.trait)}))" for row in vocabulary)
-    return array_to_vector(F.expr(f"measures || {sql_array(flags)}")).alias("features")
+    vocabulary = [sql_string(row.trait) for row in frequent.take(_MAX_TRAITS)]
+    flags = sql_array(f"double(array_contains(traits, {trait}))" for trait in vocabulary)
+    features = array_to_vector(F.expr(f"measures || {flags}")).alias("features")
+    estimator = GeneralizedLinearRegression(family=family, weightCol="n", regParam=_RIDGE, tol=0.01)
+    with cached(cells.select(features, "label", "n")) as vectors:
+        model = estimator.fit(vectors)
+
+    slopes, effects = np.split(model.coefficients.toArray(), [len(_MEASURES)])
+    lookup = "".join(f", {trait}, {effect}D" for trait, effect in zip(vocabulary, effects))
+    terms = [f"{slope}D * measures[{i}]" for i, slope in enumerate(slopes)]
+    terms += [f"coalesce(map('', 0D{lookup})[traits[{i}]], 0)" for i in range(len(_TRAITS))]
+    linear = F.expr(" + ".join(terms)) + model.intercept
+    return 1 / (1 + F.exp(-linear)) if family == "binomial" else linear

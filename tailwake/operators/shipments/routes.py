@@ -25,9 +25,9 @@ def two_way_lanes(
     reports: DataFrame, namespace: str = NAMESPACE, tile_routes: int = TILE_ROUTES
 ) -> DataFrame:
     """One row per carrier and pair of places with shipments each way, from complete reports."""
-    routes = materialize(
-        reports.select(*(slug(name).alias(name) for name in ("shipment_id", *_ROUTE))).distinct()
-    )
+    # Repeats fold before the costly slugs are made. Spellings of one route then count as versions.
+    spelled = reports.select("shipment_id", *_ROUTE).distinct()
+    routes = materialize(spelled.withColumns({name: slug(name) for name in spelled.columns}))
     rerouted = materialize(
         routes.groupBy("shipment_id")
         .count()

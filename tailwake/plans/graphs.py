@@ -1,11 +1,13 @@
 """Jobs that build, export and query the RDF graph of shipments."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tailwake.operators.common.missing import incomplete_rows
 from tailwake.operators.common.sizing import fill_cores
 from tailwake.operators.graph import analysis, iris, serialize, triples
-from tailwake.operators.graph.mapping import RDF_TYPE, Entity, GraphMapping
+from tailwake.operators.graph.mapping import NAMESPACE, RDF_TYPE, Entity, GraphMapping
 from tailwake.operators.shipments import rdf, resolution, routes
 from tailwake.operators.shipments.messages import ARRIVAL_ORDER, GRAPH_MEMBERS, MESSAGE_KEYS
 from tailwake.operators.shipments.rdf import SHIPMENT_GRAPH
@@ -22,6 +24,7 @@ ORDERS_GRAPH = GraphMapping(
         Entity("priority_", "o_orderpriority", "Priority", "priorityName", link="hasPriority"),
     ),
 )
+_RELATIVE = replace(SHIPMENT_GRAPH, namespace="")
 
 
 def mint_iris(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +77,7 @@ def merged_graph(spark: SparkSession, data_dir: str, output_dir: str | None = No
     Incomplete reports are written to ``rejected/reports``.
     """
     _set_aside_incomplete(spark, data_dir, output_folder(spark, output_dir))
-    return _merged(spark, data_dir)
+    return rdf.merged_graph(_complete(spark, data_dir))
 
 
 def export_turtle(
@@ -110,18 +113,19 @@ def graph_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def graph_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The properties in the merged graph that should have one value but have several."""
     # A shipment rightly has several statuses, and the mapping gives each node just one type.
-    ignored = [SHIPMENT_GRAPH.iri(rdf.STATUS.predicate), RDF_TYPE]
-    return analysis.conflicts(_merged(spark, data_dir), ignored)
+    ignored = [rdf.STATUS.predicate, RDF_TYPE]
+    return analysis.conflicts(_relative_graph(spark, data_dir), ignored, NAMESPACE)
 
 
 def graph_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the merged graph by class and property."""
-    return analysis.statistics(_merged(spark, data_dir), analysis.subject_class(SHIPMENT_GRAPH))
+    classes = analysis.subject_class(_RELATIVE)
+    return analysis.statistics(_relative_graph(spark, data_dir), classes, NAMESPACE)
 
 
 def graph_term_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the merged graph's IRIs densely, as compact triple stores need them."""
-    return analysis.term_dictionary(_merged(spark, data_dir))
+    return analysis.term_dictionary(_relative_graph(spark, data_dir), NAMESPACE)
 
 
 def graph_pattern_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,8 +141,9 @@ def _complete(spark: SparkSession, data_dir: str) -> DataFrame:
     return rdf.complete_reports(_events(spark, data_dir))
 
 
-def _merged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rdf.merged_graph(_complete(spark, data_dir))
+def _relative_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged graph, with the namespace left out of its IRIs."""
+    return rdf.merged_graph(_complete(spark, data_dir), _RELATIVE)
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
