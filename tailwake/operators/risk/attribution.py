@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tailwake.functions.returns import compounded, is_tail_event
 from tailwake.operators.common.joins import join_per_group
-from tailwake.operators.common.sizing import settle
+from tailwake.operators.common.sizing import no_rows, settle
 from tailwake.operators.risk import model
 from tailwake.operators.risk.exposures import fold_exposures, revalue_exposures
 from tailwake.operators.risk.metrics import tail_risk
@@ -14,6 +14,8 @@ from tailwake.operators.risk.portfolio import Portfolio
 from tailwake.operators.risk.positions import ZERO_TOTAL
 from tailwake.runtime.workspace import materialize
 
+_CONTRIBUTIONS = "instrument_id bigint, weight double, contribution double, share double"
+
 
 def return_attribution(portfolio: Portfolio, steps: DataFrame) -> DataFrame:
     """Each scenario's summed daily returns, split into the model's five components."""
@@ -61,7 +63,9 @@ def shortfall_contributions(
         portfolio.step_returns(steps).selectExpr("daily_return", "sector_shock_idx", *moves)
     )
     risk = tail_risk(valued, column="daily_return", confidences=[confidence]).first()
-    tail = valued.where(F.col("daily_return") <= F.lit(risk and risk[f"var_{confidence}"]))
+    if risk is None:
+        return no_rows(steps.sparkSession, _CONTRIBUTIONS)
+    tail = valued.where(F.col("daily_return") <= risk[f"var_{confidence}"])
 
     sums = [F.sum(f"{name}_move").alias(f"{name}_move") for name in MOVES]
     by_sector = settle(tail.groupBy(F.col("sector_shock_idx").alias("sector_idx")).agg(*sums))
@@ -71,15 +75,18 @@ def shortfall_contributions(
     contribution = f"weight * ({earned} + sector_beta * coalesce(hit_beta_move, 0)) / drift_move"
     return (
         join_per_group(portfolio.positions, overall, [])
-        .where("drift_move > 0")
         .join(by_sector.select("sector_idx", "hit_beta_move"), "sector_idx", "left")
         .selectExpr("instrument_id", "weight", f"{contribution} AS contribution")
-        .withColumn("share", F.try_divide("contribution", F.lit(risk and risk[f"es_{confidence}"])))
+        .withColumn("share", F.try_divide("contribution", F.lit(risk[f"es_{confidence}"])))
     )
 
 
 def sector_what_if(portfolio: Portfolio, steps: DataFrame, confidence: int = 95) -> DataFrame:
-    """Tail risk over the scenarios if one sector were sold and the money spread over the rest."""
+    """Tail risk over the scenarios if one sector were sold and the money spread over the rest.
+
+    Each sector is valued as one position. Its return is taken off the whole portfolio's, and what
+    is left is divided by the weight that is kept.
+    """
     sectors = portfolio.with_totals(portfolio.sectors).selectExpr(
         "sector",
         "sector_idx",

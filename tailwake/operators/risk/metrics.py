@@ -103,20 +103,16 @@ def tail_risk(
     results: DataFrame,
     by: Sequence[str] = (),
     column: str = RETURN,
-    confidences: Sequence[int] = CONFIDENCES,
+    confidences: Sequence[float] = CONFIDENCES,
     exact: bool = True,
 ) -> DataFrame:
-    """One row per group: ``n_paths``, and ``var_<level>`` and ``es_<level>`` for each level."""
-    tails = {f"tail_{level}": (100 - level) / 100 for level in confidences}
-    fields = {"value": "var", "tail_mean": "es"}
+    """One row per group: ``n_paths``, and columns like ``var_95`` and ``es_97_5`` per level."""
+    tails = {str(level).replace(".", "_"): (100 - level) / 100 for level in confidences}
     return quantiles(results, column, tails, by, exact).selectExpr(
         *by,
         "n_values AS n_paths",
-        *(
-            f"tail_{level}.{field} AS {name}_{level}"
-            for level in confidences
-            for field, name in fields.items()
-        ),
+        *(f"`{level}`.value AS var_{level}" for level in tails),
+        *(f"`{level}`.tail_mean AS es_{level}" for level in tails),
     )
 
 
@@ -124,19 +120,19 @@ def value_at_risk(
     results: DataFrame,
     by: Sequence[str] = (),
     column: str = RETURN,
-    confidences: Sequence[int] = CONFIDENCES,
+    confidences: Sequence[float] = CONFIDENCES,
     exact: bool = True,
 ) -> DataFrame:
     """One row per group, with its value at risk at each confidence level."""
     risk = tail_risk(results, by, column, confidences, exact)
-    return risk.select(*by, "n_paths", *(f"var_{level}" for level in confidences))
+    return risk.select(*by, "n_paths", risk.colRegex(r"`var_[\d_]+`"))
 
 
 def expected_shortfall(
     results: DataFrame,
     by: Sequence[str] = (),
     column: str = RETURN,
-    confidences: Sequence[int] = CONFIDENCES,
+    confidences: Sequence[float] = CONFIDENCES,
     exact: bool = True,
 ) -> DataFrame:
     """One row per group and confidence level, with its value at risk and the tail beyond it."""
@@ -216,16 +212,16 @@ def _one_row_per_tail(
     by: Sequence[str],
     column: str,
     label: str,
-    tails: Mapping[int, float],
+    tails: Mapping[float, float],
     exact: bool,
 ) -> DataFrame:
-    probabilities = {str(name): probability for name, probability in tails.items()}
+    probabilities = {f"tail_{i}": probability for i, probability in enumerate(tails.values())}
     found = quantiles(results, column, probabilities, by, exact)
-    return found.unpivot([*by, "n_values"], list(probabilities), label, "tail").selectExpr(
+    return found.select("*", F.posexplode(F.array(*probabilities)).alias("_i", "_tail")).select(
         *by,
-        f"int({label})",
-        "n_values AS n_paths",
-        "tail.value AS value_at_risk",
-        "tail.n_tail",
-        "tail.tail_mean AS expected_shortfall",
+        F.lit(list(tails))[F.col("_i")].alias(label),
+        F.col("n_values").alias("n_paths"),
+        F.col("_tail.value").alias("value_at_risk"),
+        "_tail.n_tail",
+        F.col("_tail.tail_mean").alias("expected_shortfall"),
     )

@@ -12,6 +12,7 @@ from tailwake.operators.shipments import rdf, resolution, routes
 from tailwake.operators.shipments.messages import ARRIVAL_ORDER, GRAPH_MEMBERS, MESSAGE_KEYS
 from tailwake.operators.shipments.rdf import SHIPMENT_GRAPH
 from tailwake.plans.inputs import valid_messages
+from tailwake.runtime.actions import run_together
 from tailwake.runtime.workspace import output_folder
 from tailwake.sources import files
 from tailwake.sources.documents import DocumentStore
@@ -89,10 +90,13 @@ def export_turtle(
     written there as a file, and the names that no file can have are listed in ``unwritten``.
     """
     output_dir = output_folder(spark, output_dir)
-    _set_aside_incomplete(spark, data_dir, output_dir)
     store = DocumentStore(spark, output_dir, "event_id bigint", files_dir=files_dir)
     latest = rdf.latest_per_document(_complete(spark, data_dir), ["event_id"])
-    store.upsert(serialize.with_turtle(latest, SHIPMENT_GRAPH))
+    run_together(
+        spark,
+        lambda: store.upsert(serialize.with_turtle(latest, SHIPMENT_GRAPH)),
+        lambda: _set_aside_incomplete(spark, data_dir, output_dir),
+    )
     return store.read()
 
 

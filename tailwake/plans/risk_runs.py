@@ -36,10 +36,13 @@ def portfolio_risk_report(
 ) -> DataFrame:
     """The whole risk run on delivered shocks: valuation, stored results and the report on them."""
     output_dir = output_folder(spark, output_dir)
-    portfolio = _value_delivered(spark, data_dir, output_dir)
     steps = model.usable_steps(read_table(spark, data_dir, "shocks"))
-    n_steps = steps.select("time_step").distinct().count() if portfolio.n_instruments else 0
-    sizes = {"instruments": portfolio.n_instruments, "time_steps": n_steps}
+    n_instruments, n_steps = run_together(
+        spark,
+        lambda: _value_delivered(spark, data_dir, output_dir).n_instruments,
+        steps.select("time_step").distinct().count,
+    )
+    sizes = {"instruments": n_instruments, "time_steps": n_steps if n_instruments else 0}
     return report.risk_report(read_results(spark, f"{output_dir}/results"), sizes=sizes)
 
 

@@ -255,3 +255,12 @@ def test_outcomes_compare_strictly(spark):
         spark, "cumulative_return double", [(r,) for r in (-0.25, -0.1, 0.0, 0.1, 0.25)]
     )
     assert tuple(metrics.outcome_probabilities(returns).first()) == (5, 0.4, 0.2, 0.0, 0.2, 0.0)
+
+
+@pytest.mark.parametrize("exact", [True, False])
+def test_confidence_levels_need_not_be_whole(spark, exact):
+    returns = spark.range(1, 201).selectExpr("double(id) AS cumulative_return")
+    at_risk = metrics.value_at_risk(returns, confidences=[97.5], exact=exact)
+    assert at_risk.first().asDict() == {"n_paths": 200, "var_97_5": 5}
+    shortfall = metrics.expected_shortfall(returns, confidences=[97.5], exact=exact)
+    assert tuple(shortfall.first()) == (97.5, 200, 5, 5, 3)
