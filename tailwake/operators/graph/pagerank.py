@@ -25,65 +25,71 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
     edges = materialize(edges)
     nodes, counted = materialize_measured(_nodes(edges, damping), n_nodes=F.count("*"))
-    moves = materialize(_moves(edges, nodes, max(counted["n_nodes"], 1), damping))
+    even_share = 1 / max(counted["n_nodes"], 1)
+    moves = materialize(_moves(edges, nodes, even_share))
 
+    about_to_jump = nodes.agg(F.avg("jumping").alias("share"))
+    walk = nodes.withColumn("share", F.lit(even_share))
+    walk = walk.unionByName(about_to_jump, allowMissingColumns=True)
     # Every step shrinks the error by the damping at least, which bounds it by the latest change.
     shrink = damping**_STEPS_PER_CHECK
-    shares = moves.where("node IS NULL").selectExpr("target AS node", "chance AS share")
     while True:
-        before = shares.withColumnRenamed("share", "before")
-        for _ in range(_STEPS_PER_CHECK):
-            shares = (
-                join_per_group(moves, shares, ["node"])
-                .groupBy(F.expr("target AS node"))
-                .agg(F.expr("sum(share * chance) AS share"))
-            )
-        shares, measured = materialize_measured(
-            join_per_group(shares, before, ["node"]),
+        shares = _advance(walk.select("node", "share"), moves)
+        walk, measured = materialize_measured(
+            join_per_group(walk.withColumnRenamed("share", "before"), shares, ["node"]),
             change=F.expr("coalesce(max(abs(share / before - 1)), 0)"),
+            total=F.expr("sum(share / leaving)"),
         )
-        shares = shares.drop("before")
+        walk = walk.drop("before")
         if measured["change"] * shrink / (1 - shrink) <= tolerance:
             break
 
-    stays = nodes.join(shares, "node").withColumn("stay", F.expr("share / leaving"))
-    score = F.col("stay") / stays.agg(F.sum("stay")).scalar()
-    return stays.select("node", "out_weight", "in_weight", score.alias("score"))
+    score = (F.expr("share / leaving") / measured["total"]).alias("score")
+    return walk.where("node IS NOT NULL").select("node", "out_weight", "in_weight", score)
 
 
 def _nodes(edges: DataFrame, damping: float) -> DataFrame:
-    """Each node's weights, and its chance of ``leaving`` by any way but a loop.
+    """Each node's weights, and its chances of ``leaving``: by ``jumping`` or by ``following``.
 
     Loops only hold the walk up, and slow its convergence. So the walk skips them, and each node's
     share is divided by its chance of leaving at the end.
     """
-    ends = edges.selectExpr(
-        "stack(2, source, true, target, false) AS (node, sends)",
-        "weight",
-        "source = target AS loops",
-    )
+    ends = "stack(2, source, true, target, false) AS (node, sends)"
     looping = "try_divide(sum(if(sends AND loops, weight, 0)), sum(if(sends, weight, 0)))"
-    return ends.groupBy("node").agg(
-        F.expr("sum(if(sends, weight, 0)) AS out_weight"),
-        F.expr("sum(if(sends, 0, weight)) AS in_weight"),
-        F.expr(f"1 - {damping}D * coalesce({looping}, 0) AS leaving"),
+    return (
+        edges.selectExpr(ends, "weight", "source = target AS loops")
+        .groupBy("node")
+        .agg(
+            F.expr("sum(if(sends, weight, 0)) AS out_weight"),
+            F.expr("sum(if(sends, 0, weight)) AS in_weight"),
+            F.expr(f"1 - {damping}D * coalesce({looping}, 0) AS leaving"),
+        )
+        .withColumn("jumping", F.expr(f"if(out_weight > 0, {1 - damping}D / leaving, 1)"))
+        .withColumn("following", F.expr(f"{damping}D / leaving"))
     )
 
 
-def _moves(edges: DataFrame, nodes: DataFrame, n_nodes: int, damping: float) -> DataFrame:
+def _moves(edges: DataFrame, nodes: DataFrame, even_share: float) -> DataFrame:
     """What part (``chance``) of a ``node``'s share one step passes to a ``target``."""
     along_edges = (
         edges.where("source != target")
         .join(nodes, F.expr("source = node"))
-        .selectExpr("node", "target", f"{damping}D * weight / out_weight / leaving AS chance")
-    )
-    arrivals = along_edges.union(nodes.selectExpr("null", "node", f"{1 / n_nodes}D"))
-    jumping = nodes.selectExpr(
-        "node AS target", f"if(out_weight > 0, {1 - damping}D / leaving, 1) AS jumps"
+        .selectExpr("node", "target", "weight / out_weight * following AS chance")
     )
+    arrivals = along_edges.union(nodes.selectExpr("null", "node", f"{even_share}D"))
     into_total = (
-        arrivals.join(jumping, "target")
+        arrivals.join(nodes.selectExpr("node AS target", "jumping"), "target")
         .groupBy("node")
-        .agg(F.lit(None), F.expr("sum(chance * jumps)"))
+        .agg(F.lit(None), F.expr("sum(chance * jumping)"))
     )
     return arrivals.union(into_total)
+
+
+def _advance(shares: DataFrame, moves: DataFrame) -> DataFrame:
+    for _ in range(_STEPS_PER_CHECK):
+        shares = (
+            join_per_group(moves, shares, ["node"])
+            .groupBy(F.expr("target AS node"))
+            .agg(F.expr("sum(share * chance) AS share"))
+        )
+    return shares
