@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tailwake.functions.sql import sql_array
-from tailwake.operators.common.sizing import SMALL_ROWS, settle
+from tailwake.operators.common.sizing import SMALL_ROWS, broadcast_if_local, settle
 from tailwake.runtime.workspace import materialize_measured
 
 SLICE_ROWS = 10_000
@@ -24,37 +24,39 @@ _MIN_FENCES = 5
 
 
 def with_previous(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    slice_rows: int = SLICE_ROWS,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int = SLICE_ROWS
 ) -> DataFrame:
     """Add ``previous``: a struct of the preceding row of the same key, null for the first row.
 
     Keys and order must not be null. Rows that are equal in both must be copies, and count once.
     The input is read several times, so pass a scan or a materialized table.
     """
-    others = [name for name in rows.columns if name not in (*keys, *order)]
-    packed = rows.select(*keys, F.struct(*order, *others).alias("_row"))
-    positioned = packed.withColumn("_position", F.struct(*(f"_row.{name}" for name in order)))
-
-    fences = _fences(_sample(positioned, keys, positioned.count(), slice_rows), keys)
-    if fences.isEmpty():
-        linked = _link_neighbours(packed, keys, order)
-    else:
-        fences = F.broadcast(fences)
-        small = packed.join(fences, list(keys), "left_anti")
-        large = _sliced(positioned.join(fences, list(keys))).distinct()
-        linked = _link_neighbours(small, keys, order).unionByName(_link_slices(large, keys, order))
-    return linked.select(*keys, "_row.*", "previous")
+    others = rows.drop(*keys, *order).columns
+    packed = rows.select(
+        *keys, F.struct(*order, *others).alias("_row"), F.struct(*order).alias("_position")
+    )
+    fences = _fences(packed, keys, packed.count(), slice_rows)
+    fences = settle(fences.where(F.size("_fences") >= _MIN_FENCES))
+
+    slices = packed.selectExpr(*keys, "_row", "0 AS _slice", "false AS _lent")
+    if not fences.isEmpty():
+        fences = broadcast_if_local(fences)
+        large = _sliced(packed.join(fences, list(keys))).distinct()
+        slices = slices.join(fences, list(keys), "left_anti").unionByName(_overlap(large, keys))
+
+    in_order = Window.partitionBy(*keys, "_slice").orderBy(*(f"_row.{name}" for name in order))
+    return (
+        slices.withColumn("previous", F.lag("_row").over(in_order))
+        .where("NOT _lent AND previous IS DISTINCT FROM _row")
+        .select(*keys, "_row.*", "previous")
+    )
 
 
 def number_rows(rows: DataFrame, order: str, name: str, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Add each row's zero-based position by ``order``, whose values must be unique and not null."""
     stored, counted = materialize_measured(rows, n_rows=F.count("*"))
     positioned = stored.withColumn("_position", F.col(order))
-    posts = _sample(positioned, [], counted["n_rows"], slice_rows)
-    fences = settle(posts.agg(F.sort_array(F.collect_list("_position"))))
+    fences = settle(_fences(positioned, [], counted["n_rows"], slice_rows))
     sliced = _sliced(positioned.withColumn("_fences", fences.scalar()))
 
     sizes = dict(sliced.groupBy("_slice").count().collect())
@@ -73,16 +75,11 @@ def number_labels(labels: DataFrame, order: str, name: str, limit: int = SMALL_R
     return labels.sparkSession.createDataFrame(head.sort_by(order).append_column(name, positions))
 
 
-def _sample(rows: DataFrame, keys: Sequence[str], n_rows: int, slice_rows: int) -> DataFrame:
-    """About one position per slice, and never more than `_MAX_FENCES`."""
+def _fences(rows: DataFrame, keys: Sequence[str], n_rows: int, slice_rows: int) -> DataFrame:
+    """Each group's sorted sample positions: about one per slice, and `_MAX_FENCES` at most."""
     rows_per_post = max(slice_rows, 1.1 * n_rows / _MAX_FENCES)
-    return rows.select(*keys, "_position").sample(1 / rows_per_post, seed=0).limit(_MAX_FENCES)
-
-
-def _fences(posts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The sorted sample positions of each large group."""
-    fences = posts.groupBy(*keys).agg(F.sort_array(F.collect_list("_position")).alias("_fences"))
-    return settle(fences.where(F.size("_fences") >= _MIN_FENCES))
+    posts = rows.select(*keys, "_position").sample(1 / rows_per_post, seed=0).limit(_MAX_FENCES)
+    return posts.groupBy(*keys).agg(F.sort_array(F.collect_list("_position")).alias("_fences"))
 
 
 def _sliced(rows: DataFrame) -> DataFrame:
@@ -95,21 +92,12 @@ def _sliced(rows: DataFrame) -> DataFrame:
     return rows.drop("_fences", "_position")
 
 
-def _link_neighbours(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
-    in_order = Window.partitionBy(*groups).orderBy(*(f"_row.{name}" for name in order))
-    linked = rows.withColumn("previous", F.lag("_row").over(in_order))
-    return linked.where("previous IS DISTINCT FROM _row")
-
-
-def _link_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Link rows within slices, lending each slice the last row of the slice before it."""
+def _overlap(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Lend each slice a copy of the last row of the slice before it."""
     following = F.lead("_slice").over(Window.partitionBy(*keys).orderBy("_slice"))
     lent = (
         rows.groupBy(*keys, "_slice")
         .agg(F.max("_row").alias("_row"))
         .withColumns({"_slice": following, "_lent": F.lit(True)})
     )
-    both = rows.withColumn("_lent", F.lit(False)).unionByName(lent)
-    return _link_neighbours(both, [*keys, "_slice"], order).where("NOT _lent").drop(
-        "_slice", "_lent"
-    )
+    return rows.withColumn("_lent", F.lit(False)).unionByName(lent)
