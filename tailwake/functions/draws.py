@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 
 def draw_key(seed: int, keys: Sequence[Column | str]) -> Column:
-    """A 64-bit hash that stands for one row under one seed."""
+    """A 64-bit hash that stands for one row under one seed. The keys' types matter too."""
     return F.xxhash64(F.lit(seed).cast("long"), *keys)
 
 

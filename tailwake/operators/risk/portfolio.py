@@ -107,11 +107,13 @@ class Portfolio:
             that sum to 1. There are none if the raw weights sum to zero.
         sectors: One row of sums over the raw weights, means and covariances per numbered sector.
         totals: The same figures for all instruments together.
+        periods_per_year: The steps in a year, both for daily loadings and for annual figures.
     """
 
     positions: DataFrame
     sectors: DataFrame
     totals: dict[str, float]
+    periods_per_year: int
 
     @classmethod
     def from_instruments(
@@ -140,7 +142,7 @@ class Portfolio:
             .join(sectors.select("sector", F.col("sector_idx").cast("int")), "sector", "left")
             .withColumn("weight", F.try_divide("weight", F.lit(totals["net_weight"])))
         )
-        return cls(positions, sectors.where("n_instruments > 0"), totals)
+        return cls(positions, sectors.where("n_instruments > 0"), totals, periods_per_year)
 
     @property
     def n_instruments(self) -> int:
@@ -192,6 +194,7 @@ class Portfolio:
             self.daily(steps, noise),
             ["scenario_id"],
             "portfolio_daily_return",
+            self.periods_per_year,
             total_tail_pnl=F.sum("tail_event_pnl"),
             avg_cross_section_vol=F.avg("cross_section_vol"),
         )

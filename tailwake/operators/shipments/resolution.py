@@ -18,7 +18,9 @@ from tailwake.operators.graph.mapping import NAMESPACE
 from tailwake.runtime.workspace import materialize
 
 NAMED_KINDS: Mapping[str, str] = {
-    "carrier": "carrier", "origin": "location", "destination": "location"
+    "carrier": "carrier",
+    "origin": "location",
+    "destination": "location",
 }
 
 # A remark follows a name after white space, and opens with a bracket or a double quote.

@@ -2,8 +2,14 @@
 
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Lets a message member be an object that repeats a name, which Spark otherwise calls malformed.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
 
 def build_session(name: str = "tailwake", settings: dict[str, str] | None = None) -> SparkSession:
     """A session in UTC without the web UI. Master and resources come from ``spark-submit``."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    return SparkSession.builder.appName(name).config(map=defaults | (settings or {})).getOrCreate()
+    return SparkSession.builder.appName(name).config(map=_DEFAULTS | (settings or {})).getOrCreate()

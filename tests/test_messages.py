@@ -12,7 +12,7 @@ from tailwake.operators.shipments.messages import GRAPH_MEMBERS, SHIPMENT_MEMBER
 from tailwake.plans import shipments, streams
 from tests import awkward
 from tests.awkward import message, payload
-from tests.support import assert_same, frame, query, rows_of
+from tests.support import assert_same, frame, query, rows_of, settings
 
 TRICKY_PAYLOADS = [
     payload() + b" junk",
@@ -80,10 +80,15 @@ def mutated_payloads(count: int) -> list[bytes]:
     return mutants
 
 
-def test_decoding_agrees_with_a_strict_json_parser(spark):
+@pytest.mark.parametrize("nested_repeats", [False, True])
+def test_decoding_agrees_with_a_strict_json_parser(spark, nested_repeats):
     values = TRICKY_PAYLOADS + mutated_payloads(5000)
+    if nested_repeats:
+        values.append(payload().replace(b'"in_transit"', b'{"a":{"b":1,"b":2},"a":3}'))
     topic = frame(spark, "shipment_messages", [message(n, value) for n, value in enumerate(values)])
-    for row in messages.decode_shipments(topic).collect():
+    with settings(spark, {"spark.sql.variant.allowDuplicateKeys": str(nested_repeats)}):
+        decoded = messages.decode_shipments(topic).collect()
+    for row in decoded:
         assert row[5:] == decode_in_python(row.msg_value), row.msg_value
 
 

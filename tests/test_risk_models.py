@@ -77,6 +77,14 @@ def test_principal_components_diagonalise_the_covariance(spark, awkward_dir):
     assert result.variance_share.to_numpy() == approx(result.variance.to_numpy() / variances.sum())
 
 
+def test_constant_factors_have_no_correlation_and_no_share_of_variance(spark):
+    rows = [(n % 7, n, 0.1, 0.3, 0.7, 0, 0.1, 0.1) for n in range(61)]
+    steps = frame(spark, "shocks", rows).repartition(5)
+    correlations = factors.factor_correlations(steps, frame(spark, "scenarios", []))
+    assert {row[3:] for row in correlations.collect()} == {(61, 0, None)}
+    assert {row[3:] for row in factors.principal_components(steps).collect()} == {(0, None)}
+
+
 def test_factor_loadings_match_least_squares(spark, awkward_dir):
     names = list(factors.FITTED_LOADINGS)
     sql = f"FROM {BOOKED_DAYS} JOIN market_history USING (trade_date)"

@@ -37,6 +37,14 @@ def test_two_instruments_on_two_steps_by_hand(spark):
     assert portfolio.scenario_results(steps).first().cumulative_return == approx(-0.041713125)
 
 
+@pytest.mark.parametrize("periods_per_year", [12, 252])
+def test_a_quiet_market_earns_the_annual_return_at_any_step_length(spark, periods_per_year):
+    instruments = frame(spark, "instruments", TWO_INSTRUMENTS[:1])
+    quiet = frame(spark, "shocks", [(0, 0, 0.0, 0.0, 0.0, None, 0.0, 0.0)])
+    results = Portfolio.from_instruments(instruments, periods_per_year).scenario_results(quiet)
+    assert results.first().annualized_return == approx(0.252)
+
+
 def test_the_summary_gives_what_the_cells_give(spark, awkward_dir):
     portfolio, steps = house_portfolio(spark, awkward_dir), delivered_steps(spark, awkward_dir)
     cells = model.factor_returns(model.revalue(steps, portfolio.positions))
