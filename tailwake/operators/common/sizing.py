@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tailwake.runtime.workspace import materialize
+from tailwake.runtime.workspace import cached, materialize
 
 # The most rows that are ever taken out of the cluster or sent to every task.
 SMALL_ROWS = 10_000
@@ -20,9 +20,10 @@ def collect_if_small(rows: DataFrame, limit: int = SMALL_ROWS) -> list[Row] | No
 
 def settle(rows: DataFrame, limit: int = SMALL_ROWS) -> DataFrame:
     """Compute a summary once: into a local relation if it is small, else into a scratch table."""
-    head = rows.limit(limit + 1).toArrow()
-    if head.num_rows > limit:
-        return materialize(rows)
+    with cached(rows):
+        head = rows.limit(limit + 1).toArrow()
+        if head.num_rows > limit:
+            return materialize(rows)
     return rows.sparkSession.createDataFrame(head, rows.schema)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
@@ -19,6 +20,10 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self._spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The path in full. One without a scheme lies on the session's default file system."""
+        return self._system.makeQualified(self._location).toUri().toASCIIString()
+
     def is_file(self) -> bool:
         return self._system.isFile(self._location)
 
@@ -35,15 +40,23 @@ class Folder:
     def create(self) -> None:
         self._system.mkdirs(self._location)
 
-    def create_temporary(self) -> None:
-        """Make a new folder that is removed when the application ends."""
-        if self._system.exists(self._location):
-            raise FileExistsError(self.path)
-        self.create()
-        self._system.deleteOnExit(self._location)
-
     def rename(self, target: Folder) -> None:
         if self._system.exists(target._location):
             raise FileExistsError(target.path)
         if not self._system.rename(self._location, target._location):
             raise OSError(f"could not rename {self.path} to {target.path}")
+
+
+class TemporaryFolder(Folder):
+    """A new folder with a name of its own, which is removed at the latest when Spark ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
+        if self._system.exists(self._location):
+            raise FileExistsError(self.path)
+        self.create()
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)

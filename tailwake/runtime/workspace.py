@@ -1,14 +1,17 @@
 """Scratch space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from tailwake.runtime.folders import Folder
+from tailwake.runtime.folders import TemporaryFolder
+
+# The folder behind each scan that `materialize` has returned.
+_TABLE_FOLDERS: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,9 +32,7 @@ def _local_folder() -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder in the shared one, which lasts until the application ends."""
-    folder = Folder(spark, f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}")
-    folder.create_temporary()
-    return folder.path
+    return TemporaryFolder(spark, shared_folder(spark), label).path
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
@@ -45,9 +46,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     The table cuts the lineage, survives the loss of any executor, and gives the optimizer a true
     size on which to decide whether to broadcast it.
     """
-    path = scratch_folder(rows.sparkSession, "table")
-    rows.write.mode("append").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    folder = TemporaryFolder(spark, shared_folder(spark), "table")
+    rows.write.mode("append").parquet(folder.path)
+    table = spark.read.schema(rows.schema).parquet(folder.path)
+    _TABLE_FOLDERS[table] = folder
+    return table
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
@@ -57,6 +61,16 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return materialize(rows.observe(observation, *named)), observation.get
 
 
+def release(*tables: DataFrame) -> None:
+    """Remove scratch tables that nothing will read again.
+
+    Only what `materialize` returned is removed. Any other DataFrame is left as it is.
+    """
+    for table in tables:
+        if folder := _TABLE_FOLDERS.pop(table, None):
+            folder.remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while several actions use them. Lost parts are recomputed."""

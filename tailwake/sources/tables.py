@@ -18,6 +18,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def read_any_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Scan a table of any name, with all the columns that its files have."""
+    return spark.read.parquet(table_path(data_dir, name))
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
     """Follow one of the input tables as files are added to it."""
     return stream_files(spark, table_path(data_dir, name), schemas.TABLES[name], **options)
