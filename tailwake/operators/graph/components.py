@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailwake.operators.common.joins import join_per_group
-from tailwake.runtime.workspace import materialize
+from tailwake.runtime.workspace import materialize, release
 
 # A task flattens this many Arrow batches at a time, which bounds its memory.
 _BATCHES_AT_ONCE = 100
@@ -26,12 +26,27 @@ def connected_components(edges: DataFrame, first: str, second: str) -> DataFrame
     links = edges.select(
         F.greatest(first, second).alias("node"), F.least(first, second).alias("root")
     )
+    handed_over = links
     while True:
         links = links.where("node != root").distinct()
-        links = materialize(links.mapInArrow(_flatten, links.schema))
-        if _only_stars(links):
-            return links.distinct()
-        links = _small_star(materialize(_large_star(links)))
+        flat = materialize(links.mapInArrow(_flatten, links.schema))
+        release(handed_over)
+        if _only_stars(flat):
+            return flat.distinct()
+        handed_over = materialize(_large_star(flat))
+        release(flat)
+        links = _small_star(handed_over)
+
+
+def local_roots(n_nodes: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The smallest node of each node's component, for numbered nodes and edges within one task."""
+    roots = np.arange(n_nodes)
+    while (roots[first] != roots[second]).any():
+        ends = roots[first], roots[second]
+        np.minimum.at(roots, np.maximum(*ends), np.minimum(*ends))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return roots
 
 
 def _smallest_neighbours(links: DataFrame) -> DataFrame:
@@ -69,11 +84,6 @@ def _flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edges = pa.Table.from_batches(chunk)
         names = pc.unique(pa.chunked_array(edges["node"].chunks + edges["root"].chunks)).sort()
         first, second = (pc.index_in(end, names).to_numpy() for end in edges.columns)
-        roots = np.arange(len(names))
-        while (roots[first] != roots[second]).any():
-            ends = roots[first], roots[second]
-            np.minimum.at(roots, np.maximum(*ends), np.minimum(*ends))
-            while (roots != roots[roots]).any():
-                roots = roots[roots]
+        roots = local_roots(len(names), first, second)
         nodes = np.flatnonzero(roots != np.arange(len(names)))
         yield pa.record_batch({"node": names.take(nodes), "root": names.take(roots[nodes])})
