@@ -4,15 +4,11 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
-from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tailwake.runtime.folders import TemporaryFolder
 
-# The folder behind each scan that `materialize` has returned.
-_TABLE_FOLDERS: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -50,7 +46,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = TemporaryFolder(spark, shared_folder(spark), "table")
     rows.write.mode("append").parquet(folder.path)
     table = spark.read.schema(rows.schema).parquet(folder.path)
-    _TABLE_FOLDERS[table] = folder
+    table._scratch_folder = folder
     return table
 
 
@@ -67,7 +63,7 @@ def release(*tables: DataFrame) -> None:
     Only what `materialize` returned is removed. Any other DataFrame is left as it is.
     """
     for table in tables:
-        if folder := _TABLE_FOLDERS.pop(table, None):
+        if folder := vars(table).pop("_scratch_folder", None):
             folder.remove()
 
 
