@@ -15,6 +15,8 @@ START, END = "\x02", "\x03"
 HASH_BASE = 0x9E3779B97F4A7C15
 
 _WINDOW_CHARS = 2**18
+# The code points from which UTF-8 takes two, three and four bytes.
+_UTF8_STEPS = (0x80, 0x800, 0x10000)
 _BETWEEN_WORDS = r"[^\pL\pM\pN]+"
 
 
@@ -79,7 +81,7 @@ def char_grams(
     ``grams[rows]`` are the n-grams as code points, and ``owners`` the positions of their texts.
     """
     padding = START * (order - 1)
-    cleaned = (text.replace(START, "�").replace(END, "�") for text in texts)
+    cleaned = (text.replace(START, "\ufffd").replace(END, "\ufffd") for text in texts)
     joined = "".join(padding + text + END for text in cleaned)
     bounds = offsets_of([len(text) + 1 for text in texts])
     n_done = 0
@@ -92,20 +94,33 @@ def char_grams(
         yield grams, rows, np.repeat(np.arange(len(texts)), shares)
 
 
-def bucket_counts(
+def gram_strings(grams: np.ndarray) -> pa.Array:
+    """Rows of code points as strings."""
+    content = grams.tobytes().decode("utf-32-le").encode()
+    widths = 1 + np.searchsorted(_UTF8_STEPS, grams, side="right")
+    offsets = offsets_of(widths.sum(axis=1)).astype(np.int32)
+    return pa.StringArray.from_buffers(len(grams), pa.py_buffer(offsets), pa.py_buffer(content))
+
+
+def char_buckets(
     texts: Sequence[str], orders: Sequence[int], bits: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's character n-grams, hashed into ``2**bits`` buckets and counted.
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``(owners, buckets)`` for all character n-grams, hashed to ``bits`` bits, in stretches."""
+    for grams, rows, owners in char_grams(texts, max(orders)):
+        for order in orders:
+            buckets = hash_rows(grams[:, -order:]) >> np.uint64(64 - bits)
+            yield owners, buckets.view(np.int64)[rows]
 
-    Returns ``(owners, buckets, counts)``, sorted by owner and bucket.
-    """
+
+def count_features(
+    stretches: Iterable[tuple[np.ndarray, np.ndarray]], n_texts: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Count ``(owners, features)`` into a sparse row per text: ``(offsets, features, counts)``."""
     cells = counts = np.empty(0, np.int64)
-    for grams, rows, owners in char_grams(texts, max(orders)):
-        buckets = (hash_rows(grams[:, -order:]) >> np.uint64(64 - bits) for order in orders)
-        found = np.concatenate([owners << bits | bucket.view(np.int64)[rows] for bucket in buckets])
-        found, times = np.unique(found, return_counts=True)
+    for owners, features in stretches:
+        found, times = np.unique(owners << 32 | features, return_counts=True)
         if len(cells):
             found, places = np.unique(np.concatenate([cells, found]), return_inverse=True)
             times = np.bincount(places, np.concatenate([counts, times])).astype(np.int64)
         cells, counts = found, times
-    return cells >> bits, cells & (2**bits - 1), counts
+    return np.searchsorted(cells, np.arange(n_texts + 1) << 32), cells & (2**32 - 1), counts

@@ -1,13 +1,18 @@
 """Jobs that apply the text operators to the tables in a folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tailwake.llm.decontamination import find_contamination
 from tailwake.llm.exact_dedup import find_exact_copies, text_digest
+from tailwake.llm.language_id import LanguageModel
 from tailwake.llm.mixing import cycled_weights, plan_mix
+from tailwake.llm.quality import judge_quality
 from tailwake.llm.simhash import find_near_copies
+from tailwake.llm.stupid_backoff import backoff_scores
 from tailwake.llm.token_counts import count_tokens
 from tailwake.llm.tokenizer import Tokenizer
+from tailwake.llm.toxicity import ToxicityModel, labelled_texts
 from tailwake.runtime.workspace import output_folder
 from tailwake.sources.tables import read_any_table
 
@@ -16,6 +21,18 @@ VOCABULARY = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 512
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How predictable each document is from the word trigrams of all the others."""
+    return backoff_scores(read_any_table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, and how much of the best covered one."""
+    docs, benchmark = (read_any_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    n_tiles = F.coalesce(F.array_size("tiles"), F.lit(0)).alias("n_tiles")
+    return find_contamination(docs, benchmark).select("*", n_tiles).drop("tiles", "row_key")
+
+
 def token_counts(
     spark: SparkSession,
     data_dir: str,
@@ -48,8 +65,43 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_exact_copies(docs, text_digest().alias("text_sha256"))
 
 
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's main language, by a model from which a third of the ids are held out."""
+    docs, held_out = read_any_table(spark, data_dir, "documents"), _held_out(3, 1)
+    identified = LanguageModel.fit(docs.where(~held_out)).identify(docs)
+    n_languages = F.size("languages").alias("n_languages")
+    return identified.select("doc_id", held_out, "lang_pred", "score", n_languages)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of the well-rated ones, and whether it passes."""
+    docs = read_any_table(spark, data_dir, "documents")
+    return judge_quality(docs, trusted_ids(spark, data_dir)).drop("row_key")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, by a model from which a fifth of the ids are held out."""
+    docs, labels = (read_any_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = _held_out(5, 0)
+    model = ToxicityModel.fit(labelled_texts(docs, labels.where(~held_out)))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return model.score(docs).select("doc_id", held_out, "score", predicted)
+
+
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and its group of near copies."""
     return find_near_copies(read_any_table(spark, data_dir, "documents")).selectExpr(
         "doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id", "kept"
     )
+
+
+def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that ``labels`` rates as good, and never as bad."""
+    ratings = read_any_table(spark, data_dir, "labels").groupBy("doc_id")
+    return ratings.agg(F.min("quality").alias("quality")).where("quality = 1").select("doc_id")
+
+
+def _held_out(modulus: int, remainder: int) -> Column:
+    """A split by the CRC-32 of the id, which any system can repeat. A null id is not held out."""
+    checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))
+    return (checksum % modulus).eqNullSafe(remainder).alias("held_out")

@@ -36,7 +36,7 @@ def sieve(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     The keys are hashed into a bitmap of fixed size, so the broadcast never outgrows 2**20 rows.
     Some other rows pass too, and more of them as the bitmap fills.
     """
-    slot = F.xxhash64(*on)
+    slot = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
     word = F.pmod(F.shiftright(slot, 6), _SIEVE_WORDS)
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(63).cast("int"))
     bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
@@ -45,6 +45,23 @@ def sieve(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     return joined.select(*rows.columns, passes.alias("may_match"))
 
 
+def join_labels(
+    docs: DataFrame, labels: DataFrame, how: str, limit: int = BROADCAST_ROWS
+) -> DataFrame:
+    """An ``inner`` or ``left`` join on ``doc_id`` to narrow rows that only some documents have.
+
+    Up to ``limit`` labels are broadcast. With more, only texts that pass the `sieve` are shuffled.
+    """
+    labels, counted = materialize_measured(labels, n_rows=F.count("*"))
+    if counted["n_rows"] <= limit:
+        return docs.join(F.broadcast(labels), "doc_id", how)
+    sieved = sieve(docs, labels, ["doc_id"])
+    joined = sieved.where("may_match").join(labels, "doc_id", how)
+    if how == "left":
+        joined = joined.unionByName(sieved.where("NOT may_match"), allowMissingColumns=True)
+    return joined.drop("may_match")
+
+
 def drop_rows(docs: DataFrame, key: Column, dropped: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose ``key`` is no ``row_key`` of ``dropped``."""
     dropped = lookup_table(dropped.select("row_key").distinct())
