@@ -1,14 +1,17 @@
 """Scratch space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tailwake.runtime.folders import TemporaryFolder
 
+_scope: ContextVar[list[DataFrame] | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -47,6 +50,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.write.mode("append").parquet(folder.path)
     table = spark.read.schema(rows.schema).parquet(folder.path)
     table._scratch_folder = folder
+    if (made := _scope.get()) is not None:
+        made.append(table)
     return table
 
 
@@ -67,6 +72,25 @@ def release(*tables: DataFrame) -> None:
             folder.remove()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release all scratch tables that this thread makes inside the block, when the block ends."""
+    made = []
+    outer = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        release(*made)
+
+
+def materialize_alone(compute: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what ``compute`` returns, and release every table that it made on the way."""
+    in_outer_scope = copy_context().run
+    with scratch_scope():
+        return in_outer_scope(materialize, compute())
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while several actions use them. Lost parts are recomputed."""

@@ -11,6 +11,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from tailwake.runtime.folders import Folder
+from tailwake.runtime.workspace import shared_folder
 from tailwake.sources import schemas
 
 _ARROW_TYPES = {
@@ -83,6 +85,11 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def scratch_tables(spark: SparkSession) -> set[str]:
+    """The names of the scratch tables that exist."""
+    return set(Folder(spark, shared_folder(spark)).names("table-*"))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in values}
