@@ -1,4 +1,10 @@
-"""Each instrument's own daily noise, drawn and summed inside the task that holds the step."""
+"""Each instrument's own daily noise, drawn and summed inside the task that holds the step.
+
+A draw depends on the step's key and the instrument's id alone, and all that is kept of the draws
+is their sums. The instruments can therefore be taken in tiles of any size, with the same result.
+"""
+
+import math
 
 import numpy as np
 import pyarrow as pa
@@ -7,15 +13,20 @@ from pyspark.sql import functions as F
 
 from tailwake.operators.risk.model import COMMON_LOADINGS
 
-_MOMENTS = (
-    "weighted",
-    "mean",
-    *(f"times_{name}" for name in COMMON_LOADINGS),
-    "times_hit_beta",
-    "variance",
-)
-# Draws are made in tiles that fit the processor's cache.
-_TILE_DRAWS = 32_000
+TILE_INSTRUMENTS = 100_000
+
+# What multiplies an instrument's noise in each sum, where ``share`` is one over their number.
+_LINEAR_SUMS = {
+    "weighted": "weight",
+    "mean": "share",
+    **{f"times_{name}": f"share * {name}" for name in COMMON_LOADINGS},
+    "times_hit_beta": "if(sector_idx IS NULL, 0, share * sector_beta)",
+}
+_SUMS = (*_LINEAR_SUMS, "mean_square")
+_SUMS_SCHEMA = ", ".join(f"{name} double" for name in _SUMS)
+# Draws are made a few steps at a time, so that they fit the processor's cache.
+_DRAWS_AT_ONCE = 32_000
+_BLOCK_STEPS = 20_000
 
 # The constants of the SplitMix64 generator (Steele, Lea and Flood, 2014).
 _GAMMA = np.uint64(0x9E3779B97F4A7C15)
@@ -24,21 +35,19 @@ _LAST_SHIFT = 31
 
 
 class NormalDraws:
-    """Makes ``count`` standard normal draws from each 64-bit key, and from nothing else.
+    """Makes two standard normal draws from a 64-bit key and each of ``pairs``, and nothing else.
 
     All work is done in buffers that are allocated once, as fresh memory would double the time.
     """
 
-    def __init__(self, count: int, max_keys: int):
-        pairs = (count + 1) // 2
-        self._count = count
-        self._increments = np.arange(1, pairs + 1, dtype=np.uint64) * _GAMMA
-        self._words = np.empty((2, max_keys, pairs), np.uint64)
-        self._reals = np.empty((3, max_keys, pairs), np.float32)
-        self._draws = np.empty((max_keys, 2, pairs))
+    def __init__(self, pairs: np.ndarray, max_keys: int):
+        self._increments = (pairs + 1).astype(np.uint64) * _GAMMA
+        self._words = np.empty((2, max_keys, len(pairs)), np.uint64)
+        self._reals = np.empty((3, max_keys, len(pairs)), np.float32)
+        self._draws = np.empty((max_keys, 2, len(pairs)))
 
     def __call__(self, keys: np.ndarray) -> np.ndarray:
-        """One row of draws per key. The next call overwrites them."""
+        """A row per key with all first and then all second draws. The next call overwrites it."""
         bits, shifted = self._words[:, : len(keys)]
         radius, angle, wave = self._reals[:, : len(keys)]
         draws = self._draws[: len(keys)]
@@ -61,44 +70,95 @@ class NormalDraws:
         angle *= np.pi * 2.0**-31
         for half, function in enumerate((np.cos, np.sin)):
             draws[:, half] = np.multiply(function(angle, out=wave), radius, out=wave)
-        return draws.reshape(len(keys), -1)[:, : self._count]
+        return draws.reshape(len(keys), -1)
 
 
-def noise_moments(positions: DataFrame, step_key: Column, hit_sector: str) -> Column:
-    """A struct of what one step's noise adds up to over all positions.
+def with_noise(
+    steps: DataFrame,
+    step_key: Column,
+    positions: DataFrame,
+    n_positions: int,
+    tile_size: int = TILE_INSTRUMENTS,
+) -> DataFrame:
+    """Add ``noise``, a struct of what each step's noise adds up to over all positions.
 
-    ``weighted`` is its weighted sum, ``mean`` and ``variance`` are taken across the positions, and
-    ``times_<loading>`` is the mean of its product with that loading. The positions are sent to
-    every task, so the caller must have checked their number.
+    ``weighted`` is its weighted sum, ``mean`` and ``mean_square`` are taken across the positions,
+    and ``times_<loading>`` is the mean of its product with that loading. A single tile of positions
+    is sent to every task. Several meet the steps block by block, and their sums are added.
     """
-    columns = ["instrument_id", "sector_idx", "weight", "noise_vol", "sector_beta"]
-    table = positions.select(*columns, *COMMON_LOADINGS).toArrow().sort_by("instrument_id")
-    count = table.num_rows
-    sectors = table["sector_idx"].fill_null(-1).to_numpy()
-    vol = table["noise_vol"].to_numpy()
-    linear = np.array(
-        [
-            vol * table["weight"].to_numpy(),
-            vol / count,
-            *(vol * table[name].to_numpy() / count for name in COMMON_LOADINGS),
-        ]
+    factors = positions.withColumn("share", F.lit(1 / n_positions)).selectExpr(
+        "bigint(instrument_id) AS instrument_id",
+        "coalesce(sector_idx, -1) AS sector_idx",
+        *(f"noise_vol * {factor} AS {name}" for name, factor in _LINEAR_SUMS.items()),
+        "noise_vol * noise_vol * share AS mean_square",
     )
-    if_hit = np.where(sectors >= 0, vol * table["sector_beta"].to_numpy() / count, 0.0)
-    squared = vol**2 / count
-    tile = max(1, _TILE_DRAWS // count)
-
-    @F.arrow_udf(", ".join(f"{name} double" for name in _MOMENTS))
-    def moments(step_keys: pa.Array, hit_sectors: pa.Array) -> pa.Array:
-        keys, hits = step_keys.to_numpy(), hit_sectors.to_numpy()
-        draw, sums = NormalDraws(count, tile), np.empty((len(keys), len(_MOMENTS)))
+    keyed = steps.withColumns({"_key": step_key, "_hit": F.expr("coalesce(sector_shock_idx, -1)")})
+    if n_positions > tile_size:
+        n_tiles = math.ceil(n_positions / tile_size)
+        sums = _sum_tiles(keyed.select("_key", "_hit").distinct(), factors, n_tiles)
+        return keyed.join(sums, ["_key", "_hit"]).drop("_key", "_hit")
+
+    tile = _Tile(factors.toArrow())
+
+    @F.arrow_udf(_SUMS_SCHEMA)
+    def noise(keys: pa.Array, hits: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays(tile.sums(keys.to_numpy(), hits.to_numpy()), _SUMS)
+
+    return keyed.withColumn("noise", noise("_key", "_hit")).drop("_key", "_hit")
+
+
+class _Tile:
+    """Some instruments, laid out like a row of draws. The ids 2k and 2k + 1 share the pair k."""
+
+    def __init__(self, factors: pa.Table):
+        ids = factors["instrument_id"].to_numpy()
+        self._pairs, places = np.unique(ids >> 1, return_inverse=True)
+        places += (ids & 1) * len(self._pairs)
+        width = 2 * len(self._pairs)
+        self._factors = np.array([np.bincount(places, factors[name], width) for name in _SUMS])
+        self._sectors = np.full(width, -1)
+        self._sectors[places] = factors["sector_idx"].to_numpy()
+
+    def sums(self, keys: np.ndarray, hits: np.ndarray) -> np.ndarray:
+        """One row for each of `_SUMS`, and one column per step."""
+        *linear, if_hit, squared = self._factors
+        at_once = max(1, _DRAWS_AT_ONCE // len(squared))
+        draw, sums = NormalDraws(self._pairs, at_once), np.empty((len(keys), len(_SUMS)))
         for hit in np.unique(hits):
-            factors = np.vstack([linear, if_hit * (sectors == hit)])
+            factors = np.array([*linear, if_hit * (self._sectors == hit)])
             alike = np.flatnonzero(hits == hit)
-            for steps in np.split(alike, range(tile, len(alike), tile)):
+            for steps in np.split(alike, range(at_once, len(alike), at_once)):
                 draws = draw(keys[steps])
                 sums[steps, :-1] = np.vecdot(draws[:, None], factors)
                 sums[steps, -1] = np.vecdot(np.square(draws, out=draws), squared)
-        sums[:, -1] -= sums[:, _MOMENTS.index("mean")] ** 2
-        return pa.StructArray.from_arrays(sums.T, _MOMENTS)
+        return sums.T
+
+
+def _sum_tiles(steps: DataFrame, factors: DataFrame, n_tiles: int) -> DataFrame:
+    cores = steps.sparkSession.sparkContext.defaultParallelism
+    n_blocks = max(math.ceil(steps.count() / _BLOCK_STEPS), cores)
+    blocks = steps.selectExpr(
+        "*", f"int(pmod(_key, {n_blocks})) AS block", f"explode(sequence(0, {n_tiles - 1})) AS tile"
+    )
+    tiles = factors.selectExpr(
+        "*",
+        f"explode(sequence(0, {n_blocks - 1})) AS block",
+        f"pmod(hash(shiftright(instrument_id, 1)), {n_tiles}) AS tile",
+    )
+    # A group is far more work than its size suggests, so the partitions must not be coalesced.
+    blocks, tiles = (
+        side.repartition(n_blocks * n_tiles, "block", "tile").groupBy("block", "tile")
+        for side in (blocks, tiles)
+    )
+    return (
+        blocks.cogroup(tiles)
+        .applyInArrow(_sum_tile, f"_key bigint, _hit int, {_SUMS_SCHEMA}")
+        .groupBy("_key", "_hit")
+        .agg(F.struct(*(F.sum(name).alias(name) for name in _SUMS)).alias("noise"))
+    )
+
 
-    return moments(step_key, F.coalesce(hit_sector, F.lit(-1)))
+def _sum_tile(block: pa.Table, tile: pa.Table) -> pa.Table:
+    keys, hits = block["_key"].to_numpy(), block["_hit"].to_numpy()
+    sums = _Tile(tile).sums(keys, hits) if len(tile) else np.zeros((len(_SUMS), len(keys)))
+    return pa.table([keys, hits, *sums], ["_key", "_hit", *_SUMS])

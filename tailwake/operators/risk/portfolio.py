@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailwake.functions.draws import draw_key, normal
@@ -22,7 +22,7 @@ from tailwake.operators.common.ordering import number_labels
 from tailwake.operators.common.sizing import SMALL_ROWS, settle
 from tailwake.operators.risk import model
 from tailwake.operators.risk.model import COMMON_LOADINGS, MOVES, STEP_KEYS
-from tailwake.operators.risk.noise import noise_moments
+from tailwake.operators.risk.noise import TILE_INSTRUMENTS, with_noise
 from tailwake.operators.risk.paths import path_stats
 from tailwake.operators.risk.positions import ZERO_TOTAL
 
@@ -69,12 +69,13 @@ _HIT_MOMENTS = {
 }
 
 # Across the instruments on one step: the mean and variance of their returns without noise, and the
-# covariance of those returns with the noise.
+# noise's variance and covariance with those returns.
 _MEAN_RETURN = " + ".join(f"{move} * mean_{name}" for name, move in MOVES.items())
 _RETURN_VARIANCE = " + ".join(
     f"{1 if a == b else 2} * {MOVES[a]} * {MOVES[b]} * cov_{a}_{b}"
     for a, b in combinations_with_replacement(MOVES, 2)
 )
+_NOISE_VARIANCE = "noise.mean_square - noise.mean * noise.mean"
 _NOISE_COVARIANCE = " + ".join(
     f"{move} * (noise.times_{name} - mean_{name} * noise.mean)" for name, move in MOVES.items()
 )
@@ -85,17 +86,16 @@ class Noise:
     """How the instruments' own noise is drawn. By default, each gets its own draw on every step.
 
     Attributes:
-        seed: With a step's keys, it decides the draws.
+        seed: With a step's keys and an instrument's id, it decides the draw.
         pooled: Draw only the portfolio's total noise, once per step. Its return has exactly the
             same distribution, at a cost that does not grow with the instruments. The instruments'
             mean return and variance then take their expected values.
-        vector_limit: Up to this many instruments are sent to the tasks and drawn as vectors. More
-            are valued cell by cell.
+        tile_size: About how many instruments a task holds at a time. It changes no result.
     """
 
     seed: int
     pooled: bool = False
-    vector_limit: int = SMALL_ROWS
+    tile_size: int = TILE_INSTRUMENTS
 
 
 @dataclass(frozen=True)
@@ -162,21 +162,16 @@ class Portfolio:
         self, steps: DataFrame, noise: Noise | None = None, keys: Sequence[str] = STEP_KEYS
     ) -> DataFrame:
         """Per step: the portfolio's return, and the plain mean and spread of instrument returns."""
-        if noise and not noise.pooled and self.n_instruments > noise.vector_limit:
-            cells = model.revalue(steps, self.positions)
-            valued = model.factor_returns(cells, noise.seed, [*keys, "instrument_id"])
-            return model.roll_up_cells(valued, keys)
-
         valued = model.with_components(self._with_moments(steps)).selectExpr(
             "*", f"{_MEAN_RETURN} AS mean_return", f"{_RETURN_VARIANCE} AS variance"
         )
         if noise and self.n_instruments:
-            valued = valued.withColumn("noise", self._noise_moments(noise, keys)).selectExpr(
+            valued = self._with_noise(valued, noise, keys).selectExpr(
                 *keys,
                 "market_shock",
                 "daily_return + noise.weighted AS daily_return",
                 "mean_return + noise.mean AS mean_return",
-                f"variance + 2 * ({_NOISE_COVARIANCE}) + noise.variance AS variance",
+                f"variance + 2 * ({_NOISE_COVARIANCE}) + {_NOISE_VARIANCE} AS variance",
             )
         n = self.n_instruments
         return valued.select(
@@ -199,19 +194,20 @@ class Portfolio:
             avg_cross_section_vol=F.avg("cross_section_vol"),
         )
 
-    def _noise_moments(self, noise: Noise, keys: Sequence[str]) -> Column:
+    def _with_noise(self, steps: DataFrame, noise: Noise, keys: Sequence[str]) -> DataFrame:
         key = draw_key(noise.seed, keys)
         if not noise.pooled:
-            return noise_moments(self.positions, key, "sector_shock_idx")
+            return with_noise(steps, key, self.positions, self.n_instruments, noise.tile_size)
         portfolio_vol, added_variance = self.positions.selectExpr(
             "sqrt(sum(pow(weight * noise_vol, 2)))", "avg(pow(noise_vol, 2)) * (1 - 1 / count(*))"
         ).first()
-        return F.struct(
+        pooled = F.struct(
             (normal(key, "pooled_noise") * portfolio_vol).alias("weighted"),
-            F.lit(added_variance).alias("variance"),
+            F.lit(added_variance).alias("mean_square"),
             F.lit(0.0).alias("mean"),
             *(F.lit(0.0).alias(f"times_{name}") for name in MOVES),
         )
+        return steps.withColumn("noise", pooled)
 
     def _with_moments(self, steps: DataFrame) -> DataFrame:
         """Give each step the weighted sum, mean and covariances of every loading in `MOVES`."""

@@ -23,8 +23,8 @@ TWO_INSTRUMENTS = [
 TWO_STEPS = [(0, 0, -0.05, 0.0, 0.02, 0, 0.025, 0.01), (0, 1, 0.01, 0.0, 0.01, 1, -0.005, 0.0)]
 
 
-def standard_normals(keys: np.ndarray, count: int) -> np.ndarray:
-    return NormalDraws(count, len(keys))(keys)
+def standard_normals(keys: np.ndarray, ids) -> np.ndarray:
+    return np.column_stack([NormalDraws(np.array([n // 2]), len(keys))(keys)[:, n % 2] for n in ids])
 
 
 def test_two_instruments_on_two_steps_by_hand(spark):
@@ -123,10 +123,10 @@ def test_draws_depend_only_on_the_seed_and_the_keys(spark):
 
 
 def test_vector_draws_are_independent_standard_normals():
-    draws = standard_normals(np.arange(-20_000, 20_000), 7)
+    draws = standard_normals(np.arange(-20_000, 20_000), range(7))
     assert np.cov(np.hstack([draws[1:], draws[:-1]]).T) == approx(np.eye(14), abs=0.03)
     assert (draws.mean(), (draws**4).mean()) == approx((0, 3), abs=0.08)
-    assert (standard_normals(np.array([5]), 7) == draws[20_005]).all()
+    assert (standard_normals(np.array([5]), range(7)) == draws[20_005]).all()
 
 
 def test_noise_is_added_to_every_instrument(spark, awkward_dir):
@@ -136,7 +136,8 @@ def test_noise_is_added_to_every_instrument(spark, awkward_dir):
         quiet.withColumn("key", draw_key(9, model.STEP_KEYS)), *model.STEP_KEYS, "instrument_id"
     )
     count = portfolio.n_instruments
-    noise = standard_normals(cells.key.to_numpy()[::count], count).ravel() * cells.noise_vol
+    draws = standard_normals(cells.key.to_numpy()[::count], cells.instrument_id[:count])
+    noise = draws.ravel() * cells.noise_vol
     returns = (cells.daily_return + noise).to_numpy().reshape(-1, count)
 
     daily = to_pandas(portfolio.daily(steps, Noise(9)), *model.STEP_KEYS)
@@ -149,7 +150,7 @@ def test_noise_is_added_to_every_instrument(spark, awkward_dir):
     assert (daily.tail_event_pnl == daily.portfolio_daily_return * is_tail).all()
 
 
-@pytest.mark.parametrize("noise", [Noise(1), Noise(1, vector_limit=10), Noise(1, pooled=True)])
+@pytest.mark.parametrize("noise", [Noise(1), Noise(1, tile_size=10), Noise(1, pooled=True)])
 def test_noise_has_the_variance_of_the_model(spark, small_dir, noise):
     portfolio, steps = house_portfolio(spark, small_dir), delivered_steps(spark, small_dir)
     quiet = to_pandas(portfolio.daily(steps), *model.STEP_KEYS)
@@ -166,6 +167,25 @@ def test_noise_has_the_variance_of_the_model(spark, small_dir, noise):
     assert added == approx(variances.mean(), rel=0.02)
 
 
+@pytest.mark.parametrize("tile_size", [1, 4])
+def test_noise_is_the_same_in_tiles_of_any_size(spark, awkward_dir, tile_size):
+    portfolio, steps = house_portfolio(spark, awkward_dir), delivered_steps(spark, awkward_dir)
+    tiled = portfolio.daily(steps, Noise(3, tile_size=tile_size))
+    assert_same(tiled, portfolio.daily(steps, Noise(3)))
+
+
+def test_an_instrument_without_weight_changes_no_portfolio_return(spark):
+    held = [(3 * n + 1, f"S{n % 7}", "Share", 1.0, 0.1, 0.2, 0.0, 1.0, 5) for n in range(10_000)]
+    idle = (0, "S0", "Share", 0.0, 0.1, 0.9, 0.0, 1.0, 5)
+    returns = (
+        Portfolio.from_instruments(frame(spark, "instruments", rows))
+        .daily(frame(spark, "shocks", TWO_STEPS), Noise(3))
+        .select(*model.STEP_KEYS, "portfolio_daily_return")
+        for rows in (held, [idle, *held])
+    )
+    assert_same(*returns)
+
+
 def test_noise_ignores_order_and_splitting(spark, awkward_dir):
     instruments = read_table(spark, awkward_dir, "instruments").repartition(3, "beta")
     steps = delivered_steps(spark, awkward_dir).repartition(7)
