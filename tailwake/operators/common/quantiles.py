@@ -71,19 +71,26 @@ def order_statistics(
     ranks: Mapping[str, Rank],
     by: Sequence[str] = (),
     sort_limit: int = SORT_LIMIT,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """The values at the given ranks of each group, with the tail of values at or below them.
 
     There is one row per group that has non-null values, with the columns ``by``, ``n_values`` and,
     under each rank's name, a struct of ``value``, ``n_tail`` and ``tail_mean``. Equal values are
     ranked separately, and all of them belong to the tail.
+
+    The values are copied to a scratch table first. Rows that are cheap to read again are searched
+    where they lie, if the caller gives their number as ``n_rows``.
     """
     keys = list(by) or ["_all"]
     values = rows.withColumns({"_all": F.lit(True), "_value": F.col(column).cast("double")})
-    values, measured = materialize_measured(values[[*keys, "_value"]], n_values=F.count("_value"))
+    values = values.select(*keys, "_value")
+    if n_rows is None:
+        values, measured = materialize_measured(values, n_values=F.count("_value"))
+        n_rows = measured["n_values"]
     values = values.where("_value IS NOT NULL")
 
-    exact = measured["n_values"] <= sort_limit
+    exact = n_rows <= sort_limit
     histogram = _histogram(values, keys, "_value" if exact else _SLOT_BY_MAGNITUDE)
     searches = _start_searches(histogram, keys, list(ranks.values()))
     while not exact:

@@ -1,7 +1,8 @@
 """Scenario reduction by k-means.
 
-The starting centres come from a bounded sample that is picked by a hash of the ids, so they do not
-depend on how the input is split. Lloyd's iterations then run over all scenarios in Spark.
+Starting centres are picked from all scenarios by k-means++, with draws hashed from their ids, so
+they do not depend on how the input is split. Each pick, like each of Lloyd's iterations, is one
+aggregate over the stored scenarios.
 """
 
 from collections.abc import Sequence
@@ -10,6 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tailwake.functions.draws import draw_key, uniform
 from tailwake.functions.returns import volatility
 from tailwake.functions.sql import sql_array
 from tailwake.operators.common.missing import has_all
@@ -17,9 +19,6 @@ from tailwake.operators.common.sizing import no_rows
 from tailwake.runtime.workspace import materialize_measured
 
 OUTCOME_FEATURES = ("cumulative_return", "annualized_vol", "worst_day")
-SEED_POINTS = 2_000
-_RESTARTS = 10
-_MAX_PASSES = 100
 # The split stands once no more than this share of the scenarios has a nearer cluster mean.
 _SETTLED_SHARE = 0.005
 _SAME_DISTANCE = 1e-9
@@ -30,7 +29,7 @@ def reduce_scenarios(
     results: DataFrame,
     n_clusters: int = 6,
     features: Sequence[str] = OUTCOME_FEATURES,
-    seed_points: int = SEED_POINTS,
+    seed: int = 0,
 ) -> DataFrame:
     """Cluster scenarios on their standardised features, and mark the one nearest to each mean.
 
@@ -53,15 +52,8 @@ def reduce_scenarios(
         }
     )
 
-    sample = (
-        points.groupBy(*features)
-        .agg(F.count("*").alias("_copies"), F.min(F.xxhash64("scenario_id")).alias("_pick"))
-        .orderBy("_pick")
-        .select(*features, "_copies")
-    )
-    sample = np.array(sample.take(max(seed_points, n_clusters)))
-    centres = _starting_centres(sample[:, :-1], sample[:, -1], min(n_clusters, len(sample)))
-    centres, means = _iterate(points, features, centres)
+    centres = _add_centres(points, features, [], n_clusters, seed)
+    centres, means = settle_clusters(points, features, np.array(sorted(centres)), seed)
 
     members = _with_nearest(points, features, centres).select(
         "scenario_id",
@@ -74,69 +66,68 @@ def reduce_scenarios(
     return members.withColumn("is_representative", F.col("scenario_id") == representative)
 
 
-def _iterate(
-    points: DataFrame, features: Sequence[str], centres: np.ndarray
+def settle_clusters(
+    points: DataFrame, features: Sequence[str], centres: np.ndarray, seed: int = 0
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Run Lloyd's passes. Returns the centres that define the split, and its clusters' means."""
-    means = centres
-    for number in range(_MAX_PASSES):
+    """Run Lloyd's passes. Returns the centres that define the split, and its clusters' means.
+
+    A cluster that empties is started again from a point far from the other means. That and every
+    pass lower the sum of squared distances, so the passes end.
+    """
+    n_clusters, before = len(centres), None
+    while True:
+        stray = F.lit(False)
+        if before is not None:
+            own = _squared_distances(features, centres)[F.col("before")]
+            stray = F.sqrt(own) > F.sqrt("_nearest") + _SAME_DISTANCE
+        split = points if before is None else _with_nearest(points, features, before, "before")
         clusters = sorted(
-            _with_nearest(_with_nearest(points, features, centres, "before"), features, means)
+            _with_nearest(split, features, centres)
             .groupBy("cluster")
-            .agg(F.count("*"), F.expr("count_if(cluster != before)"), *map(F.avg, features))
+            .agg(F.count("*"), F.count_if(stray), *map(F.avg, features))
             .collect()
         )
-        sizes, moves = np.array(clusters)[:, 1:3].T
-        if number and (len(clusters) < len(means) or moves.sum() <= _SETTLED_SHARE * sizes.sum()):
-            break
-        centres, means = means, np.array(clusters)[:, 3:]
-        if np.allclose(centres, means, rtol=0, atol=_SAME_DISTANCE):
+        _, n_points, n_strays = np.sum(clusters, axis=0)[:3]
+        if before is not None and n_strays <= _SETTLED_SHARE * n_points:
+            return before, centres
+        means = [cluster[3:] for cluster in clusters]
+        before = centres if len(means) == len(centres) else None
+        centres = np.array(_add_centres(points, features, means, n_clusters, seed))
+
+
+def _add_centres(
+    points: DataFrame, features: Sequence[str], centres: list[tuple], count: int, seed: int
+) -> list[tuple]:
+    """Draw points as centres, by their squared distance to the nearest, until there are enough."""
+    while len(centres) < count:
+        odds = F.array_min(_squared_distances(features, centres)) if centres else F.lit(1.0)
+        # Of exponential clocks, each rings first with a chance in proportion to its rate.
+        wait = -F.log(uniform(draw_key(seed, ["scenario_id"]), f"centre {len(centres)}"))
+        (drawn,) = points.agg(F.min_by(F.struct(*features), F.try_divide(wait, odds))).first()
+        if drawn is None:
             break
-    return centres, means
-
-
-def _starting_centres(points: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
-    """The sorted centres of the best of several k-means++ runs. Each is nearest to some point."""
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
-
-    def run(random: np.random.Generator) -> np.ndarray:
-        centres = points[[random.choice(len(points), p=weights / weights.sum())]]
-        while len(centres) < count:
-            odds = weights * distances(centres).min(axis=1)
-            centres = np.vstack([centres, points[random.choice(len(points), p=odds / odds.sum())]])
-        labels = distances(centres).argmin(axis=1)
-        for _ in range(_MAX_PASSES):
-            membership = (labels == np.arange(count)[:, None]) * weights
-            means = membership @ points / membership.sum(axis=1, keepdims=True)
-            labels, before = distances(means).argmin(axis=1), labels
-            if len(np.unique(labels)) < count:
-                break
-            centres = means
-            if (labels == before).all():
-                break
-        return centres
-
-    runs = (run(np.random.default_rng(seed)) for seed in range(_RESTARTS))
-    best = min(runs, key=lambda centres: weights @ distances(centres).min(axis=1))
-    return np.array(sorted(best.tolist()))
-
-
-def _squared_distances(features: Sequence[str], centres: np.ndarray) -> Column:
+        centres = [*centres, tuple(drawn)]
+    return centres
+
+
+def _squared_distances(features: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
     sums = (
         " + ".join(f"pow({name} - {x}D, 2)" for name, x in zip(features, centre))
         for centre in centres
     )
-    return F.expr(f"{sql_array(sums)}")
+    return F.expr(sql_array(sums))
 
 
 def _with_nearest(
     points: DataFrame, features: Sequence[str], centres: np.ndarray, name: str = "cluster"
 ) -> DataFrame:
-    measured = points.withColumn("_distances", _squared_distances(features, centres))
-    nearest = F.expr("int(array_position(_distances, array_min(_distances))) - 1")
-    return measured.withColumn(name, nearest).drop("_distances")
+    """Add the number of the nearest centre, and the squared distance to it as ``_nearest``."""
+    return (
+        points.withColumn("_distances", _squared_distances(features, centres))
+        .withColumn("_nearest", F.array_min("_distances"))
+        .withColumn(name, F.expr("int(array_position(_distances, _nearest)) - 1"))
+        .drop("_distances")
+    )
 
 
 def _per_cluster(members: DataFrame, aggregate: Column) -> Column:

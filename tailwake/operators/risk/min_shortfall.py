@@ -2,8 +2,9 @@
 
 The signed shortfall is concave in the weights. Each pass over the steps measures it for one mix,
 along with every sector's mean return over that mix's tail. Those means define a plane that no
-mix's shortfall can exceed. A small linear program over the planes gives the next mix to try, and a
-ceiling that proves how close the best mix so far is to the optimum.
+mix's shortfall can exceed. The best mix under the planes is the next to try, and its level is a
+ceiling that proves how close the best mix so far is to the optimum. Planes and mixes take one number
+per sector, and nothing takes one per pair of sectors.
 """
 
 import numpy as np
@@ -11,18 +12,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tailwake.operators.common.sizing import collect_if_small, no_rows
-from tailwake.operators.risk.metrics import tail_risk
+from tailwake.operators.common.quantiles import order_statistics
+from tailwake.operators.common.sizing import no_rows
 from tailwake.operators.risk.model import COMMON_LOADINGS, MOVES
 from tailwake.operators.risk.portfolio import Portfolio
-from tailwake.runtime.workspace import materialize_measured
+from tailwake.runtime.workspace import materialize_measured, scratch_scope
 
-MAX_SECTORS = 500
-_MAX_PASSES = 1_000
 _EPSILON = 1e-11
 _SCHEMA = "sector string, weight double, shortfall double, equal_weight_shortfall double"
 
 
+@scratch_scope()
 def min_shortfall_weights(
     portfolio: Portfolio,
     steps: DataFrame,
@@ -36,105 +36,114 @@ def min_shortfall_weights(
     ``max_overweight`` times an equal share.
     """
     spark = steps.sparkSession
-    sectors = collect_if_small(portfolio.sectors, MAX_SECTORS)
-    if sectors is None:
-        raise ValueError(f"cannot optimise over more than {MAX_SECTORS} sectors")
-    numbers = ", ".join(str(sector.sector_idx) for sector in sectors) or "int(null)"
+    means = [f"mean_{name}" for name in (*COMMON_LOADINGS, "sector_beta")]
+    sectors = portfolio.sectors.select("sector", "sector_idx", *means).toArrow()
+    sectors = sectors.sort_by("sector_idx")
     moves, measured = materialize_measured(
-        steps.selectExpr(
-            f"int(coalesce(array_position(array({numbers}), sector_shock_idx), 0)) - 1 AS hit",
-            *(f"{move} AS {name}" for name, move in MOVES.items()),
-        ),
+        steps.selectExpr("sector_shock_idx", *(f"{move} {name}" for name, move in MOVES.items())),
         n_steps=F.count("*"),
     )
-    if not sectors or not measured["n_steps"]:
+    n_steps = measured["n_steps"]
+    if not len(sectors) or not n_steps:
         return no_rows(spark, _SCHEMA)
-
-    n_tail = -(-measured["n_steps"] * (100 - confidence) // 100)
-    common = np.array([[sector[f"mean_{name}"] for name in COMMON_LOADINGS] for sector in sectors])
-    own = np.array([sector.mean_sector_beta for sector in sectors])
+    n_tail = -(-n_steps * (100 - confidence) // 100)
 
     mix = np.full(len(sectors), 1 / len(sectors))
     planes, tried = [], []
-    for _ in range(_MAX_PASSES):
-        planes.append(_tail_means(moves, common, own, mix, n_tail, confidence))
+    while True:
+        planes.append(_tail_means(moves, n_steps, n_tail, sectors, mix))
         tried.append((planes[-1] @ mix, mix))
         shortfall, best = max(tried, key=lambda attempt: attempt[0])
-        mix, ceiling = best_mix_under(np.array(planes), max_overweight / len(sectors))
-        if ceiling - shortfall <= tolerance * abs(ceiling) + _EPSILON * np.abs(planes).max():
+        gap = tolerance * abs(shortfall) + 100 * _EPSILON * np.abs(planes).max()
+        mix, ceiling = best_mix_under(np.array(planes), max_overweight / len(sectors), gap / 10)
+        if ceiling - shortfall <= gap:
             columns = {
-                "sector": [sector.sector for sector in sectors],
+                "sector": sectors["sector"],
                 "weight": best,
                 "shortfall": np.full(len(best), shortfall),
                 "equal_weight_shortfall": np.full(len(best), tried[0][0]),
             }
             return spark.createDataFrame(pa.table(columns))
-    raise ArithmeticError("the search for the best mix did not converge")
 
 
 def _tail_means(
-    moves: DataFrame,
-    common: np.ndarray,
-    own: np.ndarray,
-    mix: np.ndarray,
-    n_tail: int,
-    confidence: int,
+    moves: DataFrame, n_steps: int, n_tail: int, sectors: pa.Table, mix: np.ndarray
 ) -> np.ndarray:
     """Each sector's mean return over the ``n_tail`` worst steps of the mix."""
-    hit_betas = ", ".join(f"{loading}D" for loading in mix * own)
+    common = np.column_stack([sectors[f"mean_{name}"] for name in COMMON_LOADINGS])
+    own = sectors["mean_sector_beta"].to_numpy()
+    if_hit = {
+        "sector_shock_idx": sectors["sector_idx"].cast(pa.int32()),
+        "place": np.arange(len(mix)),
+        "loading": mix * own,
+    }
     terms = [f"{loading}D * {name}" for name, loading in zip(COMMON_LOADINGS, mix @ common)]
-    terms.append(f"coalesce(get(array({hit_betas}), hit), 0) * hit_beta")
-    valued = moves.withColumn("mix_return", F.expr(" + ".join(terms)))
-    risk = tail_risk(valued, column="mix_return", confidences=[confidence]).first()
-    cut = risk[f"var_{confidence}"]
+    valued = moves.join(
+        moves.sparkSession.createDataFrame(pa.table(if_hit)), "sector_shock_idx", "left"
+    ).withColumn("mix_return", F.expr(" + ".join([*terms, "coalesce(loading, 0) * hit_beta"])))
+
+    found = order_statistics(valued, "mix_return", {"cut": lambda _: F.lit(n_tail)}, n_rows=n_steps)
+    cut = found.first().cut.value
     groups = (
         valued.where(F.col("mix_return") <= cut)
-        .groupBy("hit", (F.col("mix_return") == cut).alias("tied"))
+        .groupBy(F.expr("coalesce(place, -1) AS place"), (F.col("mix_return") == cut).alias("tied"))
         .agg(F.count("*").alias("n_steps"), *(F.sum(name).alias(name) for name in MOVES))
-        .collect()
+        .toArrow()
+        .to_pandas()
     )
 
     # Steps that tie at the cut share what room the tail has left.
-    room = n_tail - sum(group.n_steps for group in groups if not group.tied)
-    tied_share = room / sum(group.n_steps for group in groups if group.tied)
-    totals = np.zeros(len(mix))
-    for group in groups:
-        share = tied_share if group.tied else 1.0
-        totals += share * common @ [group[name] for name in COMMON_LOADINGS]
-        if group.hit >= 0:
-            totals[group.hit] += share * own[group.hit] * group.hit_beta
-    return totals / n_tail
-
-
-def best_mix_under(planes: np.ndarray, cap: float) -> tuple[np.ndarray, float]:
-    """The weights from 0 to ``cap``, summing to 1, that maximise ``min(planes @ weights)``.
-
-    Returns them with that maximum. The planes are first lifted above zero, which leaves the best
-    mix unchanged and lets the simplex method start from the origin.
+    room = n_tail - groups.n_steps[~groups.tied].sum()
+    shares = np.where(groups.tied, room / groups.n_steps[groups.tied].sum(), 1.0)
+    hit_moves = np.bincount(groups.place + 1, shares * groups.hit_beta, len(mix) + 1)[1:]
+    return (common @ (shares @ groups[list(COMMON_LOADINGS)].to_numpy()) + own * hit_moves) / n_tail
+
+
+def best_mix_under(planes: np.ndarray, cap: float, gap: float = 0.0) -> tuple[np.ndarray, float]:
+    """Weights from 0 to ``cap``, summing to 1, that maximise ``min(planes @ weights)``.
+
+    Returns them with a ceiling on that maximum which they miss by ``gap`` at most. They are a blend
+    of corners of the allowed set, which are generated one by one as the planes call for them.
     """
-    n_planes, n_weights = planes.shape
-    lifted = 1 + (planes - planes.min()) / (np.ptp(planes) or 1.0)
-    # The variables are the weights, the level that every plane must reach, and one slack per row.
-    on_weights = np.vstack([-lifted, np.eye(n_weights), np.ones(n_weights)])
-    on_level = np.r_[np.ones(n_planes), np.zeros(n_weights + 1)]
-    limits = np.r_[np.zeros(n_planes), np.full(n_weights, cap), 1.0]
-    table = np.column_stack([on_weights, on_level, np.eye(len(limits)), limits])
-    gains = np.zeros(table.shape[1])
-    gains[n_weights] = 1.0
-    basis = np.arange(len(limits)) + n_weights + 1
-
-    # Bland's rule: always the lowest eligible variable, so that the method cannot cycle.
-    while (improving := np.flatnonzero(gains[:-1] > _EPSILON)).size:
-        entering = improving[0]
-        rows = np.flatnonzero(table[:, entering] > _EPSILON)
-        ratios = table[rows, -1] / table[rows, entering]
-        leaving = min(rows[ratios <= ratios.min() + _EPSILON], key=basis.__getitem__)
-        pivot = table[leaving] / table[leaving, entering]
-        table -= np.outer(table[:, entering], pivot)
-        gains -= gains[entering] * pivot
-        table[leaving], basis[leaving] = pivot, entering
-
-    solution = np.zeros(table.shape[1])
-    solution[basis] = table[:, -1]
-    weights = solution[:n_weights].clip(0, cap)
-    return weights, (planes @ weights).min()
+    corners = [_best_corner(planes[-1], cap)]
+    while True:
+        shares, emphasis = _solve_game(corners @ planes.T)
+        mix, corner = shares @ corners, _best_corner(emphasis @ planes, cap)
+        ceiling = emphasis @ planes @ corner
+        if ceiling - (planes @ mix).min() <= gap or (corners == corner).all(axis=1).any():
+            return mix.clip(0, cap), ceiling
+        corners.append(corner)
+
+
+def _best_corner(gains: np.ndarray, cap: float) -> np.ndarray:
+    """Give ``cap`` to one sector after the other, by falling gain, until all weight is spent."""
+    corner = np.empty(len(gains))
+    corner[np.argsort(-gains, kind="stable")] = (1 - cap * np.arange(len(gains))).clip(0, cap)
+    return corner
+
+
+def _solve_game(payoffs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The best blend of the rows against the worst of the columns, by Bland's pivoting rule."""
+    n_rows, n_columns = payoffs.shape
+    table = np.ones((n_rows + 1, n_columns + 1))
+    table[:-1, :-1] += (payoffs - payoffs.min()) / (np.ptp(payoffs) or 1.0)
+    table[-1] = np.r_[np.full(n_columns, -1.0), 0.0]
+    beside, above = np.split(np.arange(n_rows + n_columns), [n_rows])
+
+    while (improving := np.flatnonzero(table[-1, :-1] < -_EPSILON)).size:
+        column = min(improving, key=above.__getitem__)
+        rows = np.flatnonzero(table[:-1, column] > _EPSILON)
+        ratios = table[rows, -1] / table[rows, column]
+        row = min(rows[ratios <= ratios.min() + _EPSILON], key=beside.__getitem__)
+        pivot, multiples = table[row, column], table[:, column].copy()
+        table[:, column] = np.arange(n_rows + 1) == row
+        line = table[row] / pivot
+        table -= np.outer(multiples, line)
+        table[row] = line
+        beside[row], above[column] = above[column], beside[row]
+
+    odds = np.zeros(n_rows + n_columns)
+    odds[above] = np.where(above < n_rows, table[-1, :-1], 0)
+    odds[beside] = np.where(beside < n_rows, 0, table[:-1, -1])
+    of_rows, of_columns = np.split(odds.clip(min=0), [n_rows])
+    return of_rows / of_rows.sum(), of_columns / of_columns.sum()

@@ -1,53 +1,115 @@
 """Weights under which every instrument of a portfolio carries the same share of its risk.
 
-Instrument returns are linear in a few factors, so their covariance matrix is ``B B' + D`` with a
-thin B and a diagonal D. Only the factors' covariances are estimated, and no pair of instruments is
-ever formed, neither in Spark nor in the solver.
+Instrument returns are linear in two common factors and in the move of the one sector that a day
+hits. Their covariance matrix is therefore a diagonal, plus one outer product within each sector,
+plus a part of rank five. Each instrument takes its sector's moments along by a join, and no pair of
+instruments or sectors is ever formed, neither in Spark nor in the solver.
 """
 
+from dataclasses import dataclass
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tailwake.operators.common.sizing import collect_if_small
+from tailwake.operators.common.sizing import no_rows
 from tailwake.operators.risk.model import MOVES
 
-MAX_HIT_SECTORS = 2_000
-_HELD_COLUMNS = ("sector_idx", "beta", "credit_beta", "sector_beta", "noise_vol")
+# An instrument's entries in the three parts of the covariance, the last five for the shared part.
+_ENTRIES = {
+    "own": "pow(noise_vol, 2)",
+    "in_sector": "sector_beta * sqrt(hit_square)",
+    "beta": "beta",
+    "credit_beta": "credit_beta",
+    "with_market": "sector_beta * hit_with_market",
+    "with_credit": "sector_beta * hit_with_credit",
+    "mean_hit": "sector_beta * hit_mean",
+}
+_SCHEMA = "portfolio_id bigint, instrument_id bigint, weight double, daily_vol double"
 _MAX_NEWTON_STEPS = 500
 
 
+@dataclass(frozen=True)
+class Covariance:
+    """``diag(own) + shared @ core @ shared.T``, plus ``in_sector`` times itself in each sector.
+
+    Instruments are ordered by ``sectors``, which are numbered from zero without gaps.
+    """
+
+    own: np.ndarray
+    sectors: np.ndarray
+    in_sector: np.ndarray
+    shared: np.ndarray
+    core: np.ndarray
+
+    def diagonal(self) -> np.ndarray:
+        return self.own + self.in_sector**2 + np.vecdot(self.shared @ self.core, self.shared)
+
+    def times(self, x: np.ndarray) -> np.ndarray:
+        within = self.in_sector * np.bincount(self.sectors, self.in_sector * x)[self.sectors]
+        return self.own * x + within + self.shared @ (self.core @ (x @ self.shared))
+
+    def solve(self, ridge: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """Divide ``y`` by the matrix plus ``diag(ridge)``, by Sherman-Morrison and Woodbury."""
+        diagonal, in_sector = (self.own + ridge)[:, None], self.in_sector[:, None]
+        scaled = np.column_stack([in_sector, y, self.shared]) / diagonal
+        starts = np.searchsorted(self.sectors, np.arange(self.sectors[-1] + 1))
+        sums = np.add.reduceat(in_sector * scaled, starts)
+        solved = scaled[:, 1:] - scaled[:, :1] * (sums[:, 1:] / (1 + sums[:, :1]))[self.sectors]
+        small = self.core @ (self.shared.T @ solved)
+        through_shared = np.linalg.solve(np.eye(len(small)) + small[:, 1:], small[:, 0])
+        return solved[:, 0] - solved[:, 1:] @ through_shared
+
+
 def risk_parity_weights(holdings: DataFrame, instruments: DataFrame, days: DataFrame) -> DataFrame:
     """One row per portfolio and held instrument, with its ``weight`` and the ``daily_vol`` reached.
 
-    Takes usable instruments and days. Lots are reduced to distinct instruments first, so a
-    portfolio's row is bounded by the instrument master, however many lots it has.
+    Takes usable instruments and days, and gives no rows with fewer than two days. Lots are reduced
+    to distinct instruments first, so a portfolio's row is bounded by the instrument master.
     """
-    instruments = instruments.where("noise_vol > 0")
-    hit_sectors, covariance = _factor_covariance(days, instruments)
-
-    def solve(sector_idx, beta, credit_beta, sector_beta, noise_vol) -> tuple[np.ndarray, float]:
-        held = np.flatnonzero(np.isin(hit_sectors, sector_idx))
-        in_sector = sector_idx[:, None] == hit_sectors[held]
-        loadings = np.column_stack([beta, credit_beta, in_sector * sector_beta[:, None]])
-        factors = [0, 1, *(held + 2)]
-        scales, axes = np.linalg.eigh(covariance[np.ix_(factors, factors)])
-        return equal_risk_weights(loadings @ axes * np.sqrt(scales.clip(min=0)), noise_vol**2)
+    moves = days.selectExpr(
+        "sector_shock_idx AS sector_idx",
+        f"{MOVES['beta']} AS market",
+        f"{MOVES['credit_beta']} AS credit",
+        f"{MOVES['hit_beta']} AS hit",
+    )
+    common = moves.selectExpr(
+        "count(*) AS n_days",
+        "avg(market) AS market",
+        "avg(credit) AS credit",
+        "array(var_samp(market), covar_samp(market, credit), var_samp(credit)) AS covariances",
+    ).first()
+    if common.n_days < 2:
+        return no_rows(days.sparkSession, _SCHEMA)
+    core = _core(common)
+
+    def solve(sector_idx, own, in_sector, *shared) -> tuple[np.ndarray, float]:
+        _, sectors = np.unique(sector_idx, return_inverse=True)
+        return equal_risk_weights(Covariance(own, sectors, in_sector, np.array(shared).T, core))
 
     @F.pandas_udf("weights array<double>, daily_vol double")
     def solutions(portfolios: pd.DataFrame) -> pd.DataFrame:
         solved = [solve(*map(np.asarray, held)) for held in portfolios.itertuples(index=False)]
         return pd.DataFrame(solved, columns=["weights", "daily_vol"])
 
+    entries = (
+        instruments.where("noise_vol > 0")
+        .join(_sector_moments(moves, common), "sector_idx", "left")
+        .selectExpr(
+            "coalesce(sector_idx, -1) AS sector_idx",
+            "instrument_id",
+            *(f"coalesce({entry}, 0) AS {name}" for name, entry in _ENTRIES.items()),
+        )
+    )
+    inputs = F.struct(*(f"held.{name}" for name in ("sector_idx", *_ENTRIES)))
     return (
-        holdings.where(F.lit(covariance is not None))
-        .select("portfolio_id", "instrument_id")
+        holdings.select("portfolio_id", "instrument_id")
         .distinct()
-        .join(instruments.fillna({"sector_idx": -1}), "instrument_id")
+        .join(entries, "instrument_id")
         .groupBy("portfolio_id")
-        .agg(F.sort_array(F.collect_list(F.struct("instrument_id", *_HELD_COLUMNS))).alias("held"))
-        .withColumn("solution", solutions(F.struct(*(f"held.{name}" for name in _HELD_COLUMNS))))
+        .agg(F.sort_array(F.collect_list(F.struct(*entries.columns))).alias("held"))
+        .withColumn("solution", solutions(inputs))
         .selectExpr(
             "portfolio_id",
             "inline(arrays_zip(held.instrument_id, solution.weights)) AS (instrument_id, weight)",
@@ -56,60 +118,43 @@ def risk_parity_weights(holdings: DataFrame, instruments: DataFrame, days: DataF
     )
 
 
-def equal_risk_weights(common: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, float]:
-    """The weights and their volatility, for the covariance ``common @ common.T + diag(own)``.
+def equal_risk_weights(covariance: Covariance) -> tuple[np.ndarray, float]:
+    """The weights under which all instruments add the same risk, and their volatility.
 
     They are proportional to the minimum of the convex ``x'Cx / 2 - sum(log x)``, found by damped
-    Newton steps (Spinu, 2013). Each step inverts the Hessian by the Woodbury identity.
+    Newton steps (Spinu, 2013).
     """
-
-    def times_covariance(x: np.ndarray) -> np.ndarray:
-        return common @ (common.T @ x) + own * x
-
-    x = 1 / np.sqrt((common**2).sum(axis=1) + own)
-    x *= np.sqrt(len(x) / (x @ times_covariance(x)))
-    identity = np.eye(common.shape[1])
+    x = 1 / np.sqrt(covariance.diagonal())
+    x *= np.sqrt(len(x) / (x @ covariance.times(x)))
     for _ in range(_MAX_NEWTON_STEPS):
-        diagonal = own + x**-2
-        gradient = (times_covariance(x) - 1 / x) / diagonal
-        scaled = common / diagonal[:, None]
-        step = gradient - scaled @ np.linalg.solve(
-            identity + common.T @ scaled, common.T @ gradient
-        )
+        step = covariance.solve(x**-2, covariance.times(x) - 1 / x)
         change = np.abs(step / x).max()
         x -= step / (1 + change)
         if change < 1e-8:
             weights = x / x.sum()
-            return weights, np.sqrt(weights @ times_covariance(weights))
+            return weights, np.sqrt(weights @ covariance.times(weights))
     raise ArithmeticError("the risk parity weights did not converge")
 
 
-def _factor_covariance(
-    days: DataFrame, instruments: DataFrame
-) -> tuple[np.ndarray, np.ndarray | None]:
-    """The sectors ever hit, and the covariance of the market, credit and those sectors' moves.
+def _sector_moments(moves: DataFrame, common: Row) -> DataFrame:
+    """The moments of each sector's move, which is zero on the days that hit another."""
+    degrees = common.n_days - 1
+    return moves.groupBy("sector_idx").agg(
+        F.expr(f"sum(hit) / {common.n_days} AS hit_mean"),
+        F.expr(f"sum(hit * hit) / {degrees} AS hit_square"),
+        F.expr(f"sum(hit * (market - {common.market}D)) / {degrees} AS hit_with_market"),
+        F.expr(f"sum(hit * (credit - {common.credit}D)) / {degrees} AS hit_with_credit"),
+    )
 
-    The covariance is None with fewer than two days.
-    """
-    known = instruments.select("sector_idx").distinct()
-    moves = list(MOVES.values())
-    products = ", ".join(f"sum({a} * {b})" for a in moves for b in moves)
-    groups = collect_if_small(
-        days.join(known, F.expr("sector_shock_idx = sector_idx"), "left")
-        .groupBy("sector_idx")
-        .agg(F.expr(f"array({products}) AS products")),
-        MAX_HIT_SECTORS,
+
+def _core(common: Row) -> np.ndarray:
+    market, mixed, credit = common.covariances
+    return np.array(
+        [
+            [market, mixed, 1, 0, 0],
+            [mixed, credit, 0, 1, 0],
+            [1, 0, 0, 0, 0],
+            [0, 1, 0, 0, 0],
+            [0, 0, 0, 0, -common.n_days / (common.n_days - 1)],
+        ]
     )
-    if groups is None:
-        raise ValueError(f"the market history hits more than {MAX_HIT_SECTORS} sectors")
-
-    # Sums of products of: the constant 1, the market move, the credit move, each sector's move.
-    sectors = sorted(group.sector_idx for group in groups if group.sector_idx is not None)
-    sums = np.zeros((3 + len(sectors), 3 + len(sectors)))
-    for sector, group_sums in groups:
-        axes = [0, 1, 2] if sector is None else [0, 1, 2, 3 + sectors.index(sector)]
-        sums[np.ix_(axes, axes)] += np.reshape(group_sums, (4, 4))[: len(axes), : len(axes)]
-    n_days, totals = sums[0, 0], sums[0, 1:]
-    if n_days < 2:
-        return np.array(sectors), None
-    return np.array(sectors), (sums[1:, 1:] - np.outer(totals, totals) / n_days) / (n_days - 1)

@@ -10,10 +10,18 @@ from pytest import approx
 
 from tailwake.operators.risk import clustering, factors, reverse_stress
 from tailwake.operators.risk.min_shortfall import best_mix_under
-from tailwake.operators.risk.risk_parity import equal_risk_weights
+from tailwake.operators.risk.risk_parity import Covariance, equal_risk_weights
 from tailwake.plans import books, books_sql, clients, clients_sql, house, scenarios
 from tailwake.plans.common_sql import COMPONENTS, HAS_FACTORS, HOUSE_VALUATION, USABLE_INSTRUMENTS
-from tests.support import assert_same, frame, query, rows_of, to_pandas, write_inputs
+from tests.support import (
+    assert_same,
+    frame,
+    query,
+    rows_of,
+    scratch_tables,
+    to_pandas,
+    write_inputs,
+)
 
 BOOKED_DAYS = """(
     SELECT * FROM booked_returns
@@ -191,11 +199,42 @@ def test_risk_parity_converges_for_hedges_with_little_noise():
     random = np.random.default_rng(5)
     for size in (1, 2, 5, 300):
         common, own = random.normal(0, 0.02, (size, 3)), 10 ** random.uniform(-10, -4, size)
-        weights, _ = equal_risk_weights(common, own)
-        risks = weights * ((common @ common.T + np.diag(own)) @ weights)
+        sectors, in_sector = np.arange(size) // 4, random.uniform(0, 0.01, size)
+        weights, _ = equal_risk_weights(Covariance(own, sectors, in_sector, common, np.eye(3)))
+        within = np.outer(in_sector, in_sector) * (sectors[:, None] == sectors)
+        risks = weights * ((common @ common.T + within + np.diag(own)) @ weights)
         assert risks / risks.mean() == approx(1)
 
 
+def one_instrument_per_sector(n_sectors: int, n_steps: int) -> tuple[list, list, np.ndarray]:
+    """Instruments, the factors of steps that hit every sector, and the returns by step."""
+    random = np.random.default_rng(n_sectors)
+    drift, vol, beta = random.uniform([0, 0.1, -0.5], [0.2, 0.9, 1.5], (n_sectors, 3)).T
+    market, move, credit, momentum = random.normal(0, [0.02, 0.5, 0.01, 0.01], (n_steps, 4)).T
+    scores, hits = np.arange(n_sectors) % 10 + 1, np.arange(n_steps) % n_sectors
+    returns = drift / 252 + np.outer(market + momentum / 2, beta) + np.outer(credit, scores / 10)
+    returns[np.arange(n_steps), hits] += move * vol[hits]
+    instruments = [
+        (n, f"{n:05}", "Share", 1.0, drift[n], vol[n], 0.0, beta[n], scores[n])
+        for n in range(n_sectors)
+    ]
+    return instruments, list(zip(market, 0 * market, move, hits, credit, momentum)), returns
+
+
+def test_risk_parity_with_thousands_of_hit_sectors(spark, tmp_path):
+    instruments, moves, returns = one_instrument_per_sector(2_100, 2_500)
+    data_dir = write_inputs(
+        tmp_path,
+        instruments=instruments,
+        holdings=[(n, 1, n, 1.0) for n in range(2_100)],
+        market_history=[(date(2000, 1, 1) + timedelta(n), *day) for n, day in enumerate(moves)],
+    )
+    weights = to_pandas(clients.risk_parity_weights(spark, data_dir), "instrument_id").weight
+    covariance = np.cov(returns.T) + np.diag([row[5] ** 2 / 252 for row in instruments])
+    risks = weights.to_numpy() * (covariance @ weights)
+    assert risks / risks.mean() == approx(1, rel=1e-8)
+
+
 def mixes(n_sectors: int, steps: int = 16) -> np.ndarray:
     grid = np.array(list(product(range(2 * steps // n_sectors + 1), repeat=n_sectors)))
     return grid[grid.sum(axis=1) == steps] / steps
@@ -207,9 +246,28 @@ def test_the_linear_program_beats_every_mix_on_a_grid():
         planes = random.normal(size=(n_planes, 4))
         weights, level = best_mix_under(planes, cap=0.5)
         assert weights.sum() == approx(1, abs=1e-10) and 0 <= weights.min() <= weights.max() <= 0.5
+        assert (planes @ weights).min() == approx(level, abs=1e-9)
         assert level >= (mixes(4) @ planes.T).min(axis=1).max() - 1e-12
 
 
+def test_the_mildest_mix_of_hundreds_of_sectors(spark, tmp_path):
+    instruments, moves, returns = one_instrument_per_sector(600, 2_000)
+    steps = [(0, n, *step) for n, step in enumerate(moves)]
+    data_dir = write_inputs(tmp_path, instruments=instruments, shocks=steps)
+    before = scratch_tables(spark)
+    result = to_pandas(house.min_shortfall_weights(spark, data_dir))
+    assert scratch_tables(spark) == before
+
+    weights = result.weight.to_numpy()
+    assert weights.sum() == approx(1, abs=1e-9) and result.weight.between(0, 2 / 600).all()
+    assert result.shortfall[0] == approx(np.sort(returns @ weights)[:100].mean())
+    # No step towards the best corner for a mix's own tail may gain more than the tolerance.
+    for number in range(200):
+        tail = returns[np.argsort(returns @ weights)[:100]].mean(axis=0)
+        assert tail @ weights <= result.shortfall[0] + 0.001 * abs(result.shortfall[0])
+        weights = weights + ((tail > np.median(tail)) / 300 - weights) / (number + 20)
+
+
 def test_the_mildest_mix_of_sectors_that_hedge_each_other(spark, tmp_path):
     random = np.random.default_rng(7)
     loadings = {"A": (1.5, 1), "B": (-1.0, 9), "C": (0.4, 5), "D": (-0.2, 2), None: (9.0, 1)}
@@ -254,13 +312,13 @@ def test_reverse_stress_finds_the_first_losing_multiplier(spark, short_path_step
     assert rows_of(found) == [(*keys, k and approx(k, rel=1e-10)) for *keys, k in expected]
 
 
-@pytest.mark.parametrize("seed_points", [12, 2_000])
-def test_clusters_are_settled_and_represented(spark, medium_dir, seed_points):
+@pytest.mark.parametrize("seed", [0, 1])
+def test_clusters_are_settled_and_represented(spark, medium_dir, seed):
     features = list(clustering.OUTCOME_FEATURES)
     results = spark.createDataFrame(query(medium_dir, f"WITH {HOUSE_VALUATION} FROM results"))
     outcomes = to_pandas(results)[features].dropna().to_numpy()
     points = (outcomes - outcomes.mean(axis=0)) / outcomes.std(axis=0, ddof=1)
-    reduced = clustering.reduce_scenarios(results, seed_points=seed_points)
+    reduced = clustering.reduce_scenarios(results, seed=seed)
     members = to_pandas(reduced)
 
     means = np.array([points[members.cluster == cluster].mean(axis=0) for cluster in range(6)])
@@ -270,9 +328,18 @@ def test_clusters_are_settled_and_represented(spark, medium_dir, seed_points):
     assert (members.distance**2).sum() <= 0.4 * (points**2).sum()
     nearest = members.distance.round(9).groupby(members.cluster).idxmin()
     assert set(members.index[members.is_representative]) == set(nearest)
-    assert_same(
-        clustering.reduce_scenarios(results.repartition(5), seed_points=seed_points), reduced
-    )
+    assert_same(clustering.reduce_scenarios(results.repartition(5), seed=seed), reduced)
+
+
+def test_a_cluster_that_empties_is_started_again(spark):
+    # The middle centre first takes 3 and 7, and loses both once its neighbours have moved up.
+    values = np.array([2.4, 2.4, 3.0, 7.0, 7.6, 7.6])
+    points = frame(spark, "scenario_id bigint, x double", list(enumerate(values)))
+    centres, means = clustering.settle_clusters(points, ["x"], np.array([[0.0], [5.0], [10.0]]))
+    clusters = np.abs(values - centres).argmin(axis=0)
+    assert set(clusters) == {0, 1, 2}
+    assert means.ravel() == approx([values[clusters == n].mean() for n in range(3)])
+    assert (np.abs(values - means).argmin(axis=0) == clusters).all()
 
 
 def test_few_distinct_outcomes_give_few_clusters(spark):
