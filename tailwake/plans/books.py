@@ -46,7 +46,8 @@ def quantile_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def value_at_risk(spark: SparkSession, data_dir: str, max_horizon: int = 10) -> DataFrame:
     """Each book's exact 95% and 99% value at risk for holding periods of one to ten days."""
-    returns = paths.horizon_returns(_steps(spark, data_dir), _PATH, max_horizon)
+    early = read_table(spark, data_dir, "return_paths").where(f"time_step < {max_horizon}")
+    returns = paths.horizon_returns(paths.distinct_returns(early, _PATH), _PATH, max_horizon)
     return metrics.value_at_risk(returns, ["book", "horizon"])
 
 

@@ -54,3 +54,9 @@ def test_worst_paths_are_cut_down_before_the_shuffle(spark, small_dir):
     assert re.search(
         "WindowGroupLimit.*Partial", executed_plan(books.worst_paths(spark, small_dir))
     )
+
+
+def test_value_at_risk_reads_no_step_beyond_its_horizon(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(books.metrics, "value_at_risk", lambda returns, _: returns)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert "LessThan(time_step,10)" in executed_plan(books.value_at_risk(spark, small_dir))
