@@ -2,17 +2,20 @@
 
 Each step needs the total share that is about to make a random jump. That total is itself linear in
 the shares of the step before, so it travels as one more row, under a null node. A step is then a
-single join and aggregate, and several steps make one Spark query.
+single join and aggregate, and several steps make one Spark query. The jumps to all nodes are dealt
+into lanes, each with a copy of that row, so that they are no hot key of the join.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailwake.operators.common.joins import join_per_group
-from tailwake.runtime.workspace import materialize, materialize_measured
+from tailwake.operators.common.sizing import shuffle_partitions
+from tailwake.runtime.workspace import materialize, materialize_measured, release
 
 # Steps of the walk between two stored tables of shares.
 _STEPS_PER_CHECK = 9
+_LANES_PER_PARTITION = 8
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
@@ -26,7 +29,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -
     edges = materialize(edges)
     nodes, counted = materialize_measured(_nodes(edges, damping), n_nodes=F.count("*"))
     even_share = 1 / max(counted["n_nodes"], 1)
-    moves = materialize(_moves(edges, nodes, even_share))
+    n_lanes = _LANES_PER_PARTITION * shuffle_partitions(edges.sparkSession)
+    lane = F.expr(f"if(node IS NULL, pmod(hash(target), {n_lanes}), 0)")
+    moves = materialize(_moves(edges, nodes, even_share).withColumn("lane", lane))
+    release(edges)
 
     about_to_jump = nodes.agg(F.avg("jumping").alias("share"))
     walk = nodes.withColumn("share", F.lit(even_share))
@@ -34,16 +40,18 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -
     # Every step shrinks the error by the damping at least, which bounds it by the latest change.
     shrink = damping**_STEPS_PER_CHECK
     while True:
-        shares = _advance(walk.select("node", "share"), moves)
+        shares = _advance(walk.select("node", "share"), moves, n_lanes)
+        earlier, before = walk, walk.withColumn("before", F.col("share")).drop("share")
         walk, measured = materialize_measured(
-            join_per_group(walk.withColumnRenamed("share", "before"), shares, ["node"]),
+            join_per_group(before, shares, ["node"]),
             change=F.expr("coalesce(max(abs(share / before - 1)), 0)"),
             total=F.expr("sum(share / leaving)"),
         )
-        walk = walk.drop("before")
+        release(earlier, nodes)
         if measured["change"] * shrink / (1 - shrink) <= tolerance:
             break
 
+    release(moves)
     score = (F.expr("share / leaving") / measured["total"]).alias("score")
     return walk.where("node IS NOT NULL").select("node", "out_weight", "in_weight", score)
 
@@ -85,10 +93,11 @@ def _moves(edges: DataFrame, nodes: DataFrame, even_share: float) -> DataFrame:
     return arrivals.union(into_total)
 
 
-def _advance(shares: DataFrame, moves: DataFrame) -> DataFrame:
+def _advance(shares: DataFrame, moves: DataFrame, n_lanes: int) -> DataFrame:
+    lanes = F.expr(f"explode_outer(sequence(0, if(node IS NULL, {n_lanes - 1}, 0)))")
     for _ in range(_STEPS_PER_CHECK):
         shares = (
-            join_per_group(moves, shares, ["node"])
+            join_per_group(moves, shares.withColumn("lane", lanes), ["node", "lane"])
             .groupBy(F.expr("target AS node"))
             .agg(F.expr("sum(share * chance) AS share"))
         )

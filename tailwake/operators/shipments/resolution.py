@@ -23,8 +23,9 @@ NAMED_KINDS: Mapping[str, str] = {
     "destination": "location",
 }
 
-# A remark follows a name after white space, and opens with a bracket or a double quote.
-_REMARK = r'(?s)(?<=\S)\s+[(\["].*'
+# A remark follows a name after white space, opens with a bracket or a double quote, and runs to the
+# end. Ahead of a comma, as in "Town (River), XX", such words are part of the name.
+_REMARK = r'(?<=\S)\s+[(\["][^,]*\z'
 _NOT_A_WORD = r"[^\p{L}\p{M}\p{N}]+"
 
 

@@ -16,7 +16,7 @@ from tailwake.runtime.actions import run_together
 from tailwake.runtime.workspace import output_folder
 from tailwake.sources import files
 from tailwake.sources.documents import DocumentStore
-from tailwake.sources.tables import read_table, write_table
+from tailwake.sources.tables import read_any_table, read_table, write_table
 
 ORDERS_GRAPH = GraphMapping(
     root=Entity("order_", "o_orderkey", "Order", "orderId"),
@@ -63,11 +63,11 @@ def location_triples(spark: SparkSession, data_dir: str) -> DataFrame:
 def entity_triples(
     spark: SparkSession, data_dir: str, table: str = "orders", mapping: GraphMapping = ORDERS_GRAPH
 ) -> DataFrame:
-    """Turn any input table into RDF with a mapping from its columns to entities.
+    """Turn any table into RDF with a mapping from its columns to entities.
 
     The ``datatype`` column is left out if the mapping has no typed attribute.
     """
-    rows = fill_cores(read_table(spark, data_dir, table), mapping.root.column)
+    rows = fill_cores(read_any_table(spark, data_dir, table), mapping.root.column)
     graph = triples.merged_triples(rows, mapping)
     return graph if any(a.datatype for a in mapping.attributes) else graph.drop("datatype")
 

@@ -25,7 +25,16 @@ from tailwake.plans import graphs, graphs_sql, shipments, shipments_sql
 from tailwake.plans.common_sql import IS_COMPLETE, iso_utc, slug
 from tailwake.sources.tables import read_table
 from tests.awkward import report
-from tests.support import assert_same, frame, parse_turtle, query, rows_of, settings, write_inputs
+from tests.support import (
+    assert_same,
+    frame,
+    parse_turtle,
+    query,
+    rows_of,
+    scratch_tables,
+    settings,
+    write_inputs,
+)
 
 
 def reports(spark, *rows):
@@ -202,3 +211,36 @@ def test_spellings_are_linked_and_colliding_slugs_are_split(spark):
     assert len(entities) == len(dict(entities)) == len({iri for _, iri in entities})
     assert dict(entities)["Acme Post"] == f"{NAMESPACE}carrier_Acme_Post"
     assert all((row.action == "kept") == (row.iri == row.entity_iri) for row in rows)
+
+
+def test_places_that_differ_in_brackets_stay_apart(spark, tmp_path):
+    places = ["Frankfurt (Oder), BB", "Frankfurt (Main), HE", "Frankfurt (Main), HE (gate 2)"]
+    rows = [report(n, origin=place, destination=place) for n, place in enumerate(places)]
+    resolved = graphs.entity_resolution(spark, write_inputs(tmp_path, shipment_events=rows))
+    entities = dict(resolved.select("raw_text", "entity_name").collect())
+    assert [entities[place] for place in places] == [places[0], places[1], places[1]]
+
+
+def test_all_spellings_resolve_to_the_twelve_carriers(spark, large_dir):
+    carriers = graphs.entity_resolution(spark, large_dir).where("kind = 'carrier'")
+    assert carriers.select("entity_iri").distinct().count() == 12
+
+
+def test_any_column_of_any_table_can_be_mapped(spark, small_dir):
+    for table, key, column in [
+        ("orders", "o_orderkey", "o_orderstatus"),
+        ("customer", "c_custkey", "c_mktsegment"),
+    ]:
+        linked = (Entity("kind_", column, "Kind", "kindName", link="hasKind"),)
+        mapping = GraphMapping(Entity("row_", key, "Row", "rowId"), linked=linked)
+        names = graphs.entity_triples(spark, small_dir, table, mapping).where(
+            "endswith(predicate, 'kindName')"
+        )
+        expected = query(small_dir, f"SELECT DISTINCT {column} AS object FROM {table}")
+        assert_same(names.select("object"), expected)
+
+
+def test_pagerank_leaves_only_its_result_in_the_shared_folder(spark, awkward_dir):
+    before = scratch_tables(spark)
+    assert shipments.location_pagerank(spark, awkward_dir).count()
+    assert len(scratch_tables(spark) - before) == 1
