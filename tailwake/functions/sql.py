@@ -30,3 +30,11 @@ def sql_array(items: Iterable) -> str:
 def aliased(expressions: Mapping[str, str]) -> list[str]:
     """Each expression under its name, for ``selectExpr``."""
     return [f"{expression} AS {sql_name(name)}" for name, expression in expressions.items()]
+
+
+def unused_name(name: str, taken: Iterable[str], prefix: str = "_") -> str:
+    """The name, with the prefix put before it until no taken name equals it in any case."""
+    taken = {other.lower() for other in taken}
+    while name.lower() in taken:
+        name = prefix + name
+    return name

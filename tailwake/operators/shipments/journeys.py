@@ -5,12 +5,12 @@ Here a shipment is known by the exact text of its id, and its reports are ordere
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailwake.functions.status import normalized_status, status_is
 from tailwake.functions.text import slug
-from tailwake.functions.times import SECONDS_PER_DAY, hours_between, seconds_between, utc_week
+from tailwake.functions.times import hours_between, utc_week
 from tailwake.operators.common.missing import has_all
 from tailwake.operators.common.ordering import with_previous
 from tailwake.operators.common.quantiles import quantiles
@@ -77,30 +77,3 @@ def status_transitions(events: DataFrame) -> DataFrame:
             F.max(hours).alias("max_hours"),
         )
     )
-
-
-def merge_sessions(spans: DataFrame, gap_seconds: int = SECONDS_PER_DAY) -> DataFrame:
-    """Join each shipment's spans of activity wherever no more than the gap lies between them.
-
-    Spans and sessions both have ``first_ts``, ``last_ts`` and ``n_reports``. A single report is a
-    span, and so is an earlier session.
-    """
-    merged = [
-        F.min("first_ts").alias("first_ts"),
-        F.max("last_ts").alias("last_ts"),
-        F.sum("n_reports").alias("n_reports"),
-    ]
-    # Spans that start within one stretch as long as the gap always belong together. Merging them
-    # first leaves the window one row per stretch, however many reports a shipment has.
-    stretch = F.floor(F.unix_seconds("first_ts") / gap_seconds).alias("_stretch")
-    in_order = Window.partitionBy("shipment_id").orderBy("_stretch")
-    reached = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        spans.groupBy("shipment_id", stretch)
-        .agg(*merged)
-        .withColumn("_after_gap", seconds_between(reached, "first_ts") > gap_seconds)
-        .withColumn("_session", F.count_if("_after_gap").over(in_order))
-        .groupBy("shipment_id", "_session")
-        .agg(*merged)
-        .drop("_session")
-    )

@@ -2,10 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tailwake.functions.sql import sql_name
+from tailwake.functions.json_objects import scalar_members
+from tailwake.functions.sql import sql_array, sql_name
 from tailwake.operators.common.missing import has_all, missing_reason
 
 # The members of a shipment message, in the order in which they are written.
@@ -28,11 +30,13 @@ MESSAGE_KEYS = ("partition_id", "msg_offset")
 # Unkeyed messages have no true order across partitions; this one is at least repeatable.
 ARRIVAL_ORDER = ("msg_offset", "partition_id")
 
+_TEXT_KINDS = ("string", "date", "timestamp", "timestamp_ntz")
 _LOG_LINE = "[offset %d] shipment=%s  status=%s  carrier=%s  %s → %s"
 _WRITE_OPTIONS = {
     "ignoreNullFields": "false",
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 _READ_OPTIONS = {
     "allowSingleQuotes": "false",
@@ -41,18 +45,33 @@ _READ_OPTIONS = {
 }
 
 
+def json_payload(columns: Sequence[str | Column]) -> Column:
+    """The columns as one UTF-8 JSON object. Nulls are written, and times are in UTC."""
+    members = (sql_name(column) if isinstance(column, str) else column for column in columns)
+    return F.to_json(F.struct(*members), _WRITE_OPTIONS).cast("binary").alias("msg_value")
+
+
+def shipment_payload() -> Column:
+    """A status report as a shipment message."""
+    scan_time = F.col("event_ts").alias("timestamp")
+    return json_payload([scan_time if name == "timestamp" else name for name in SHIPMENT_MEMBERS])
+
+
 def encode_messages(
     rows: DataFrame, columns: Sequence[str] | None = None, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """One UTF-8 JSON object per row, in ``msg_value``. Nulls are written, and times are in UTC."""
-    payload = F.to_json(F.struct(*(columns or rows.columns)), _WRITE_OPTIONS)
-    return rows.select(*keep, payload.cast("binary").alias("msg_value"))
+    """The `json_payload` of each row, in ``msg_value``."""
+    return rows.select(*keep, json_payload(columns or rows.columns))
 
 
 def encode_shipments(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Status reports as shipment messages."""
-    reports = events.withColumnRenamed("event_ts", "timestamp")
-    return encode_messages(reports, list(SHIPMENT_MEMBERS), keep)
+    """The `shipment_payload` of each report, in ``msg_value``."""
+    return events.select(*keep, shipment_payload())
+
+
+def decoded_row(schema: StructType) -> Column:
+    """Undo `json_payload` for rows of any schema. As a struct, they stay apart from the envelope."""
+    return F.from_json(F.col("msg_value").cast("string"), schema, _WRITE_OPTIONS)
 
 
 def decode_messages(
@@ -64,6 +83,9 @@ def decode_messages(
     absent, null or of another JSON type is null. ``error`` is ``malformed`` unless the payload is
     UTF-8 holding exactly one standard JSON object, ``incomplete`` if a required member is null, and
     otherwise null. No payload can fail the job.
+
+    Spark's parser gives up on some valid JSON, such as very deep nesting, and reads a negative zero
+    as zero. Only those payloads, and the malformed ones, are read a second time in Python.
     """
     # Spark's parser ignores whatever follows the first value. So the payload is put in a list ahead
     # of an end mark made from its own hash, and counts only if just those two are read back.
@@ -75,28 +97,45 @@ def decode_messages(
         "is_valid_utf8(string(msg_value)) AND _parsed.corrupt IS NULL "
         f"AND size(_parsed.list) = 2 AND get(_parsed.list, 1)._end = {end_mark}"
     )
-    values = ", ".join(_typed_value(sql_name(name), kind) for name, kind in members.items())
+    texts = sql_array(_member_text(sql_name(name), kind) for name, kind in members.items())
+    values = ", ".join(
+        f"{_typed_value(f'_texts[{place}]', kind)} AS {sql_name(name)}"
+        for place, (name, kind) in enumerate(members.items())
+    )
+    reals = (place for place, kind in enumerate(members.values()) if kind in ("double", "float"))
+    has_zero = " OR ".join(f"_texts[{place}] = '0'" for place in reals) or "false"
+    is_doubtful = F.expr(rf"_texts IS NULL OR ({has_zero}) AND string(msg_value) RLIKE r':\s*-0'")
+    second_reading = scalar_members(
+        F.when(is_doubtful, F.col("msg_value")),
+        {name: kind in _TEXT_KINDS for name, kind in members.items()},
+    )
     error = F.when(F.col("_malformed"), "malformed").when(~has_all(required), "incomplete")
     # Each generator yields one row. It keeps later filters from being pushed into the parsing,
     # which would repeat it for every column that they mention.
     parsed = F.explode(F.array(F.from_json(F.expr(wrapped), schema, _READ_OPTIONS)))
     return (
         messages.withColumn("_parsed", parsed)
-        .selectExpr("*", f"if({well_formed}, get(_parsed.list, 0), null) AS _object")
-        .selectExpr(*messages.columns, f"inline(array(({values}, _object IS NULL AS _malformed)))")
+        .withColumn("_object", F.expr("get(_parsed.list, 0)"))
+        .selectExpr(*messages.columns, f"explode(array(if({well_formed}, {texts}, null))) _texts")
+        .withColumn("_texts", F.coalesce(second_reading, "_texts"))
+        .selectExpr(*messages.columns, f"inline(array(({values}, _texts IS NULL AS _malformed)))")
         .withColumn("error", error)
         .drop("_malformed")
     )
 
 
-def _typed_value(name: str, kind: str) -> str:
-    """SQL for a member of ``_object``, if its JSON type is the one that the kind stands for."""
-    if kind in ("string", "date", "timestamp"):
+def _member_text(name: str, kind: str) -> str:
+    """SQL for a member of ``_object`` as text that only its own JSON type can cast to the kind."""
+    if kind in _TEXT_KINDS:
         # Of all JSON values, only a string can be cast to binary.
-        return f"try_cast(string(try_cast(_object.{name} AS binary)) AS {kind}) AS {name}"
+        return f"string(try_cast(_object.{name} AS binary))"
+    return f"to_json(_object.{name})"
+
+
+def _typed_value(text: str, kind: str) -> str:
     if kind == "boolean":
-        return f"map('true', true, 'false', false)[to_json(_object.{name})] AS {name}"
-    return f"try_cast(to_json(_object.{name}) AS {kind}) AS {name}"
+        return f"map('true', true, 'false', false)[{text}]"
+    return f"try_cast({text} AS {kind})"
 
 
 def decode_shipments(messages: DataFrame) -> DataFrame:

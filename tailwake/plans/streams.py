@@ -1,6 +1,7 @@
 """Streaming jobs, run over whatever has arrived in the input tables.
 
-Each returns its stored output. Given the same ``output_dir`` again, a stream resumes.
+Each returns its stored output. Given the same ``output_dir`` again, a stream resumes. Those with
+state spread it over ``partitions`` tasks, as fixed at their first start.
 """
 
 from functools import reduce
@@ -8,23 +9,30 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tailwake.functions.sql import unused_name
 from tailwake.operators.shipments import messages
 from tailwake.plans.inputs import house_portfolio
 from tailwake.runtime.actions import run_together
 from tailwake.runtime.workspace import output_folder
-from tailwake.sources.tables import read_table, stream_table, table_path
+from tailwake.sources.tables import read_any_table, stream_table, table_path
 from tailwake.sources.topics import FolderTopic
 from tailwake.streaming import consumers, monitors, publisher
+from tailwake.streaming.runner import StreamJob
 
 
 def publish_messages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str = "holdings"
 ) -> DataFrame:
-    """Publish all of any input table as JSON messages, and read the topic back as rows."""
-    rows = read_table(spark, data_dir, table)
+    """Publish all of any table as JSON messages, and read the topic back as rows.
+
+    The topic's name comes first, in ``topic``, or in ``msg_topic`` if the table has such a column.
+    """
+    rows = read_any_table(spark, data_dir, table)
     topic = FolderTopic(spark, f"{output_folder(spark, output_dir)}/topic", name=table)
-    publisher.publish_messages(messages.encode_messages(rows), topic)
-    return messages.decode_messages(topic.read(), dict(rows.dtypes)).select("topic", *rows.columns)
+    publisher.publish_messages(rows, topic)
+    label = unused_name("topic", rows.columns, prefix="msg_")
+    decoded = topic.read().select("topic", messages.decoded_row(rows.schema).alias("row"))
+    return decoded.select(F.col("topic").alias(label), F.inline(F.array("row")))
 
 
 def read_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -94,10 +102,10 @@ def stream_graph(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def dedupe_messages_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, partitions: int | None = None
 ) -> DataFrame:
     """Pass each payload on only once, although senders retry."""
-    deduplicator = consumers.Deduplicator(spark, output_folder(spark, output_dir))
+    deduplicator = _stateful(consumers.Deduplicator, spark, output_dir, partitions)
     deduplicator.follow(_messages(spark, data_dir))
     return deduplicator.passed.read().selectExpr(
         "sha2(msg_value, 256) AS payload_sha256",
@@ -106,56 +114,64 @@ def dedupe_messages_stream(
     )
 
 
-def message_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def message_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, partitions: int | None = None
+) -> DataFrame:
     """Keep count of the messages in each partition, and notice skipped offsets."""
-    monitor = monitors.MessageCounts(spark, output_folder(spark, output_dir))
+    monitor = _stateful(monitors.MessageCounts, spark, output_dir, partitions)
     monitor.follow(_messages(spark, data_dir))
     return monitor.counts.read()
 
 
 def status_board_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, partitions: int | None = None
 ) -> DataFrame:
     """Keep a live count of each carrier's shipments by current status."""
-    monitor = monitors.StatusBoard(spark, output_folder(spark, output_dir))
+    monitor = _stateful(monitors.StatusBoard, spark, output_dir, partitions)
     monitor.follow(_events(spark, data_dir))
     return monitor.boards.read_newest()
 
 
 def hourly_status_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, partitions: int | None = None
 ) -> DataFrame:
     """Count reports per hour and status, correcting past hours when reports come late."""
-    monitor = monitors.HourlyStatus(spark, output_folder(spark, output_dir))
+    monitor = _stateful(monitors.HourlyStatus, spark, output_dir, partitions)
     monitor.follow(_events(spark, data_dir))
     return monitor.hours.read()
 
 
 def pickup_delivery_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, partitions: int | None = None
 ) -> DataFrame:
     """Match each shipment's pickup in the reports with its delivery in the partners' topic."""
-    monitor = monitors.PickupDelivery(spark, output_folder(spark, output_dir))
+    monitor = _stateful(monitors.PickupDelivery, spark, output_dir, partitions)
     monitor.follow(_events(spark, data_dir), _messages(spark, data_dir))
     return monitor.matches.read()
 
 
 def tracking_sessions_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, partitions: int | None = None
 ) -> DataFrame:
     """Split each shipment's reports wherever tracking went silent for more than a day."""
-    monitor = monitors.TrackingSessions(spark, output_folder(spark, output_dir))
+    monitor = _stateful(monitors.TrackingSessions, spark, output_dir, partitions)
     monitor.follow(_events(spark, data_dir))
     return monitor.sessions()
 
 
 def running_risk_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, partitions: int | None = None
 ) -> DataFrame:
     """Value shocks as they are delivered, and keep each scenario's running return."""
-    monitor = monitors.RunningRisk(spark, output_folder(spark, output_dir))
+    monitor = _stateful(monitors.RunningRisk, spark, output_dir, partitions)
     monitor.follow(stream_table(spark, data_dir, "shocks"), house_portfolio(spark, data_dir))
-    return monitor.scenarios.read().drop("log_growth")
+    return monitor.scenarios.read()
+
+
+def _stateful[Job: StreamJob](
+    job: type[Job], spark: SparkSession, output_dir: str | None, partitions: int | None
+) -> Job:
+    return job(spark, output_folder(spark, output_dir), state_partitions=partitions)
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:

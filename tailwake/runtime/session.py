@@ -5,8 +5,6 @@ from pyspark.sql import SparkSession
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    # Lets a message member be an object that repeats a name, which Spark otherwise calls malformed.
-    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

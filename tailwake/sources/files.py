@@ -1,13 +1,14 @@
 """Text output: files of lines, and one named file per row."""
 
 from collections.abc import Iterator
-from pathlib import Path
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tailwake.runtime.folders import Folder
+
 # The longest file name that common file systems take.
 MAX_NAME_BYTES = 255
 
@@ -25,10 +26,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def write_named_files(rows: DataFrame, name: str, text: str, folder: str) -> DataFrame:
     """Write each row's text as a UTF-8 file of its name, replacing any file of that name.
 
-    The executors write the files, so the folder must be a shared mount or a URI that PyArrow
-    knows. Names must be unique. Returns the names that are too long for a file, or hold a slash.
+    Like any other output, a folder without a scheme lies on the session's default file system. The
+    executors write the files, and PyArrow must know that file system. Names must be unique.
+    Returns the names that are too long for a file, or hold a slash.
     """
-    location = folder if ":/" in folder else Path(folder).absolute().as_uri()
+    location = Folder(rows.sparkSession, folder).uri()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = fs.FileSystem.from_uri(location)

@@ -1,13 +1,17 @@
 """Topics of unkeyed messages: on Kafka, or in a folder that stands for a topic.
 
 Both kinds give their consumers the same envelope (`schemas.ENVELOPE`), starting from the earliest
-message, and both publish a DataFrame with one binary column, ``msg_value``.
+message, and both publish one binary ``payload`` per row, by default its ``msg_value``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailwake.runtime.workspace import cached
+from tailwake.functions.sql import unused_name
+from tailwake.operators.common.ordering import number_rows
+from tailwake.runtime.workspace import cached, scratch_scope
 from tailwake.sources import schemas
 from tailwake.sources.stores import AppendTable
 from tailwake.sources.tables import stream_files
@@ -22,8 +26,8 @@ _ROW_GROUPS = {"parquet.block.size": str(2 * 1024 * 1024)}
 class FolderTopic:
     """A topic kept as Parquet files of envelopes.
 
-    Each publishing task fills one partition. Offsets have gaps, and rise with the order of the
-    published rows even across partitions.
+    Messages are published to partition 0, under consecutive offsets. It is the files, and not
+    partitions, that spread the work of publishers and consumers.
     """
 
     def __init__(self, spark: SparkSession, path: str, name: str = DEFAULT_TOPIC):
@@ -47,15 +51,28 @@ class FolderTopic:
             self.spark, self.path, schemas.ENVELOPE, recursiveFileLookup="true", **options
         )
 
-    def publish(self, messages: DataFrame, token: str | None = None) -> int:
-        """Append the messages, exactly once per token, and return how many were sent."""
-        envelopes = messages.withColumns(
-            {
-                "msg_offset": F.monotonically_increasing_id() + self._next_offset(),
-                "partition_id": F.spark_partition_id().cast("long"),
-                "topic": F.lit(self.name),
-                "broker_ts": F.current_timestamp(),
-            }
+    @scratch_scope()
+    def publish(
+        self,
+        rows: DataFrame,
+        token: str | None = None,
+        payload: Column | None = None,
+        order: Sequence[str] = (),
+    ) -> int:
+        """Append the messages, exactly once per token, and return how many were sent.
+
+        Offsets follow the ``order`` columns and, where those tie, the order of the rows.
+        """
+        turn = F.struct(*order, F.monotonically_increasing_id().alias("_place"))
+        queue = rows.select(F.struct("*").alias("row"), turn.alias("turn"))
+        number = unused_name("_number", rows.columns)
+        numbered = number_rows(queue, "turn", number).select("row.*", number)
+        envelopes = numbered.select(
+            (F.col(number) + self._next_offset()).alias("msg_offset"),
+            F.expr("0L AS partition_id"),
+            F.lit(self.name).alias("topic"),
+            (F.col("msg_value") if payload is None else payload).alias("msg_value"),
+            F.current_timestamp().alias("broker_ts"),
         )
         return self._table.append(envelopes, token)
 
@@ -88,13 +105,21 @@ class KafkaTopic:
         options = self._subscription() | {"maxOffsetsPerTrigger": str(batch)} | options
         return kafka_envelopes(self.spark.readStream.load(format="kafka", **options))
 
-    def publish(self, messages: DataFrame, token: str | None = None) -> int:
+    def publish(
+        self,
+        rows: DataFrame,
+        token: str | None = None,
+        payload: Column | None = None,
+        order: Sequence[str] = (),
+    ) -> int:
         """Send the messages and return how many there were.
 
         Spark writes to Kafka at least once, so the token cannot keep a retry from repeating some.
+        Each task sends its rows by ``order``, but Kafka keeps no order between tasks or partitions.
         """
         options = {"kafka.bootstrap.servers": self.brokers, "topic": self.name}
-        with cached(messages.selectExpr("msg_value AS value")) as records:
+        value = (F.col("msg_value") if payload is None else payload).alias("value")
+        with cached((rows.sortWithinPartitions(*order) if order else rows)[[value]]) as records:
             records.write.save(format="kafka", mode="append", **options)
             return records.count()
 

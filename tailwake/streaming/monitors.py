@@ -1,25 +1,25 @@
 """Figures that are kept up to date as rows arrive.
 
 No row is dropped for being late, and neither order, batching nor repeats change the final tables.
+What a job must remember lies in Spark's state store, so a micro-batch costs what its rows do.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tailwake.functions.returns import compounded
 from tailwake.functions.status import normalized_status, status_is
 from tailwake.functions.text import slug
 from tailwake.functions.times import hours_between, utc_hour
-from tailwake.operators.common.latest import latest_per_key
 from tailwake.operators.risk import model
 from tailwake.operators.risk.portfolio import Portfolio
 from tailwake.operators.shipments import messages
-from tailwake.operators.shipments.journeys import merge_sessions, scans
-from tailwake.operators.shipments.reports import current_reports
+from tailwake.operators.shipments.journeys import scans
+from tailwake.operators.shipments.reports import with_shipment_key
 from tailwake.sources.stores import AppendTable, KeyedTable
-from tailwake.streaming.repeats import first_arrivals
+from tailwake.streaming.repeats import drop_repeats
 from tailwake.streaming.runner import BatchWriter, StreamJob, computed
+from tailwake.streaming.shipment_state import board_moves, changed_sessions
 
 
 class MessageCounts(StreamJob):
@@ -50,14 +50,17 @@ class HourlyStatus(StreamJob):
             "event_id",
             utc_hour("event_ts").alias("hour_start"),
             normalized_status().alias("status"),
-            F.expr("greatest(weight_kg, 0) AS total_weight_kg"),
+            "weight_kg",
         )
-        fresh = first_arrivals(reports, "event_id").withColumn("n_reports", F.lit(1))
-        self._run(fresh, _merge_into(self.hours, self._add_up))
-
-    def _add_up(self, parts: DataFrame) -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in ("n_reports", "total_weight_kg"))
-        return parts.groupBy(*self.hours.keys).agg(*sums)
+        hours = (
+            drop_repeats(reports, ["event_id"])
+            .groupBy("hour_start", "status")
+            .agg(
+                F.expr("count(*) AS n_reports"),
+                F.expr("sum(greatest(weight_kg, 0)) AS total_weight_kg"),
+            )
+        )
+        self._run(hours, _upsert_into(self.hours))
 
 
 class RunningRisk(StreamJob):
@@ -67,7 +70,7 @@ class RunningRisk(StreamJob):
     def scenarios(self) -> KeyedTable:
         schema = (
             "scenario_id bigint, n_steps bigint, last_step bigint, cumulative_return double, "
-            "worst_day double, total_tail_pnl double, log_growth double"
+            "worst_day double, total_tail_pnl double"
         )
         return self._keyed_table("scenarios", schema, ["scenario_id"])
 
@@ -75,26 +78,18 @@ class RunningRisk(StreamJob):
         valued = portfolio.daily(model.usable_steps(shocks)).select(
             *model.STEP_KEYS, "portfolio_daily_return", "tail_event_pnl"
         )
-        fresh = first_arrivals(valued, "time_step", within=["scenario_id"]).selectExpr(
-            "scenario_id",
-            "1 AS n_steps",
-            "time_step AS last_step",
-            "portfolio_daily_return AS worst_day",
-            "tail_event_pnl AS total_tail_pnl",
-            "log1p(portfolio_daily_return) AS log_growth",
-        )
-        self._run(fresh, _merge_into(self.scenarios, self._add_up))
-
-    @staticmethod
-    def _add_up(parts: DataFrame) -> DataFrame:
-        return parts.groupBy("scenario_id").agg(
-            F.sum("n_steps").alias("n_steps"),
-            F.max("last_step").alias("last_step"),
-            F.expm1(F.sum("log_growth")).alias("cumulative_return"),
-            F.min("worst_day").alias("worst_day"),
-            F.sum("total_tail_pnl").alias("total_tail_pnl"),
-            F.sum("log_growth").alias("log_growth"),
+        scenarios = (
+            drop_repeats(valued, model.STEP_KEYS)
+            .groupBy("scenario_id")
+            .agg(
+                F.count("*").alias("n_steps"),
+                F.max("time_step").alias("last_step"),
+                compounded("portfolio_daily_return").alias("cumulative_return"),
+                F.min("portfolio_daily_return").alias("worst_day"),
+                F.sum("tail_event_pnl").alias("total_tail_pnl"),
+            )
         )
+        self._run(scenarios, _upsert_into(self.scenarios))
 
 
 class PickupDelivery(StreamJob):
@@ -136,23 +131,14 @@ class TrackingSessions(StreamJob):
         schema = f"shipment_id string, sessions array<{session}>"
         return self._keyed_table("shipments", schema, ["shipment_id"])
 
-    def sessions(self, keys: DataFrame | None = None) -> DataFrame:
-        """One row per session: of all shipments, or of those in ``keys``."""
-        return self.shipments.read(keys).select("shipment_id", F.inline("sessions"))
+    def sessions(self) -> DataFrame:
+        """One row per session."""
+        return self.shipments.read().select("shipment_id", F.inline("sessions"))
 
     def follow(self, events: DataFrame) -> None:
         reports = scans(events).select("event_id", "shipment_id", "event_ts")
-        self._run(first_arrivals(reports, "event_id").drop("event_id"), self._store)
-
-    def _store(self, batch: DataFrame, token: str) -> int:
-        with computed(batch) as (reports, size):
-            spans = reports.selectExpr("shipment_id", "event_ts", "event_ts", "1")
-            sessions = merge_sessions(self.sessions(keys=reports).union(spans))
-            grouped = sessions.groupBy("shipment_id").agg(
-                F.expr("collect_list((first_ts, last_ts, n_reports)) AS sessions")
-            )
-            self.shipments.upsert(grouped, token)
-        return size
+        changed = changed_sessions(drop_repeats(reports, ["event_id"]))
+        self._run(changed, _upsert_into(self.shipments))
 
 
 class StatusBoard(StreamJob):
@@ -164,39 +150,26 @@ class StatusBoard(StreamJob):
         schema = "carrier_key string, status string, n_shipments bigint"
         return self._append_table("boards", schema)
 
-    @property
-    def shipments(self) -> KeyedTable:
-        schema = "shipment_key string, event_id bigint, carrier_key string, status string"
-        return self._keyed_table("shipments", schema, ["shipment_key"], ["event_id"])
-
     def follow(self, events: DataFrame) -> None:
-        self._run(events.select("event_id", "shipment_id", "carrier", "status"), self._store)
+        reports = with_shipment_key(events).withColumns(
+            {"carrier_key": slug("carrier"), "status": normalized_status()}
+        )
+        self._run(board_moves(reports), self._store)
 
     def _store(self, batch: DataFrame, token: str) -> int:
-        reported = current_reports(batch, ["carrier", "status"]).select(
-            "shipment_key",
-            "event_id",
-            slug("carrier").alias("carrier_key"),
-            normalized_status().alias("status"),
-        )
-        with computed(reported) as (reported, size):
-            before = self.shipments.read(keys=reported)
-            after = latest_per_key(before.unionByName(reported), ["shipment_key"], ["event_id"])
+        with computed(batch) as (moves, size):
             board = (
                 self.boards.read_newest()
-                .union(before.selectExpr("carrier_key", "status", "-1"))
-                .union(after.selectExpr("carrier_key", "status", "1"))
+                .union(moves)
                 .groupBy("carrier_key", "status")
                 .agg(F.sum("n_shipments").alias("n_shipments"))
             )
-            # The board goes first: a replay must still find the shipments as they were before.
             self.boards.append(board.where("n_shipments > 0"), token)
-            self.shipments.upsert(reported, token)
         return size
 
 
 def _upsert_into(table: KeyedTable) -> BatchWriter:
-    """Stores the changed rows of a streaming aggregate."""
+    """Stores the changed rows of a stream with one row per key."""
 
     def write(batch: DataFrame, token: str) -> int:
         with computed(batch) as (changed, size):
@@ -204,14 +177,3 @@ def _upsert_into(table: KeyedTable) -> BatchWriter:
         return size
 
     return write
-
-
-def _merge_into(table: KeyedTable, add_up: Callable[[DataFrame], DataFrame]) -> BatchWriter:
-    """Adds new rows to the stored rows of their keys. ``add_up`` must accept its own output."""
-
-    def write(batch: DataFrame, token: str) -> int:
-        with computed(add_up(batch)) as (added, size):
-            table.upsert(add_up(added.unionByName(table.read(keys=added))), token)
-        return size
-
-    return write

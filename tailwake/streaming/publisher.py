@@ -1,10 +1,12 @@
-"""Publishing shipment reports to a topic."""
+"""Publishing tables and streams to a topic."""
 
 import logging
+from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
-from tailwake.operators.shipments.messages import encode_shipments
+from tailwake.operators.shipments.messages import json_payload, shipment_payload
 from tailwake.sources.topics import Topic
 from tailwake.streaming.runner import run_stream
 
@@ -12,19 +14,27 @@ _log = logging.getLogger(__name__)
 
 
 def publish_messages(
-    messages: DataFrame, topic: Topic, position_dir: str | None = None, interval: str | None = None
+    rows: DataFrame,
+    topic: Topic,
+    position_dir: str | None = None,
+    interval: str | None = None,
+    payload: Column | None = None,
+    order: Sequence[str] = (),
 ) -> int:
-    """Append a table or stream of encoded messages to a topic, and return how many were sent.
+    """Append one message per row of a table or stream to a topic, and return how many were sent.
 
-    All of them are delivered before this returns. A stream needs ``position_dir``, from which it
-    resumes when it is published again.
+    The ``payload`` is by default the whole row as JSON. Rows that wait together are sent by
+    ``order``, and all are delivered before this returns. A stream needs ``position_dir``, from
+    which it resumes when it is published again.
     """
-    if not messages.isStreaming:
-        sent = topic.publish(messages)
+    payload = json_payload(rows.columns) if payload is None else payload
+    send = partial(topic.publish, payload=payload, order=order)
+    if not rows.isStreaming:
+        sent = send(rows)
     elif position_dir is None:
         raise ValueError("publishing a stream needs a position_dir")
     else:
-        sent = run_stream(messages, topic.publish, position_dir, interval)
+        sent = run_stream(rows, send, position_dir, interval)
     _log.info("sent %d messages to %s", sent, topic.name)
     return sent
 
@@ -32,5 +42,5 @@ def publish_messages(
 def publish_shipments(
     events: DataFrame, topic: Topic, position_dir: str | None = None, interval: str | None = None
 ) -> int:
-    """`publish_messages` for status reports: one unkeyed JSON message for each row."""
-    return publish_messages(encode_shipments(events), topic, position_dir, interval)
+    """`publish_messages` for status reports: one unkeyed JSON message each, in order of arrival."""
+    return publish_messages(events, topic, position_dir, interval, shipment_payload(), ["event_id"])

@@ -1,49 +1,28 @@
 """Dropping repeats from a stream, however late they come and however many there are.
 
-Spark's streaming ``dropDuplicates`` shuffles every copy of a row to the same task. Both ways below
-thin the copies out first.
+Spark's streaming ``dropDuplicates`` shuffles every copy of a row to the same task. A salted round
+of it therefore goes first, and thins the copies out. Both rounds remember keys alone.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_BLOCK_IDS = 4_096
 _SALTS = 64
 
-# In a stream, current_timestamp() is the time of the micro-batch, and is kept for its replay.
-_THIS_BATCH = "current_timestamp()"
-# Arrivals are sorted, so those of the same id are neighbours.
-_IS_NEW = f"""(arrival, i) -> arrival.batch = {_THIS_BATCH}
-    AND arrival.id IS DISTINCT FROM get(_arrivals, i - 1).id
-    AND (arrival.id IS DISTINCT FROM get(_arrivals, i + 1).id
-        OR arrival.batch = get(_arrivals, i + 1).batch)"""
 
+def drop_repeats(stream: DataFrame, keys: Sequence[str], salt: Column | None = None) -> DataFrame:
+    """Each key's row once, in the micro-batch in which it first arrives.
 
-def first_arrivals(stream: DataFrame, id_column: str, within: Sequence[str] = ()) -> DataFrame:
-    """Each row once, in the micro-batch in which it first arrives. Meant for narrow rows.
-
-    Rows are copies if they are equal in the integer ``id_column`` and in ``within``. They are
-    remembered in blocks of neighbouring ids, each row with the batches that brought it. So copies
-    fold before the shuffle, and the state store is touched once per block and not once per row.
+    Copies can be equal in every column, so by default they are salted by the task that read them.
     """
-    arrival = f"({id_column} AS id, {_THIS_BATCH} AS batch, struct(*) AS row)"
-    return (
-        stream.selectExpr("*", f"{arrival} AS _arrival")
-        .groupBy(*within, F.expr(f"{id_column} div {_BLOCK_IDS} AS _block"))
-        .agg(F.sort_array(F.collect_set("_arrival")).alias("_arrivals"))
-        .selectExpr(f"inline(filter(_arrivals, {_IS_NEW}).row)")
-    )
+    salted = stream.withColumn("_salt", F.spark_partition_id() if salt is None else salt)
+    return salted.dropDuplicates([*keys, "_salt"]).drop("_salt").dropDuplicates(list(keys))
 
 
 def distinct_payloads(messages: DataFrame) -> DataFrame:
     """One message for each distinct non-null payload. Only digests are remembered."""
-    return (
-        messages.where("msg_value IS NOT NULL")
-        .withColumn("_digest", F.unhex(F.sha2("msg_value", 256)))
-        .withColumn("_salt", F.pmod(F.hash("msg_offset"), _SALTS))
-        .dropDuplicates(["_digest", "_salt"])
-        .dropDuplicates(["_digest"])
-        .select(messages.columns)
-    )
+    digest = F.unhex(F.sha2("msg_value", 256))
+    digested = messages.where("msg_value IS NOT NULL").withColumn("_digest", digest)
+    return drop_repeats(digested, ["_digest"], F.pmod(F.hash("msg_offset"), _SALTS)).drop("_digest")

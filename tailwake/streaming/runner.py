@@ -8,7 +8,7 @@ from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tailwake.runtime.workspace import cached
+from tailwake.runtime.workspace import cached, scratch_scope
 from tailwake.sources.stores import AppendTable, KeyedTable
 
 # Stores one micro-batch and returns its number of rows. The token is the same when the batch is
@@ -23,6 +23,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
 # A stream copies the session's settings when it starts, so streams start one at a time.
 _starting = Lock()
 _POLL_SECONDS = 1
@@ -37,16 +38,20 @@ class StreamJob:
         position_dir: The folder for its position and state; by default inside ``output_dir``.
         interval: How often to look for new input, such as ``"10 seconds"``, until interrupted.
             Without one, the job takes what has arrived and ends.
+        state_partitions: Over how many tasks the job's state is spread. It is fixed at the first
+            start, so choose it for the cluster and the data to come. The default is the session's
+            number of shuffle partitions or, in a local session that sets none, its cores.
     """
 
     spark: SparkSession
     output_dir: str
     position_dir: str | None = None
     interval: str | None = None
+    state_partitions: int | None = None
 
     def _run(self, stream: DataFrame, write: BatchWriter) -> int:
         position_dir = self.position_dir or f"{self.output_dir}/position"
-        return run_stream(stream, write, position_dir, self.interval)
+        return run_stream(stream, write, position_dir, self.interval, self.state_partitions)
 
     def _append_table(self, name: str, schema: str) -> AppendTable:
         return AppendTable(self.spark, f"{self.output_dir}/{name}", schema)
@@ -58,7 +63,11 @@ class StreamJob:
 
 
 def run_stream(
-    stream: DataFrame, write: BatchWriter, position_dir: str, interval: str | None = None
+    stream: DataFrame,
+    write: BatchWriter,
+    position_dir: str,
+    interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> int:
     """Feed a stream's new and changed rows to ``write``, and return the sum of its counts.
 
@@ -70,13 +79,12 @@ def run_stream(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         nonlocal total
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        total += write(batch, f"{stream_id}-{batch_id}")
+        with scratch_scope():
+            total += write(batch, f"{stream_id}-{batch_id}")
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
-    # Nothing coalesces the partitions of a stream's state, so they follow the cluster's size.
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with _starting, _default_settings(spark, _STATE_SETTINGS | partitions):
+    with _starting, _settings(spark, _stream_settings(spark, state_partitions)):
         query = writer.start(checkpointLocation=position_dir)
     try:
         # An interrupt is only handled cleanly in Python, not while waiting inside the JVM.
@@ -102,14 +110,26 @@ def computed(batch: DataFrame) -> Iterator[tuple[DataFrame, int]]:
         yield batch, batch.count()
 
 
+def _stream_settings(spark: SparkSession, state_partitions: int | None) -> dict[str, str]:
+    """The caller's choice, and our defaults for what the session has not set itself."""
+    defaults = dict(_STATE_SETTINGS)
+    if spark.sparkContext.master.startswith("local"):
+        defaults[_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
+    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    return unset | ({_PARTITIONS: str(state_partitions)} if state_partitions else {})
+
+
 @contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply those settings that the session has not made itself, for the time being."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply the settings for the time being."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -43,6 +43,7 @@ TRICKY_PAYLOADS = [
         payload(order_id=value)
         for value in ("12", 12, 1.5e300, "true", True, "{", {}, [], "", "null", '"')
     ),
+    payload().replace(b'"in_transit"', b'{"a":{"b":1,"b":2},"a":3}'),
     payload(weight_kg=True),
     payload(status=None, timestamp=7),
     payload(carrier='a"\\\n🚚\x00'),
@@ -80,18 +81,38 @@ def mutated_payloads(count: int) -> list[bytes]:
     return mutants
 
 
-@pytest.mark.parametrize("nested_repeats", [False, True])
-def test_decoding_agrees_with_a_strict_json_parser(spark, nested_repeats):
+def test_decoding_agrees_with_a_strict_json_parser(spark):
     values = TRICKY_PAYLOADS + mutated_payloads(5000)
-    if nested_repeats:
-        values.append(payload().replace(b'"in_transit"', b'{"a":{"b":1,"b":2},"a":3}'))
     topic = frame(spark, "shipment_messages", [message(n, value) for n, value in enumerate(values)])
-    with settings(spark, {"spark.sql.variant.allowDuplicateKeys": str(nested_repeats)}):
-        decoded = messages.decode_shipments(topic).collect()
-    for row in decoded:
+    for row in messages.decode_shipments(topic).collect():
         assert row[5:] == decode_in_python(row.msg_value), row.msg_value
 
 
+@pytest.mark.parametrize("allow_repeats", ["false", "true"])
+def test_valid_json_beyond_the_limits_of_sparks_parser_is_decoded(spark, allow_repeats):
+    extras = [
+        b'"carrier":{"a":1,"a":2}',
+        b'"extra":' + b"[" * 50_000 + b"]" * 50_000,
+        b'"' + b"x" * 60_000 + b'":1',
+        b'"extra":' + b"7" * 5_000,
+    ]
+    valid = [payload()] + [b"{" + extra + b"," + payload()[1:] for extra in extras]
+    broken = [valid[2].replace(b"[]", inner) for inner in (b"[1,]", b"[}", b"[", b"[NaN]")]
+    rows = [message(n, value) for n, value in enumerate(valid + broken)]
+    with settings(spark, {"spark.sql.variant.allowDuplicateKeys": allow_repeats}):
+        decoded = rows_of(messages.decode_shipments(frame(spark, "shipment_messages", rows)))
+    expected = [decode_in_python(payload())] * 5 + [decode_in_python(b"")] * 4
+    assert [row[5:] for row in decoded] == expected
+
+
+def test_a_zero_keeps_its_sign(spark):
+    zeros = (b"0.0", b"-0.0", b"-0", b"-0e3")
+    rows = [message(n, payload().replace(b"3.0", zero)) for n, zero in enumerate(zeros)]
+    decoded = messages.decode_shipments(frame(spark, "shipment_messages", rows))
+    weights = rows_of(decoded.select("msg_offset", "weight_kg"))
+    assert [math.copysign(1, weight) for _, weight in weights] == [1, -1, -1, -1]
+
+
 def test_any_flat_schema_can_be_encoded_and_decoded(spark):
     members = {"id": "bigint", "ok": "boolean", "share": "double", "note": "string"}
     rows = [(None, None, None, None), (2**62, False, 0.1 + 0.2, "7")]
@@ -131,3 +152,21 @@ def test_published_reports_come_back_from_the_topic(spark, awkward_dir):
 def test_dates_and_times_survive_the_topic(spark, awkward_dir, table):
     published = streams.publish_messages(spark, awkward_dir, table=table)
     assert_same(published, query(awkward_dir, f"SELECT '{table}' AS topic, * FROM {table}"))
+
+
+@pytest.mark.parametrize("table", ["customer", "orders"])
+def test_a_table_without_a_declared_schema_keeps_all_its_columns(spark, small_dir, table):
+    published = streams.publish_messages(spark, small_dir, table=table)
+    assert_same(published.drop("topic"), spark.read.parquet(f"{small_dir}/{table}.parquet"))
+
+
+def test_columns_named_like_the_envelope_survive_the_topic(spark, tmp_path):
+    rows = spark.sql(
+        """SELECT 'news' AS topic, binary('x') AS msg_value, 1.50 AS `a.b`, array(1, null) AS error,
+        named_struct('turn', double('NaN')) AS row, 7 AS _number,
+        timestamp_ntz'2025-03-09 02:30:00.000001' AS msg_offset"""
+    )
+    rows.write.parquet(f"{tmp_path}/notes.parquet")
+    published = streams.publish_messages(spark, str(tmp_path), table="notes")
+    assert published.columns == ["msg_topic", *rows.columns]
+    assert repr(tuple(published.first())) == repr(("notes", *rows.first()))

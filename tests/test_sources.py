@@ -4,15 +4,16 @@ from urllib.parse import urlparse
 
 import pytest
 
-from tailwake.operators.common.sizing import no_rows
+from tailwake.operators.common.sizing import no_rows, settle
 from tailwake.runtime.actions import run_together
-from tailwake.runtime.workspace import materialize, shared_folder
+from tailwake.runtime.folders import Folder
+from tailwake.runtime.workspace import materialize, materialize_alone, release, shared_folder
 from tailwake.sources import schemas
 from tailwake.sources.files import read_lines, write_lines, write_named_files
 from tailwake.sources.stores import AppendTable, KeyedTable
 from tailwake.sources.topics import FolderTopic, KafkaTopic, open_topic
 from tests.awkward import START, message
-from tests.support import frame, rows_of, write_inputs
+from tests.support import frame, rows_of, scratch_tables, write_inputs
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
@@ -21,6 +22,39 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(urlparse(shared_folder(spark)).path in file for file in files)
 
 
+def test_only_scratch_tables_can_be_released(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/input")
+    given, before = spark.read.parquet(f"{tmp_path}/input"), scratch_tables(spark)
+    result = materialize_alone(lambda: materialize(materialize(given).where("id > 0")))
+    assert (result.count(), len(scratch_tables(spark) - before)) == (2, 1)
+    release(given, result)
+    assert (given.count(), scratch_tables(spark)) == (3, before)
+
+
+@pytest.mark.parametrize("limit", [10, 10_000])
+def test_a_summary_is_computed_once_whatever_its_size(spark, limit):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    assert settle(spark.range(500).mapInArrow(count, "id bigint"), limit).count() == 500
+    assert seen.value == 500
+
+
+def test_a_path_without_a_scheme_lies_on_the_default_file_system(spark, tmp_path):
+    hadoop = spark._jsc.hadoopConfiguration()
+    before = hadoop.get("fs.defaultFS")
+    hadoop.set("fs.viewfs.mounttable.store.link./out", tmp_path.as_uri())
+    hadoop.set("fs.defaultFS", "viewfs://store")
+    try:
+        assert Folder(spark, "/out/my files").uri() == "viewfs://store/out/my%20files"
+    finally:
+        hadoop.set("fs.defaultFS", before)
+
+
 def test_only_a_local_session_may_leave_the_shared_folder_unset():
     def session(master: str, conf: dict) -> SimpleNamespace:
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

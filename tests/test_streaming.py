@@ -4,14 +4,18 @@ import hashlib
 import os
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
+from tailwake.operators.shipments.messages import message_counts
 from tailwake.plans import risk_runs, shipments, streams, streams_sql
-from tailwake.sources.stores import KeyedTable
+from tailwake.sources.stores import AppendTable
 from tailwake.sources.tables import stream_table
 from tailwake.sources.topics import FolderTopic
-from tailwake.streaming import consumers, monitors
+from tailwake.streaming import consumers, monitors, shipment_state
 from tailwake.streaming.publisher import publish_shipments
 from tests import awkward
 from tests.awkward import START, message, payload, report
@@ -34,6 +38,22 @@ def test_the_publisher_resumes_and_counts_what_it_sent(spark, tmp_path):
         publish_shipments(events, topic)
 
 
+@pytest.mark.parametrize("options", [{}, {"maxFilesPerTrigger": "1"}], ids=["backlog", "singly"])
+def test_reports_are_published_in_order_of_arrival_without_gaps(spark, tmp_path, options):
+    others = [report(n, f"other-{n}") for n in range(3, 400)]
+    for rows in ([report(1, "a")] * 2, [*others, report(2, "a", status="delivered")]):
+        data_dir = write_inputs(tmp_path, shipment_events=rows)
+    os.utime(tmp_path / "shipment_events.parquet" / "0.parquet", (1e9, 1e9))
+    topic = FolderTopic(spark, f"{tmp_path}/topic")
+    events = stream_table(spark, data_dir, "shipment_events", **options)
+    publish_shipments(events, topic, f"{tmp_path}/position")
+
+    writer = consumers.DocumentWriter(spark, f"{tmp_path}/out")
+    writer.follow(topic.stream())
+    assert writer.documents.read().where("shipment_id = 'a'").first().status == "Delivered"
+    assert [row[2:6] for row in message_counts(topic.read()).collect()] == [(400, 0, 399, 0)]
+
+
 def test_consumers_keep_their_own_positions_and_set_bad_messages_aside(spark, tmp_path):
     topic = FolderTopic(spark, f"{tmp_path}/shipment_messages.parquet")
     audit = consumers.AuditLog(spark, f"{tmp_path}/audit")
@@ -129,7 +149,7 @@ def test_a_late_report_joins_two_sessions(spark, tmp_path):
     assert sessions_after(report(4, hours=30), just_over_a_day) == [4]
 
 
-def test_the_board_survives_a_crash_between_its_two_writes(spark, tmp_path, monkeypatch):
+def test_the_board_survives_a_crash_between_its_state_and_its_table(spark, tmp_path, monkeypatch):
     def board_after(*rows):
         data_dir = write_inputs(tmp_path, shipment_events=list(rows))
         return rows_of(streams.status_board_stream(spark, data_dir, f"{tmp_path}/out"))
@@ -141,7 +161,7 @@ def test_the_board_survives_a_crash_between_its_two_writes(spark, tmp_path, monk
     with monkeypatch.context() as patch, pytest.raises(
         StreamingQueryException, match="lost the store"
     ):
-        patch.setattr(KeyedTable, "upsert", crash)
+        patch.setattr(AppendTable, "append", crash)
         board_after(
             report(6, "a", carrier=None, status="delivered"), report(2, "b", carrier="Late")
         )
@@ -150,6 +170,59 @@ def test_the_board_survives_a_crash_between_its_two_writes(spark, tmp_path, monk
     ]
 
 
+@pytest.mark.parametrize(
+    "job",
+    [streams.hourly_status_stream, streams.status_board_stream, streams.tracking_sessions_stream],
+)
+def test_a_small_batch_costs_the_same_whatever_is_stored(spark, tmp_path, monkeypatch, job):
+    stored = [report(2 * n, f"s{n}", n) for n in range(2_000)]
+    job(spark, write_inputs(tmp_path, shipment_events=stored), f"{tmp_path}/out")
+
+    read, stop, rows_read, progress = AppendTable.read, StreamingQuery.stop, [0], []
+
+    def counted_read(table, *batches):
+        if not progress:
+            rows_read.append(read(table, *batches).count())
+        return read(table, *batches)
+
+    def noted_stop(stream):
+        progress.extend(stream.recentProgress)
+        stop(stream)
+
+    monkeypatch.setattr(AppendTable, "read", counted_read)
+    monkeypatch.setattr(StreamingQuery, "stop", noted_stop)
+    late = report(1_001, "s7", 8, status="delivered")
+    job(spark, write_inputs(tmp_path, shipment_events=[late]), f"{tmp_path}/out")
+    assert max(rows_read) <= 1
+    assert {state.numRowsUpdated for state in progress[0].stateOperators} == {1}
+
+
+def test_repeats_are_remembered_by_id_in_the_chosen_partitions(spark, tmp_path):
+    data_dir = write_inputs(tmp_path, shipment_events=[report(n % 50) for n in range(200)])
+    streams.hourly_status_stream(spark, data_dir, f"{tmp_path}/out", partitions=3)
+    state = spark.read.load(f"{tmp_path}/out/position", "statestore", operatorId=1)
+    assert state.select("key.*", "value.*").dtypes == [("event_id", "bigint"), ("__dummy__", "void")]
+    assert state.selectExpr("count(*)", "count(DISTINCT partition_id)").first() == (50, 3)
+
+
+def test_a_busy_shipment_is_folded_within_its_task():
+    n = np.arange(1_000)
+    reports = pa.table({"shipment_key": ["shuttle"] * 1_000, "event_id": n * 7 % 1_000})
+    assert shipment_state.latest_reports(reports)["event_id"].to_pylist() == [999]
+    times = pa.table({"shipment_id": ["shuttle"] * 1_000, "time": n, "stretch": n // 600})
+    assert shipment_state.spans_of(times)["span"].to_pylist() == [[0, 599, 600], [600, 999, 400]]
+
+
+def test_the_state_merge_sets_unusable_messages_aside(spark, tmp_path):
+    no_order = payload(order_id=None)
+    topic = [message(0, b"{"), message(1, no_order), message(2, payload())]
+    data_dir = write_inputs(tmp_path, shipment_events=[report(1)], shipment_messages=topic)
+    shipments.shipment_state_merge(spark, data_dir, f"{tmp_path}/out")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/rejected/messages")) == [
+        (0, 0, b"{", "malformed"), (0, 1, no_order, "missing order_id")
+    ]
+
+
 def test_a_stream_leaves_the_session_settings_alone(spark, small_dir, tmp_path):
     before = spark.conf.getAll
     monitor = monitors.MessageCounts(spark, f"{tmp_path}/out", f"{tmp_path}/elsewhere")
