@@ -1,37 +1,40 @@
 """Predicting a shipment's delivery from its first report, with linear models from Spark ML.
 
 The models learn from shipments that were delivered before a cutoff, and score those first reported
-from the cutoff on. Nothing that happened after the cutoff reaches a model or its vocabulary.
+from the cutoff on. Nothing that happened after the cutoff reaches a model or its features.
 """
 
-import numpy as np
+from itertools import compress
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tailwake.functions.sql import sql_array, sql_string
+from tailwake.functions.sql import aliased
 from tailwake.functions.status import status_is
 from tailwake.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, hours_between, utc_date
+from tailwake.operators.common.joins import join_per_group
+from tailwake.operators.common.sizing import settle
 from tailwake.operators.shipments.journeys import journeys
-from tailwake.runtime.workspace import cached, materialize_measured
+from tailwake.runtime.workspace import cached, materialize, materialize_measured, release
 
 HOLDOUT_DAYS = 21
-_MAX_TRAITS = 200
-_MIN_TRAIT_ROWS = 10
+# A trait's mean label is taken as if this many average shipments had the trait too.
+_PRIOR_SHIPMENTS = 10
 _RIDGE = 1e-4
 
 # What the models see of a first report. Weights beyond 100 kg are taken for data errors.
-_MEASURES = (
-    "rint(log1p(greatest(promised_hours, 0)) * 20) / 20",
-    "if(weight_kg BETWEEN 0 AND 100, rint(weight_kg / 3), 0)",
-)
-_TRAITS = (
-    "'carrier=' || coalesce(lower(trim(carrier)), '')",
-    "'status=' || coalesce(lower(trim(status)), '')",
-    "'weekday=' || weekday",
-    "if(promised_hours > 0, 'promise ahead', 'no promise ahead')",
-)
+_MEASURES = {
+    "log_promise": "rint(log1p(greatest(promised_hours, 0)) * 20) / 20",
+    "weight_class": "if(weight_kg BETWEEN 0 AND 100, rint(weight_kg / 3), 0)",
+}
+_TRAITS = {
+    "carrier_trait": "coalesce(lower(trim(carrier)), '')",
+    "status_trait": "coalesce(lower(trim(status)), '')",
+    "weekday_trait": "string(weekday)",
+    "promise_trait": "if(promised_hours > 0, 'ahead', 'none ahead')",
+}
 
 
 def predict_late_delivery(events: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
@@ -55,7 +58,7 @@ def predict_transit_time(events: DataFrame, holdout_days: int = HOLDOUT_DAYS) ->
 
 
 def _examples(events: DataFrame, holdout_days: int) -> DataFrame:
-    """The shipments to train on or to score, with their ``measures`` and ``traits``.
+    """The shipments to train on or to score, with their `_MEASURES` and `_TRAITS`.
 
     A shipment whose first report is its delivery needs no model, and would only distort one.
     """
@@ -72,18 +75,13 @@ def _examples(events: DataFrame, holdout_days: int) -> DataFrame:
             }
         )
         .where("event_ts >= cutoff OR (delivered_at < cutoff AND NOT is_known)")
-        .selectExpr(
-            "*",
-            "event_ts < cutoff AS is_training",
-            f"{sql_array(_MEASURES)} AS measures",
-            f"{sql_array(_TRAITS)} AS traits",
-        )
+        .selectExpr("*", "event_ts < cutoff AS is_training", *aliased(_MEASURES | _TRAITS))
     )
 
 
 def _fit_and_score(examples: DataFrame, outcome: str, label: Column, family: str) -> DataFrame:
     """The recent shipments with their outcome, and a ``prediction`` of the label."""
-    columns = ["shipment_id", outcome, "is_training", "is_known", "measures", "traits"]
+    columns = ["shipment_id", outcome, "is_training", "is_known", *_MEASURES, *_TRAITS]
     trained_on = F.when(F.col("is_training"), F.col("label"))
     examples, labels = materialize_measured(
         examples.select(*columns, label.alias("label")),
@@ -93,41 +91,57 @@ def _fit_and_score(examples: DataFrame, outcome: str, label: Column, family: str
     training, recent = examples.where("is_training"), examples.where("NOT is_training")
 
     low, high = F.lit(labels["low"]), F.lit(labels["high"])
-    varies = labels["low"] < labels["high"]
-    modelled = F.least(F.greatest(_fit(training, family), low), high) if varies else low
+    modelled = low
+    if labels["low"] < labels["high"]:
+        recent = _with_fitted(recent, training, family)
+        modelled = F.least(F.greatest("fitted", low), high)
     prediction = F.when(F.col("is_known"), F.col("label")).otherwise(modelled)
     return recent.select("shipment_id", outcome, prediction.alias("prediction"))
 
 
-def _fit(training: DataFrame, family: str) -> Column:
-    """Fit a generalised linear model, and return its prediction as a plain expression.
+def _with_fitted(rows: DataFrame, training: DataFrame, family: str) -> DataFrame:
+    """Fit a generalised linear model, and add its prediction to the rows as ``fitted``.
 
     Shipments that look alike are folded into one weighted row, so the passes of the fit do not
-    grow with the data. Each trait that is common, but not universal, gets a coefficient.
+    grow with the data. A trait enters by its effect: how far the labels of its shipments lie from
+    what their measures predict. Effects are joined from a table, so there may be any number.
     """
-    cells, counted = materialize_measured(
-        training.groupBy("measures", "traits").agg(
-            F.expr("avg(label) label"), F.expr("count(*) n")
-        ),
-        n_shipments=F.sum("n"),
+    cells = materialize(
+        training.groupBy(*_MEASURES, *_TRAITS).agg(F.expr("avg(label) label"), F.expr("count(*) n"))
     )
-    frequent = (
-        cells.select(F.explode("traits").alias("trait"), "n")
-        .groupBy("trait")
-        .agg(F.sum("n").alias("n"))
-        .where(F.col("n").between(_MIN_TRAIT_ROWS, counted["n_shipments"] - 1))
-        .orderBy(F.desc("n"), "trait")
+    effects = settle(
+        cells.withColumn("residual", F.col("label") - _fit(cells, list(_MEASURES), family))
+        .unpivot(["residual", "n"], list(_TRAITS), "kind", "trait")
+        .groupBy("kind", "trait")
+        .agg(F.expr(f"sum(n * residual) / (sum(n) + {_PRIOR_SHIPMENTS}) AS effect"))
     )
-    vocabulary = [sql_string(row.trait) for row in frequent.take(_MAX_TRAITS)]
-    flags = sql_array(f"double(array_contains(traits, {trait}))" for trait in vocabulary)
-    features = array_to_vector(F.expr(f"measures || {flags}")).alias("features")
-    estimator = GeneralizedLinearRegression(family=family, weightCol="n", regParam=_RIDGE, tol=0.01)
-    with cached(cells.select(features, "label", "n")) as vectors:
-        model = estimator.fit(vectors)
+    fitted = _fit(_with_effects(cells, effects), [*_MEASURES, *_TRAITS], family)
+    release(cells)
+    return _with_effects(rows, effects).withColumn("fitted", fitted)
+
+
+def _with_effects(rows: DataFrame, effects: DataFrame) -> DataFrame:
+    """Replace each trait with its effect, which is zero for one that was never seen."""
+    for kind in _TRAITS:
+        known = effects.where(F.col("kind") == kind).selectExpr(f"trait AS {kind}", "effect")
+        joined = join_per_group(rows, known, [kind], "left")
+        rows = joined.withColumn(kind, F.expr("coalesce(round(effect, 9), 0)")).drop("effect")
+    return rows
 
-    slopes, effects = np.split(model.coefficients.toArray(), [len(_MEASURES)])
-    lookup = "".join(f", {trait}, {effect}D" for trait, effect in zip(vocabulary, effects))
-    terms = [f"{slope}D * measures[{i}]" for i, slope in enumerate(slopes)]
-    terms += [f"coalesce(map('', 0D{lookup})[traits[{i}]], 0)" for i in range(len(_TRAITS))]
+
+def _fit(cells: DataFrame, features: list[str], family: str) -> Column:
+    """The prediction of a model of the cells' labels, as a plain expression.
+
+    A feature that never varies is left out, as rounding alone would decide its slope.
+    """
+    estimator = GeneralizedLinearRegression(family=family, weightCol="n", regParam=_RIDGE, tol=0.01)
+    with cached(cells.select(*features, "label", "n")) as rows:
+        varying = (f"min({name}) < max({name})" for name in features)
+        mean, *varies = rows.selectExpr("sum(n * label) / sum(n)", *varying).first()
+        features = list(compress(features, varies))
+        if not features:
+            return F.lit(mean)
+        model = estimator.fit(rows.withColumn("features", array_to_vector(F.array(*features))))
+    terms = (f"{slope}D * {name}" for name, slope in zip(features, model.coefficients))
     linear = F.expr(" + ".join(terms)) + model.intercept
     return 1 / (1 + F.exp(-linear)) if family == "binomial" else linear

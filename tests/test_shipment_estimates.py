@@ -117,3 +117,19 @@ def test_predictions_exist_with_little_training_and_unseen_values(spark, tmp_pat
     transit = to_pandas(shipments.transit_time_regression(spark, data_dir))
     assert late.late_probability.between(0, 1).sum() == 2
     assert transit.predicted_hours.between(0, 51).sum() == 2
+
+
+def test_each_of_hundreds_of_carriers_informs_the_predictions(spark, tmp_path):
+    rows = []
+    for carrier in range(300):
+        name, hours = f"Carrier {carrier}", 20 + 80 * (carrier % 2)
+        rows.append(report(len(rows), f"new{carrier:03}", 900, carrier=name))
+        for n in range(12):
+            old = f"old{carrier}-{n}"
+            rows.append(report(len(rows), old, carrier=name))
+            rows.append(report(len(rows), old, hours, carrier=name, status="delivered"))
+    data_dir = write_inputs(tmp_path, shipment_events=rows)
+    late = to_pandas(shipments.late_delivery_classifier(spark, data_dir)).late_probability
+    transit = to_pandas(shipments.transit_time_regression(spark, data_dir)).predicted_hours
+    assert list(late > 0.5) == [False, True] * 150
+    assert list(transit) == approx([20, 100] * 150, rel=0.01)
