@@ -1,9 +1,10 @@
 """A toxicity classifier: logistic regression on naive Bayes features (Wang and Manning, 2012).
 
-A feature is the presence of a hashed character n-gram in the lower-cased text, scaled by the log of
-the ratio between its shares in toxic and in other documents. Characters see through inflection and
-odd spelling, and the scale lets telling n-grams escape the penalty that holds the others down.
-A ratio that is weak, or could be chance, is taken as zero, which keeps the training rows sparse.
+A feature is the damped rate of a hashed character n-gram in the lower-cased text, scaled by the log
+of the ratio between its shares in toxic and in other documents. Characters see through inflection
+and odd spelling, and the scale lets telling n-grams escape the penalty that holds the others down.
+Rates keep a long text from looking toxic merely because it holds many n-grams. A ratio that is weak,
+or could be chance, is taken as zero, which keeps the training rows sparse.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
@@ -32,6 +34,9 @@ MIN_LOG_RATIO = 1.0
 # The G statistic that chance exceeds once in a thousand times.
 MIN_EVIDENCE = 10.83
 
+# Rates are per page, and texts are padded so that a very short one has no extreme rates.
+_PAGE_CHARS = 2_000
+_PADDING_CHARS = 500
 _BATCH_BYTES = 2**17
 _SPARSE = 0
 
@@ -45,14 +50,14 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, column: str = "toxic") ->
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """What the presence of each bucket of n-grams adds to the log-odds, and the log-odds of none."""
+    """What the rate of each bucket of n-grams adds to the log-odds, and the log-odds without any."""
 
     buckets: np.ndarray
     weights: np.ndarray
     intercept: float
 
     @classmethod
-    def fit(cls, labelled: DataFrame, penalty: float = 1.0) -> ToxicityModel:
+    def fit(cls, labelled: DataFrame, penalty: float = 0.3) -> ToxicityModel:
         """Learn from every row of ``text`` whose ``label`` is 0 or 1, with an L2 ``penalty``.
 
         Without both labels, or without a telling n-gram, every text gets the smoothed share of
@@ -124,10 +129,10 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield pa.record_batch({"bucket": seen, "other": other[seen], "toxic": toxic[seen]})
 
 
-def _present_features(
+def _feature_rates(
     buckets: np.ndarray, batches: Iterator[pa.RecordBatch]
-) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Batches, each with sparse rows of the positions in ``buckets`` that its texts have."""
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
+    """Batches, each with a sparse row per text: offsets, positions in ``buckets`` and rates."""
     is_feature = np.zeros(2**HASH_BITS, bool)
     is_feature[buckets] = True
 
@@ -137,16 +142,17 @@ def _present_features(
 
     for batch in small_batches(batches, _BATCH_BYTES):
         stretches = (features_among(*stretch) for stretch in _buckets(batch, ORDERS))
-        offsets, features, _ = count_features(stretches, len(batch))
-        yield batch, offsets, features
+        offsets, features, counts = count_features(stretches, len(batch))
+        pages = (pc.utf8_length(batch["text"]).to_numpy() + _PADDING_CHARS) / _PAGE_CHARS
+        yield batch, offsets, features, np.log1p(counts / np.repeat(pages, np.diff(offsets)))
 
 
 def _score_batches(
     buckets: np.ndarray, weights: np.ndarray, intercept: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch, offsets, features in _present_features(buckets, batches):
+    for batch, offsets, features, rates in _feature_rates(buckets, batches):
         owners = np.repeat(np.arange(len(batch)), np.diff(offsets))
-        log_odds = intercept + np.bincount(owners, weights[features], len(batch))
+        log_odds = intercept + np.bincount(owners, rates * weights[features], len(batch))
         scores = np.exp(-np.logaddexp(0, -log_odds))
         yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores})
 
@@ -155,12 +161,12 @@ def _example_batches(
     buckets: np.ndarray, ratios: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Labels with their scaled features, in the struct that stores a sparse vector of MLlib."""
-    for batch, offsets, features in _present_features(buckets, batches):
+    for batch, offsets, features, rates in _feature_rates(buckets, batches):
         vectors = {
             "type": np.full(len(batch), _SPARSE, np.int8),
             "size": np.full(len(batch), len(buckets), np.int32),
             "indices": pa.ListArray.from_arrays(offsets, features.astype(np.int32)),
-            "values": pa.ListArray.from_arrays(offsets, ratios[features]),
+            "values": pa.ListArray.from_arrays(offsets, rates * ratios[features]),
         }
         yield pa.record_batch(
             {"label": batch["label"], "features": pa.record_batch(vectors).to_struct_array()}
