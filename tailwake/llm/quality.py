@@ -9,6 +9,7 @@ frequent ones, which would be the hot keys of a join, are looked up where the te
 other occurrences are joined to the table, so the result is exact wherever that line is drawn.
 """
 
+import re
 from collections.abc import Iterator
 from functools import partial
 from itertools import accumulate
@@ -38,6 +39,9 @@ _COSTS_PER_NAT = 1_000_000
 _BATCH_BYTES = 2**22
 _GRAMS_PER_TASK = 2**20
 _DIGITS_AS_ZERO = bytes.maketrans(b"123456789", b"000000000")
+# A few characters cannot show that a word repeats, so it is read as a ditto mark where it does.
+_REPEATED_WORD = re.compile(rb" (\S++)(?= \1(?!\S))")
+_DITTO = "\N{DITTO MARK}".encode()
 
 
 def perplexities(
@@ -46,8 +50,8 @@ def perplexities(
     """For every row: ``row_key``, ``trusted``, ``n_grams`` and its ``perplexity`` per character.
 
     ``trusted`` lists the ``doc_id`` of good documents, and repeated ones count each time. The end
-    of a text counts as a character, and all digits are alike. A null or empty text has a null
-    perplexity. At most ``n_frequent`` n-grams are sent to every task.
+    of a text counts as a character, and so does a word that the next repeats. All digits are alike.
+    A null or empty text has a null perplexity. At most ``n_frequent`` n-grams go to every task.
     """
     ids = trusted.select("doc_id", F.lit(True).alias("trusted")).distinct()
     texts = fill_cores(docs.select("doc_id", row_key("lang"), whole_text()))
@@ -152,7 +156,7 @@ def _frequent_costs(costs: DataFrame, order: int, limit: int) -> tuple[np.ndarra
 
 
 def _read(batch: pa.RecordBatch) -> list[str]:
-    texts = batch["text"].to_pylist()
+    texts = (_REPEATED_WORD.sub(_DITTO, text) for text in batch["text"].to_pylist())
     return [text.translate(_DIGITS_AS_ZERO).decode(errors="replace") for text in texts]
 
 
