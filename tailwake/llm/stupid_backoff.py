@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tailwake.llm.grams import hash_rows, hashed_words, offsets_of, small_batches, windows
@@ -35,13 +35,18 @@ BLOCK_BYTES = 2**22
 # about as many n-grams as a block, so at any corpus size about one in a million shares its entry.
 _KEY_BYTES = 5
 _ROW_BYTES = 32
+_GRAMS = "block bigint, n bigint, partition bigint, grams binary, counts binary"
 _SCORES = "n_words bigint, n_unseen bigint, n_full_matches bigint, log_score double"
 
 
 def backoff_scores(
-    docs: DataFrame, order: int = ORDER, backoff: float = BACKOFF, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    corpus: DataFrame | None = None,
+    order: int = ORDER,
+    backoff: float = BACKOFF,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """Score each document by the n-gram counts of all the other documents.
+    """Score each document by the n-gram counts of ``corpus``, by default all other documents.
 
     A word scores its relative frequency after the longest history with which it occurs elsewhere,
     times ``backoff`` for each word of history given up. A word that occurs nowhere else backs off
@@ -52,29 +57,35 @@ def backoff_scores(
     zero and has a null perplexity. Rows equal in id and text are one document and give one row.
     A task needs about 40 times ``block_bytes`` of memory; larger blocks shuffle less.
     """
-    texts = docs.select("doc_id", whole_text())
-    n_bytes = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    n_blocks = max(math.ceil(n_bytes / block_bytes), cores)
-    model = _Model(order, backoff, n_partitions=n_blocks)
+    blocks, n_scored = _in_blocks(docs, block_bytes)
+    known, n_known = (None, 0) if corpus is None else _in_blocks(corpus, block_bytes, n_scored)
+    model = _Model(order, backoff, n_scored, n_known)
 
-    block = F.pmod(F.xxhash64("doc_id", "text"), n_blocks).alias("block")
-    texts = texts.select(block, "doc_id", F.col("text").cast("binary"))
-    blocks = texts.mapInArrow(_compress, texts.schema).groupBy("block")
-    grams = blocks.applyInArrow(
-        lambda rows: model.explode(rows),
-        "block bigint, n bigint, partition bigint, grams binary, counts binary",
-    )
+    def exploded(some: GroupedData) -> DataFrame:
+        return some.applyInArrow(lambda rows: model.explode(rows), _GRAMS)
+
+    grams = exploded(blocks).union(exploded(known)) if n_known else exploded(blocks)
     counted = grams.groupBy("partition").applyInArrow(
-        _join_count_table, grams.drop("grams").schema
+        lambda rows: model.join_count_table(rows), grams.drop("grams").schema
     )
     scores = blocks.cogroup(counted.groupBy("block")).applyInArrow(
         lambda rows, counts: model.score(rows, counts),
-        f"doc_id {dict(texts.dtypes)['doc_id']}, {_SCORES}",
+        f"doc_id {dict(docs.dtypes)['doc_id']}, {_SCORES}",
     )
     return scores.withColumn("perplexity", F.exp(F.try_divide(-F.col("log_score"), "n_words")))
 
 
+def _in_blocks(docs: DataFrame, block_bytes: int, first: int = 0) -> tuple[GroupedData, int]:
+    """The documents grouped by ``block``, numbered from ``first``, and the number of blocks."""
+    texts = docs.select("doc_id", whole_text())
+    n_bytes = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    n_blocks = max(math.ceil(n_bytes / block_bytes), cores)
+    block = (F.pmod(F.xxhash64("doc_id", "text"), n_blocks) + first).alias("block")
+    texts = texts.select(block, "doc_id", F.col("text").cast("binary"))
+    return texts.mapInArrow(_compress, texts.schema).groupBy("block"), n_blocks
+
+
 class _Block:
     """The distinct documents of a block as one array of words."""
 
@@ -94,11 +105,19 @@ class _Block:
 
 @dataclass(frozen=True)
 class _Model:
-    """N-grams of no words take part too: their one count is the number of words in the corpus."""
+    """The three steps, for ``n_scored`` blocks of documents followed by ``n_known`` of a corpus.
+
+    N-grams of no words take part too: their one count is the number of words in the corpus.
+    """
 
     order: int
     backoff: float
-    n_partitions: int
+    n_scored: int
+    n_known: int
+
+    @property
+    def n_partitions(self) -> int:
+        return self.n_scored + self.n_known
 
     def explode(self, rows: pa.Table) -> pa.Table:
         """The block's distinct n-grams and their counts, in one row per length and partition."""
@@ -116,6 +135,18 @@ class _Model:
             parts.append(pa.table(part))
         return pa.concat_tables(parts)
 
+    def join_count_table(self, grams: pa.Table) -> pa.Table:
+        """Replace the scored blocks' own counts in one partition with those of the whole corpus."""
+        _, entries = np.unique(unpack_fixed(grams["grams"], _KEY_BYTES), return_inverse=True)
+        sizes = pc.binary_length(grams["grams"]).to_numpy() // _KEY_BYTES
+        is_scored, counts = grams["block"].to_numpy() < self.n_scored, unpack_counts(grams["counts"])
+        if self.n_known:
+            counts[np.repeat(is_scored, sizes)] = 0
+        count_table = np.bincount(entries, counts).astype(np.int64)
+        totals = pack_counts(count_table[entries], offsets_of(sizes))
+        joined = grams.drop_columns(["grams", "counts"]).append_column("counts", totals)
+        return joined.filter(is_scored)
+
     def score(self, rows: pa.Table, counted: pa.Table) -> pa.Table:
         block, counted = _Block(rows), counted.sort_by("partition")
         n_other_words = np.maximum(self._counts_elsewhere(block, 0, counted), 1)
@@ -149,22 +180,15 @@ class _Model:
         ends, keys = self._keys(block, n)
         by_key = np.argsort(keys, kind="stable")
         ends, new_key = ends[by_key], _changes(keys[by_key])
-        cells = np.cumsum(new_key | _changes(block.owners[ends])) - 1
         totals = unpack_counts(counted["counts"].filter(pc.equal(counted["n"], n)))
         counts = np.zeros(len(block.words), np.int64)
-        counts[ends] = totals[np.cumsum(new_key) - 1] - np.bincount(cells)[cells]
+        counts[ends] = totals[np.cumsum(new_key) - 1]
+        if not self.n_known:
+            cells = np.cumsum(new_key | _changes(block.owners[ends])) - 1
+            counts[ends] -= np.bincount(cells)[cells]
         return counts
 
 
-def _join_count_table(grams: pa.Table) -> pa.Table:
-    """Replace the blocks' own counts in one partition with those of the whole corpus."""
-    _, entries = np.unique(unpack_fixed(grams["grams"], _KEY_BYTES), return_inverse=True)
-    count_table = np.bincount(entries, unpack_counts(grams["counts"])).astype(np.int64)
-    offsets = offsets_of(pc.binary_length(grams["grams"]).to_numpy() // _KEY_BYTES)
-    totals = pack_counts(count_table[entries], offsets)
-    return grams.drop_columns(["grams", "counts"]).append_column("counts", totals)
-
-
 def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Shrink the texts ahead of their one shuffle, and fold rows that repeat."""
     compress = zstandard.ZstdCompressor().compress
