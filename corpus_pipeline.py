@@ -8,6 +8,8 @@ Null and empty texts go at the first stage, and repeated rows at the second. Nul
 sources are values like any other, and no documents give an empty mix.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tailwake.llm.decontamination import drop_contaminated
@@ -16,7 +18,7 @@ from tailwake.llm.mixing import cycled_weights, mix_sources
 from tailwake.llm.quality import drop_low_quality
 from tailwake.llm.queries import SOURCE_WEIGHTS, trusted_ids
 from tailwake.llm.simhash import drop_near_copies
-from tailwake.runtime.workspace import materialize, release
+from tailwake.runtime.workspace import materialize_alone, release
 from tailwake.sources.tables import read_any_table
 
 
@@ -58,7 +60,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is stored as Parquet and read by the next."""
     docs = read_any_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        kept = materialize(stage(spark, docs, sf_dir))
+        kept = materialize_alone(partial(stage, spark, docs, sf_dir))
         release(docs)
         docs = kept
     return docs
