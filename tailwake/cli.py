@@ -25,6 +25,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 
 _OPTIONS = {
     "name": {"choices": JOBS, "metavar": "JOB", "help": "see the 'jobs' command"},
+    "folder": {"metavar": "FOLDER", "help": "shared folder of .ttl files"},
     "--data": {"required": True, "help": "folder of input tables"},
     "--output": {"required": True, "help": "folder for what the command stores"},
     "--topic": {"required": True, "help": "kafka://host:port/name, or a folder of messages"},
@@ -113,6 +114,12 @@ def _documents(
     )
 
 
+def _load(folder: str, output: str) -> None:
+    """Load a folder of Turtle files into a table of shipments."""
+    loaded = graphs.import_turtle(build_session(), folder, output, documents=folder)
+    print(f"Stored {loaded.count():,} shipments in {output}/shipments")
+
+
 def _follow(consumer: consumers.ShipmentConsumer, topic: str) -> None:
     processed = consumer.follow(open_topic(consumer.spark, topic).stream())
     print(f"Processed {processed:,} messages")
@@ -124,6 +131,7 @@ _COMMANDS = {
     "publish": (_publish, ["--data", "--topic", "--position", "--every"]),
     "log": (_log, ["--topic", "--output", "--position", "--every"]),
     "documents": (_documents, ["--topic", "--output", "--position", "--every", "--files"]),
+    "load": (_load, ["folder", "--output"]),
     "run": (_run, ["name", "--data", "--output"]),
     "jobs": (_jobs, []),
 }

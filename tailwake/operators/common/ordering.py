@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tailwake.functions.sql import sql_array
 from tailwake.operators.common.sizing import SMALL_ROWS, broadcast_if_local, settle
-from tailwake.runtime.workspace import materialize_measured
+from tailwake.runtime.workspace import materialize, materialize_measured, release
 
 SLICE_ROWS = 10_000
 _SEARCH_STEPS = 13
@@ -52,6 +52,62 @@ def with_previous(
     )
 
 
+def equal_runs(
+    rows: DataFrame, keys: Sequence[str], order: str, value: str, slice_rows: int = SLICE_ROWS
+) -> DataFrame:
+    """The first row of each maximal run of a key's rows that are equal in ``value``.
+
+    Adds its ``run`` number from 1, its ``n_rows``, and the ``order`` at which the ``next`` starts.
+    Keys, order and value must not be null, and no order may come twice for a key.
+    """
+    stored, counted = materialize_measured(rows.select(*keys, order, value), n_rows=F.count("*"))
+    positioned = stored.withColumn("_position", F.col(order))
+    fences = _fences(positioned, keys, counted["n_rows"], slice_rows)
+    fences = broadcast_if_local(settle(fences.where(F.size("_fences") >= _MIN_FENCES)))
+
+    whole_slice = Window.partitionBy(*keys, "_slice")
+    in_slice = whole_slice.orderBy(order)
+    runs = materialize(
+        _sliced(positioned.join(fences, list(keys), "left"))
+        .withColumn("_left", F.count("*").over(whole_slice) - F.row_number().over(in_slice) + 1)
+        .withColumn("_goes_on", F.lag(value).over(in_slice).eqNullSafe(F.col(value)))
+        .where("NOT _goes_on")
+        .select(
+            *stored.columns,
+            F.row_number().over(in_slice).alias("run"),
+            (F.col("_left") - F.lead("_left", default=0).over(in_slice)).alias("n_rows"),
+            F.lead(order).over(in_slice).alias("next"),
+            "_slice",
+        )
+    )
+    release(stored)
+
+    # Only the first and last run of a slice can go on in another, so only they are stitched.
+    at_edge, across = F.expr("run = 1 OR next IS NULL"), Window.partitionBy(*keys).orderBy(order)
+    is_new = (~F.lag(value).over(across).eqNullSafe(F.col(value))).cast("int")
+    step = F.when(F.col("run") == 1, is_new).otherwise(F.col("run") - F.lag("run").over(across))
+    edges = settle(
+        runs.where(at_edge)
+        .join(fences, list(keys), "left_semi")
+        .withColumns({"_step": step, "next": F.coalesce("next", F.lead(order).over(across))})
+        .withColumn("_run", F.sum("_step").over(across))
+    )
+    stitched = edges.groupBy(*keys, F.col("_run").alias("run")).agg(
+        F.min(order).alias(order),
+        F.min_by(value, order).alias(value),
+        F.sum("n_rows").alias("n_rows"),
+        F.max_by("next", order).alias("next"),
+    )
+    offsets = edges.where("run = 1").selectExpr(*keys, "_slice", "_run - 1 AS _offset")
+    return (
+        runs.join(offsets, [*keys, "_slice"], "left")
+        .where(F.isnull("_offset") | ~at_edge)
+        .withColumn("run", F.expr("run + coalesce(_offset, 0)"))
+        .drop("_slice", "_offset")
+        .unionByName(stitched)
+    )
+
+
 def number_rows(rows: DataFrame, order: str, name: str, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Add each row's zero-based position by ``order``, whose values must be unique and not null."""
     stored, counted = materialize_measured(rows, n_rows=F.count("*"))

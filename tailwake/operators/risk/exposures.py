@@ -1,11 +1,12 @@
 """Many portfolios at once. Each is folded into one row of exposures before it meets the steps."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tailwake.functions.returns import compounded_with_ruin
+from tailwake.functions.returns import TRADING_DAYS, compounded_with_ruin, volatility
 from tailwake.operators.common.joins import repeat_for_cases
 from tailwake.operators.common.quantiles import quantile_rank
 from tailwake.operators.risk import model
@@ -13,6 +14,9 @@ from tailwake.operators.risk.metrics import CONFIDENCES
 from tailwake.operators.risk.model import COMMON_LOADINGS
 from tailwake.operators.risk.positions import is_scalable
 
+# Gaps that differ by less than this are the same.
+_SAME_GAP = 1e-12
+
 
 def usable_lots(holdings: DataFrame, instruments: DataFrame) -> DataFrame:
     """The lots that have a weight and an instrument that can be valued, with its loadings."""
@@ -46,9 +50,36 @@ def fold_exposures(positions: DataFrame, by: str, normalize: bool = True) -> Dat
 
 def revalue_exposures(rows: DataFrame, cases: DataFrame) -> DataFrame:
     """The return of each row of exposures on each step. Pass the side that grows as ``rows``."""
-    position = "int(array_position(sectors, sector_shock_idx)) - 1"
-    hit_beta = F.expr(f"coalesce(get(sector_betas, {position}), 0)")
-    return model.with_components(repeat_for_cases(rows, cases).withColumn("hit_beta", hit_beta))
+    return _with_returns(repeat_for_cases(rows, cases))
+
+
+def explain_returns(booked: DataFrame, exposures: DataFrame, days: DataFrame) -> DataFrame:
+    """How much of each portfolio's ``booked`` daily returns its exposures explain on the ``days``.
+
+    A gap is a booked return less the modelled one. The window is bounded by the calendar.
+    """
+    paired = (
+        booked.selectExpr("portfolio_id", "trade_date", "daily_return AS booked")
+        .join(days, "trade_date", "left")
+        .join(exposures, "portfolio_id", "left")
+    )
+    unexplained = F.try_divide(volatility("gap"), volatility("booked")) ** 2
+    widest = F.max(F.abs("gap")).over(Window.partitionBy("portfolio_id"))
+    return (
+        _with_returns(paired)
+        .selectExpr("portfolio_id", "trade_date", "booked", "booked - daily_return AS gap")
+        .withColumns({"booked": F.expr("if(gap IS NULL, null, booked)"), "widest": widest})
+        .groupBy("portfolio_id")
+        .agg(
+            F.count("*").alias("n_booked"),
+            F.count("gap").alias("n_matched"),
+            F.avg("gap").alias("mean_gap"),
+            (volatility("gap") * math.sqrt(TRADING_DAYS)).alias("tracking_error"),
+            (1 - unexplained).alias("explained_share"),
+            F.max("widest").alias("max_abs_gap"),
+            F.expr(f"min(if(abs(gap) >= widest - {_SAME_GAP}, trade_date, null)) AS max_gap_date"),
+        )
+    )
 
 
 def stress_test(exposures: DataFrame, steps: DataFrame) -> DataFrame:
@@ -122,3 +153,10 @@ def exposure_rollup(lots: DataFrame) -> DataFrame:
             *(f"{name} / {divisor} AS {name}" for name, divisor in divisors.items()),
         )
     )
+
+
+def _with_returns(paired: DataFrame) -> DataFrame:
+    """Add the components and ``daily_return`` to rows that hold exposures and a step's factors."""
+    position = "int(array_position(sectors, sector_shock_idx)) - 1"
+    hit_beta = F.expr(f"coalesce(get(sector_betas, {position}), 0)")
+    return model.with_components(paired.withColumn("hit_beta", hit_beta))

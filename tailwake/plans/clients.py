@@ -111,6 +111,13 @@ def var_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return bookings.var_backtest(_booked_days(spark, data_dir))
 
 
+def pnl_explain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the risk model against the accounts: how much of the booked returns does it explain?"""
+    return exposures.explain_returns(
+        _booked_days(spark, data_dir), _exposures(spark, data_dir), _market_days(spark, data_dir)
+    )
+
+
 def factor_loadings_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn each portfolio's sensitivity to the market factors from its booked returns."""
     market = read_table(spark, data_dir, "market_history").where(has_all(factors.FITTED_LOADINGS))

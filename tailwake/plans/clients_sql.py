@@ -136,3 +136,21 @@ SELECT portfolio_id, count(*) AS n_tested, count(*) FILTER (r < var) AS n_breach
     max(trade_date) FILTER (r < var) AS last_breach_date
 FROM tested GROUP BY portfolio_id
 """
+
+EXPLAINED_RETURNS_SQL = f"""
+WITH {_LOTS}, standing AS (
+    SELECT portfolio_id, trade_date, daily_return AS booked FROM booked_returns
+    QUALIFY booking_id = max(booking_id) OVER (PARTITION BY portfolio_id, trade_date)
+        AND daily_return IS NOT NULL
+), gaps AS (
+    SELECT portfolio_id, trade_date, booked - daily_return AS gap,
+        if(gap IS NULL, NULL, booked) AS matched,
+        max(abs(gap)) OVER (PARTITION BY portfolio_id) AS widest
+    FROM standing LEFT JOIN replayed USING (portfolio_id, trade_date)
+)
+SELECT portfolio_id, count(*) AS n_booked, count(gap) AS n_matched, avg(gap) AS mean_gap,
+    stddev_samp(gap) * sqrt(252) AS tracking_error,
+    if(min(matched) < max(matched), 1 - var_samp(gap) / var_samp(matched), NULL) AS explained_share,
+    max(widest) AS max_abs_gap, min(trade_date) FILTER (abs(gap) >= widest - 1e-12) AS max_gap_date
+FROM gaps GROUP BY portfolio_id
+"""

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tailwake.operators.common.missing import incomplete_rows
 from tailwake.operators.common.sizing import fill_cores
-from tailwake.operators.graph import analysis, iris, serialize, triples
+from tailwake.operators.graph import analysis, iris, serialize, triples, turtle
 from tailwake.operators.graph.mapping import NAMESPACE, RDF_TYPE, Entity, GraphMapping
-from tailwake.operators.shipments import rdf, resolution, routes
+from tailwake.operators.shipments import archive, rdf, resolution, routes
 from tailwake.operators.shipments.messages import ARRIVAL_ORDER, GRAPH_MEMBERS, MESSAGE_KEYS
 from tailwake.operators.shipments.rdf import SHIPMENT_GRAPH
 from tailwake.plans.inputs import valid_messages
 from tailwake.runtime.actions import run_together
-from tailwake.runtime.workspace import output_folder
+from tailwake.runtime.workspace import cached, output_folder
 from tailwake.sources import files
 from tailwake.sources.documents import DocumentStore
 from tailwake.sources.tables import read_any_table, read_table, write_table
@@ -100,6 +100,30 @@ def export_turtle(
     return store.read()
 
 
+def import_turtle(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    documents: DataFrame | str | None = None,
+) -> DataFrame:
+    """Load Turtle documents back into the table ``shipments``.
+
+    ``documents`` is a folder of .ttl files, or a table of ``doc_name`` and ``turtle``. By default
+    they are those of `export_turtle`. Unusable ones are listed in ``rejected/documents``.
+    """
+    output_dir = output_folder(spark, output_dir)
+    if documents is None:
+        documents = export_turtle(spark, data_dir)
+    elif isinstance(documents, str):
+        documents = files.read_named_files(spark, documents, "*.ttl").toDF("doc_name", "turtle")
+    parsed = turtle.parse_documents(fill_cores(documents.select("doc_name", "turtle"), "doc_name"))
+    with cached(archive.documented_shipments(parsed)) as read:
+        write_table(read.where("reason IS NULL").drop("reason"), f"{output_dir}/shipments")
+        unusable = read.where("reason IS NOT NULL").select("doc_name", "reason")
+        write_table(unusable, f"{output_dir}/rejected/documents")
+    return spark.read.parquet(f"{output_dir}/shipments")
+
+
 def graph_bulk_dump(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Dump the current graph of all shipments as N-Triples files, for a triple store."""
     path = f"{output_folder(spark, output_dir)}/dump"

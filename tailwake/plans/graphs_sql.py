@@ -198,3 +198,18 @@ FROM runs a JOIN runs b
     ON a.carrier = b.carrier AND a.origin = b.destination AND a.destination = b.origin
 WHERE a.origin < a.destination
 """
+
+# Places with one slug are one node, whose first name stands for both.
+DOCUMENTED_SHIPMENTS_SQL = f"""
+WITH documented AS (
+    SELECT *, 'shipment_' || {slug("shipment_id")} || '.ttl' AS doc_name,
+        {slug("origin")} = {slug("destination")} AS one_place, origin = destination AS one_name,
+        least(origin, destination) AS first_name
+    FROM shipment_events WHERE {IS_COMPLETE}
+    QUALIFY row_number() OVER (PARTITION BY doc_name ORDER BY event_id DESC) = 1
+)
+SELECT doc_name, shipment_id, order_id, carrier, {normalized_status()} AS status,
+    if(one_place, first_name, origin) AS origin, if(one_place, first_name, destination) AS destination,
+    weight_kg, estimated_delivery, 28 - one_place::BIGINT - one_name::BIGINT AS n_triples
+FROM documented
+"""

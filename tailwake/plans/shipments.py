@@ -5,10 +5,19 @@ from pyspark.sql import functions as F
 
 from tailwake.functions.status import normalized_status
 from tailwake.operators.common.latest import latest_per_key
-from tailwake.operators.shipments import journeys, messages, networks, prediction, reports, sketches
+from tailwake.operators.common.missing import incomplete_rows
+from tailwake.operators.shipments import (
+    archive,
+    journeys,
+    messages,
+    networks,
+    prediction,
+    reports,
+    sketches,
+)
 from tailwake.operators.shipments.messages import ARRIVAL_ORDER, MESSAGE_KEYS
 from tailwake.plans.inputs import stored_messages, valid_messages
-from tailwake.runtime.workspace import cached, output_folder
+from tailwake.runtime.workspace import cached, output_folder, scratch_scope
 from tailwake.sources.stores import KeyedTable
 from tailwake.sources.tables import read_table, write_table
 
@@ -73,6 +82,20 @@ def shipment_state_merge(
     return store.read()
 
 
+def shipment_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store every state that a shipment has had, and when it held, in ``history``.
+
+    Reports that are incomplete or have no scan time are written to ``rejected/reports``.
+    """
+    output_dir, events = output_folder(spark, output_dir), _events(spark, data_dir)
+    write_table(incomplete_rows(events, archive.HISTORY_INPUTS), f"{output_dir}/rejected/reports")
+    with scratch_scope():
+        write_table(archive.state_history(events), f"{output_dir}/history")
+    return spark.read.parquet(f"{output_dir}/history")
+
+
 def stale_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shipments whose stored state is out of date because an older report arrived last."""
     return reports.stale_overwrites(_events(spark, data_dir))

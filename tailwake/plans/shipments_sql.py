@@ -3,6 +3,7 @@
 from tailwake.plans.common_sql import (
     CURRENT_REPORTS,
     DECODED_MESSAGES,
+    IS_COMPLETE,
     SCANS,
     hours_between,
     normalized_status,
@@ -134,3 +135,27 @@ SELECT order_key, component_key, n_orders, n_shipments FROM members JOIN (
         count(DISTINCT shipment_key) AS n_shipments
     FROM members JOIN links USING (order_key) GROUP BY component_key) USING (component_key)
 """
+
+STATE_HISTORY_SQL = f"""
+WITH standing AS (
+    SELECT {slug("shipment_id")} AS shipment_key, event_ts,
+        struct_pack(status := {normalized_status()}, order_id, carrier, origin, destination,
+            weight_kg, estimated_delivery) AS state
+    FROM shipment_events WHERE {IS_COMPLETE} AND event_ts IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY shipment_key, event_ts ORDER BY event_id DESC) = 1
+), marked AS (
+    SELECT *, state IS DISTINCT FROM lag(state) OVER (PARTITION BY shipment_key ORDER BY event_ts)
+        AS changed
+    FROM standing
+), numbered AS (
+    SELECT *, count(*) FILTER (changed) OVER (PARTITION BY shipment_key ORDER BY event_ts) AS version
+    FROM marked
+), runs AS (
+    SELECT shipment_key, version, min(event_ts) AS valid_from, arg_min(state, event_ts) AS state,
+        count(*) AS n_reports
+    FROM numbered GROUP BY shipment_key, version
+)
+SELECT shipment_key, version, valid_from,
+    lead(valid_from) OVER (PARTITION BY shipment_key ORDER BY version) AS valid_to, state.*, n_reports
+FROM runs
+"""

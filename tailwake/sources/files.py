@@ -23,6 +23,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, lineSep="\n").toDF("line")
 
 
+def read_named_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """The ``name`` and binary ``content`` of each file in the folder that matches the pattern."""
+    found = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern)
+    return found.select(F.substring_index("path", "/", -1).alias("name"), "content")
+
+
 def write_named_files(rows: DataFrame, name: str, text: str, folder: str) -> DataFrame:
     """Write each row's text as a UTF-8 file of its name, replacing any file of that name.
 

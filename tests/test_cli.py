@@ -55,3 +55,4 @@ def test_reports_travel_from_the_publisher_to_both_consumers(run, tmp_path):
         files=tmp_path / "ttl",
     )
     assert "ship:hasStatus ship:Delivered" in (tmp_path / "ttl" / "shipment_a_1.ttl").read_text()
+    assert "Stored 1 shipments" in run("load", str(tmp_path / "ttl"), output=tmp_path / "loaded")

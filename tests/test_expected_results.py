@@ -58,11 +58,13 @@ BATCH_JOBS = {
     clients.annualize: clients_sql.ANNUAL_PERFORMANCE_SQL,
     clients.max_drawdown: clients_sql.MAX_DRAWDOWN_SQL,
     clients.var_backtest: clients_sql.VAR_BACKTEST_SQL,
+    clients.pnl_explain: clients_sql.EXPLAINED_RETURNS_SQL,
     shipments.decode_messages: shipments_sql.DECODED_MESSAGES_SQL,
     shipments.shipment_log: shipments_sql.SHIPMENT_LOG_SQL,
     shipments.normalize_status: shipments_sql.NORMALIZED_STATUS_SQL,
     shipments.latest_reports: shipments_sql.LATEST_REPORTS_SQL,
     shipments.shipment_state_merge: shipments_sql.MERGED_STATE_SQL,
+    shipments.shipment_history: shipments_sql.STATE_HISTORY_SQL,
     shipments.stale_overwrites: shipments_sql.STALE_OVERWRITES_SQL,
     shipments.lane_volumes: shipments_sql.LANE_VOLUMES_SQL,
     shipments.overdue_shipments: shipments_sql.OVERDUE_SHIPMENTS_SQL,
@@ -77,6 +79,7 @@ BATCH_JOBS = {
     graphs.location_triples: graphs_sql.LOCATION_TRIPLES_SQL,
     graphs.entity_triples: graphs_sql.ORDER_TRIPLES_SQL,
     graphs.merged_graph: graphs_sql.MERGED_GRAPH_SQL,
+    graphs.import_turtle: graphs_sql.DOCUMENTED_SHIPMENTS_SQL,
     graphs.graph_bulk_dump: graphs_sql.NTRIPLES_DUMP_SQL,
     graphs.graph_changes: graphs_sql.GRAPH_CHANGES_SQL,
     graphs.graph_conflicts: graphs_sql.GRAPH_CONFLICTS_SQL,
