@@ -39,9 +39,10 @@ _COSTS_PER_NAT = 1_000_000
 _BATCH_BYTES = 2**22
 _GRAMS_PER_TASK = 2**20
 _DIGITS_AS_ZERO = bytes.maketrans(b"123456789", b"000000000")
-# A few characters cannot show that a word repeats, so it is read as a ditto mark where it does.
-_REPEATED_WORD = re.compile(rb" (\S++)(?= \1(?!\S))")
-_DITTO = "\N{DITTO MARK}".encode()
+# A few characters cannot show how often a word repeats, so each repeat is read as a private-use
+# character that counts it. The model then learns what runs trusted text has.
+_REPEATED_WORD = re.compile(rb" (\S++)(?: \1(?!\S))++")
+_REPEAT_MARKS = "".join(map(chr, range(0xE000, 0xE010)))
 
 
 def perplexities(
@@ -50,8 +51,9 @@ def perplexities(
     """For every row: ``row_key``, ``trusted``, ``n_grams`` and its ``perplexity`` per character.
 
     ``trusted`` lists the ``doc_id`` of good documents, and repeated ones count each time. The end
-    of a text counts as a character, and so does a word that the next repeats. All digits are alike.
-    A null or empty text has a null perplexity. At most ``n_frequent`` n-grams go to every task.
+    of a text counts as a character, and so does each repeat of a word in a row. All digits are
+    alike. A null or empty text has a null perplexity. At most ``n_frequent`` n-grams are sent to
+    every task.
     """
     ids = trusted.select("doc_id", F.lit(True).alias("trusted")).distinct()
     texts = fill_cores(docs.select("doc_id", row_key("lang"), whole_text()))
@@ -156,10 +158,15 @@ def _frequent_costs(costs: DataFrame, order: int, limit: int) -> tuple[np.ndarra
 
 
 def _read(batch: pa.RecordBatch) -> list[str]:
-    texts = (_REPEATED_WORD.sub(_DITTO, text) for text in batch["text"].to_pylist())
+    texts = (_REPEATED_WORD.sub(_mark_repeats, text) for text in batch["text"].to_pylist())
     return [text.translate(_DIGITS_AS_ZERO).decode(errors="replace") for text in texts]
 
 
+def _mark_repeats(run: re.Match) -> bytes:
+    n_repeats = run[0].count(b" ") - 1
+    return b" " + run[1] + _REPEAT_MARKS[:n_repeats].ljust(n_repeats, _REPEAT_MARKS[-1]).encode()
+
+
 def _count_batches(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count a task's n-grams by tally, handing the counts over whenever they grow too many."""
     held = []
