@@ -24,7 +24,7 @@ from tailwake.llm.rows import drop_copies, row_key, whole_text
 from tailwake.operators.common.joins import join_per_group
 from tailwake.operators.common.sizing import fill_cores
 from tailwake.operators.graph.components import connected_components, local_roots
-from tailwake.runtime.workspace import materialize, release
+from tailwake.runtime.workspace import materialize, materialize_alone, release
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -61,9 +61,7 @@ def find_near_copies(
     rank = F.struct(F.isnull("row_key.doc_id").alias("unnamed"), "row_key", "place")
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min(rank).alias("first")))
 
-    roots = connected_components(close_links(distinct, max_distance), "first", "second")
-    rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
+    rooted = materialize_alone(partial(_with_roots, distinct, max_distance))
     release(distinct)
 
     keepers = rooted.groupBy("root").agg(F.min("first").alias("keeper"))
@@ -118,6 +116,13 @@ def close_links(
     )
 
 
+def _with_roots(distinct: DataFrame, max_distance: int) -> DataFrame:
+    """Add each fingerprint's ``root``, the smallest fingerprint of its component."""
+    roots = connected_components(close_links(distinct, max_distance), "first", "second")
+    rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
+
+
 def _tiles(distinct: DataFrame, cuts: list[int], tile_size: int) -> DataFrame:
     """The ``members`` that share the ``segment`` of bits ``low`` to ``high``, in even tiles."""
     segments = sql_array(
