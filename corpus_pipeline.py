@@ -8,6 +8,7 @@ Null and empty texts go at the first stage, and repeated rows at the second. Nul
 sources are values like any other, and no documents give an empty mix.
 """
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +19,9 @@ from tailwake.llm.mixing import cycled_weights, mix_sources
 from tailwake.llm.quality import drop_low_quality
 from tailwake.llm.queries import SOURCE_WEIGHTS, trusted_ids
 from tailwake.llm.simhash import drop_near_copies
+from tailwake.runtime.session import build_session
 from tailwake.runtime.workspace import materialize_alone, release
-from tailwake.sources.tables import read_any_table
+from tailwake.sources.tables import read_any_table, write_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +66,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         release(docs)
         docs = kept
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder of input tables")
+    parser.add_argument("--output", required=True, help="folder in which to store the table 'mix'")
+    chosen = parser.parse_args()
+    write_table(run(build_session(), chosen.data), f"{chosen.output}/mix")
+
+
+if __name__ == "__main__":
+    main()
