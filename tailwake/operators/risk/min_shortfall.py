@@ -3,8 +3,8 @@
 The signed shortfall is concave in the weights. Each pass over the steps measures it for one mix,
 along with every sector's mean return over that mix's tail. Those means define a plane that no
 mix's shortfall can exceed. The best mix under the planes is the next to try, and its level is a
-ceiling that proves how close the best mix so far is to the optimum. Planes and mixes take one number
-per sector, and nothing takes one per pair of sectors.
+ceiling that proves how close the best mix so far is to the optimum. Planes and mixes take one
+number per sector, and nothing takes one per pair of sectors.
 """
 
 import numpy as np

@@ -51,7 +51,7 @@ def documented_shipments(parsed: DataFrame) -> DataFrame:
         return f"""filter(triples, t -> t.predicate = {sql_string(SHIPMENT_GRAPH.iri(predicate))}
             AND t.is_literal = {is_literal} AND array_contains({subjects}, t.subject)).object"""
 
-    routes = {entity.column: (entity.link, entity.name_property) for entity in SHIPMENT_GRAPH.linked}
+    routes = {node.column: (node.link, node.name_property) for node in SHIPMENT_GRAPH.linked}
     routes["status"] = (rdf.STATUS.predicate, f"{RDFS}label")
     nodes = {name: objects("roots", link, is_literal=False) for name, (link, _) in routes.items()}
     texts = {name: objects(name, label) for name, (_, label) in routes.items()}

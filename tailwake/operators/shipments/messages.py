@@ -70,7 +70,7 @@ def encode_shipments(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def decoded_row(schema: StructType) -> Column:
-    """Undo `json_payload` for rows of any schema. As a struct, they stay apart from the envelope."""
+    """Undo `json_payload` for a row of any schema, as a struct apart from the envelope."""
     return F.from_json(F.col("msg_value").cast("string"), schema, _WRITE_OPTIONS)
 
 

@@ -209,7 +209,8 @@ WITH documented AS (
     QUALIFY row_number() OVER (PARTITION BY doc_name ORDER BY event_id DESC) = 1
 )
 SELECT doc_name, shipment_id, order_id, carrier, {normalized_status()} AS status,
-    if(one_place, first_name, origin) AS origin, if(one_place, first_name, destination) AS destination,
+    if(one_place, first_name, origin) AS origin,
+    if(one_place, first_name, destination) AS destination,
     weight_kg, estimated_delivery, 28 - one_place::BIGINT - one_name::BIGINT AS n_triples
 FROM documented
 """

@@ -148,7 +148,8 @@ WITH standing AS (
         AS changed
     FROM standing
 ), numbered AS (
-    SELECT *, count(*) FILTER (changed) OVER (PARTITION BY shipment_key ORDER BY event_ts) AS version
+    SELECT *,
+        count(*) FILTER (changed) OVER (PARTITION BY shipment_key ORDER BY event_ts) AS version
     FROM marked
 ), runs AS (
     SELECT shipment_key, version, min(event_ts) AS valid_from, arg_min(state, event_ts) AS state,
@@ -156,6 +157,7 @@ WITH standing AS (
     FROM numbered GROUP BY shipment_key, version
 )
 SELECT shipment_key, version, valid_from,
-    lead(valid_from) OVER (PARTITION BY shipment_key ORDER BY version) AS valid_to, state.*, n_reports
+    lead(valid_from) OVER (PARTITION BY shipment_key ORDER BY version) AS valid_to,
+    state.*, n_reports
 FROM runs
 """

@@ -30,9 +30,9 @@ _SESSION = (
 
 
 def board_moves(reports: DataFrame) -> DataFrame:
-    """A stream of ``n_shipments``, 1 or -1, for each ``carrier_key`` and ``status`` entered or left.
+    """A stream of ``carrier_key``, ``status`` and the ``n_shipments`` that enter (1) or leave (-1).
 
-    Takes those two columns with ``shipment_key`` and ``event_id``, of which the greatest is current.
+    Takes the first two with ``shipment_key`` and ``event_id``, of which the greatest is current.
     """
     packed = reports.select("shipment_key", "event_id", "carrier_key", "status")
     return (

@@ -53,7 +53,7 @@ def test_layout_changes_no_imported_row(spark):
         DOCUMENT.replace(f'"2.5"^^<{XSD}decimal>', "25e-1").replace("s:p .", "s:p."),
         DOCUMENT.replace(r'"1 #\"é\"\n"', '"""1 #"\\u00E9"\n"""').replace("🚚", r"\uD83D\uDE9A"),
         DOCUMENT.replace("s:o ", "_:order ").replace("s:", ":"),
-        DOCUMENT.replace('s:c s:carrierName "🚚" .', "").replace("s:c ", "[ s:carrierName '🚚'@en ]"),
+        DOCUMENT.replace("s:c s:", "# ").replace("s:c ", "[ s:carrierName '🚚'@en ]"),
         DOCUMENT + "[] s:stops (s:p 2 true) .",
     ]
     rows = [(f"{n}.ttl", text) for n, text in enumerate(layouts)]

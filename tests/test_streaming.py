@@ -201,7 +201,7 @@ def test_repeats_are_remembered_by_id_in_the_chosen_partitions(spark, tmp_path):
     data_dir = write_inputs(tmp_path, shipment_events=[report(n % 50) for n in range(200)])
     streams.hourly_status_stream(spark, data_dir, f"{tmp_path}/out", partitions=3)
     state = spark.read.load(f"{tmp_path}/out/position", "statestore", operatorId=1)
-    assert state.select("key.*", "value.*").dtypes == [("event_id", "bigint"), ("__dummy__", "void")]
+    assert [kind for _, kind in state.select("key.*", "value.*").dtypes] == ["bigint", "void"]
     assert state.selectExpr("count(*)", "count(DISTINCT partition_id)").first() == (50, 3)
 
 

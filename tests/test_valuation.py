@@ -24,7 +24,8 @@ TWO_STEPS = [(0, 0, -0.05, 0.0, 0.02, 0, 0.025, 0.01), (0, 1, 0.01, 0.0, 0.01, 1
 
 
 def standard_normals(keys: np.ndarray, ids) -> np.ndarray:
-    return np.column_stack([NormalDraws(np.array([n // 2]), len(keys))(keys)[:, n % 2] for n in ids])
+    columns = [NormalDraws(np.array([n // 2]), len(keys))(keys)[:, n % 2] for n in ids]
+    return np.column_stack(columns)
 
 
 def test_two_instruments_on_two_steps_by_hand(spark):
