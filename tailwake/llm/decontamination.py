@@ -14,10 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tailwake.llm.grams import hash_rows, hashed_words, offsets_of, small_batches, windows
+from tailwake.llm.grams import hash_rows, hashed_words, small_batches, windows
 from tailwake.llm.rows import drop_rows, row_key, whole_text
 from tailwake.llm.tiling import greedy_tiles
-from tailwake.operators.common.joins import join_per_group
 from tailwake.operators.common.sizing import fill_cores
 from tailwake.runtime.workspace import materialize, materialize_measured
 
@@ -65,7 +64,7 @@ def find_contamination(
         .join(items.selectExpr("item", "item_id", "words AS item_words"), "item")
         .select("place", "item_id", "item_words", "words", "positions")
     )
-    tiled = candidates.selectExpr("place", "item_id", "0D coverage", f"cast(null AS {_TILES}) tiles")
+    tiled = candidates.selectExpr("place", "item_id", "0D AS coverage", f"null::{_TILES} AS tiles")
     best = "min_by(struct(coverage, item_id, tiles), struct(-coverage, item_id, tiles)) AS best"
     leaks = (
         candidates.mapInArrow(partial(_tile_batches, min_match), tiled.schema)

@@ -75,15 +75,16 @@ def _continuation_counts(counts: DataFrame, order: int, models: Sequence[str]) -
 
 def _discounts(counts: DataFrame, models: Sequence[str]) -> dict[tuple[str, int], tuple]:
     rare = counts.unpivot("gram", list(models), "model", "times").where("times BETWEEN 1 AND 4")
+    counts_of_counts = rare.groupBy("model", F.length("gram"), "times").count()
     tallies = defaultdict(Counter)
-    for model, n, times, n_grams in rare.groupBy("model", F.length("gram"), "times").count().collect():
+    for model, n, times, n_grams in counts_of_counts.collect():
         tallies[model, n][times] = n_grams
     estimates = {level: estimate_discounts(tally) for level, tally in tallies.items()}
     return defaultdict(lambda: FALLBACK_DISCOUNTS, estimates)
 
 
 def _interpolate(model: str, n: int, discounts: Sequence[float]) -> Column:
-    """The discounted share of a count, plus what its history's discounts leave to the order below."""
+    """A count's discounted share, plus what its history's discounts leave to the order below."""
     count, lower = F.col(model), F.col(f"lower_{model}")
     discount = F.lit([0.0, *discounts])[F.least(count, F.lit(3)).cast("int")]
     history = Window.partitionBy(F.substring("gram", 1, n - 1))

@@ -122,7 +122,7 @@ class LanguageModel:
 
 
 def fit_mixture(likelihoods: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, float]:
-    """The proportions of the rows that best explain weighted columns, and the mean log-likelihood."""
+    """The shares of the rows that best explain weighted columns, and the mean log-likelihood."""
     shares = np.full(len(likelihoods), 1 / len(likelihoods))
     while True:
         previous, shares = shares, shares * (likelihoods @ (weights / (shares @ likelihoods)))
@@ -133,7 +133,7 @@ def fit_mixture(likelihoods: np.ndarray, weights: np.ndarray) -> tuple[np.ndarra
 def _select_languages(
     likelihoods: np.ndarray, weights: np.ndarray, alone: np.ndarray, penalty: float
 ) -> tuple[list[int], np.ndarray]:
-    """Start from the best single language, and try the others by their share in the full mixture."""
+    """Start from the best single language, and try others by their share in the full mixture."""
     all_shares, ceiling = fit_mixture(likelihoods, weights)
     chosen, shares, reached = [int(alone.argmax())], np.ones(1), alone.max()
     for language in np.argsort(-all_shares, kind="stable").tolist():

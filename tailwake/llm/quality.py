@@ -128,7 +128,7 @@ def drop_low_quality(
 
 
 def _gram_costs(texts: DataFrame, order: int) -> DataFrame:
-    """Each distinct ``gram`` of the texts with its cost in either model, and a frequency ``band``."""
+    """Each distinct ``gram`` of the texts, its cost in either model and its frequency ``band``."""
     schema = ", ".join(["gram string", *(f"{name} bigint" for name in _TALLIES)])
     counts = materialize(
         texts.selectExpr("if(trusted, half, 2) AS tally", "text")

@@ -66,7 +66,7 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's main language, by a model from which a third of the ids are held out."""
+    """Each document's main language, by a model that holds a third of the ids out."""
     docs, held_out = read_any_table(spark, data_dir, "documents"), _held_out(3, 1)
     identified = LanguageModel.fit(docs.where(~held_out)).identify(docs)
     n_languages = F.size("languages").alias("n_languages")
@@ -80,7 +80,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's chance of being toxic, by a model from which a fifth of the ids are held out."""
+    """Each document's chance of being toxic, by a model that holds a fifth of the ids out."""
     docs, labels = (read_any_table(spark, data_dir, name) for name in ("documents", "labels"))
     held_out = _held_out(5, 0)
     model = ToxicityModel.fit(labelled_texts(docs, labels.where(~held_out)))

@@ -85,7 +85,7 @@ def drop_near_copies(
 def close_links(
     distinct: DataFrame, max_distance: int = MAX_DISTANCE, tile_size: int = TILE_SIZE
 ) -> DataFrame:
-    """Links (``first``, ``second``) that connect distinct fingerprints just as all close pairs do."""
+    """Links (``first``, ``second``) that connect distinct fingerprints as all close pairs do."""
     if not 0 <= max_distance < 64:
         raise ValueError("max_distance must be between 0 and 63")
     n_segments = max_distance // 2 + 1

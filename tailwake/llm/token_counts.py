@@ -35,7 +35,7 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, cache_dir: str) -> DataF
     texts = docs.select("doc_id", whole_text()).withColumn(
         "content_digest", F.unhex(F.sha2("text", 256))
     )
-    digests = texts.select("doc_id", F.expr("bigint(octet_length(text)) AS n_bytes"), "content_digest")
+    digests = texts.selectExpr("doc_id", "bigint(octet_length(text)) AS n_bytes", "content_digest")
     looked_up, counted = materialize_measured(
         join_per_group(digests, _stored(spark, cache_dir, version), ["content_digest"], "left"),
         n_misses=F.count_if(F.isnull("n_tokens")),

@@ -3,8 +3,8 @@
 A feature is the damped rate of a hashed character n-gram in the lower-cased text, scaled by the log
 of the ratio between its shares in toxic and in other documents. Characters see through inflection
 and odd spelling, and the scale lets telling n-grams escape the penalty that holds the others down.
-Rates keep a long text from looking toxic merely because it holds many n-grams. A ratio that is weak,
-or could be chance, is taken as zero, which keeps the training rows sparse.
+Rates keep a long text from looking toxic merely because it holds many n-grams. A ratio that is
+weak, or could be chance, is taken as zero, which keeps the training rows sparse.
 """
 
 from __future__ import annotations
@@ -42,7 +42,7 @@ _SPARSE = 0
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, column: str = "toxic") -> DataFrame:
-    """The ``text`` and ``label`` of the rows that have one. Where labels differ, the higher wins."""
+    """The ``text`` and ``label`` of the rows that have one. Of several labels, the highest wins."""
     known = labels.where(F.col(column).isNotNull()).groupBy("doc_id")
     label = F.max(F.col(column).cast("int")).alias("label")
     return join_labels(fill_cores(docs.select("doc_id", "text")), known.agg(label), "inner")
@@ -50,7 +50,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, column: str = "toxic") ->
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """What the rate of each bucket of n-grams adds to the log-odds, and the log-odds without any."""
+    """What the rate of each bucket of n-grams adds to the log-odds of a text without any."""
 
     buckets: np.ndarray
     weights: np.ndarray

@@ -57,7 +57,8 @@ def test_reordered_and_interrupted_passages_are_caught(spark):
         ITEM[::-1],
     ]
     rows = [(n, " ".join(["one two", *words, prose(n)])) for n, words in enumerate(passages)]
-    found = sorted(find_contamination(documents(spark, rows), items(spark, [" ".join(ITEM)])).collect())
+    benchmark = items(spark, [" ".join(ITEM)])
+    found = sorted(find_contamination(documents(spark, rows), benchmark).collect())
     assert [row.coverage for row in found] == [1.0, 1.0, 0.8, 0.0, 0.0]
     assert [row.contaminated for row in found] == [True, True, True, False, False]
     assert found[1].tiles == [(0, 153, 10), (10, 18, 15), (25, 2, 15)]

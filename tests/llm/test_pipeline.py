@@ -3,7 +3,7 @@
 import pytest
 
 import corpus_pipeline
-from tailwake.llm import queries
+from tailwake.llm import __main__ as command
 from tailwake.runtime.workspace import materialize
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashes, write_corpus
 from tests.support import rows_of, scratch_tables
@@ -42,21 +42,14 @@ def test_odd_rows_pass_through_and_only_the_mix_is_left_stored(spark, tmp_path):
     assert all(row[1] for row in mixed)
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        queries.language_model_scores,
-        queries.benchmark_leaks,
-        queries.token_counts,
-        queries.source_mix,
-        queries.exact_copies,
-        queries.predicted_languages,
-        queries.quality_verdicts,
-        queries.toxicity_scores,
-        queries.near_copies,
-        corpus_pipeline.run,
-    ],
-)
+def test_the_command_line_stores_a_result(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(command, "build_session", lambda: spark)
+    data_dir = write_corpus(tmp_path, documents=CLEAN)
+    command.main(["exact_copies", f"--data={data_dir}", f"--output={tmp_path}/out"])
+    assert spark.read.parquet(f"{tmp_path}/out/result").count() == len(CLEAN)
+
+
+@pytest.mark.parametrize("job", [*command.JOBS.values(), corpus_pipeline.run])
 @pytest.mark.parametrize("n_rows", [0, 1], ids=["no rows", "only nulls"])
 def test_job_on_empty_tables(spark, tmp_path, job, n_rows):
     widths = {"documents": 4, "labels": 3, "benchmark": 2}

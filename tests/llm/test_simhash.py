@@ -57,7 +57,8 @@ def test_signatures_find_every_close_pair_in_a_crowd(spark, max_distance, tile_s
     for size in [60] + [2] * 150:
         centre = chance.getrandbits(64)
         for n_flips in [0] + [chance.randint(1, max_distance + 2) for _ in range(size - 1)]:
-            prints.add((centre ^ sum(1 << bit for bit in chance.sample(range(64), n_flips))) - 2**63)
+            flips = sum(1 << bit for bit in chance.sample(range(64), n_flips))
+            prints.add((centre ^ flips) - 2**63)
     distinct = frame(spark, "fingerprint bigint", [(value,) for value in prints])
     links = close_links(distinct, max_distance, tile_size).collect()
     assert groups_of(prints, links) == close_groups(prints, max_distance)

@@ -29,8 +29,8 @@ def library_count(name: str):
 
 @pytest.mark.parametrize("name", VOCABULARIES)
 def test_counts_are_those_of_the_library(spark, tmp_path, name):
-    count = library_count(name)
-    expected = [(n, len((text or "").encode()), count(text or ""), False) for n, text, *_ in ODD_ROWS]
+    texts = [(doc_id, text or "") for doc_id, text, *_ in ODD_ROWS]
+    expected = [(n, len(text.encode()), library_count(name)(text), False) for n, text in texts]
     docs = with_clashes(documents(spark, ODD_ROWS))
     assert rows_of(count_tokens(docs, Tokenizer.load(name), str(tmp_path))) == in_order(expected)
 
