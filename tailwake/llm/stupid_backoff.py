@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from tailwake.llm.grams import hash_rows, hashed_words, offsets_of, small_batches, windows
 from tailwake.llm.packing import pack_counts, pack_fixed, unpack_counts, unpack_fixed
 from tailwake.llm.rows import whole_text
+from tailwake.operators.common.sizing import shuffle_partitions
 
 ORDER = 3
 BACKOFF = 0.4
@@ -34,8 +35,9 @@ BLOCK_BYTES = 2**22
 # An n-gram is known by its partition and this many further bytes of its hash. A partition holds
 # about as many n-grams as a block, so at any corpus size about one in a million shares its entry.
 _KEY_BYTES = 5
+_TAIL_BYTES = _KEY_BYTES - 1
 _ROW_BYTES = 32
-_GRAMS = "block bigint, n bigint, partition bigint, grams binary, counts binary"
+_GRAMS = "block int, n int, partition int, heads binary, tails binary, counts binary"
 _SCORES = "n_words bigint, n_unseen bigint, n_full_matches bigint, log_score double"
 
 
@@ -57,33 +59,38 @@ def backoff_scores(
     zero and has a null perplexity. Rows equal in id and text are one document and give one row.
     A task needs about 40 times ``block_bytes`` of memory; larger blocks shuffle less.
     """
-    blocks, n_scored = _in_blocks(docs, block_bytes)
+    texts, n_scored = _in_blocks(docs, block_bytes)
     known, n_known = (None, 0) if corpus is None else _in_blocks(corpus, block_bytes, n_scored)
     model = _Model(order, backoff, n_scored, n_known)
+    n_tasks = min(model.n_partitions, shuffle_partitions(docs.sparkSession))
 
-    def exploded(some: GroupedData) -> DataFrame:
-        return some.applyInArrow(lambda rows: model.explode(rows), _GRAMS)
+    def grouped(rows: DataFrame, number: str) -> GroupedData:
+        """Groups are of one size, so dealing them in turn loads the tasks evenly."""
+        return rows.repartitionById(n_tasks, number).groupBy(number)
 
-    grams = exploded(blocks).union(exploded(known)) if n_known else exploded(blocks)
-    counted = grams.groupBy("partition").applyInArrow(
-        lambda rows: model.join_count_table(rows), grams.drop("grams").schema
+    def exploded(some: DataFrame) -> DataFrame:
+        return grouped(some, "block").applyInArrow(lambda rows: model.explode(rows), _GRAMS)
+
+    grams = exploded(texts).union(exploded(known)) if n_known else exploded(texts)
+    counted = grouped(grams, "partition").applyInArrow(
+        lambda rows: model.join_count_table(rows), "block int, n int, partition int, counts binary"
     )
-    scores = blocks.cogroup(counted.groupBy("block")).applyInArrow(
+    scores = grouped(texts, "block").cogroup(grouped(counted, "block")).applyInArrow(
         lambda rows, counts: model.score(rows, counts),
         f"doc_id {dict(docs.dtypes)['doc_id']}, {_SCORES}",
     )
     return scores.withColumn("perplexity", F.exp(F.try_divide(-F.col("log_score"), "n_words")))
 
 
-def _in_blocks(docs: DataFrame, block_bytes: int, first: int = 0) -> tuple[GroupedData, int]:
-    """The documents grouped by ``block``, numbered from ``first``, and the number of blocks."""
+def _in_blocks(docs: DataFrame, block_bytes: int, first: int = 0) -> tuple[DataFrame, int]:
+    """The documents with their ``block``, numbered from ``first``, and the number of blocks."""
     texts = docs.select("doc_id", whole_text())
     n_bytes = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
     cores = docs.sparkSession.sparkContext.defaultParallelism
     n_blocks = max(math.ceil(n_bytes / block_bytes), cores)
-    block = (F.pmod(F.xxhash64("doc_id", "text"), n_blocks) + first).alias("block")
+    block = (F.pmod(F.xxhash64("doc_id", "text"), n_blocks) + first).cast("int").alias("block")
     texts = texts.select(block, "doc_id", F.col("text").cast("binary"))
-    return texts.mapInArrow(_compress, texts.schema).groupBy("block"), n_blocks
+    return texts.mapInArrow(_compress, texts.schema), n_blocks
 
 
 class _Block:
@@ -120,16 +127,20 @@ class _Model:
         return self.n_scored + self.n_known
 
     def explode(self, rows: pa.Table) -> pa.Table:
-        """The block's distinct n-grams and their counts, in one row per length and partition."""
+        """The block's distinct n-grams and their counts, in one row per length and partition.
+
+        The keys are sorted, so their first bytes, the ``heads``, compress well apart from the rest.
+        """
         block, parts = _Block(rows), []
         for n in range(self.order + 1):
             keys, counts = np.unique(self._keys(block, n)[1], return_counts=True)
             partitions, sizes = np.unique(keys >> np.uint64(8 * _KEY_BYTES), return_counts=True)
             part = {
-                "block": np.full(len(sizes), rows["block"][0].as_py()),
-                "n": np.full(len(sizes), n),
-                "partition": partitions.astype(np.int64),
-                "grams": pack_fixed(keys, offsets_of(sizes), _KEY_BYTES),
+                "block": np.full(len(sizes), rows["block"][0].as_py(), np.int32),
+                "n": np.full(len(sizes), n, np.int32),
+                "partition": partitions.astype(np.int32),
+                "heads": pack_fixed(keys >> 8 * _TAIL_BYTES, offsets_of(sizes), 1),
+                "tails": pack_fixed(keys, offsets_of(sizes), _TAIL_BYTES),
                 "counts": pack_counts(counts, offsets_of(sizes)),
             }
             parts.append(pa.table(part))
@@ -137,14 +148,15 @@ class _Model:
 
     def join_count_table(self, grams: pa.Table) -> pa.Table:
         """Replace the scored blocks' own counts in one partition with those of the whole corpus."""
-        _, entries = np.unique(unpack_fixed(grams["grams"], _KEY_BYTES), return_inverse=True)
-        sizes = pc.binary_length(grams["grams"]).to_numpy() // _KEY_BYTES
-        is_scored, counts = grams["block"].to_numpy() < self.n_scored, unpack_counts(grams["counts"])
+        heads, tails = unpack_fixed(grams["heads"], 1), unpack_fixed(grams["tails"], _TAIL_BYTES)
+        _, entries = np.unique(heads << 8 * _TAIL_BYTES | tails, return_inverse=True)
+        sizes, counts = pc.binary_length(grams["heads"]).to_numpy(), unpack_counts(grams["counts"])
+        is_scored = grams["block"].to_numpy() < self.n_scored
         if self.n_known:
             counts[np.repeat(is_scored, sizes)] = 0
         count_table = np.bincount(entries, counts).astype(np.int64)
         totals = pack_counts(count_table[entries], offsets_of(sizes))
-        joined = grams.drop_columns(["grams", "counts"]).append_column("counts", totals)
+        joined = grams.select(["block", "n", "partition"]).append_column("counts", totals)
         return joined.filter(is_scored)
 
     def score(self, rows: pa.Table, counted: pa.Table) -> pa.Table:
