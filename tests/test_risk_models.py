@@ -331,6 +331,13 @@ def test_clusters_are_settled_and_represented(spark, medium_dir, seed):
     assert_same(clustering.reduce_scenarios(results.repartition(5), seed=seed), reduced)
 
 
+@pytest.mark.parametrize("tables", ["small_dir", "large_dir"])
+def test_the_reduction_job_explains_most_of_the_spread(spark, request, tables):
+    members = to_pandas(house.scenario_reduction(spark, request.getfixturevalue(tables)))
+    assert sorted(members.cluster[members.is_representative]) == list(range(6))
+    assert (members.distance**2).sum() <= 0.4 * 3 * (len(members) - 1)
+
+
 def test_a_cluster_that_empties_is_started_again(spark):
     # The middle centre first takes 3 and 7, and loses both once its neighbours have moved up.
     values = np.array([2.4, 2.4, 3.0, 7.0, 7.6, 7.6])
