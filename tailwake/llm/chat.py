@@ -132,10 +132,12 @@ def format_conversations(
         rendered = [("".join(output.parts), output.spans) for output in outputs]
         return pa.array(rendered, to_arrow_type(_RENDERED))
 
+    # As an equality, a caller's filter on this would become a join key and shuffle the texts again.
+    is_whole = "size(messages) >= n_turns AS is_whole"
     return (
         _pieces(turns, piece_turns)
         .withColumn("rendered", render("messages", "first_position", "n_turns"))
-        .selectExpr("conv_id", "first_position", "size(messages) = n_turns is_whole", "rendered.*")
+        .selectExpr("conv_id", "first_position", is_whole, "rendered.*")
     )
 
 

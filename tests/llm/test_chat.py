@@ -5,7 +5,8 @@ import random
 from itertools import groupby
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
+from hypothesis import settings as search_settings
 from hypothesis import strategies as st
 
 from tailwake.llm import templates
@@ -19,7 +20,7 @@ from tailwake.llm.chat import (
 )
 from tailwake.llm.templates import Constant, TemplateError, Variable
 from tests.llm.corpus import LONG_TEXT, SCHEMAS, in_order, with_clashes
-from tests.support import frame, query, rows_of
+from tests.support import executed_plan, frame, query, rows_of, settings
 
 FRAGMENTS = [*INSTRUCT_CONTROLS.values(), *"\\<[/s>]\n🚚", "INST", "user", "assistant"]
 FORGERIES = st.lists(st.sampled_from(FRAGMENTS), max_size=6).map("".join)
@@ -59,7 +60,7 @@ def test_the_default_format_marks_turns_and_masks_answers():
     assert learned == [r"Hello \\"]
 
 
-@settings(deadline=None, database=None, max_examples=300)
+@search_settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(st.tuples(FORGERIES, FORGERIES), min_size=1, max_size=4))
 def test_no_role_or_text_can_forge_a_turn(turns):
     text, learned = rendered(ChatFormat(), turns)
@@ -143,3 +144,11 @@ def test_given_and_absent_conversations(spark, medium_dir):
     turns = spark.read.parquet(f"{medium_dir}/conversations.parquet")
     assert rows_of(audit_conversations(format_conversations(turns))) == digests(rows)
     assert audit_conversations(format_conversations(turns.limit(0))).isEmpty()
+
+
+def test_the_texts_of_whole_conversations_are_shuffled_once(spark, small_dir):
+    turns = spark.read.parquet(f"{small_dir}/conversations.parquet")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = executed_plan(format_conversations(turns).where("is_whole"))
+    # The other three move only the number of turns in each stretch.
+    assert plan.count("Exchange hashpartitioning") == 4
