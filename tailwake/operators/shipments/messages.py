@@ -94,7 +94,7 @@ def decode_messages(
     variants = ", ".join(f"{sql_name(name)} variant" for name in members)
     schema = f"list array<struct<{variants}, _end string>>, corrupt string"
     well_formed = (
-        "is_valid_utf8(string(msg_value)) AND _parsed.corrupt IS NULL "
+        "is_valid_utf8(string(msg_value)) AND _parsed.corrupt IS NULL AND _object IS NOT NULL "
         f"AND size(_parsed.list) = 2 AND get(_parsed.list, 1)._end = {end_mark}"
     )
     texts = sql_array(_member_text(sql_name(name), kind) for name, kind in members.items())

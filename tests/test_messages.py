@@ -15,6 +15,7 @@ from tests.awkward import message, payload
 from tests.support import assert_same, frame, query, rows_of, settings
 
 TRICKY_PAYLOADS = [
+    *(b"null", b"{}", b"[]", b"7", b'"text"', b" "),
     payload() + b" junk",
     payload() + payload(),
     payload() + b"," + payload(),
