@@ -27,7 +27,7 @@ MIN_COVERAGE = 0.5
 _STOCK_ITEMS = 16
 _BITS_PER_SEED = 4096
 _MAX_BITMAP_BITS = 2**28
-_BATCH_BYTES = 2**22
+_BATCH_BYTES = 2**20
 # Stands for the words left out of a document, so that no match runs across them.
 _GAP = 0
 _TILE = pa.struct({"item_start": pa.int64(), "text_start": pa.int64(), "n_words": pa.int64()})

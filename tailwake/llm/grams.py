@@ -4,6 +4,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
@@ -15,6 +16,7 @@ START, END = "\x02", "\x03"
 HASH_BASE = 0x9E3779B97F4A7C15
 
 _WINDOW_CHARS = 2**18
+_GRAMS_AT_ONCE = 2**16
 # The code points from which UTF-8 takes two, three and four bytes.
 _UTF8_STEPS = (0x80, 0x800, 0x10000)
 _BETWEEN_WORDS = r"[^\pL\pM\pN]+"
@@ -102,6 +104,52 @@ def gram_strings(grams: np.ndarray) -> pa.Array:
     return pa.StringArray.from_buffers(len(grams), pa.py_buffer(offsets), pa.py_buffer(content))
 
 
+class GramCounter:
+    """Running counts of `char_grams` in several named tallies, at about 80 bytes for each n-gram.
+
+    N-grams that are not yet in the index wait until there are enough to pay for rebuilding it.
+    """
+
+    def __init__(self, order: int, tallies: Sequence[str]):
+        self._tallies = tallies
+        self._index = pd.Index([], np.uint64)
+        self._grams = np.empty((0, order), np.uint32)
+        self._counts = np.empty(0, np.int64)
+        self._waiting = []
+
+    def __len__(self) -> int:
+        return len(self._grams)
+
+    def add(self, grams: np.ndarray, rows: np.ndarray, tallies: np.ndarray) -> None:
+        """Count each of ``grams[rows]`` in the tally of that number."""
+        places = self._index.get_indexer(hash_rows(grams)[rows])
+        missed = places < 0
+        np.add.at(self._counts, (places * len(self._tallies) + tallies)[~missed], 1)
+        self._waiting.append((grams[rows[missed]], tallies[missed]))
+        if sum(len(some) for some, _ in self._waiting) >= _GRAMS_AT_ONCE:
+            self._admit_waiting()
+
+    def to_batches(self) -> Iterator[pa.RecordBatch]:
+        """Each ``gram`` as a string, with a column per tally."""
+        if self._waiting:
+            self._admit_waiting()
+        counts = self._counts.reshape(-1, len(self._tallies))
+        for start in range(0, len(self), _GRAMS_AT_ONCE):
+            some = slice(start, start + _GRAMS_AT_ONCE)
+            columns = [gram_strings(self._grams[some]), *counts[some].T]
+            yield pa.record_batch(columns, ["gram", *self._tallies])
+
+    def _admit_waiting(self) -> None:
+        grams, tallies = map(np.concatenate, zip(*self._waiting))
+        hashes, firsts, places = np.unique(hash_rows(grams), return_index=True, return_inverse=True)
+        width = len(self._tallies)
+        counts = np.bincount(places * width + tallies, minlength=len(hashes) * width)
+        self._index = pd.Index(np.concatenate([self._index, hashes]))
+        self._grams = np.concatenate([self._grams, grams[firsts]])
+        self._counts = np.concatenate([self._counts, counts])
+        self._waiting = []
+
+
 def char_buckets(
     texts: Sequence[str], orders: Sequence[int], bits: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:

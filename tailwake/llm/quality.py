@@ -20,7 +20,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tailwake.llm.grams import char_grams, gram_strings, hash_rows, offsets_of, small_batches
+from tailwake.llm.grams import (
+    GramCounter,
+    char_grams,
+    gram_strings,
+    hash_rows,
+    offsets_of,
+    small_batches,
+)
 from tailwake.llm.kneser_ney import smoothed_probabilities
 from tailwake.llm.rows import BROADCAST_ROWS, drop_rows, join_labels, row_key, whole_text
 from tailwake.operators.common.joins import join_per_group
@@ -36,8 +43,8 @@ _MODELS = ("first_half", "second_half")
 _TALLIES = (*_MODELS, "untrusted")
 # Costs are whole millionths of a nat, so that their sums do not depend on the order of adding.
 _COSTS_PER_NAT = 1_000_000
-_BATCH_BYTES = 2**22
-_GRAMS_PER_TASK = 2**20
+_BATCH_BYTES = 2**20
+_GRAMS_PER_TASK = 2**19
 _DIGITS_AS_ZERO = bytes.maketrans(b"123456789", b"000000000")
 # A few characters cannot show how often a word repeats, so each repeat is read as a private-use
 # character that counts it. The model then learns what runs trusted text has.
@@ -169,35 +176,15 @@ def _mark_repeats(run: re.Match) -> bytes:
 
 def _count_batches(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count a task's n-grams by tally, handing the counts over whenever they grow too many."""
-    held = []
+    counter = GramCounter(order, _TALLIES)
     for batch in small_batches(batches, _BATCH_BYTES):
-        parts = pa.concat_tables([*held, *_count_stretches(batch, order)])
-        sums = [(name, "sum") for name in _TALLIES]
-        summed = parts.group_by("gram", use_threads=False).aggregate(sums)
-        held = [summed.rename_columns(parts.column_names)]
-        if len(summed) > _GRAMS_PER_TASK:
-            yield from _with_strings(held.pop(), order)
-    if held:
-        yield from _with_strings(held.pop(), order)
-
-
-def _count_stretches(batch: pa.RecordBatch, order: int) -> Iterator[pa.Table]:
-    tallies = batch["tally"].to_numpy()
-    for grams, rows, owners in char_grams(_read(batch), order):
-        places, distinct = pd.factorize(hash_rows(grams)[rows], size_hint=len(rows) // 4)
-        examples = np.empty(len(distinct), np.int64)
-        examples[places] = rows
-        cells = tallies[owners] * len(distinct) + places
-        counts = np.bincount(cells, minlength=len(_TALLIES) * len(distinct))
-        content = [None, pa.py_buffer(grams[examples].tobytes())]
-        gram = pa.Array.from_buffers(pa.binary(4 * order), len(distinct), content)
-        yield pa.table([gram, *np.split(counts, len(_TALLIES))], ["gram", *_TALLIES])
-
-
-def _with_strings(counts: pa.Table, order: int) -> Iterator[pa.RecordBatch]:
-    for batch in counts.to_batches(2**16):
-        content = b"".join(batch["gram"].to_numpy(zero_copy_only=False))
-        yield batch.set_column(0, "gram", gram_strings(np.frombuffer(content, ("<u4", (order,)))))
+        tallies = batch["tally"].to_numpy()
+        for grams, rows, owners in char_grams(_read(batch), order):
+            counter.add(grams, rows, tallies[owners])
+            if len(counter) > _GRAMS_PER_TASK:
+                yield from counter.to_batches()
+                counter = GramCounter(order, _TALLIES)
+    yield from counter.to_batches()
 
 
 def _score_batches(
