@@ -85,9 +85,9 @@ def mix_sources(
     All columns of the documents are kept, except one that is already called ``copy``.
     """
     rounded = _round_copies(docs, weights, share, max_copies, seed, FAN_IN)
-    taken = one_per_key(docs.drop("copy"), row_key("source")).join(
-        rounded.select("row_key", "copies"), "row_key"
-    )
+    # With the stored key's very type, the join needs no cast and so no second shuffle of the texts.
+    key = row_key("source").cast(rounded.schema["row_key"].dataType).alias("row_key")
+    taken = one_per_key(docs.drop("copy"), key).join(rounded.select("row_key", "copies"), "row_key")
     return repeat_rows(taken, "copies", "copy").select("row.*", "copy")
 
 

@@ -7,7 +7,7 @@ from pytest import approx
 from tailwake.llm import queries
 from tailwake.llm.mixing import cycled_weights, mix_sources, pivot, plan_mix
 from tests.llm.corpus import ODD_ROWS, documents, in_order, with_clashes
-from tests.support import assert_same, frame, rows_of, to_pandas
+from tests.support import assert_same, executed_plan, frame, rows_of, settings, to_pandas
 
 
 def weighted(spark, **weights):
@@ -76,3 +76,11 @@ def test_odd_rows_are_planned_and_mixed_alike(spark):
     assert {row[:-1] for row in copies} <= set(rows_of(docs))
     planned = Counter(row.doc_id for row in plan.collect() for _ in range(row.copies))
     assert Counter(row[0] for row in copies) == planned
+
+
+def test_the_texts_are_shuffled_once(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = executed_plan(mix_sources(docs, cycled_weights(docs, (1, 2))))
+    # The other moves the numbers of copies.
+    assert plan.count("Exchange hashpartitioning") == 2
