@@ -10,7 +10,9 @@ from tailwake.runtime.workspace import materialize_measured
 
 # The most rows of a few numbers each that are sent to every executor.
 BROADCAST_ROWS = 500_000
-_SIEVE_WORDS = 2**20
+# The sieve has this many of Spark's bitmaps, which hold 2**15 bits each: just under 8 MiB.
+_SIEVE_PAGES = 2_000
+_PAGE_BITS = 2**15
 _REPEATS_AT_ONCE = 2**16
 
 
@@ -33,15 +35,15 @@ def lookup_table(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
 def sieve(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     """Add ``may_match``, which is true for every row whose key is in ``keys``, without a shuffle.
 
-    The keys are hashed into a bitmap of fixed size, so the broadcast never outgrows 2**20 rows.
-    Some other rows pass too, and more of them as the bitmap fills.
+    The keys are hashed into a bitmap whose size is fixed, however many they are. Some other rows
+    pass too, and more of them as the bitmap fills.
     """
     slot = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
-    word = F.pmod(F.shiftright(slot, 6), _SIEVE_WORDS)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(63).cast("int"))
-    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    passes = F.coalesce(F.col("_bits").bitwiseAND(bit) != 0, F.lit(False))
-    joined = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    page, bit = F.pmod(F.shiftright(slot, 32), _SIEVE_PAGES), F.pmod(slot, _PAGE_BITS)
+    pages = keys.groupBy(page.alias("_page")).agg(F.bitmap_construct_agg(bit).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", (bit / 8).cast("int") + 1, 1)), 16, 10).cast("int")
+    passes = F.bit_get(byte, (bit % 8).cast("int")).eqNullSafe(1)
+    joined = rows.join(F.broadcast(pages), page == F.col("_page"), "left")
     return joined.select(*rows.columns, passes.alias("may_match"))
 
 

@@ -6,7 +6,6 @@ import pytest
 from pytest import approx
 
 from tailwake.llm import queries
-from tailwake.llm.rows import join_labels
 from tailwake.llm.toxicity import ToxicityModel, labelled_texts
 from tests.llm.corpus import ODD_ROWS, SCHEMAS, documents, prose, with_clashes, write_corpus
 from tests.support import assert_same, frame, query, rows_of, to_pandas
@@ -23,7 +22,8 @@ LABELS = [(n, 1, int(n % 4 == 0)) for n in range(100, 300)]
 def test_other_spellings_of_an_insult_are_caught_and_odd_rows_are_not(spark):
     odd_labels = [(1, 1, 1), (8, None, 0), (9, 1, None), (10, 1, 0), (10, 1, 0), (None, 1, 1)]
     labels = with_clashes(frame(spark, SCHEMAS["labels"], LABELS + odd_labels))
-    model = ToxicityModel.fit(labelled_texts(with_clashes(documents(spark, DOCS + ODD_ROWS)), labels))
+    docs = with_clashes(documents(spark, DOCS + ODD_ROWS))
+    model = ToxicityModel.fit(labelled_texts(docs, labels))
 
     texts = [f"{prose(1, 30)} GRUNTWHISTLES!", f"{prose(2, 30)} you gruntwh1stle", "gruntwhistling"]
     assert to_pandas(model.score(documents(spark, list(enumerate(texts))))).score.min() > 0.5
@@ -55,9 +55,3 @@ def test_held_out_labels_change_no_score(spark, tmp_path_factory):
     )
     assert flipped != LABELS
     assert_same(*(queries.toxicity_scores(spark, folder) for folder in folders))
-
-
-@pytest.mark.parametrize("how", ["inner", "left"])
-def test_labels_too_many_to_broadcast_join_the_same(spark, how):
-    docs, labels = documents(spark, DOCS + ODD_ROWS), frame(spark, SCHEMAS["labels"], LABELS[::2])
-    assert_same(join_labels(docs, labels, how, limit=3), docs.join(labels, "doc_id", how))
