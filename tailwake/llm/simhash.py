@@ -107,8 +107,9 @@ def close_links(
     )
     zeros = variants.where("hidden = 0").alias("a")
     ones = variants.where("hidden != 0 OR variant < 0").alias("b")
+    # Spark sizes both sides as they were before the wildcards multiplied them, and would broadcast.
     return (
-        zeros.join(ones, ["variant", "signature"])
+        zeros.join(ones.hint("merge"), ["variant", "signature"])
         .where("a.tile <= b.tile AND (size(a.members) > 1 OR a.members != b.members)")
         .selectExpr("a.members AS first", "b.members AS second")
         .repartition("first", "second")

@@ -7,8 +7,9 @@ from xxhash import xxh64_intdigest
 
 from tailwake.llm import queries
 from tailwake.llm.simhash import close_links, drop_near_copies, find_near_copies
+from tailwake.runtime.workspace import materialize
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose, with_clashes, write_corpus
-from tests.support import frame, query, rows_of
+from tests.support import executed_plan, frame, query, rows_of
 
 
 def simhash(text: str | None) -> int:
@@ -64,6 +65,13 @@ def test_signatures_find_every_close_pair_in_a_crowd(spark, max_distance, tile_s
     assert groups_of(prints, links) == close_groups(prints, max_distance)
 
 
+def test_signatures_are_not_broadcast_however_small_the_stored_fingerprints(spark):
+    distinct = materialize(spark.range(500).selectExpr("xxhash64(id DIV 2) ^ id % 2 fingerprint"))
+    joins = [line for line in executed_plan(close_links(distinct)).splitlines() if "Join" in line]
+    (on_signatures,) = (join for join in joins if "signature" in join)
+    assert "SortMergeJoin" in on_signatures
+
+
 def test_the_first_of_each_group_stays_with_all_its_columns(spark):
     text = prose(1, 3_000)
     rows = [(4, text), (2, f"{text} more"), (2, f"{text} more"), (3, text.upper()), (5, prose(2))]
