@@ -64,9 +64,10 @@ def find_near_copies(
     rooted = materialize_alone(partial(_with_roots, distinct, max_distance))
     release(distinct)
 
-    keepers = rooted.groupBy("root").agg(F.min("first").alias("keeper"))
+    # Every side has about a row per document, and takes far more memory than its files suggest.
+    keepers = rooted.groupBy("root").agg(F.min("first").alias("keeper")).hint("merge")
     classes = join_per_group(rooted, keepers, ["root"]).select("fingerprint", "keeper")
-    return join_per_group(prints, classes, ["fingerprint"]).selectExpr(
+    return join_per_group(prints, classes.hint("merge"), ["fingerprint"]).selectExpr(
         "row_key.doc_id",
         "fingerprint",
         "keeper.row_key.doc_id AS component_id",
@@ -120,7 +121,8 @@ def close_links(
 def _with_roots(distinct: DataFrame, max_distance: int) -> DataFrame:
     """Add each fingerprint's ``root``, the smallest fingerprint of its component."""
     roots = connected_components(close_links(distinct, max_distance), "first", "second")
-    rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    roots = roots.withColumnRenamed("node", "fingerprint").hint("merge")
+    rooted = distinct.join(roots, "fingerprint", "left")
     return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
 
 

@@ -82,3 +82,8 @@ def test_the_first_of_each_group_stays_with_all_its_columns(spark):
 def test_a_distance_beyond_the_fingerprint_is_refused(spark):
     with pytest.raises(ValueError, match="max_distance"):
         find_near_copies(documents(spark, []), max_distance=64)
+
+
+def test_components_reach_the_documents_without_a_broadcast(spark):
+    docs = documents(spark, [(n, prose(n // 2)) for n in range(20)])
+    assert "Broadcast" not in executed_plan(find_near_copies(docs))
