@@ -1,7 +1,7 @@
 """Figures that are kept up to date as rows arrive.
 
 No row is dropped for being late, and neither order, batching nor repeats change the final tables.
-What a job must remember lies in Spark's state store, so a micro-batch costs what its rows do.
+What a job must remember lies in Spark's state store, of which a micro-batch reads what it touches.
 """
 
 from pyspark.sql import DataFrame

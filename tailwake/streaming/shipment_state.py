@@ -1,19 +1,22 @@
 """What is remembered of each shipment in Spark's state store, and the changes that reports cause.
 
-A micro-batch touches only the shipments that it names. Every task folds its reports before the
-shuffle, so a shipment with a large share of them reaches its state as a few rows per task.
+Handing a state row to Python takes over a millisecond, so shipments share a fixed number of rows by
+a hash of their key. A micro-batch touches only the rows of the shipments that it names. Every task
+folds its reports before the shuffle, so a shipment with a large share of them reaches its state as
+a few rows per task.
 """
 
 import json
+import zlib
+from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import batched
-from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -21,6 +24,9 @@ from tailwake.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY
 
 # A task folds this many Arrow batches at a time, which bounds its memory.
 _BATCHES_AT_ONCE = 50
+# Part of the stored state's format: a stream cannot resume under another number.
+_BUCKETS = 2**13
+_STATE = "shipments binary"
 _MOVE_COLUMNS = pd.Index(["carrier_key", "status", "n_shipments"])
 _SESSION_COLUMNS = pd.Index(["shipment_id", "spans"])
 _SPANS = "array<array<bigint>>"
@@ -30,18 +36,19 @@ _SESSION = (
 
 
 def board_moves(reports: DataFrame) -> DataFrame:
-    """A stream of ``carrier_key``, ``status`` and the ``n_shipments`` that enter (1) or leave (-1).
+    """A stream of ``carrier_key``, ``status`` and the ``n_shipments`` that enter (+) or leave (-).
 
     Takes the first two with ``shipment_key`` and ``event_id``, of which the greatest is current.
     """
     packed = reports.select("shipment_key", "event_id", "carrier_key", "status")
     return (
         packed.mapInArrow(partial(_fold_batches, latest_reports), packed.schema)
-        .groupBy("shipment_key")
+        .withColumn("bucket", _bucket("shipment_key"))
+        .groupBy("bucket")
         .applyInPandasWithState(
-            _move_shipment,
+            _move_shipments,
             "carrier_key string, status string, n_shipments bigint",
-            "event_id bigint, carrier_key string, status string",
+            _STATE,
             "update",
             GroupStateTimeout.NoTimeout,
         )
@@ -58,11 +65,12 @@ def changed_sessions(reports: DataFrame, gap_seconds: int = SECONDS_PER_DAY) ->
     return (
         times.withColumn("stretch", F.expr(f"time - pmod(time, {gap})"))
         .mapInArrow(partial(_fold_batches, spans_of), "shipment_id string, span array<bigint>")
-        .groupBy("shipment_id")
+        .withColumn("bucket", _bucket("shipment_id"))
+        .groupBy("bucket")
         .applyInPandasWithState(
             partial(_extend_sessions, gap),
             "shipment_id string, spans string",
-            f"spans {_SPANS}",
+            _STATE,
             "update",
             GroupStateTimeout.NoTimeout,
         )
@@ -71,6 +79,19 @@ def changed_sessions(reports: DataFrame, gap_seconds: int = SECONDS_PER_DAY) ->
     )
 
 
+def _bucket(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), _BUCKETS)
+
+
+def _load(state: GroupState) -> dict[str, list]:
+    """What a state row holds of each of its shipments. It is stored as compressed JSON."""
+    return json.loads(zlib.decompress(state.get[0])) if state.exists else {}
+
+
+def _save(state: GroupState, shipments: dict[str, list]) -> None:
+    state.update((zlib.compress(json.dumps(shipments).encode(), zlib.Z_BEST_SPEED),))
+
+
 def _fold_batches(
     fold: Callable[[pa.Table], pa.Table], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -86,16 +107,22 @@ def latest_reports(reports: pa.Table) -> pa.Table:
     return reports.take(lasts["place_max"])
 
 
-def _move_shipment(
+def _move_shipments(
     _: tuple, reports: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
+    current, moves = _load(state), Counter()
     rows = (row for some in reports for row in some.to_numpy().tolist())
-    _, event_id, *after = max(rows, key=itemgetter(1))
-    current_id, *before = state.getOption or [None]
-    if current_id is None or event_id > current_id:
-        state.update((event_id, *after))
-        if before != after:
-            yield _frame([(*after, 1), (*before, -1)] if before else [(*after, 1)], _MOVE_COLUMNS)
+    for shipment_key, event_id, carrier_key, status, _ in rows:
+        if before := current.get(shipment_key):
+            if event_id <= before[0]:
+                continue
+            moves[before[1], before[2]] -= 1
+        moves[carrier_key, status] += 1
+        current[shipment_key] = [event_id, carrier_key, status]
+    if moves:
+        _save(state, current)
+    if changes := [(*group, n_shipments) for group, n_shipments in moves.items() if n_shipments]:
+        yield _frame(changes, _MOVE_COLUMNS)
 
 
 def spans_of(times: pa.Table) -> pa.Table:
@@ -108,19 +135,26 @@ def spans_of(times: pa.Table) -> pa.Table:
 
 
 def _extend_sessions(
-    gap: int, key: tuple, spans: Iterator[pd.DataFrame], state: GroupState
+    gap: int, _: tuple, spans: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    (known,) = state.getOption or [[]]
-    arrived = [span.tolist() for some in spans for _, span in some.to_numpy()]
+    sessions, arrived = _load(state), {}
+    for shipment_id, span, _ in (row for some in spans for row in some.to_numpy().tolist()):
+        arrived.setdefault(shipment_id, []).append(span.tolist())
+    for shipment_id, new in arrived.items():
+        sessions[shipment_id] = _joined(sessions.get(shipment_id, []) + new, gap)
+    _save(state, sessions)
+    # Spark pads this output with NaN, which a column of arrays cannot take.
+    yield _frame([(key, json.dumps(sessions[key])) for key in arrived], _SESSION_COLUMNS)
+
+
+def _joined(spans: list[list[int]], gap: int) -> list[list[int]]:
     sessions = []
-    for first, last, n_reports in sorted([*known, *arrived]):
+    for first, last, n_reports in sorted(spans):
         if sessions and first - sessions[-1][1] <= gap:
             first, reached, n_earlier = sessions.pop()
             last, n_reports = max(last, reached), n_reports + n_earlier
         sessions.append([first, last, n_reports])
-    state.update((sessions,))
-    # Spark pads this output with NaN, which a column of arrays cannot take.
-    yield _frame([(*key, json.dumps(sessions))], _SESSION_COLUMNS)
+    return sessions
 
 
 def _frame(rows: list[tuple], columns: pd.Index) -> pd.DataFrame:

@@ -170,6 +170,26 @@ def test_the_board_survives_a_crash_between_its_state_and_its_table(spark, tmp_p
     ]
 
 
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (streams.status_board_stream, streams_sql.STATUS_BOARD_SQL),
+        (streams.tracking_sessions_stream, streams_sql.TRACKING_SESSIONS_SQL),
+    ],
+    ids=["board", "sessions"],
+)
+def test_shipments_that_share_a_state_row_move_on_their_own(spark, tmp_path, job, sql):
+    first = [report(2 * n, f"s{n}", 0, carrier=[None, "Acme"][n % 2]) for n in range(10_000)]
+    older_and_newer = [
+        report(2 * n + (-1 if n % 4 else 1), f"s{n}", n % 50, status="delivered")
+        for n in range(3, 900, 3)
+    ]
+    for rows in (first, older_and_newer + first[:500]):
+        data_dir = write_inputs(tmp_path, shipment_events=rows)
+        assert_same(job(spark, data_dir, f"{tmp_path}/out"), query(data_dir, sql))
+    assert spark.read.load(f"{tmp_path}/out/position", "statestore").count() <= 2**13
+
+
 @pytest.mark.parametrize(
     "job",
     [streams.hourly_status_stream, streams.status_board_stream, streams.tracking_sessions_stream],
