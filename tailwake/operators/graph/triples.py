@@ -9,8 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tailwake.functions.sql import sql_array, sql_string
+from tailwake.functions.sql import sql_array, sql_name, sql_string
 from tailwake.operators.common.ordering import with_previous
+from tailwake.operators.common.sizing import spread
 from tailwake.operators.graph.mapping import Entity, GraphMapping
 from tailwake.operators.graph.statements import (
     Shape,
@@ -27,6 +28,8 @@ from tailwake.runtime.workspace import materialize
 TRIPLE_SCHEMA = (
     "subject string, predicate string, object string, is_literal boolean, datatype string"
 )
+# A task holds the distinct triples of its rows in memory, at about 100 bytes each.
+TRIPLES_PER_TASK = 2_000_000
 
 
 def build_graph(rows: DataFrame, mapping: GraphMapping, keep: Sequence[str] = ()) -> DataFrame:
@@ -54,16 +57,26 @@ def entity_triples(
     return _triples(rows, mapping, entity_statements(mapping, entities), keep)
 
 
-def merged_triples(rows: DataFrame, mapping: GraphMapping) -> DataFrame:
-    """The union of the graphs of all rows. Triples are deduplicated in their short form."""
+def merged_triples(
+    rows: DataFrame, mapping: GraphMapping, triples_per_task: int = TRIPLES_PER_TASK
+) -> DataFrame:
+    """The union of the graphs of all rows. Triples are deduplicated in their short form.
+
+    Rows are dealt to tasks by the number of triples they state, not by their size in the files.
+    They are counted first, so pass a scan or a materialized table.
+    """
     # The vocabulary is the same for every row, so only the first row of each task states it.
     is_first = F.expr("monotonically_increasing_id() % shiftleft(1L, 33) = 0")
     statements = row_statements(mapping) + [
         statement._replace(object=f"if(_is_first, {statement.object}, null)")
         for statement in vocabulary_statements(mapping)
     ]
+    columns = dict.fromkeys(sql_name(c.column) for c in (*mapping.entities, *mapping.attributes))
+    # Rows can be equal in every mapped column, so they are salted by the task that read them.
+    salted = rows.select(*columns, F.spark_partition_id().alias("_salt"))
+    dealt = spread(salted, max(1, triples_per_task // len(statements)), *columns, "_salt")
     short = _short_triples(
-        with_terms(rows, mapping).withColumn("_is_first", is_first), statements, ()
+        with_terms(dealt, mapping).withColumn("_is_first", is_first), statements, ()
     )
     return short.distinct().selectExpr(*_in_full(mapping, statements))
 

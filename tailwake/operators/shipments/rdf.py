@@ -21,6 +21,7 @@ from tailwake.operators.graph.mapping import (
 from tailwake.operators.graph.triples import merged_triples
 from tailwake.operators.shipments.messages import GRAPH_MEMBERS
 from tailwake.operators.shipments.reports import with_shipment_key
+from tailwake.runtime.workspace import materialize
 
 SHIPMENT = Entity("shipment_", "shipment_id", "Shipment", "shipmentId")
 ORDER = Entity("order_", "order_id", "Order", "orderId", link="hasOrder")
@@ -78,7 +79,7 @@ def merged_graph(reports: DataFrame, mapping: GraphMapping = SHIPMENT_GRAPH) ->
     seen = (
         F.expr(f"if(bool_or(status = '{name}'), '{name}', null) AS {name}") for name in STATUSES
     )
-    folded = with_graph_status(reports).groupBy(*GRAPH_MEMBERS).agg(*seen)
+    folded = materialize(with_graph_status(reports).groupBy(*GRAPH_MEMBERS).agg(*seen))
     others = (attribute for attribute in mapping.attributes if attribute != STATUS)
     statuses = (replace(STATUS, column=name) for name in STATUSES)
     return merged_triples(folded, replace(mapping, attributes=(*others, *statuses)))

@@ -13,7 +13,7 @@ from tailwake.operators.shipments.messages import ARRIVAL_ORDER, GRAPH_MEMBERS,
 from tailwake.operators.shipments.rdf import SHIPMENT_GRAPH
 from tailwake.plans.inputs import valid_messages
 from tailwake.runtime.actions import run_together
-from tailwake.runtime.workspace import cached, output_folder
+from tailwake.runtime.workspace import cached, materialize, output_folder
 from tailwake.sources import files
 from tailwake.sources.documents import DocumentStore
 from tailwake.sources.tables import read_any_table, read_table, write_table
@@ -67,8 +67,7 @@ def entity_triples(
 
     The ``datatype`` column is left out if the mapping has no typed attribute.
     """
-    rows = fill_cores(read_any_table(spark, data_dir, table), mapping.root.column)
-    graph = triples.merged_triples(rows, mapping)
+    graph = triples.merged_triples(read_any_table(spark, data_dir, table), mapping)
     return graph if any(a.datatype for a in mapping.attributes) else graph.drop("datatype")
 
 
@@ -127,7 +126,7 @@ def import_turtle(
 def graph_bulk_dump(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Dump the current graph of all shipments as N-Triples files, for a triple store."""
     path = f"{output_folder(spark, output_dir)}/dump"
-    graph = triples.merged_triples(_last_messages(spark, data_dir), SHIPMENT_GRAPH)
+    graph = triples.merged_triples(materialize(_last_messages(spark, data_dir)), SHIPMENT_GRAPH)
     files.write_lines(serialize.ntriples_lines(graph), path)
     return files.read_lines(spark, path)
 

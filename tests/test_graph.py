@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pytest import approx
 
+from tailwake.operators.graph import triples as graph_triples
 from tailwake.operators.graph.components import connected_components
 from tailwake.operators.graph.mapping import (
     NAMESPACE,
@@ -17,7 +18,7 @@ from tailwake.operators.graph.mapping import (
 )
 from tailwake.operators.graph.pagerank import pagerank
 from tailwake.operators.graph.serialize import with_turtle
-from tailwake.operators.graph.triples import build_graph
+from tailwake.operators.graph.triples import build_graph, merged_triples
 from tailwake.operators.shipments import rdf, routes
 from tailwake.operators.shipments.rdf import SHIPMENT_GRAPH
 from tailwake.operators.shipments.resolution import resolve_entities
@@ -244,3 +245,25 @@ def test_pagerank_leaves_only_its_result_in_the_shared_folder(spark, awkward_dir
     before = scratch_tables(spark)
     assert shipments.location_pagerank(spark, awkward_dir).count()
     assert len(scratch_tables(spark) - before) == 1
+
+
+def test_a_task_merges_a_bounded_number_of_triples(spark, monkeypatch):
+    def orders(n_rows):
+        columns = "id AS o_orderkey", "id % 7 AS o_custkey", "'low' AS o_orderpriority"
+        return spark.range(0, n_rows, 1, 4).selectExpr(*columns)
+
+    with_terms, task_rows = graph_triples.with_terms, []
+
+    def counted(rows, mapping):
+        tasks = rows.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        task_rows.extend(n_rows for _, n_rows in tasks.collect())
+        return with_terms(rows, mapping)
+
+    monkeypatch.setattr(graph_triples, "with_terms", counted)
+    merged_triples(orders(2_000_000), graphs.ORDERS_GRAPH)
+    assert sum(task_rows) == 2_000_000
+    assert max(task_rows) < 275_000
+
+    repeated = orders(100).union(orders(50))
+    merged = merged_triples(repeated, graphs.ORDERS_GRAPH, triples_per_task=100)
+    assert_same(merged, build_graph(repeated, graphs.ORDERS_GRAPH).distinct())
