@@ -5,6 +5,7 @@ rows. Slices are sorted separately and stitched together from one summary row ea
 decides only how evenly the work is split, never the result.
 """
 
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -21,6 +22,7 @@ _SEARCH_STEPS = 13
 _MAX_FENCES = 2**_SEARCH_STEPS - 1
 # A group that is sampled less often than this is small enough to be sorted whole.
 _MIN_FENCES = 5
+_NUMBERED_PER_TASK = 1_000_000
 
 
 def with_previous(
@@ -109,7 +111,10 @@ def equal_runs(
 
 
 def number_rows(rows: DataFrame, order: str, name: str, slice_rows: int = SLICE_ROWS) -> DataFrame:
-    """Add each row's zero-based position by ``order``, whose values must be unique and not null."""
+    """Add each row's zero-based position by ``order``, whose values must be unique and not null.
+
+    Each task gets one stretch of consecutive positions, so neighbours are also stored together.
+    """
     stored, counted = materialize_measured(rows, n_rows=F.count("*"))
     positioned = stored.withColumn("_position", F.col(order))
     fences = settle(_fences(positioned, [], counted["n_rows"], slice_rows))
@@ -118,8 +123,12 @@ def number_rows(rows: DataFrame, order: str, name: str, slice_rows: int = SLICE_
     sizes = dict(sliced.groupBy("_slice").count().collect())
     starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0)
     start = F.expr(f"bigint({sql_array(starts)}[_slice])")
-    within = F.row_number().over(Window.partitionBy("_slice").orderBy(order))
-    return sliced.select(*rows.columns, (start + within - 1).alias(name))
+    n_rows, cores = max(counted["n_rows"], 1), rows.sparkSession.sparkContext.defaultParallelism
+    n_tasks = min(cores * math.ceil(n_rows / (cores * _NUMBERED_PER_TASK)), len(sizes) or 1)
+    stretch = F.floor(start * n_tasks / n_rows).cast("int")
+    dealt = sliced.withColumn("_stretch", stretch).repartitionById(n_tasks, "_stretch")
+    within = F.row_number().over(Window.partitionBy("_stretch", "_slice").orderBy(order))
+    return dealt.select(*rows.columns, (start + within - 1).alias(name))
 
 
 def number_labels(labels: DataFrame, order: str, name: str, limit: int = SMALL_ROWS) -> DataFrame:

@@ -19,6 +19,8 @@ from tailwake.runtime.folders import Folder
 
 _NUMBER_DIGITS = 10
 _SNAPSHOT = "snapshot"
+# Messages, log lines and documents are wordy text, on which Snappy leaves files twice as large.
+_COMPRESSION = {"compression": "zstd"}
 
 
 class AppendTable:
@@ -28,7 +30,7 @@ class AppendTable:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._write_options = options
+        self._write_options = _COMPRESSION | options
 
     def batches(self, token: str = "*") -> Iterator[str]:
         """The names of the stored batches whose token matches the pattern, newest first."""

@@ -2,6 +2,7 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from tailwake.operators.common.sizing import no_rows, settle
@@ -174,3 +175,18 @@ def test_actions_run_together_and_pass_on_errors(spark):
     assert run_together(spark, spark.range(2).count, spark.range(3).count) == [2, 3]
     with pytest.raises(ZeroDivisionError):
         run_together(spark, spark.range(2).count, lambda: 1 / 0)
+
+
+def test_each_file_of_a_topic_holds_consecutive_messages_tightly_packed(spark, tmp_path):
+    rows = spark.range(200_000).selectExpr("id * 7919 % 200000 AS turn")
+    rows = rows.selectExpr("turn", "binary(string(turn)) AS msg_value")
+    assert FolderTopic(spark, str(tmp_path)).publish(rows, order=["turn"]) == 200_000
+
+    files = [pq.ParquetFile(path) for path in tmp_path.glob("*/*.parquet")]
+    assert len(files) > 1
+    for file in files:
+        stored = file.read(["msg_offset", "msg_value"]).to_pydict()
+        offsets = stored["msg_offset"]
+        assert offsets[-1] - offsets[0] + 1 == len(offsets)
+        assert offsets == sorted(set(offsets)) == list(map(int, stored["msg_value"]))
+        assert file.metadata.row_group(0).column(0).compression == "ZSTD"
