@@ -47,9 +47,13 @@ def documented_shipments(parsed: DataFrame) -> DataFrame:
     A document must have exactly one shipment with all its values. Of several, the least counts.
     """
 
+    def stated(iri: str) -> str:
+        places = f"coalesce(try_element_at(places, {sql_string(iri)}), array())"
+        return f"transform({places}, place -> triples[place])"
+
     def objects(subjects: str, predicate: str, is_literal: bool = True) -> str:
-        return f"""filter(triples, t -> t.predicate = {sql_string(SHIPMENT_GRAPH.iri(predicate))}
-            AND t.is_literal = {is_literal} AND array_contains({subjects}, t.subject)).object"""
+        return f"""filter({stated(SHIPMENT_GRAPH.iri(predicate))},
+            t -> t.is_literal = {is_literal} AND array_contains({subjects}, t.subject)).object"""
 
     routes = {node.column: (node.link, node.name_property) for node in SHIPMENT_GRAPH.linked}
     routes["status"] = (rdf.STATUS.predicate, f"{RDFS}label")
@@ -61,7 +65,7 @@ def documented_shipments(parsed: DataFrame) -> DataFrame:
         "weight_kg": F.filter("weight_kg", lambda text: text.rlike(_NUMBER)).cast("array<double>"),
         "estimated_delivery": F.transform("estimated_delivery", parse_instant),
     }
-    roots = f"""filter(triples, t -> t.predicate = '{RDF_TYPE}' AND NOT t.is_literal
+    roots = f"""filter({stated(RDF_TYPE)}, t -> NOT t.is_literal
         AND t.object = {sql_string(SHIPMENT_GRAPH.iri(rdf.SHIPMENT.rdf_class))}).subject"""
     reason = F.coalesce(
         "error",

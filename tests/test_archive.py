@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 
 import pytest
 
+from tailwake.operators.graph import turtle
 from tailwake.operators.graph.mapping import NAMESPACE, RDFS, XSD
 from tailwake.operators.shipments.archive import state_history
 from tailwake.plans import graphs, shipments, shipments_sql
@@ -81,3 +82,17 @@ def test_unusable_files_are_set_aside_with_their_reason(spark, tmp_path):
     assert [row.doc_name for row in imported.collect()] == [f"{len(unusable):03} x.ttl"]
     rejected = rows_of(spark.read.parquet(f"{tmp_path}/out/rejected/documents"))
     assert [reason.partition(":")[0] for _, reason in rejected] == [why for _, why in unusable]
+
+
+def test_a_name_is_resolved_once_but_only_under_its_own_prefixes():
+    def subjects(text):
+        return [triple[0] for triple in turtle._Document(text).read()]
+
+    first, second = (f"@prefix p: <urn:{n}:> . p:x a p:y ." for n in (1, 2))
+    assert subjects(first)[0] is subjects(first)[0]
+    assert subjects(f"{first} {second}") == ["urn:1:x", "urn:2:x"]
+    assert subjects("base <http://a/> <x> a <y> . base <http://b/> <x> a <y> .") == [
+        "http://a/x", "http://b/x"
+    ]
+    with pytest.raises(ValueError, match="known prefix"):
+        subjects("p:x a p:y .")
