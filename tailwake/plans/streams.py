@@ -82,16 +82,16 @@ def shipment_end_to_end(
     def carriers(envelopes: DataFrame) -> DataFrame:
         return envelopes.selectExpr("json_tuple(string(msg_value), 'carrier') AS carrier")
 
-    written = {
-        "n_published": carriers(topic.read()),
-        "n_logged": audit.log.read(),
-        "n_graphed": writer.receipts.read(),
-        "n_rejected": carriers(writer.rejected.read()),
-        "n_documents": writer.receipts.read().select("carrier", "doc_name").distinct(),
-    }
-    tagged = (rows.select("carrier", F.lit(name).alias("tally")) for name, rows in written.items())
-    tallies = (F.count_if(F.col("tally") == name).alias(name) for name in written)
-    return reduce(DataFrame.union, tagged).groupBy("carrier").agg(*tallies)
+    documents = writer.receipts.read().groupBy("carrier", "doc_name").count()
+    written = [
+        carriers(topic.read()).selectExpr("carrier", "1 AS n_published"),
+        audit.log.read().selectExpr("carrier", "1 AS n_logged"),
+        documents.selectExpr("carrier", "count AS n_graphed", "1 AS n_documents"),
+        carriers(writer.rejected.read()).selectExpr("carrier", "1 AS n_rejected"),
+    ]
+    counts = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), written)
+    names = ("n_published", "n_logged", "n_graphed", "n_rejected", "n_documents")
+    return counts.groupBy("carrier").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in names))
 
 
 def stream_graph(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

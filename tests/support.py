@@ -1,6 +1,7 @@
 """Helpers that the tests share."""
 
 import re
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -85,6 +86,22 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def stages_run(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the block, has the number of tasks of each stage that this thread ran."""
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    planned = map(tracker.getStageInfo, sorted({n for job in jobs for n in job.stageIds}))
+    stages += [stage.numCompletedTasks for stage in planned if stage and stage.numCompletedTasks]
+
+
 def scratch_tables(spark: SparkSession) -> set[str]:
     """The names of the scratch tables that exist."""
     return set(Folder(spark, shared_folder(spark)).names("table-*"))

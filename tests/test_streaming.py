@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+from contextlib import ExitStack
 from datetime import timedelta
 
 import numpy as np
@@ -17,9 +18,19 @@ from tailwake.sources.tables import stream_table
 from tailwake.sources.topics import FolderTopic
 from tailwake.streaming import consumers, monitors, shipment_state
 from tailwake.streaming.publisher import publish_shipments
+from tailwake.streaming.runner import computed
 from tests import awkward
 from tests.awkward import START, message, payload, report
-from tests.support import assert_same, frame, parse_turtle, query, rows_of, write_inputs
+from tests.support import (
+    assert_same,
+    executed_plan,
+    frame,
+    parse_turtle,
+    query,
+    rows_of,
+    stages_run,
+    write_inputs,
+)
 
 
 def test_the_publisher_resumes_and_counts_what_it_sent(spark, tmp_path):
@@ -76,6 +87,43 @@ def test_consumers_keep_their_own_positions_and_set_bad_messages_aside(spark, tm
     ]
 
 
+def test_reconciling_scans_each_stored_table_once(spark, tmp_path):
+    events = [
+        *[report(1, "a-1")] * 2,
+        report(2, "a_1", status=None),
+        report(3, ""),
+        report(4, "a-1", carrier="Other"),
+        report(5, None, carrier="Unnamed"),
+        report(6, carrier=None),
+    ]
+    counts = streams.shipment_end_to_end(spark, write_inputs(tmp_path, shipment_events=events))
+    assert rows_of(counts) == [
+        (None, 1, 0, 0, 1, 0),
+        ("Acme", 4, 3, 4, 0, 2),
+        ("Other", 1, 1, 1, 0, 1),
+        ("Unnamed", 1, 0, 0, 1, 0),
+    ]
+    assert executed_plan(counts).count("FileScan") == 4
+
+
+@pytest.mark.parametrize("n_rows", [0, 1_000])
+def test_a_batch_is_computed_and_counted_in_one_stage(spark, n_rows):
+    made = spark.sparkContext.accumulator(0)
+
+    def noted(batches):
+        for batch in batches:
+            made.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(0, n_rows, 1, 3).mapInArrow(noted, "id bigint")
+    with ExitStack() as held:
+        with stages_run(spark) as stages:
+            batch, size = held.enter_context(computed(rows))
+        assert size == made.value == n_rows
+        assert len(batch.collect()) == made.value == n_rows
+    assert len(stages) == 1
+
+
 def test_an_older_message_that_is_read_later_replaces_no_document_or_file(spark, tmp_path):
     deliveries = [
         [message(5, payload(shipment_id="a_1", status="delivered"))],
