@@ -10,8 +10,10 @@ from collections.abc import Sequence
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.internal import InternalFunction
+from pyspark.sql.types import ArrayType
 
 from tailwake.functions.sql import sql_array
 from tailwake.operators.common.sizing import SMALL_ROWS, broadcast_if_local, settle
@@ -115,9 +117,14 @@ def number_rows(rows: DataFrame, order: str, name: str, slice_rows: int = SLICE_
 
     Each task gets one stretch of consecutive positions, so neighbours are also stored together.
     """
-    stored, counted = materialize_measured(rows, n_rows=F.count("*"))
+    stored, counted = materialize_measured(
+        rows, n_rows=F.count("*"), posts=_sampled_posts(order, slice_rows)
+    )
     positioned = stored.withColumn("_position", F.col(order))
-    fences = settle(_fences(positioned, [], counted["n_rows"], slice_rows))
+    sampled = F.from_json(F.lit(counted["posts"]), ArrayType(positioned[["_position"]].schema))
+    posts = rows.sparkSession.range(1, numPartitions=1).select(F.inline(sampled))
+    n_posts = min(counted["n_rows"] // slice_rows, _MAX_FENCES)
+    fences = settle(_fences(posts, [], n_posts, slice_rows=1))
     sliced = _sliced(positioned.withColumn("_fences", fences.scalar()))
 
     sizes = dict(sliced.groupBy("_slice").count().collect())
@@ -140,6 +147,17 @@ def number_labels(labels: DataFrame, order: str, name: str, limit: int = SMALL_R
     return labels.sparkSession.createDataFrame(head.sort_by(order).append_column(name, positions))
 
 
+def _sampled_posts(order: str, slice_rows: int) -> Column:
+    """An aggregate that picks about one position per slice, and never holds over `_MAX_FENCES`.
+
+    It is taken while the rows are written, which saves scanning them for a sample. The result is
+    JSON, since Python's own types cannot hold every value that Spark can sort.
+    """
+    draw = F.xxhash64(order)
+    post = F.when(draw % slice_rows == 0, F.struct(draw, F.col(order).alias("_position")))
+    return F.to_json(InternalFunction.collect_top_k(post, _MAX_FENCES, reverse=False))
+
+
 def _fences(rows: DataFrame, keys: Sequence[str], n_rows: int, slice_rows: int) -> DataFrame:
     """Each group's sorted sample positions: about one per slice, and `_MAX_FENCES` at most."""
     rows_per_post = max(slice_rows, 1.1 * n_rows / _MAX_FENCES)

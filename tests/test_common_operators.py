@@ -86,6 +86,15 @@ def test_numbering_follows_code_points(spark, number):
     assert rows_of(numbered) == [(name, i) for i, name in enumerate(sorted(names))]
 
 
+@pytest.mark.parametrize("n_rows", [0, 1, 30_000])
+def test_numbering_is_dense_with_no_posts_or_more_than_can_be_kept(spark, n_rows):
+    rows = spark.range(0, n_rows, 1, 3).selectExpr("-3 * id AS turn")
+    numbered = number_rows(rows, "turn", "position", slice_rows=2)
+    assert rows_of(numbered) == [(3 * (n + 1 - n_rows), n) for n in range(n_rows)]
+    tasks = numbered.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert all(size < 10_000 for _, size in tasks.collect())
+
+
 @pytest.mark.parametrize("limit", [2, 100])
 def test_repeat_for_cases_gives_every_pair_once(spark, limit):
     cases = [(0.1 + 0.2 * n, 'a"\\', START.replace(microsecond=n)) for n in range(6)]

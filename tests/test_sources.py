@@ -14,7 +14,7 @@ from tailwake.sources.files import read_lines, write_lines, write_named_files
 from tailwake.sources.stores import AppendTable, KeyedTable
 from tailwake.sources.topics import FolderTopic, KafkaTopic, open_topic
 from tests.awkward import START, message
-from tests.support import frame, rows_of, scratch_tables, write_inputs
+from tests.support import frame, rows_of, scratch_tables, settings, stages_run, write_inputs
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
@@ -190,3 +190,22 @@ def test_each_file_of_a_topic_holds_consecutive_messages_tightly_packed(spark, t
         assert offsets[-1] - offsets[0] + 1 == len(offsets)
         assert offsets == sorted(set(offsets)) == list(map(int, stored["msg_value"]))
         assert file.metadata.row_group(0).column(0).compression == "ZSTD"
+
+
+def test_publishing_passes_over_the_rows_only_to_store_count_and_deal_them(spark, tmp_path):
+    rows = spark.range(0, 50_000, 1, 7).selectExpr("id", "binary(string(id)) AS msg_value")
+    one_task_per_file = {"spark.sql.files.openCostInBytes": "1g"}
+    with settings(spark, one_task_per_file), stages_run(spark) as stages:
+        assert FolderTopic(spark, str(tmp_path)).publish(rows, order=["id"]) == 50_000
+    assert stages.count(7) == 3
+
+
+def test_null_repeated_and_extreme_turns_are_all_published_in_order(spark, tmp_path):
+    turns = "array(null, timestamp'0001-01-01', timestamp'2025-03-07', timestamp'+12345-01-01')"
+    rows = spark.range(0, 120_000, 1, 3).selectExpr(
+        f"{turns}[int(id % 4)] AS at", "binary(string(id)) AS msg_value"
+    )
+    topic = FolderTopic(spark, str(tmp_path))
+    assert topic.publish(rows, order=["at"]) == 120_000
+    sent = rows_of(topic.read().selectExpr("msg_offset", "int(string(msg_value))"))
+    assert sent == list(enumerate(sorted(range(120_000), key=lambda n: n % 4)))
