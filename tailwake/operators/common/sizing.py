graph_statistics: keep a shipment's triples together instead of shuffling each

Symptom: Profiling the graph of 0.07 GB of reports wrote 599 MB to shuffles and read as much.
Evidence: Nearly every triple was shuffled as a row of its own to drop repeats (248 MB), and the counts took a row per term and predicate (236 MB).
Fix: Rows are dealt by their root node, whose triples are merged in that task and counted in one row per term. Roots with very many rows are still spread over tasks. Nothing is broadcast. The other jobs on merged graphs share the merge.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 471 -> 504 s, shuffle 6.60 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.99 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 369 -> 336 MB; at 6 GB of input CPU 2006 -> 1636 s, shuffle 39.66 -> 12.35 GB, spill 0.00 -> 0.00 GB, read 4.87 -> 5.96 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 604 -> 705 MB; with hot keys, at 1 GB of input CPU 582 -> 570 s, shuffle 8.50 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 1.15 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 302 -> 336 MB.

@@ -2,14 +2,17 @@
 
 import math
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tailwake.functions.sql import sql_name
 from tailwake.runtime.workspace import cached, materialize
 
 # The most rows that are ever taken out of the cluster or sent to every task.
 SMALL_ROWS = 10_000
+# So many rows of one key burden no task, however small the table.
+_FEW_ROWS = 100
 
 
 def collect_if_small(rows: DataFrame, limit: int = SMALL_ROWS) -> list[Row] | None:
@@ -46,13 +49,32 @@ def fill_cores(scan: DataFrame, *keys: str) -> DataFrame:
     return scan if 2 * scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, *keys)
 
 
-def spread(rows: DataFrame, rows_per_task: int, *keys: str) -> DataFrame:
-    """Repartition by row count, for rows that each expand into far more than their size."""
+def spread(rows: DataFrame, rows_per_task: int, *keys: str, n_rows: int | None = None) -> DataFrame:
+    """Repartition by row count, for rows that each expand into far more than their size.
+
+    The rows are counted, unless the caller knows ``n_rows`` already.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    waves = max(1, math.ceil(rows.count() / (rows_per_task * cores)))
+    n_rows = rows.count() if n_rows is None else n_rows
+    waves = max(1, math.ceil(n_rows / (rows_per_task * cores)))
     return rows.repartition(waves * cores, *keys)
 
 
+def crowded_keys(rows: DataFrame, key: str) -> tuple[Column, int]:
+    """A test for the rows whose key may be too common for one task, and the number of all rows.
+
+    Keys are counted in `SMALL_ROWS` hash buckets, and a bucket with over twice its share is
+    crowded. So no common key is missed, but the rare ones in its bucket pass the test too.
+    """
+    bucket = f"pmod(xxhash64({sql_name(key)}), {SMALL_ROWS})"
+    sizes = dict(rows.groupBy(F.expr(bucket)).count().collect())
+    n_rows = sum(sizes.values())
+    limit = _FEW_ROWS + 2 * n_rows / SMALL_ROWS
+    crowded = ", ".join(str(number) for number, size in sizes.items() if size > limit)
+    # SQL has no empty list, and no bucket is negative.
+    return F.expr(f"{bucket} IN ({crowded or -1})"), n_rows
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session's shuffles start with."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -9,8 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tailwake.functions.sql import sql_string
 from tailwake.operators.common.ordering import number_rows
 from tailwake.operators.graph.mapping import RDF_TYPE, GraphMapping
+from tailwake.operators.graph.statements import row_statements
 
 
 def conflicts(triples: DataFrame, ignored: Sequence[str] = (), base: str = "") -> DataFrame:
@@ -43,14 +45,31 @@ def subject_class(mapping: GraphMapping) -> Column:
     return F.coalesce(*(F.when(matches, mapping.iri(name)) for matches, name in cases))
 
 
-def statistics(triples: DataFrame, classes: Column, base: str = "") -> DataFrame:
-    """Triples, distinct subjects and objects, and the greatest fan-out, per class and predicate."""
+def predicates(mapping: GraphMapping) -> list[str]:
+    """The predicates that the mapping states of a row's nodes."""
+    return list(dict.fromkeys(statement.shape.predicate for statement in row_statements(mapping)))
+
+
+def statistics(
+    triples: DataFrame, classes: Column, base: str = "", common: Sequence[str] = ()
+) -> DataFrame:
+    """Triples, distinct subjects and objects, and the greatest fan-out, per class and predicate.
+
+    The ``common`` predicates are counted side by side, so that a task sends a term once for all of
+    them. Any other predicate takes a row of its own. The result is the same either way.
+    """
     keys = ["subject_class", "predicate"]
+    other = F.when(~F.col("predicate").isin(*common), F.col("predicate"))
+    counted = [*map(sql_string, dict.fromkeys(common)), "other"]
+    uses = (F.expr(f"count_if(predicate <=> {name}) AS n{i}") for i, name in enumerate(counted))
+    cells = ", ".join(f"{name}, n{i}" for i, name in enumerate(counted))
     return (
-        triples.withColumn("subject_class", classes)
-        .selectExpr(*keys, "stack(2, true, subject, false, object) AS (is_subject, term)")
-        .groupBy(*keys, "is_subject", "term")
-        .count()
+        triples.withColumns({"subject_class": classes, "other": other})
+        .selectExpr(*keys, "other", "stack(2, true, subject, false, object) AS (is_subject, term)")
+        .groupBy("subject_class", "other", "is_subject", "term")
+        .agg(*uses)
+        .selectExpr("*", f"stack({len(counted)}, {cells}) AS (predicate, count)")
+        .where("count > 0")
         .groupBy(*keys)
         .agg(
             F.expr("sum(count) FILTER (WHERE is_subject) AS n_triples"),

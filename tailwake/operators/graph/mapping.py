@@ -61,6 +61,13 @@ class GraphMapping:
     def entities(self) -> tuple[Entity, ...]:
         return (self.root, *self.linked)
 
+    @property
+    def root_is_apart(self) -> bool:
+        """Whether no linked node and no subject of the vocabulary can have the name of a root."""
+        own, others = self.root.prefix, tuple(entity.prefix for entity in self.linked)
+        names = (*others, *(fact.subject for fact in self.vocabulary))
+        return not (own.startswith(others) or any(name.startswith(own) for name in names))
+
     def iri(self, name: str) -> str:
         """The absolute IRI of a name."""
         return name if is_absolute(name) else self.namespace + name

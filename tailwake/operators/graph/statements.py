@@ -38,12 +38,17 @@ def with_terms(rows: DataFrame, mapping: GraphMapping) -> DataFrame:
     terms = {}
     for i, entity in enumerate(mapping.entities):
         terms[f"_name{i}"] = _lexical_form(rows, entity.column)
-        terms[f"_node{i}"] = F.concat(F.lit(entity.prefix), slug(terms[f"_name{i}"]))
+        terms[f"_node{i}"] = node_name(rows, entity)
     for i, attribute in enumerate(mapping.attributes):
         terms[f"_value{i}"] = _lexical_form(rows, attribute.column)
     return rows.withColumns(terms)
 
 
+def node_name(rows: DataFrame, entity: Entity) -> Column:
+    """The name of the entity's node within the namespace; null where the row has none."""
+    return F.concat(F.lit(entity.prefix), slug(_lexical_form(rows, entity.column)))
+
+
 def vocabulary_statements(mapping: GraphMapping) -> list[Statement]:
     """The constant triples."""
     return [

@@ -4,6 +4,7 @@ A triple has ``subject``, ``predicate``, ``object``, ``is_literal`` and ``dataty
 written in full, and a literal's object is its unquoted text.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tailwake.functions.sql import sql_array, sql_name, sql_string
 from tailwake.operators.common.ordering import with_previous
-from tailwake.operators.common.sizing import spread
+from tailwake.operators.common.sizing import crowded_keys, spread
 from tailwake.operators.graph.mapping import Entity, GraphMapping
 from tailwake.operators.graph.statements import (
     Shape,
@@ -19,6 +20,7 @@ from tailwake.operators.graph.statements import (
     attribute_statements,
     entity_statements,
     is_about_root,
+    node_name,
     row_statements,
     vocabulary_statements,
     with_terms,
@@ -64,6 +66,9 @@ def merged_triples(
 
     Rows are dealt to tasks by the number of triples they state, not by their size in the files.
     They are counted first, so pass a scan or a materialized table.
+
+    The rows of a root go to one task, which merges the triples about that root. Only the triples
+    about other nodes, and about roots with too many rows for one task, are shuffled.
     """
     # The vocabulary is the same for every row, so only the first row of each task states it.
     is_first = F.expr("monotonically_increasing_id() % shiftleft(1L, 33) = 0")
@@ -72,13 +77,25 @@ def merged_triples(
         for statement in vocabulary_statements(mapping)
     ]
     columns = dict.fromkeys(sql_name(c.column) for c in (*mapping.entities, *mapping.attributes))
+    rooted = rows.select(*columns, F.hash(node_name(rows, mapping.root)).alias("_root_hash"))
+    is_crowded, n_rows = crowded_keys(rooted, "_root_hash")
     # Rows can be equal in every mapped column, so they are salted by the task that read them.
-    salted = rows.select(*columns, F.spark_partition_id().alias("_salt"))
-    dealt = spread(salted, max(1, triples_per_task // len(statements)), *columns, "_salt")
-    short = _short_triples(
-        with_terms(dealt, mapping).withColumn("_is_first", is_first), statements, ()
-    )
-    return short.distinct().selectExpr(*_in_full(mapping, statements))
+    salt = F.hash(*(F.col(name).cast("string") for name in columns), F.spark_partition_id())
+    key = F.when(F.col("_scattered"), salt).otherwise(F.col("_root_hash"))
+    keyed = rooted.withColumn("_scattered", is_crowded if mapping.root_is_apart else F.lit(True))
+    keyed = keyed.select(*columns, "_scattered", key.alias("_task_key"))
+    # Spark gathers a root's rows in two steps, and each step holds all rows of the task.
+    rows_per_task = max(1, triples_per_task // (2 * len(statements)))
+    terms = with_terms(spread(keyed, rows_per_task, "_task_key", n_rows=n_rows), mapping)
+
+    scattered = [
+        s._replace(object=f"if(_scattered, {s.object}, null)") if is_about_root(s) else s
+        for s in statements
+    ]
+    short = _short_triples(terms.withColumn("_is_first", is_first), scattered, ()).distinct()
+    if mapping.root_is_apart:
+        short = short.unionByName(_merged_per_root(terms, statements))
+    return short.selectExpr(*_in_full(mapping, statements))
 
 
 def with_triples(rows: DataFrame, mapping: GraphMapping) -> DataFrame:
@@ -134,6 +151,26 @@ def _short_triples(terms: DataFrame, statements: list[Statement], keep: Sequence
     )
 
 
+def _merged_per_root(terms: DataFrame, statements: list[Statement]) -> DataFrame:
+    """The distinct short triples about each root whose rows lie together. Nothing is shuffled."""
+    shapes = [statement.shape for statement in statements]
+    objects, of_shape = [], defaultdict(list)
+    for i, statement in enumerate(filter(is_about_root, statements)):
+        objects.append(f"{statement.object} AS object{i}")
+        of_shape[shapes.index(statement.shape)].append(f"_stated.object{i}")
+    stated = f"collect_list(struct({', '.join(objects)})) FILTER (WHERE NOT _scattered)"
+    cells = ", ".join(
+        f"{shape}, array_distinct(concat({', '.join(lists)}))" for shape, lists in of_shape.items()
+    )
+    return (
+        terms.groupBy("_task_key", "_node0")
+        .agg(F.expr(stated).alias("_stated"))
+        .selectExpr("_node0 AS _subject", f"stack({len(of_shape)}, {cells}) AS (_shape, _objects)")
+        .selectExpr("_subject", "_shape", "explode(_objects) AS _object")
+        .where("_object IS NOT NULL")
+    )
+
+
 def _in_full(mapping: GraphMapping, statements: list[Statement], subject="_subject") -> list[str]:
     """The five columns of a triple, from its short form."""
     shapes = Shape(*zip(*(statement.shape for statement in statements)))

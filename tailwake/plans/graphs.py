@@ -146,8 +146,8 @@ def graph_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def graph_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the merged graph by class and property."""
-    classes = analysis.subject_class(_RELATIVE)
-    return analysis.statistics(_relative_graph(spark, data_dir), classes, NAMESPACE)
+    classes, common = analysis.subject_class(_RELATIVE), analysis.predicates(_RELATIVE)
+    return analysis.statistics(_relative_graph(spark, data_dir), classes, NAMESPACE, common)
 
 
 def graph_term_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:

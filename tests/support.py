@@ -86,6 +86,22 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(result: DataFrame) -> int:
+    """The rows that all shuffles in the plan of a collected result have written."""
+
+    def below(node) -> int:
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+        children = node.children()
+        return own + sum(below(children.apply(i)) for i in range(children.size()))
+
+    return below(result._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def stages_run(spark: SparkSession) -> Iterator[list[int]]:
     """A list that, after the block, has the number of tasks of each stage that this thread ran."""

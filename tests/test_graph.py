@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pytest import approx
 
+from tailwake.operators.graph import analysis
 from tailwake.operators.graph import triples as graph_triples
 from tailwake.operators.graph.components import connected_components
 from tailwake.operators.graph.mapping import (
@@ -14,6 +15,7 @@ from tailwake.operators.graph.mapping import (
     XSD,
     Attribute,
     Entity,
+    Fact,
     GraphMapping,
 )
 from tailwake.operators.graph.pagerank import pagerank
@@ -33,6 +35,7 @@ from tests.support import (
     query,
     rows_of,
     scratch_tables,
+    shuffled_rows,
     settings,
     write_inputs,
 )
@@ -267,3 +270,73 @@ def test_a_task_merges_a_bounded_number_of_triples(spark, monkeypatch):
     repeated = orders(100).union(orders(50))
     merged = merged_triples(repeated, graphs.ORDERS_GRAPH, triples_per_task=100)
     assert_same(merged, build_graph(repeated, graphs.ORDERS_GRAPH).distinct())
+
+
+def test_profiling_shuffles_fewer_rows_than_the_graph_has_triples(spark, tmp_path):
+    reports = [report(n, f"s{n // 2}", weight_kg=float(n % 2)) for n in range(4_000)]
+    profile = graphs.graph_statistics(spark, write_inputs(tmp_path, shipment_events=reports))
+    n_triples = sum(row.n_triples for row in profile.collect())
+    assert 0 < shuffled_rows(profile) < n_triples
+
+
+def test_profile_of_crowded_repeated_and_oddly_named_shipments(spark, tmp_path):
+    names = ["a-1", "a_1", "a 1", "", "---", None, "燕"]
+    reports = [
+        *(report(n, f"busy{'-_'[n % 2]}1", weight_kg=float(n % 401)) for n in range(1_000)),
+        *(report(1_000 + n, name, status=None) for n, name in enumerate(names)),
+        *[report(2_000, "a-1", status="delivered", destination="Oak, XA")] * 2,
+        report(2_001, "b", carrier=None),
+    ]
+    data_dir = write_inputs(tmp_path, shipment_events=reports)
+    expected = query(data_dir, graphs_sql.GRAPH_STATISTICS_SQL)
+    assert_same(graphs.graph_statistics(spark, data_dir), expected)
+
+    graph, classes = graphs.merged_graph(spark, data_dir), analysis.subject_class(SHIPMENT_GRAPH)
+    assert_same(graph, query(data_dir, graphs_sql.MERGED_GRAPH_SQL))
+    for common in ([], [RDF_TYPE, "unused", RDF_TYPE]):
+        assert_same(analysis.statistics(graph, classes, common=common), expected)
+
+
+@pytest.mark.parametrize("crowded", ["-1", "null"])
+def test_the_rows_of_a_crowded_root_are_spread_over_tasks(spark, monkeypatch, crowded):
+    orders = spark.range(0, 40_000, 1, 4).selectExpr(
+        f"if(id % 3 = 0, {crowded}, id) AS o_orderkey", "id AS o_custkey", "'low' o_orderpriority"
+    )
+    with_terms, task_rows = graph_triples.with_terms, []
+
+    def counted(rows, mapping):
+        tasks = rows.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        task_rows.extend(n_rows for _, n_rows in tasks.collect())
+        return with_terms(rows, mapping)
+
+    monkeypatch.setattr(graph_triples, "with_terms", counted)
+    merged_triples(orders, graphs.ORDERS_GRAPH)
+    assert max(task_rows) < 11_000
+
+
+@pytest.mark.parametrize(
+    ("root", "linked", "facts"),
+    [
+        ("person_", "person_", ()),
+        ("person_", "person_x_", ()),
+        ("person_x_", "person_", ()),
+        ("person_", "boss_", (Fact("person_a", RDF_TYPE, "Person"),)),
+        ("person_", "boss_", ()),
+    ],
+)
+def test_a_root_that_is_also_another_node_has_each_triple_once(spark, root, linked, facts):
+    mapping = GraphMapping(
+        Entity(root, "name", "Person", "name"),
+        linked=(Entity(linked, "boss", "Person", "name", link="reportsTo"),),
+        vocabulary=facts,
+    )
+    rows = [("a", "b"), ("a", "b"), ("b", "x_a"), ("x_b", None), (None, "a"), ("", "")]
+    staff = frame(spark, "name string, boss string", rows)
+    assert_same(merged_triples(staff, mapping), build_graph(staff, mapping).distinct())
+
+
+def test_columns_with_a_leading_underscore_can_be_merged(spark):
+    linked = (Entity("tree_", "_root", "Tree", "treeId", link="inTree"),)
+    mapping = GraphMapping(Entity("leaf_", "_key", "Leaf", "leafId"), linked=linked)
+    leaves = frame(spark, "_key string, _root string", [("a", "x"), ("a", "y"), ("b", "x")])
+    assert_same(merged_triples(leaves, mapping), build_graph(leaves, mapping).distinct())
